@@ -1,4 +1,4 @@
-"""Operators on calendar series: frames with at most one row per group and day or month."""
+"""Operators on calendar series: frames whose size is bounded by the number of days or months."""
 
 from collections.abc import Sequence
 
@@ -26,34 +26,19 @@ def fill_gaps(
     )
 
 
-def days_since_last_seen(
-    rows: DataFrame, group: Sequence[str], member: str, day: str, horizon: int
-) -> DataFrame:
-    """Per group, day and ``gap``: the distinct ``members`` seen that day and last seen so many days before.
+def days_since_last_seen(rows: DataFrame, member: str, day: str, horizon: int) -> DataFrame:
+    """Per day and ``gap``: the distinct ``members`` seen on that day and last seen so many days before.
 
-    ``gap`` is null on a member's first day, and ``horizon`` stands for that many days or more. The result
-    has the size of a calendar, yet it determines the distinct members of any run of up to ``horizon`` days.
+    ``gap`` is null on a member's first day, and ``horizon`` stands for that many days or more. This gives the
+    exact distinct members of any period of up to ``horizon`` days: add up the rows of its days whose gap
+    reaches back beyond the period's start.
     """
-    gap = F.datediff(day, F.lag(day).over(Window.partitionBy(*group, member).orderBy(day)))
+    gap = F.datediff(day, F.lag(day).over(Window.partitionBy(member).orderBy(day)))
     return (
-        rows.select(*group, member, day)
-        .dropna(subset=[member, day])
+        rows.select(member, day)
+        .dropna()
         .distinct()
         .withColumn("gap", gap)
-        .groupBy(*group, day, F.when(F.col("gap") > horizon, horizon).otherwise(F.col("gap")).alias("gap"))
+        .groupBy(day, F.when(F.col("gap") > horizon, horizon).otherwise(F.col("gap")).alias("gap"))
         .agg(F.count("*").alias("members"))
     )
-
-
-def rolling_distinct(gaps: DataFrame, group: Sequence[str], day: str, length: int) -> DataFrame:
-    """Distinct ``members`` in the ``length`` days ending on each day, from :func:`days_since_last_seen`.
-
-    A member counts in a window through its first day there: a day counts in the windows that hold it but
-    don't reach back to the day on which the member was last seen.
-    """
-    nearest = length - F.least(F.col("gap"), F.lit(length))
-    return (
-        gaps.withColumn("_ahead", F.explode(F.sequence(nearest, F.lit(length - 1))))
-        .groupBy(*group, F.date_add(day, F.col("_ahead")).alias(day))
-        .agg(F.sum("members").alias("members"))
-    )
