@@ -134,3 +134,8 @@ MARTS: dict[str, Callable[[Shop], DataFrame]] = {
     "mart_product_items": lambda shop: product_items(shop.items, shop.refunds, shop.products),
     "mart_traffic_summary": lambda shop: traffic_summary(shop.sessions, shop.orders),
 }
+
+
+def all_marts(shop: Shop) -> dict[str, DataFrame]:
+    """The three marts by name."""
+    return {name: build(shop) for name, build in MARTS.items()}

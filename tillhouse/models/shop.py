@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import staging
 from tillhouse.rules import DEFAULT_RULES, ShopRules
+from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources import Source
 from tillhouse.sources.locations import open_source
 
@@ -37,6 +38,10 @@ class Shop:
             self._tables[table] = self.source.read(table)
         return self._tables[table]
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The six source tables by name."""
+        return {table: self.raw(table) for table in SOURCE_TABLES}
+
     @cached_property
     def orders(self) -> DataFrame:
         return staging.stage_orders(self.raw("shop_orders"))

@@ -26,19 +26,21 @@ def fill_gaps(
     )
 
 
-def days_since_last_seen(rows: DataFrame, member: str, day: str, horizon: int) -> DataFrame:
+def days_since_last_seen(
+    rows: DataFrame, member: str, day: str, horizon: int, group: Sequence[str] = ()
+) -> DataFrame:
     """Per day and ``gap``: the distinct ``members`` seen on that day and last seen so many days before.
 
     ``gap`` is null on a member's first day, and ``horizon`` stands for that many days or more. This gives the
     exact distinct members of any period of up to ``horizon`` days: add up the rows of its days whose gap
     reaches back beyond the period's start.
     """
-    gap = F.datediff(day, F.lag(day).over(Window.partitionBy(member).orderBy(day)))
+    gap = F.datediff(day, F.lag(day).over(Window.partitionBy(*group, member).orderBy(day)))
     return (
-        rows.select(member, day)
-        .dropna()
+        rows.select(*group, member, day)
+        .dropna(subset=[member, day])
         .distinct()
         .withColumn("gap", gap)
-        .groupBy(day, F.when(F.col("gap") > horizon, horizon).otherwise(F.col("gap")).alias("gap"))
+        .groupBy(*group, day, F.when(F.col("gap") > horizon, horizon).otherwise(F.col("gap")).alias("gap"))
         .agg(F.count("*").alias("members"))
     )

@@ -81,8 +81,3 @@ SCHEMAS = {
     "order_snapshots": StructType([StructField("snapshot_id", TEXT), *SOURCE_SCHEMAS["shop_orders"]]),
     "export_lines": _columns(file_name=TEXT, line_no=INTEGER, source_table=TEXT, line_text=TEXT),
 }
-
-
-def key_of(table: str) -> str:
-    """Name of a source table's key column."""
-    return SOURCE_SCHEMAS[table].names[0]

@@ -1,7 +1,7 @@
 """Stored tables partitioned by date, for jobs that read and rewrite only the days that changed."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName, column
 from tillhouse.operators.joins import not_matching
 from tillhouse.sources.files import Folder
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import WHOLE_TABLE, Batch, StoredTable
 
 # A set of calendar days, in which None stands for the rows without a date.
 Days = Collection[date | None]
@@ -24,6 +24,11 @@ def days_of(rows: DataFrame, time: ColumnOrName) -> set[date | None]:
     return {row[0] for row in rows.select(column(time).cast("date")).distinct().collect()}
 
 
+def widened(days: Days, before: int = 0, after: int = 0) -> set[date]:
+    """The dated days together with so many before and after each."""
+    return {day + timedelta(offset) for day in filter(None, days) for offset in range(-before, after + 1)}
+
+
 def on_days(time: str, days: Days) -> Column:
     """Whether the time falls on one of the days. The plain bounds let Parquet skip whole row groups."""
     undated = F.col(time).isNull() & F.lit(None in days)
@@ -39,35 +44,33 @@ class DatedTable(StoredTable):
     """A table with one partition per ``grain`` (day, month or year) of its ``time`` column.
 
     A partition is the unit of rewriting, so choose the grain by the table's size. It is fixed by the first
-    rows that the table receives.
+    dated rows that the table receives. A table that was stored in one piece is partitioned by its first rewrite.
     """
 
     def __init__(self, spark: SparkSession, path: str, time: str, grain: str = "month"):
         super().__init__(spark, path)
         self.time = time
-        labels = (label for label in self.current().folders if label != UNDATED)
+        labels = (label for label in self.current().folders if label not in (UNDATED, WHOLE_TABLE))
         self._label_length = len(next(labels, "")) or _LABEL_LENGTHS[grain]
-        if self._label_length not in _LABEL_LENGTHS.values():
-            raise ValueError(f"The table at {path} is not partitioned by date")
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of those days, read from their partitions alone."""
         return self.read(self._labels(days)).where(on_days(self.time, days))
 
-    def read_since(self, day: date) -> DataFrame:
-        """The rows of that day and all later ones."""
-        (first,) = self._labels([day])
-        labels = [label for label in self.current().folders if label != UNDATED and label >= first]
+    def read_since(self, day: date | None) -> DataFrame:
+        """The rows of that day and all later ones; none without a day."""
+        first = self._label(day)
+        labels = [label for label in self.current().folders if label == WHOLE_TABLE or label >= first]
         return self.read(labels).where(F.col(self.time) >= day)
 
-    def replace_days(self, rows: DataFrame, days: Days, batch: int | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Days, batch: Batch | None = None) -> None:
         """Put the rows in place of those days' stored rows. A day that gets no rows disappears."""
         labels = self._labels(days)
         if self.exists():
             rows = self.read(labels).where(~on_days(self.time, days)).unionByName(rows)
         self.change(rows, dropped=labels, batch=batch)
 
-    def replace_keys(self, rows: DataFrame, stale_keys: DataFrame, batch: int | None = None) -> None:
+    def replace_keys(self, rows: DataFrame, stale_keys: DataFrame, batch: Batch | None = None) -> None:
         """Put the rows in place of the stored rows that match ``stale_keys``, which include the time."""
         labels = self._labels(days_of(stale_keys, self.time))
         if labels:
@@ -75,7 +78,11 @@ class DatedTable(StoredTable):
         self.change(rows, dropped=labels, batch=batch)
 
     def _labels(self, days: Days) -> set[str]:
-        return {day.isoformat()[: self._label_length] if day else UNDATED for day in days}
+        """The partitions that can hold rows of those days."""
+        return {WHOLE_TABLE, *map(self._label, days)} if days else set()
+
+    def _label(self, day: date | None) -> str:
+        return day.isoformat()[: self._label_length] if day else UNDATED
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._new_folder()

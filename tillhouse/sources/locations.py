@@ -1,8 +1,9 @@
 """Opening a source from the one string that names it."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import Source
+from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.database import Database
 from tillhouse.sources.files import Folder
 from tillhouse.sources.parquet import ParquetFolder
@@ -16,3 +17,17 @@ def open_source(spark: SparkSession, location: str, infer_schema: bool = False)
     if Folder(spark, location).has("tables"):
         return Warehouse(spark, location)
     return ParquetFolder(spark, location, infer_schema)
+
+
+def order_copies(source: Source) -> DataFrame:
+    """Earlier full copies of the order table: a warehouse's own snapshots, or else ``order_snapshots``."""
+    if isinstance(source, Warehouse):
+        return source.snapshots("shop_orders").read_all()
+    return source.read("order_snapshots")
+
+
+def open_delivery(spark: SparkSession, location: str) -> DataFrame:
+    """The numbered lines of a CSV delivery: a folder's ``export_lines`` table, or else its CSV files."""
+    if Folder(spark, location).has("export_lines.parquet"):
+        return ParquetFolder(spark, location).read("export_lines")
+    return read_lines(spark, location)

@@ -8,7 +8,7 @@ that now make up the table. Nothing is ever deleted. A table has one writer at a
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +19,28 @@ from tillhouse.sources.files import Folder
 WHOLE_TABLE = "all"
 
 
+class Batch(NamedTuple):
+    """One of a job's consecutive deliveries."""
+
+    job: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders by partition, and the last numbered batch that it includes."""
+    """One state of a table: its data folders by partition, and each job's last batch that it includes."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    batch: int = -1
+    batches: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table in a folder of its own.
 
-    A write that carries a ``batch`` number is skipped if the table already includes that batch, so a job
-    that replays its last batch after a crash doubles nothing.
+    A write that names its ``batch`` is skipped if the table already includes that batch, so a job that
+    replays its last batch after a crash doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,39 +72,39 @@ class StoredTable:
         labels = version.folders if partitions is None else partitions
         paths = [f"{self.path}/{folder}" for label in labels for folder in version.folders.get(label, ())]
         if not paths:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            return _conformed(self.spark.range(0).select(), schema).limit(0)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def draft(self, rows: DataFrame) -> Version:
         """Write a full replacement that nobody sees until it is published, so that it can be tested first."""
         current = self.current()
-        return Version(current.number + 1, rows.schema.jsonValue(), self._write(rows), current.batch)
+        return Version(current.number + 1, rows.schema.jsonValue(), self._write(rows), current.batches)
 
     def publish(self, version: Version) -> None:
         """Make a draft the current version. Fails if another was published since the draft was begun."""
         self._versions.create_record(f"{version.number}.json", asdict(version))
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the table's whole content."""
         self.change(rows, dropped=None, batch=batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table if need be."""
         self.change(rows, dropped=(), batch=batch)
 
-    def change(self, rows: DataFrame, dropped: Collection[str] | None, batch: int | None = None) -> None:
+    def change(self, rows: DataFrame, dropped: Collection[str] | None, batch: Batch | None = None) -> None:
         """Drop the named partitions, or all for ``None``, and add the rows, in one step."""
         current = self.current()
-        if batch is not None and batch <= current.batch:
+        if batch and batch.number <= current.batches.get(batch.job, -1):
             return
         folders = {}
         if dropped is not None and current.schema is not None:
-            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromJson(current.schema)])
+            rows = _conformed(rows, StructType.fromJson(current.schema))
             folders = {label: kept for label, kept in current.folders.items() if label not in dropped}
         for label, written in self._write(rows).items():
             folders[label] = folders.get(label, []) + written
-        batch = current.batch if batch is None else batch
-        self.publish(Version(current.number + 1, rows.schema.jsonValue(), folders, batch))
+        batches = current.batches | ({batch.job: batch.number} if batch else {})
+        self.publish(Version(current.number + 1, rows.schema.jsonValue(), folders, batches))
 
     def compact(self, max_folders: int = 16) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
@@ -113,3 +120,10 @@ class StoredTable:
     @staticmethod
     def _new_folder() -> str:
         return f"data-{uuid.uuid4().hex}"
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The stored columns in their stored types, null where the rows lack them, and then any new columns."""
+    given = rows.columns
+    stored = [(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    return rows.select(*stored, *[name for name in given if name not in schema.names])

@@ -1,12 +1,14 @@
 """The one location under which the jobs keep everything that they write."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.files import Folder
 from tillhouse.sources.snapshots import Snapshots
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import Batch, StoredTable
 
 
 class Warehouse:
@@ -42,6 +44,10 @@ class Warehouse:
         """The published rows of a table."""
         return self.table(table).read()
 
+    def append_all(self, additions: Mapping[str, DataFrame], batch: Batch) -> None:
+        """Append one batch to several tables, side by side."""
+        concurrently(self.spark, lambda name: self.table(name).append(additions[name], batch), additions)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return what it now holds."""
         table = self.table(name)
