@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.definitions import sql_definition
+from tillhouse.definitions import sql_definition, standalone
 from tillhouse.schemas import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -56,26 +56,30 @@ def assert_rows(result, expected):
     assert len(actual) == len(expected)
 
 
-def run_sql(statement, folder):
-    """The statement's column names and types, and its rows."""
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        cursor = database.execute(statement)
-        types = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
-        return types, cursor.fetchall()
+def sql_frame(statement, folder):
+    with _database(folder) as database:
+        return database.execute(standalone(statement)).df()
 
 
 def assert_matches_sql(result, statement, folder):
-    types, rows = run_sql(statement, folder)
-    assert result.dtypes == types
-    assert_rows(result, rows)
+    with _database(folder) as database:
+        cursor = database.execute(statement)
+        types = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+        assert result.dtypes == types
+        assert_rows(result, cursor.fetchall())
 
 
 def assert_matches_definition(spark, query, folder):
     assert_matches_sql(query(spark, folder), sql_definition(query.__name__), folder)
 
 
+def _database(folder):
+    database = duckdb.connect()
+    for table in SCHEMAS:
+        database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    return database
+
+
 def _same(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -23,9 +23,9 @@ def view_ties() -> list[Column]:
     return [F.col("website_pageview_id").isNull(), F.col("website_pageview_id"), F.col("pageview_url")]
 
 
-def lead_rows(sessions: DataFrame) -> DataFrame:
+def lead_rows(sessions: DataFrame, *extra: str) -> DataFrame:
     """Each session once, as its earliest row describes it. Undated rows come last; ties go by value."""
-    details = ("user_id", "channel", "device_type", "visitor_type")
+    details = ("user_id", "channel", "device_type", "visitor_type", *extra)
     precedence = F.struct(F.isnull("created_at"), "created_at", F.isnull("user_id"), *details)
     return (
         sessions.where(F.col(SESSION_ID).isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import marts
 from tillhouse.models.shop import Shop, as_view
 from tillhouse.models.staging import stage_orders
-from tillhouse.sources.csv_lines import text_rows
+from tillhouse.sources.csv_lines import split_lines, text_rows
 from tillhouse.sources.locations import open_delivery
 from tillhouse.sources.warehouse import Warehouse
 
@@ -66,4 +66,4 @@ def mart_traffic_summary(spark: SparkSession, location: str, output: str | None
 
 def csv_stage_orders(spark: SparkSession, location: str) -> DataFrame:
     """The orders of a CSV delivery, staged straight from text; unreadable values become null."""
-    return stage_orders(text_rows(open_delivery(spark, location), "shop_orders"))
+    return stage_orders(text_rows(split_lines(open_delivery(spark, location)), "shop_orders"))

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             edges = materialize(renamed.withColumn(end, F.col("label")).drop("label"))
         edges = materialize(_simple(edges))
 
-    labels = materialize(edges.coalesce(1).mapInPandas(_label_remainder, "node long, label long"))
+    labels = materialize(_label_remainder(edges))
     for renaming in reversed(renamings):
         traced = join_lookup(renaming, labels.toDF("label", "final"), ["label"], "left")
         # A component that vanished in this pass keeps its label: no surviving node can carry the same one.
@@ -54,16 +54,19 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _label_remainder(edges: DataFrame) -> DataFrame:
     """Hook the larger root of every edge under the smaller and flatten the trees, until all edges agree."""
-    ends = [batch[["a", "b"]].to_numpy() for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.concatenate(ends), return_inverse=True)
-    a, b = positions.reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+
+    # A nested function travels with the task, so executors don't need this package installed.
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ends = np.concatenate([np.empty((0, 2), np.int64), *[batch.to_numpy() for batch in batches]])
+        nodes, positions = np.unique(ends, return_inverse=True)
+        a, b = positions.reshape(-1, 2).T
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+
+    return edges.coalesce(1).mapInPandas(label, "node long, label long")

@@ -40,9 +40,9 @@ def deliver_traffic(warehouse: Warehouse, lines: DataFrame, rules: ShopRules = D
     before it looks at its own lines, so every file is loaded exactly once.
     """
     inbox, loaded_files = warehouse.table("traffic_delivery"), warehouse.table("traffic_files")
-    received = inbox.current().batches.get(_DELIVERIES, -1)
+    received = inbox.last_batch(_DELIVERIES)
     months = set()
-    if received > loaded_files.current().batches.get(_DELIVERIES, -1):
+    if received > loaded_files.last_batch(_DELIVERIES):
         months |= _apply_delivery(warehouse, inbox.read(), Batch(_DELIVERIES, received), rules)
 
     lines = lines.where(F.col("source_table").isin(*TRAFFIC_TABLES))

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.models.staging import stage_orders
-from tillhouse.plans.build import build_all
+from tillhouse.plans.build import build_all, create_views
 from tillhouse.plans.incremental import TRAFFIC_TABLES, deliver_traffic, update_daily_orders
+from tillhouse.plans.ingest import extract
 from tillhouse.plans.refresh import Refresh
 from tillhouse.plans.screening import build_from_kept_rows
+from tillhouse.quality.profile import row_counts
+from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.dated import on_days
 from tillhouse.sources.locations import open_delivery, open_source, order_copies
@@ -29,6 +32,25 @@ def full_refresh(
     return Refresh(source, Warehouse(spark, output), snapshot_id).run().drop("attempt")
 
 
+def load_raw_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Replace the six raw tables straight from the source, keeping no snapshot, and count what they hold."""
+    source, warehouse = open_source(spark, location, infer_schema=True), Warehouse(spark, output)
+    loaded = concurrently(spark, lambda table: warehouse.store(table, extract(source, table)), SOURCE_TABLES)
+    return row_counts(dict(zip(SOURCE_TABLES, loaded)))
+
+
+def create_staging_views(spark: SparkSession, location: str) -> DataFrame:
+    """Register the six staging views, and count what they show."""
+    return row_counts(create_views(Shop.open(spark, location)))
+
+
+def store_marts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Replace all three marts whether or not they would pass their tests, and count what they hold."""
+    shop, warehouse = Shop.open(spark, location), Warehouse(spark, output)
+    stored = concurrently(spark, lambda name: warehouse.store(name, marts.MARTS[name](shop)), marts.MARTS)
+    return row_counts(dict(zip(marts.MARTS, stored)))
+
+
 def build_models(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Build the views and marts, publishing the marts that pass their tests."""
     return build_all(Shop.open(spark, location), Warehouse(spark, output))

@@ -1,5 +1,4 @@
--- uses: source_rows
-SELECT table_name, '20250301_0800' AS snapshot_id, count(*) AS snapshot_rows, count(*) AS raw_rows,
-    count(DISTINCT id) AS distinct_ids, sum(len(cells) - list_count(cells))::BIGINT AS null_cells
-FROM source_rows
-GROUP BY table_name
+-- uses: source_totals
+SELECT table_name, '20250301_0800' AS snapshot_id, row_count AS snapshot_rows, row_count AS raw_rows,
+    distinct_ids, null_cells
+FROM source_totals

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.operators.joins import stack
 from tillhouse.operators.reuse import materialize
 from tillhouse.quality import audits, checks, profile, reconcile
+from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -55,10 +55,14 @@ def dq_accepted_range(spark: SparkSession, location: str) -> DataFrame:
 
 def dq_non_empty(spark: SparkSession, location: str) -> DataFrame:
     """Each source table's row count, as a check ahead of a load. Raises if one of them is empty."""
-    return stack(
-        checks.require_rows(table, rows).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-        for table, rows in Shop.open(spark, location).raw_tables().items()
-    )
+    tables = Shop.open(spark, location).raw_tables()
+    concurrently(spark, lambda table: checks.require_rows(table, tables[table]), tables)
+    return profile.row_counts(tables)
+
+
+def source_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Each source table's rows, distinct ids and null cells, to compare with what a load reports."""
+    return profile.load_totals(Shop.open(spark, location).raw_tables())
 
 
 def dq_key_audit(spark: SparkSession, location: str) -> DataFrame:

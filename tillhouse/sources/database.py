@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.types import IntegralType
 
+_SETTINGS = "spark.tillhouse.jdbc."
+
 
 class Database:
     """Whole tables in and out of the database at ``url``, over at most ``connections`` at once per table.
 
-    ``options`` are passed to Spark's JDBC source, for instance ``user`` and ``password``.
+    ``options`` go to Spark's JDBC source, as do the session's ``spark.tillhouse.jdbc.<option>`` settings.
+    Those keep a user and password out of the URL.
     """
 
     def __init__(
@@ -19,18 +22,21 @@ class Database:
         self.spark = spark
         self.connections = connections
         self._quote = "`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        settings = spark.conf.getAll.items()
         self._options = {
             "url": url,
             "preferTimestampNTZ": "true",
             "fetchsize": "10000",
             "batchsize": "10000",
+            **{key.removeprefix(_SETTINGS): value for key, value in settings if key.startswith(_SETTINGS)},
             **(options or {}),
         }
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop the table if it exists, recreate it with exactly the rows' columns and fill it."""
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Drop the table, recreate it with exactly the rows' columns, and return what it then holds."""
         writer = rows.write.format("jdbc").options(**self._options)
         writer.options(dbtable=table, numPartitions=self.connections).save(mode="overwrite")
+        return self.read(table)
 
     def read(self, table: str) -> DataFrame:
         """All rows of the table, read in parallel by ranges of its first column.

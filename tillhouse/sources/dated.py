@@ -49,7 +49,7 @@ class DatedTable(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, time: str, grain: str = "month"):
         super().__init__(spark, path)
-        self.time = time
+        self.time = self.partitioned_by = time
         labels = (label for label in self.current().folders if label not in (UNDATED, WHOLE_TABLE))
         self._label_length = len(next(labels, "")) or _LABEL_LENGTHS[grain]
 
@@ -84,8 +84,7 @@ class DatedTable(StoredTable):
     def _label(self, day: date | None) -> str:
         return day.isoformat()[: self._label_length] if day else UNDATED
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = self._new_folder()
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         label = F.substring(F.col(self.time).cast("date").cast("string"), 1, self._label_length)
         (
             rows.withColumn("period", F.coalesce(label, F.lit(UNDATED)))
@@ -96,4 +95,4 @@ class DatedTable(StoredTable):
             .parquet(f"{self.path}/{folder}")
         )
         written = Folder(self.spark, self.path).names(folder)
-        return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
+        return {name.removeprefix("period="): f"{folder}/{name}" for name in written}

@@ -34,6 +34,7 @@ class Version:
     schema: dict[str, Any] | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    partitioned_by: str | None = None
 
 
 class StoredTable:
@@ -43,6 +44,8 @@ class StoredTable:
     replays its last batch after a crash doubles nothing.
     """
 
+    partitioned_by: str | None = None
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -50,7 +53,7 @@ class StoredTable:
 
     def current(self) -> Version:
         """The version that readers see; number 0 if nothing was ever published."""
-        # Versions are numbered without gaps, so the last is found by doubling and halving, without a listing.
+        # Versions are numbered without gaps, so doubling and halving finds the last without a listing.
         number, stride = 0, 1
         while stride:
             if self._versions.has(f"{number + stride}.json"):
@@ -75,15 +78,31 @@ class StoredTable:
             return _conformed(self.spark.range(0).select(), schema).limit(0)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def draft(self, rows: DataFrame) -> Version:
-        """Write a full replacement that nobody sees until it is published, so that it can be tested first."""
-        current = self.current()
-        return Version(current.number + 1, rows.schema.jsonValue(), self._write(rows), current.batches)
+    def draft(
+        self, rows: DataFrame, dropped: Collection[str] | None = None, batch: Batch | None = None
+    ) -> Version:
+        """Write the next version without showing it to readers, so that it can be tested first.
+
+        It holds the rows in place of the ``dropped`` partitions, by default of the whole table.
+        """
+        current, folders = self.current(), {}
+        if dropped is not None and current.schema is not None:
+            rows = _conformed(rows, StructType.fromJson(current.schema))
+            folders = {label: kept for label, kept in current.folders.items() if label not in dropped}
+        for label, written in self._write(rows, f"data-{uuid.uuid4().hex}").items():
+            folders[label] = [*folders.get(label, ()), written]
+        batches = current.batches | ({batch.job: batch.number} if batch else {})
+        return Version(current.number + 1, rows.schema.jsonValue(), folders, batches, self.partitioned_by)
 
     def publish(self, version: Version) -> None:
         """Make a draft the current version. Fails if another was published since the draft was begun."""
         self._versions.create_record(f"{version.number}.json", asdict(version))
 
+    def change(self, rows: DataFrame, dropped: Collection[str] | None, batch: Batch | None = None) -> None:
+        """:meth:`draft` and :meth:`publish`, unless the table already includes the batch."""
+        if batch is None or batch.number > self.last_batch(batch.job):
+            self.publish(self.draft(rows, dropped, batch))
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the table's whole content."""
         self.change(rows, dropped=None, batch=batch)
@@ -92,19 +111,9 @@ class StoredTable:
         """Add rows, creating the table if need be."""
         self.change(rows, dropped=(), batch=batch)
 
-    def change(self, rows: DataFrame, dropped: Collection[str] | None, batch: Batch | None = None) -> None:
-        """Drop the named partitions, or all for ``None``, and add the rows, in one step."""
-        current = self.current()
-        if batch and batch.number <= current.batches.get(batch.job, -1):
-            return
-        folders = {}
-        if dropped is not None and current.schema is not None:
-            rows = _conformed(rows, StructType.fromJson(current.schema))
-            folders = {label: kept for label, kept in current.folders.items() if label not in dropped}
-        for label, written in self._write(rows).items():
-            folders[label] = folders.get(label, []) + written
-        batches = current.batches | ({batch.job: batch.number} if batch else {})
-        self.publish(Version(current.number + 1, rows.schema.jsonValue(), folders, batches))
+    def last_batch(self, job: str) -> int:
+        """The number of the job's last batch that the table includes, or -1."""
+        return self.current().batches.get(job, -1)
 
     def compact(self, max_folders: int = 16) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
@@ -112,18 +121,22 @@ class StoredTable:
         if scattered:
             self.change(self.read(scattered), dropped=scattered)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = self._new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {WHOLE_TABLE: [folder]}
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version doesn't need, for whoever decides on retention."""
+        used = {folder.split("/")[0] for folders in self.current().folders.values() for folder in folders}
+        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
-    @staticmethod
-    def _new_folder() -> str:
-        return f"data-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write the rows into a new folder, and say where in it each partition lies."""
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {WHOLE_TABLE: folder}
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """The stored columns in their stored types, null where the rows lack them, and then any new columns."""
     given = rows.columns
-    stored = [(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    stored = [
+        (F.col(column.name) if column.name in given else F.lit(None)).cast(column.dataType).alias(column.name)
+        for column in schema
+    ]
     return rows.select(*stored, *[name for name in given if name not in schema.names])

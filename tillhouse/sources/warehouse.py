@@ -14,18 +14,20 @@ from tillhouse.sources.tables import Batch, StoredTable
 class Warehouse:
     """Tables under ``tables/<name>`` and snapshots under ``raw/<table>/<id>``.
 
-    Without a location it is a new, empty warehouse in the cluster's shared scratch space. ``grain`` is the
-    partition size of the dated tables that it creates; use ``day`` where a month is too much to rewrite.
+    Without a location it is a new, empty warehouse in the cluster's shared scratch space. ``grain``, by default
+    the setting ``spark.tillhouse.grain``, is the partition size of the dated tables that it creates.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, grain: str = "month"):
+    def __init__(self, spark: SparkSession, location: str | None = None, grain: str | None = None):
         self.spark = spark
         self.location = (location or scratch_folder(spark)).rstrip("/")
-        self.grain = grain
+        self.grain = grain or spark.conf.get("spark.tillhouse.grain", "month")
 
     def table(self, name: str) -> StoredTable:
-        """The table of that name, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.location}/tables/{name}")
+        """The table of that name, which need not exist yet. One that is partitioned by date stays so."""
+        table = StoredTable(self.spark, f"{self.location}/tables/{name}")
+        time = table.current().partitioned_by
+        return self.dated_table(name, time) if time else table
 
     def dated_table(self, name: str, time: str) -> DatedTable:
         """The table of that name, partitioned by the date of its ``time`` column."""

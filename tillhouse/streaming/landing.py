@@ -37,7 +37,7 @@ class CsvLanding(StreamJob):
                 {"source_table": F.lit(table), "id": F.col(SOURCE_SCHEMAS[table].names[0])}
             )
             for table in SOURCE_TABLES
-            if self.name in self.warehouse.table(table).current().batches
+            if self.warehouse.table(table).last_batch(self.name) >= 0
         ]
         origin = ["source_table", "file_name"]
         return (
