@@ -4,6 +4,7 @@ import pytest
 
 from tests.messy_shop import write_empty_shop, write_messy_shop
 from tillhouse.session import create_session
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -1,15 +1,20 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.definitions import sql_definition, standalone
 from tillhouse.schemas import SCHEMAS
+from tillhouse.sources.tables import StoredTable
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -37,6 +42,34 @@ def write_shop(folder, **tables):
     return str(folder)
 
 
+def write_csv_files(folder, lines):
+    """Lay ``export_lines`` rows out as ``<folder>/<table>/<file>``."""
+    for file_name, _, table, text in sorted(lines):
+        (folder / table).mkdir(parents=True, exist_ok=True)
+        with open(folder / table / file_name, "a", encoding="utf-8") as file:
+            print(text, file=file)
+    return str(folder)
+
+
+def failing(rows):
+    """The same rows, except that a job that computes them fails."""
+    return rows.where(F.raise_error(F.lit("simulated failure")).isNull())
+
+
+@contextmanager
+def crash_before_publishing(table):
+    """Fail a job at the moment when it would make its write to the table visible."""
+    publish = StoredTable.publish
+
+    def publish_or_crash(self, version):
+        if self.path.endswith(f"/{table}"):
+            raise RuntimeError("simulated crash")
+        publish(self, version)
+
+    with patch.object(StoredTable, "publish", publish_or_crash), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def rows_of(result):
     """A DataFrame's rows as tuples, in a fixed order."""
     return in_order(zip(*[column.to_pylist() for column in result.toArrow().columns]))

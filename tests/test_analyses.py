@@ -1,7 +1,20 @@
+import re
+from collections import Counter, defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_definition
-from tillhouse.analyses import queries
+from tests.helpers import (
+    assert_matches_definition,
+    assert_matches_sql,
+    assert_rows,
+    rows_of,
+    sql_frame,
+    write_shop,
+)
+from tillhouse.analyses import attribution, funnel, pages, products, queries
+from tillhouse.definitions import sql_definition
+from tillhouse.models.shop import Shop
 
 EXACT_REPORTS = [
     queries.biz_revenue_profit,
@@ -45,3 +58,82 @@ EXACT_REPORTS = [
 @pytest.mark.parametrize("query", EXACT_REPORTS)
 def test_report_matches_its_definition(spark, any_shop, query):
     assert_matches_definition(spark, query, any_shop)
+
+
+@pytest.mark.parametrize("limit", [0, 3, 12])
+def test_slicing_long_sessions_and_users_changes_no_report(spark, messy_shop, limit):
+    shop = Shop.open(spark, messy_shop)
+    reports = {
+        "page_transitions": pages.transitions(shop.pageviews, limit),
+        "page_top_paths": pages.top_paths(shop.pageviews, shop.orders, limit=limit),
+        "funnel_step_timing": funnel.step_timing(shop.pageviews, limit),
+        "channel_attribution": attribution.touch_attribution(shop.sessions, shop.orders, limit),
+    }
+    for name, report in reports.items():
+        assert_matches_sql(report, sql_definition(name), messy_shop)
+
+
+def settled_chances(moves, goal):
+    """Repeats one step of the chain until nothing changes. ``moves`` maps a state to counts of next states."""
+    chances, change = defaultdict(float, {goal: 1.0}), 1
+    while change > 1e-15:
+        change = 0
+        for state, onward in moves.items():
+            if state != goal:
+                chance = sum(chances[other] * count for other, count in onward.items()) / onward.total()
+                change, chances[state] = max(change, chance - chances[state]), chance
+    return chances
+
+
+@pytest.mark.parametrize("core_states", [15, 3_000])
+def test_conversion_chances_match_a_plain_iteration(spark, any_shop, core_states):
+    moves = defaultdict(Counter)
+    for move in sql_frame("-- uses: page_transitions\nFROM page_transitions", any_shop).itertuples():
+        moves[move.from_url][move.to_url] = move.transitions
+    chances = settled_chances(moves, "/thank-you-for-your-order")
+    result = pages.conversion_chances(Shop.open(spark, any_shop).pageviews, core_states=core_states)
+    assert_rows(result, [(page, onward.total(), chances[page]) for page, onward in moves.items()])
+    assert {page for page, _, chance in rows_of(result) if chance == 0} == {p for p in moves if chances[p] == 0}
+
+
+def test_removal_effects_match_a_plain_iteration(spark, any_shop):
+    moves = defaultdict(Counter)
+    for touch in sql_frame("-- uses: journey_touches\nFROM journey_touches", any_shop).itertuples():
+        moves["start"][touch.channel] += touch.touch_no == 1
+        moves[touch.channel][touch.next_channel or ("won" if touch.converted else "lost")] += 1
+    base = settled_chances(moves, "won")["start"]
+    without = {
+        channel: settled_chances({**moves, channel: Counter(lost=1)}, "won")["start"]
+        for channel in moves
+        if channel != "start"
+    }
+    effects = {channel: 1 - chance / base for channel, chance in without.items()}
+    assert_rows(
+        queries.channel_removal_effect(spark, any_shop),
+        [(name, base, without[name], effect, effect / sum(effects.values())) for name, effect in effects.items()],
+    )
+
+
+def test_removal_effects_are_null_without_any_sale(spark, tmp_path):
+    shop = write_shop(tmp_path, website_sessions=[{"website_session_id": 1, "created_at": "2024-01-01 10:00:00"}])
+    assert rows_of(queries.channel_removal_effect(spark, shop)) == [("direct", 0.0, 0.0, None, None)]
+
+
+@pytest.mark.parametrize(("baskets", "rules"), [(7_000, 2), (7_001, 0)])
+def test_a_bundle_is_frequent_from_exactly_one_basket_in_a_thousand(spark, baskets, rules):
+    singles = spark.range(baskets).select(F.col("id").alias("order_id"), F.lit(1).alias("product_id"))
+    items = singles.union(singles.where("order_id < 7").withColumn("product_id", F.lit(2)))
+    assert products.basket_rules(items).count() == rules
+
+
+@pytest.mark.parametrize("query", EXACT_REPORTS)
+def test_report_needs_neither_all_pairs_nor_python_per_row(spark, messy_shop, query, capsys):
+    query(spark, messy_shop).explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+
+
+def test_the_funnel_reads_only_the_columns_that_it_needs(spark, messy_shop, capsys):
+    queries.funnel_conversion(spark, messy_shop).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<website_session_id:bigint,pageview_url:string>"]
+    assert "IsNotNull(website_session_id)" in plan

@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_definition, assert_rows, at, frame, rows_of, write_shop
-from tillhouse.models import marts, queries, staging
+from tillhouse.cli import QUERIES
+from tillhouse.models import marts, queries, staging, traces
 from tillhouse.models.shop import Shop
 from tillhouse.rules import ShopRules
 from tillhouse.schemas import SOURCE_SCHEMAS
@@ -21,6 +22,7 @@ STAGING = [
     queries.stg_pageviews,
 ]
 MARTS = [queries.mart_daily_orders, queries.mart_product_items, queries.mart_traffic_summary]
+TRACES = [query for query in QUERIES.values() if query.__module__ == traces.__name__]
 
 
 @pytest.fixture(scope="module")
@@ -64,11 +66,16 @@ def text_frame(spark, table, **values):
     return spark.createDataFrame([[values.get(name) for name in names]], ", ".join(f"{n} string" for n in names))
 
 
-@pytest.mark.parametrize("query", STAGING + MARTS)
+@pytest.mark.parametrize("query", [*STAGING, *MARTS, queries.csv_stage_orders])
 def test_model_matches_its_definition(spark, any_shop, query):
     assert_matches_definition(spark, query, any_shop)
 
 
+@pytest.mark.parametrize("trace", TRACES)
+def test_trace_matches_its_definition(spark, messy_shop, trace):
+    assert_matches_definition(spark, trace, messy_shop)
+
+
 @pytest.mark.parametrize("query", STAGING)
 def test_staging_model_is_offered_as_a_view(spark, messy_shop, query):
     staged = query(spark, messy_shop)

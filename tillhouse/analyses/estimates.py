@@ -1,6 +1,7 @@
 """Figures estimated from sketches and resamples, where an exact one would cost a large shuffle or more."""
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -59,30 +60,21 @@ def heavy_hitters(pageviews: DataFrame, min_share: float = 0.005, error: float =
     Counts are off by at most ``error`` of all views, so a value that falls short by less may be listed too.
     """
     dimensions = ("pageview_url", SESSION_ID)
-    # A frequent-items sketch that tracks m values misses a count by less than 3.5 / m of all rows.
-    tracked, cutoff = round(3.5 / (error / 2)), min_share - error / 2
-    listed = int(1 / (min_share - error)) + 1
-    sketches = (
-        # Tasks are merged in groups first, so that no single task has to merge the sketches of all.
+    # A frequent-items sketch that tracks m values misses a count by less than 3.5 / m of its rows.
+    tracked, cutoff = ceil(3.5 / (error / 2)), min_share - error / 2
+    as_text = "array<struct<item: string, views: bigint>>"
+    sketches = [F.expr(f"approx_top_k({name}, {tracked}, {tracked})").cast(as_text) for name in dimensions]
+    return (
+        # One sketch per 1,024 tasks, so that no single task has to merge the sketches of all.
         pageviews.withColumn("tasks", F.shiftright(F.spark_partition_id(), 10))
         .groupBy("tasks")
-        .agg(
-            F.count("*").alias("views"),
-            *[F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in dimensions],
-        )
-        .agg(
-            F.sum("views").alias("views"),
-            *[F.expr(f"approx_top_k_combine({name}, {tracked})").alias(name) for name in dimensions],
-        )
-    )
-    as_text = "array<struct<item: string, approx_views: bigint>>"
-    leaders = {name: F.expr(f"approx_top_k_estimate({name}, {listed})").cast(as_text) for name in dimensions}
-    return (
-        sketches.withColumns(leaders)
-        .unpivot("views", list(dimensions), "dimension", "leaders")
-        .select("dimension", "views", F.inline("leaders"))
-        .where(F.col("item").isNotNull() & (F.col("approx_views") >= F.col("views") * cutoff))
-        .drop("views")
+        .agg(*[sketch.alias(name) for sketch, name in zip(sketches, dimensions)])
+        .unpivot([], list(dimensions), "dimension", "leaders")
+        .select("dimension", F.inline("leaders"))
+        .where(F.col("item").isNotNull())
+        .groupBy("dimension", "item")
+        .agg(F.sum("views").alias("approx_views"))
+        .where(F.col("approx_views") >= pageviews.agg(F.count("*")).scalar() * cutoff)
     )
 
 
