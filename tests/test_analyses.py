@@ -8,6 +8,7 @@ from tests.helpers import (
     assert_matches_definition,
     assert_matches_sql,
     assert_rows,
+    at,
     rows_of,
     sql_frame,
     write_shop,
@@ -19,17 +20,22 @@ from tillhouse.models.shop import Shop
 EXACT_REPORTS = [
     queries.biz_revenue_profit,
     queries.biz_growth,
+    queries.biz_revenue_bridge,
     queries.biz_refund_health,
+    queries.biz_refund_curve,
     queries.biz_daily_anomalies,
     queries.product_mix,
     queries.product_aov_drivers,
     queries.product_cross_sell,
     queries.product_attach_rate,
+    queries.product_next_purchase,
+    queries.product_price_history,
     queries.product_launch_impact,
     queries.product_basket_rules,
     queries.customer_repeat,
     queries.customer_purchase_patterns,
     queries.customer_retention,
+    queries.customer_growth_accounting,
     queries.customer_profile,
     queries.customer_cohort_value,
     queries.customer_rfm,
@@ -41,10 +47,12 @@ EXACT_REPORTS = [
     queries.channel_device_performance,
     queries.channel_traffic_cube,
     queries.channel_referrer_hosts,
+    queries.channel_acquisition_value,
     queries.channel_attribution,
     queries.session_facts,
     queries.session_bot_flags,
     queries.funnel_conversion,
+    queries.funnel_monthly_trend,
     queries.funnel_drop_off,
     queries.funnel_step_timing,
     queries.funnel_product_pages,
@@ -67,12 +75,35 @@ def test_slicing_long_sessions_and_users_changes_no_report(spark, messy_shop, li
         "page_transitions": pages.transitions(shop.pageviews, limit),
         "page_top_paths": pages.top_paths(shop.pageviews, shop.orders, limit=limit),
         "funnel_step_timing": funnel.step_timing(shop.pageviews, limit),
+        "product_next_purchase": products.next_purchases(shop.orders, limit),
         "channel_attribution": attribution.touch_attribution(shop.sessions, shop.orders, limit),
     }
     for name, report in reports.items():
         assert_matches_sql(report, sql_definition(name), messy_shop)
 
 
+def test_sessions_that_a_sample_puts_on_either_side_of_the_limit_count_alike(spark, usual_shop):
+    report = pages.transitions(Shop.open(spark, usual_shop).pageviews, limit=250)
+    assert_matches_sql(report, sql_definition("page_transitions"), usual_shop)
+
+
+def test_the_bridge_s_effects_add_up_to_the_change(spark, usual_shop):
+    months = queries.biz_revenue_bridge(spark, usual_shop).dropna().toPandas()
+    assert len(months) == 35
+    effects = months.traffic_effect + months.conversion_effect + months.order_value_effect
+    assert list(effects) == pytest.approx(list(months.revenue_change))
+
+
+def test_items_too_new_to_have_come_back_do_not_lower_the_refund_curve(spark, tmp_path):
+    sales = [(1, "2024-01-01"), (2, "2024-01-01"), *[(item, "2024-03-01") for item in range(3, 9)]]
+    shop = write_shop(
+        tmp_path,
+        order_items=[{"order_item_id": item, "created_at": at(day), "product_id": 1} for item, day in sales],
+        order_item_refunds=[{"order_item_id": 1, "created_at": at("2024-01-11")}],
+    )
+    assert rows_of(queries.biz_refund_curve(spark, shop)) == [(1, 10, 2, 1, 0.5)]
+
+
 def settled_chances(moves, goal):
     """Repeats one step of the chain until nothing changes. ``moves`` maps a state to counts of next states."""
     chances, change = defaultdict(float, {goal: 1.0}), 1

@@ -1,8 +1,11 @@
 import pytest
 
-from tests.helpers import write_csv_files
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, write_csv_files
 from tests.messy_shop import messy_tables
 from tillhouse import cli
+from tillhouse.definitions import sql_definition
+from tillhouse.models.queries import stg_sessions
+from tillhouse.rules import RULES_SETTING
 
 
 def test_a_day_at_the_warehouse(spark, messy_shop, warehouse, tmp_path, capsys):
@@ -44,3 +47,29 @@ def test_help_lists_every_query(capsys):
         cli.main(["query", "--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.QUERIES)
+
+
+def test_exposed_tables_can_be_queried_by_name_and_serve_as_a_source(spark, messy_shop, warehouse):
+    cli.main(["ingest", "--source", messy_shop, "--warehouse", warehouse.location])
+    orders = warehouse.read("shop_orders")
+    warehouse.dated_table("shop_orders", "created_at").append(orders.selectExpr("*", "'new.csv' AS file_name"))
+    warehouse.dated_table("none_yet", "created_at").replace(orders.limit(0))
+    assert cli.main(["expose", "exposed", "--warehouse", warehouse.location]) == 0
+    assert_rows(spark.table("exposed.shop_orders"), rows_of(warehouse.read("shop_orders")))
+    assert spark.table("exposed.none_yet").dtypes == orders.dtypes
+    assert_matches_sql(stg_sessions(spark, "catalog:exposed"), sql_definition("stg_sessions"), messy_shop)
+
+
+def test_another_shop_brings_its_own_table_names_and_rules(spark, warehouse, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/orders.csv").write_text("header\n1,2024-01-05 10:00:00,1,1,2,1,9.50,4.00\n")
+    (tmp_path / "csv/products.csv").write_text("header\n2,2024-01-01 08:00:00,Tin Robot\n")
+    (tmp_path / "rules.json").write_text('{"product_labels": [[2, "Robot"]]}')
+    spark.conf.set("spark.tillhouse.table.shop_orders", "orders")
+    try:
+        assert cli.main(["seed", "--source", str(tmp_path / "csv"), "--warehouse", warehouse.location]) == 0
+        assert cli.main(["build", "--rules", str(tmp_path / "rules.json"), "--warehouse", warehouse.location]) == 0
+    finally:
+        spark.conf.unset("spark.tillhouse.table.shop_orders")
+        spark.conf.unset(RULES_SETTING)
+    assert rows_of(warehouse.read("mart_daily_orders").select("product_short_name", "aov")) == [("Robot", 9.5)]

@@ -3,13 +3,15 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_rows, frame, rows_of, write_csv_files
 from tests.messy_shop import messy_tables
 from tillhouse.definitions import sql_definition
 from tillhouse.plans import queries
 from tillhouse.plans.ingest import extract
-from tillhouse.plans.seed import QUARANTINE, seed
+from tillhouse.plans.seed import QUARANTINE, seed, seeding_report
 from tillhouse.quality.checks import QualityError
 from tillhouse.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from tillhouse.sources.csv_lines import RejectedLinesError
@@ -27,16 +29,48 @@ def url():
 def test_parallel_readers_lose_and_double_nothing(spark, url, connections, ids):
     rows = [(product_id, "", None) for product_id in ids]
     database = Database(spark, url, connections)
-    database.store("products", spark.range(3))
-    extracted = database.store("products", frame(spark, "products", rows))
-    assert_rows(extracted, rows)
-    if len(set(ids)) > 3:
-        assert extracted.rdd.getNumPartitions() == connections
+    database.replace("products", spark.range(3))
+    database.replace("products", frame(spark, "products", rows))
+    assert_rows(database.read("products"), rows)
+
+
+@pytest.mark.parametrize("connections", [2, 7])
+@pytest.mark.parametrize(
+    "ids",
+    [range(700), [*range(698), -(2**63), 2**63 - 1], [*range(350), *range(10**9, 10**9 + 35_000, 100)]],
+    ids=["dense", "strays", "two series"],
+)
+def test_parallel_readers_get_like_shares_however_the_ids_lie(spark, url, connections, ids):
+    database = Database(spark, url, connections)
+    database.replace("products", frame(spark, "products", [{"product_id": product_id} for product_id in ids]))
+    shares = [count for _, count in rows_of(database.read("products").groupBy(F.spark_partition_id()).count())]
+    assert shares == pytest.approx([700 / connections] * connections, abs=5)
+
+
+def test_a_load_that_doubled_rows_is_repeated(spark, url, monkeypatch):
+    write, calls = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, address, table, mode, options):
+        for each_mode in (mode,) if calls else (mode, "append"):
+            write(writer, address, table, each_mode, options)
+        calls.append(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database = Database(spark, url)
+    database.replace("numbers", spark.range(3))
+    assert (rows_of(database.read("numbers")), len(calls)) == ([(0,), (1,), (2,)], 2)
+
+
+def test_a_table_that_lost_a_column_is_refused(spark, url):
+    database = Database(spark, url)
+    database.replace("products", frame(spark, "products", [(1, None, "Hare")]).drop("product_name"))
+    with pytest.raises(QualityError, match="products lacks product_name"):
+        extract(database, "products")
 
 
 def test_an_empty_table_is_refused_by_name(spark, url):
     database = Database(spark, url)
-    database.store("products", frame(spark, "products", []))
+    database.replace("products", frame(spark, "products", []))
     with pytest.raises(QualityError, match="products"):
         extract(database, "products")
 
@@ -44,7 +78,7 @@ def test_an_empty_table_is_refused_by_name(spark, url):
 def test_the_daily_run_reads_a_database(spark, url, messy_shop, warehouse):
     folder, database = ParquetFolder(spark, messy_shop), Database(spark, url)
     for table in SOURCE_TABLES:
-        database.store(table, folder.read(table))
+        database.replace(table, folder.read(table))
     report = queries.full_refresh(spark, url, warehouse.location)
     assert_matches_sql(report, sql_definition("full_refresh"), messy_shop)
     for table in SOURCE_TABLES:
@@ -53,8 +87,10 @@ def test_the_daily_run_reads_a_database(spark, url, messy_shop, warehouse):
 
 def test_seeding_twice_loads_every_accepted_line_once(spark, url, messy_shop, warehouse, tmp_path):
     folder, database = write_csv_files(tmp_path / "csv", messy_tables(1)["export_lines"]), Database(spark, url)
-    first = rows_of(seed(folder, database, warehouse))
-    assert rows_of(seed(folder, database, warehouse)) == first
+    seed(folder, database, warehouse)
+    first = rows_of(seeding_report(database, warehouse))
+    seed(folder, database, warehouse)
+    assert rows_of(seeding_report(database, warehouse)) == first
     assert_matches_sql(database.read("website_sessions"), sql_definition("delivered_sessions"), messy_shop)
     assert_matches_sql(warehouse.read(QUARANTINE), sql_definition("csv_quarantine"), messy_shop)
     assert all(database.read(table).columns == schema.names for table, schema in SOURCE_SCHEMAS.items())
@@ -64,9 +100,10 @@ def test_strict_seeding_drops_no_table_and_lenient_seeding_creates_all(spark, ur
     # The last line is deliberately corrupted.
     lines = [("a.csv", no, "products", text) for no, text in enumerate(["header", "1,,NULL", "x,,"], start=1)]
     folder, database = write_csv_files(tmp_path / "csv", lines), Database(spark, url)
-    database.store("products", spark.range(3))
+    database.replace("products", spark.range(3))
     with pytest.raises(RejectedLinesError, match="bad_value in product_id"):
         seed(folder, database, warehouse, strict=True)
     assert database.read("products").count() == 3
     expected = [(table, *[int(table == "products")] * 4) for table in SOURCE_TABLES]
-    assert_rows(seed(folder, database, warehouse), expected)
+    seed(folder, database, warehouse)
+    assert_rows(seeding_report(database, warehouse), expected)

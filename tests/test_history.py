@@ -7,7 +7,9 @@ from tillhouse.history.upsert import load_keyed, merge_extract
 from tillhouse.operators.reports import literal_rows
 
 
-@pytest.mark.parametrize("query", [queries.snapshot_changes, queries.order_history, queries.orders_upsert])
+@pytest.mark.parametrize(
+    "query", [queries.snapshot_changes, queries.snapshot_health, queries.order_history, queries.orders_upsert]
+)
 def test_history_matches_its_definition(spark, any_shop, query):
     assert_matches_definition(spark, query, any_shop)
 

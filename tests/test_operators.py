@@ -29,6 +29,7 @@ def scattered(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_join_lookup_equals_a_plain_join(spark, monkeypatch, how, broadcast_bytes):
     monkeypatch.setattr(joins, "BUSIEST_KEYS", 3)
+    monkeypatch.setattr(joins, "KEY_SAMPLE", 0.5)
     keys = [7] * 100 + [None] * 50 + [99] * 40 + list(range(30))
     rows = literal_rows(spark, enumerate(keys), "n long, key long")
     lookup = literal_rows(spark, [(key, f"for {key}") for key in (None, *range(20))], "key long, value string")

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -16,13 +16,15 @@ from tests.helpers import (
 from tests.messy_shop import messy_tables
 from tillhouse.definitions import sql_definition
 from tillhouse.models.marts import MARTS
+from tillhouse.models.shop import Shop
 from tillhouse.plans import drills, queries
-from tillhouse.plans.incremental import deliver_traffic
+from tillhouse.plans.incremental import deliver
 from tillhouse.plans.ingest import ingest
 from tillhouse.plans.refresh import Refresh
 from tillhouse.quality.checks import QualityError
 from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources.parquet import ParquetFolder
+from tillhouse.sources.warehouse import Warehouse
 
 
 def sound_shop(folder, price=10.0, **replaced):
@@ -59,6 +61,7 @@ def test_loading_job_matches_its_definition(spark, filled_shop, job):
         queries.refresh_with_quarantine,
         queries.mart_daily_orders_incremental,
         queries.mart_traffic_incremental,
+        queries.mart_product_items_incremental,
         drills.parquet_snapshot,
         drills.snapshot_restore,
     ],
@@ -137,17 +140,41 @@ def test_a_new_order_rebuilds_only_the_month_of_its_old_session(spark, tmp_path,
     sessions = [{"website_session_id": n, "created_at": f"2024-0{n}-05 10:00:00"} for n in (1, 2)]
     queries.full_refresh(spark, sound_shop(tmp_path / "shop", website_sessions=sessions), warehouse.location)
     line = ("new.csv", 2, "shop_orders", "2,2024-06-01 10:00:00,2,1,1,1,30.00,4.00")
-    assert deliver_traffic(warehouse, frame(spark, "export_lines", [line])) == {at("2024-02-01").date()}
+    assert deliver(warehouse, frame(spark, "export_lines", [line])) == {
+        "mart_daily_orders": {date(2024, 6, 1)},
+        "mart_product_items": set(),
+        "mart_traffic_summary": {date(2024, 2, 1)},
+    }
     assert rows_of(warehouse.read("mart_traffic_summary").select("gross_revenue")) == [(10.0,), (30.0,)]
 
 
-@pytest.mark.parametrize("table", ["traffic_delivery", "shop_orders", "mart_traffic_summary", "traffic_files"])
+@pytest.mark.parametrize("table", ["delivered_lines", "shop_orders", "mart_traffic_summary", "delivered_files"])
 def test_overlapping_deliveries_load_each_file_once_despite_a_crash(spark, messy_shop, warehouse, table):
     queries.load_raw_tables(spark, messy_shop, warehouse.location)
     queries.store_marts(spark, messy_shop, warehouse.location)
     lines = frame(spark, "export_lines", messy_tables(1)["export_lines"])
     with crash_before_publishing(table):
-        deliver_traffic(warehouse, lines.where("file_name LIKE '% 0+%'"))
-    deliver_traffic(warehouse, lines)
+        deliver(warehouse, lines.where("file_name LIKE '% 0+%'"))
+    deliver(warehouse, lines)
     expected = f"SELECT * EXCLUDE (refreshed) FROM ({sql_definition('mart_traffic_incremental')})"
     assert_matches_sql(warehouse.read("mart_traffic_summary"), expected, messy_shop)
+
+
+@pytest.mark.parametrize("grain", ["day", "year"])
+def test_a_delivery_leaves_every_mart_as_a_full_build_would(spark, messy_shop, tmp_path, grain):
+    warehouse = Warehouse(spark, str(tmp_path), grain)
+    queries.load_raw_tables(spark, messy_shop, warehouse.location)
+    queries.store_marts(spark, messy_shop, warehouse.location)
+    deliver(warehouse, frame(spark, "export_lines", messy_tables(1)["export_lines"]).where("line_no < 9"))
+    for name, build in MARTS.items():
+        assert_rows(warehouse.read(name), rows_of(build(Shop(warehouse))))
+
+
+def test_a_late_item_claims_the_refund_that_arrived_ahead_of_it(spark, tmp_path, warehouse):
+    shop = sound_shop(tmp_path / "shop", order_item_refunds=[(1, at("2024-01-20 10:00"), 2, 1, 3.0)])
+    queries.full_refresh(spark, shop, warehouse.location)
+    line = ("late.csv", 2, "order_items", "2,2023-12-30 10:00:00,1,1,1,3.00,1.00")
+    rebuilt = deliver(warehouse, frame(spark, "export_lines", [line]))
+    assert rebuilt["mart_product_items"] == {date(2023, 12, 1), date(2024, 1, 1)}
+    refunds = warehouse.read("mart_product_items").select("item_month", "refund_amount")
+    assert rows_of(refunds) == [(date(2023, 12, 1), 0.0), (date(2024, 1, 1), 3.0)]

@@ -18,10 +18,13 @@ from tillhouse.schemas import SOURCE_TABLES
         queries.dq_key_audit,
         queries.dq_relationships,
         queries.dq_freshness,
+        queries.dq_spelling_variants,
         queries.source_totals,
         queries.reconcile_orders_items,
         queries.reconcile_refunds,
         queries.reconcile_mart_totals,
+        queries.reconcile_repeat_flags,
+        queries.reconcile_checkouts,
     ],
 )
 def test_audit_matches_its_definition(spark, any_shop, query):

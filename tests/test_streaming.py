@@ -80,6 +80,18 @@ def test_a_batch_that_was_applied_but_not_acknowledged_is_not_applied_twice(spar
     assert_matches_sql(job(spark, messy_shop, str(tmp_path)), sql_definition(job.__name__), messy_shop)
 
 
+@pytest.mark.parametrize(("job", "streamed", "written_last"), JOBS)
+def test_a_job_may_start_before_any_file_lands(spark, messy_shop, warehouse, tmp_path, job, streamed, written_last):
+    tables, feed = messy_tables(1), tmp_path / "feed"
+    for fixed in ("products", "order_items"):
+        deliver(feed, fixed, tables[fixed])
+    assert job(spark, str(feed), warehouse.location).isEmpty()
+    assert warehouse.read(written_last).isEmpty()
+    for table in streamed:
+        deliver(feed, table, tables[table])
+    assert_matches_sql(job(spark, str(feed), warehouse.location), sql_definition(job.__name__), messy_shop)
+
+
 def test_pageviews_without_id_or_time_are_quarantined(spark, messy_shop, warehouse):
     queries.stream_pageview_dedupe(spark, messy_shop, warehouse.location)
     unusable = "FROM website_pageviews WHERE website_pageview_id IS NULL OR created_at IS NULL"

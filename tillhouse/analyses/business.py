@@ -56,6 +56,37 @@ def growth(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each month's change in revenue, split into what traffic, conversion and order value each contributed.
+
+    The three are moved from the previous calendar month's level to this one's in that order, so their effects add
+    up to the change. They are null unless the previous month had both sessions and orders.
+    """
+    traffic = sessions.groupBy(F.col("session_month").alias("report_month")).agg(
+        F.count_distinct(SESSION_ID).alias("sessions")
+    )
+    sales = orders.groupBy(F.col("order_month").alias("report_month")).agg(
+        F.count_distinct("order_id").alias("orders"), money_total("gross_revenue").alias("revenue")
+    )
+    months = side_by_side(["report_month"], traffic, sales).dropna(subset=["report_month"]).fillna(0)
+
+    def before(figure: str) -> Column:
+        return F.max(figure).over(Window.orderBy(month_number("report_month")).rangeBetween(-1, -1))
+
+    def revenue_at_new(figure: str) -> Column:
+        is_comparable = (before("sessions") > 0) & (before("orders") > 0)
+        return F.when(is_comparable, before("revenue") * F.try_divide(figure, before(figure)))
+
+    return months.withColumns(
+        {
+            "revenue_change": exact_amount(F.col("revenue") - before("revenue")),
+            "traffic_effect": revenue_at_new("sessions") - before("revenue"),
+            "conversion_effect": revenue_at_new("orders") - revenue_at_new("sessions"),
+            "order_value_effect": F.col("revenue") - revenue_at_new("orders"),
+        }
+    )
+
+
 def refund_health(items: DataFrame, refunds: DataFrame) -> DataFrame:
     """Per month of sale and product: how many items came back, for how much and how soon."""
     sold = (
@@ -79,6 +110,35 @@ def refund_health(items: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
+def refund_curve(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per product and day after the sale on which any came back: the share of its items refunded by then.
+
+    Recent items haven't had time to come back, and would flatter a plain rate. The Kaplan-Meier estimate counts an
+    item only for the days that it has been watched, which end with the data. A refund dated before its sale counts
+    on day 0.
+    """
+    sold = (
+        items.dropna(subset=["order_item_id", "item_date"])
+        .groupBy("order_item_id")
+        .agg(F.min("item_date").alias("sold_on"), F.min("product_id").alias("product_id"))
+    )
+    returned = refunds.groupBy("order_item_id").agg(F.min("refund_date").alias("refunded_on"))
+    last_day = items.select("item_date").union(refunds.select("refund_date")).agg(F.max("item_date")).scalar()
+    watched = F.greatest(F.datediff(F.coalesce("refunded_on", last_day), "sold_on"), F.lit(0)).cast("long")
+    product = Window.partitionBy("product_id")
+    return (
+        sold.join(returned, "order_item_id", "left")
+        .withColumn("days_since_sale", watched)
+        .groupBy("product_id", "days_since_sale")
+        .agg(F.count("*").alias("at_risk"), F.count("refunded_on").alias("refunded"))
+        .withColumn("at_risk", F.sum("at_risk").over(product.orderBy(F.desc("days_since_sale"))))
+        .where("refunded > 0")
+        .withColumn("kept", 1 - F.col("refunded") / F.col("at_risk"))
+        .withColumn("refund_rate", 1 - F.product("kept").over(product.orderBy("days_since_sale")))
+        .drop("kept")
+    )
+
+
 def daily_anomalies(sessions: DataFrame, orders: DataFrame, weeks: int = 8, limit: float = 3.0) -> DataFrame:
     """Each day's sessions and orders against the same weekday of the ``weeks`` before it."""
 

@@ -1,11 +1,13 @@
 """Who visits and buys, how often they come back and what they are worth."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, exact_amount, money_total, to_the_cent
+from tillhouse.functions.money import cents, money_total, to_the_cent
 from tillhouse.functions.ratios import share_within
-from tillhouse.functions.times import SECONDS_PER_DAY, month_number, seconds_between
+from tillhouse.functions.times import SECONDS_PER_DAY, month_number, numbered_month, seconds_between
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup, side_by_side
 from tillhouse.operators.ordering import exact_quantiles, value_ranks
@@ -34,7 +36,7 @@ def repeat_behaviour(orders: DataFrame) -> DataFrame:
             seconds_between(F.min("placed_at"), F.max("placed_at")).alias("span"),
         )
     )
-    days = F.sum("span").cast("double") / SECONDS_PER_DAY
+    days = F.sum("span") / SECONDS_PER_DAY
     return (
         buyers.groupBy("lifetime_orders")
         .agg(
@@ -77,6 +79,35 @@ def retention(sessions: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(sessions: DataFrame) -> DataFrame:
+    """Per month: its visitors as new, retained from the month before or reactivated, and the ones who lapsed.
+
+    ``quick_ratio`` is the visitors gained for each one lost; the audience grows while it is above 1.
+    """
+    months_away = F.col("month") - F.lag("month").over(Window.partitionBy("user_id").orderBy("month"))
+    counts = {
+        "active_users": F.count("*"),
+        "new_users": F.count_if(F.col("months_away").isNull()),
+        "retained_users": F.count_if(F.col("months_away") == 1),
+        "reactivated_users": F.count_if(F.col("months_away") > 1),
+    }
+    months = (
+        attributable(sessions)
+        .select("user_id", month_number("session_date").alias("month"))
+        .distinct()
+        .withColumn("months_away", months_away)
+        .groupBy("month")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    lapsed = F.lag("active_users", default=0).over(Window.orderBy("month")) - F.col("retained_users")
+    return fill_gaps(months, "month", list(counts)).select(
+        numbered_month("month").alias("report_month"),
+        *counts,
+        lapsed.alias("lapsed_users"),
+        F.try_divide(F.col("new_users") + F.col("reactivated_users"), lapsed).alias("quick_ratio"),
+    )
+
+
 def cohort_value(orders: DataFrame) -> DataFrame:
     """Cumulative revenue per buyer of each first-order cohort, for every month up to the shop's latest."""
     months = attributable(orders).groupBy("user_id", "order_month")
@@ -218,6 +249,43 @@ def time_to_purchase(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def acquisition_value(sessions: DataFrame, orders: DataFrame, horizons: Sequence[int] = (30, 90, 365)) -> DataFrame:
+    """Per acquiring channel and horizon: what a visitor spent and earned the shop in so many days from the first.
+
+    The profit per visitor is the most that the shop can pay for one. Only visitors whose horizon ends by the last
+    day of sessions count, so that a channel with many recent visitors doesn't look poor.
+    """
+    spending = (
+        attributable(orders)
+        .groupBy("user_id", "order_date")
+        .agg(money_total("gross_revenue").alias("revenue"), money_total("gross_profit").alias("profit"))
+    )
+    age = F.datediff("order_date", "first_day")
+
+    def within(days: int) -> Column:
+        counted = age.between(0, days - 1)
+        amounts = [money_total(F.when(counted, F.col(name))).alias(name) for name in ("revenue", "profit")]
+        return F.struct(F.lit(days).cast("long").alias("horizon_days"), F.bool_or(counted).alias("bought"), *amounts)
+
+    last_day = sessions.agg(F.max("session_date")).scalar()
+    return (
+        first_visits(sessions)
+        .withColumn("first_day", F.col("first_seen_at").cast("date"))
+        .join(spending, "user_id", "left")
+        .groupBy("user_id", "first_channel", "first_day")
+        .agg(F.array(*map(within, horizons)).alias("horizons"))
+        .select("first_channel", "first_day", F.inline("horizons"))
+        .where(F.datediff(last_day, "first_day") + 1 >= F.col("horizon_days"))
+        .groupBy("first_channel", "horizon_days")
+        .agg(
+            F.count("*").alias("visitors"),
+            F.count_if("bought").alias("buyers"),
+            (money_total("revenue") / F.count("*")).alias("revenue_per_visitor"),
+            (money_total("profit") / F.count("*")).alias("profit_per_visitor"),
+        )
+    )
+
+
 def active_users(sessions: DataFrame) -> DataFrame:
     """Exact numbers of visitors in the 1, 7 and 28 days that end on each calendar day."""
     lengths = (1, 7, 28)

@@ -19,10 +19,16 @@ STEP_NUMBERS = range(1, len(FUNNEL_STEPS) + 1)
 
 
 def session_depths(pageviews: DataFrame) -> DataFrame:
-    """Per session that saw a landing page: its ``depth``, the steps it viewed before the first it missed."""
+    """Per session that saw a landing page: when, and its ``depth``, the steps it viewed before the first it missed."""
     steps_seen = F.bit_or(F.expr("shiftleft(1, step_no - 1)"))
     trailing_ones = F.bit_count(steps_seen.bitwiseXOR(steps_seen + 1)) - 1
-    return _step_views(pageviews).groupBy(SESSION_ID).agg(trailing_ones.alias("depth")).where("depth > 0")
+    landed_at = F.min(F.when(F.col("step_no") == 1, F.col("created_at")))
+    return (
+        _step_views(pageviews)
+        .groupBy(SESSION_ID)
+        .agg(landed_at.alias("landed_at"), trailing_ones.alias("depth"))
+        .where("depth > 0")
+    )
 
 
 def conversion(pageviews: DataFrame) -> DataFrame:
@@ -36,6 +42,13 @@ def conversion(pageviews: DataFrame) -> DataFrame:
     )
 
 
+def monthly_trend(pageviews: DataFrame) -> DataFrame:
+    """:func:`conversion` for the sessions that landed in each month, which shows when a step got better or worse."""
+    depths = session_depths(pageviews).withColumn("landing_month", month_of("landed_at"))
+    earlier_step = F.lag("sessions").over(Window.partitionBy("landing_month").orderBy("step_no"))
+    return _sessions_reaching(depths, ["landing_month"]).withColumn("step_rate", F.try_divide("sessions", earlier_step))
+
+
 def drop_off(pageviews: DataFrame, raw_sessions: DataFrame) -> DataFrame:
     """Per device and step: the sessions that get there and those that get no further.
 
@@ -55,7 +68,7 @@ def step_timing(pageviews: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
     """Per step: the sessions that reach it by passing the steps in order, and their seconds since the last."""
     views = _step_views(pageviews).where(F.col("created_at").isNotNull())
     short, long = split_long(views, [SESSION_ID], "created_at", limit)
-    walks = _walks(short.drop(SLICE).unionByName(_possible_arrivals(long)), [SESSION_ID], F.lit(1))
+    walks = _walks(short.unionByName(_possible_arrivals(long)), [SESSION_ID], F.lit(1))
 
     def wait(arrival: Column, index: Column) -> Column:
         return seconds_between(F.get("arrivals", F.greatest(index - 1, F.lit(0))), arrival)

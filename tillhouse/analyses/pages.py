@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analyses.sessions import placed_views, view_ties, with_outcome
+from tillhouse.analyses.sessions import VIEW_COLUMNS, placed_views, view_ties, with_outcome
 from tillhouse.functions.labels import funnel_step
 from tillhouse.functions.times import seconds_between
 from tillhouse.operators.joins import join_lookup
@@ -17,7 +17,7 @@ from tillhouse.schemas import SESSION_ID
 def page_moves(pageviews: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
     """Per page and next page, null for an exit: the number of ``transitions`` and their mean duration."""
     view = F.struct("pageview_url", "created_at")
-    stay = seconds_between("created_at", "following.created_at").cast("double")
+    stay = seconds_between("created_at", "following.created_at")
     return (
         with_following(placed_views(pageviews), [SESSION_ID], "created_at", view_ties(), view, limit)
         .groupBy(F.col("pageview_url").alias("from_url"), F.col("following.pageview_url").alias("to_url"))
@@ -115,4 +115,4 @@ def _turns_of_long_sessions(sliced: DataFrame, rules: ShopRules, limit: int) ->
         .select(SESSION_ID, "is_loner")
     )
     shareable = join_lookup(turns, loners, [SESSION_ID], "left").where(F.col("is_loner").isNull())
-    return shareable.select(*sliced.columns), loners
+    return shareable.select(*VIEW_COLUMNS), loners

@@ -1,16 +1,18 @@
-"""What sells, what sells together, and what a launch changes."""
+"""What sells, what sells together or next, and what a price change or a launch does."""
 
 from fractions import Fraction
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, money_total, to_the_cent
-from tillhouse.functions.ratios import share_within
+from tillhouse.functions.ratios import relative_change, share_within
+from tillhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tillhouse.operators.joins import join_lookup, stack
 from tillhouse.operators.reuse import materialize
+from tillhouse.operators.sequences import LONG_SEQUENCE, with_following
 from tillhouse.operators.series import days_since_last_seen
 from tillhouse.schemas import SESSION_ID
 
@@ -88,6 +90,58 @@ def attach_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def next_purchases(orders: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
+    """Per primary product: which product its buyers order next, how often and how soon; null if they haven't yet."""
+    placed = (
+        orders.dropna(subset=["user_id", "order_id", "created_at", "primary_product_id"])
+        .groupBy("user_id", "order_id")
+        .agg(F.min("created_at").alias("placed_at"), F.min("primary_product_id").alias("product_id"))
+    )
+    purchase = F.struct("product_id", "placed_at")
+    wait = seconds_between("placed_at", "following.placed_at") / SECONDS_PER_DAY
+    return (
+        with_following(materialize(placed), ["user_id"], "placed_at", [F.col("order_id")], purchase, limit)
+        .groupBy("product_id", F.col("following.product_id").alias("next_product_id"))
+        .agg(F.count("*").alias("orders"), F.avg(wait).alias("avg_days_until"))
+        .withColumn("order_share", share_within("orders", "product_id"))
+    )
+
+
+def price_history(items: DataFrame) -> DataFrame:
+    """Each product's runs of days at one list price, and how price and daily demand moved against the run before.
+
+    The source keeps no price list, so a day's list price is the commonest positive one, the higher in a tie. That
+    finds price rises and sales, and passes over single coupons.
+    """
+    by_day = Window.partitionBy("product_id").orderBy("item_date")
+    runs = (
+        items.dropna(subset=["product_id", "item_date"])
+        .where(F.col("item_revenue") > 0)
+        .groupBy("product_id", "item_date", "item_revenue")
+        .count()
+        .groupBy("product_id", "item_date")
+        .agg(
+            F.max_by("item_revenue", F.struct("count", "item_revenue")).alias("list_price"),
+            F.sum("count").alias("item_rows"),
+        )
+        .withColumn("is_change", F.col("list_price") != F.lag("list_price").over(by_day))
+        .withColumn("run", F.count_if("is_change").over(by_day))
+        .groupBy("product_id", "run", "list_price")
+        .agg(
+            F.min("item_date").alias("first_day"),
+            F.max("item_date").alias("last_day"),
+            F.sum("item_rows").alias("item_rows"),
+        )
+        .withColumn("items_per_day", F.col("item_rows") / (F.datediff("last_day", "first_day") + 1))
+    )
+
+    def change(figure: str) -> Column:
+        return relative_change(figure, F.lag(figure).over(Window.partitionBy("product_id").orderBy("run")))
+
+    changes = {"price_change": change("list_price"), "demand_change": change("items_per_day")}
+    return runs.withColumns(changes).drop("run")
+
+
 def launch_impact(products: DataFrame, sessions: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
     """The whole shop's traffic, conversion and order value in the ``days`` before and from each launch.
 

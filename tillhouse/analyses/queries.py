@@ -32,12 +32,24 @@ def biz_growth(spark: SparkSession, location: str) -> DataFrame:
     return business.growth(Shop.open(spark, location).orders)
 
 
+def biz_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each month's change in revenue came from traffic, conversion and order value."""
+    shop = Shop.open(spark, location)
+    return business.revenue_bridge(shop.sessions, shop.orders)
+
+
 def biz_refund_health(spark: SparkSession, location: str) -> DataFrame:
     """Share, value and delay of refunds per month of sale and product."""
     shop = Shop.open(spark, location)
     return business.refund_health(shop.items, shop.refunds)
 
 
+def biz_refund_curve(spark: SparkSession, location: str) -> DataFrame:
+    """The share of each product's items that are refunded by each day after the sale."""
+    shop = Shop.open(spark, location)
+    return business.refund_curve(shop.items, shop.refunds)
+
+
 def biz_daily_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """Daily sessions and orders, flagged where they break from their weekday's recent level."""
     shop = Shop.open(spark, location)
@@ -67,6 +79,16 @@ def product_attach_rate(spark: SparkSession, location: str) -> DataFrame:
     return products.attach_rate(shop.orders, shop.items)
 
 
+def product_next_purchase(spark: SparkSession, location: str) -> DataFrame:
+    """What the buyers of each primary product order next."""
+    return products.next_purchases(Shop.open(spark, location).orders)
+
+
+def product_price_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each product's price rises and sales, and how demand answered them."""
+    return products.price_history(Shop.open(spark, location).items)
+
+
 def product_launch_impact(spark: SparkSession, location: str) -> DataFrame:
     """The shop's figures in the 30 days before and after each launch."""
     shop = Shop.open(spark, location)
@@ -93,6 +115,11 @@ def customer_retention(spark: SparkSession, location: str) -> DataFrame:
     return customers.retention(Shop.open(spark, location).sessions)
 
 
+def customer_growth_accounting(spark: SparkSession, location: str) -> DataFrame:
+    """Each month's new, retained, reactivated and lapsed visitors."""
+    return customers.growth_accounting(Shop.open(spark, location).sessions)
+
+
 def customer_profile(spark: SparkSession, location: str) -> DataFrame:
     """One lifetime record per visitor."""
     shop = Shop.open(spark, location)
@@ -153,7 +180,13 @@ def channel_traffic_cube(spark: SparkSession, location: str) -> DataFrame:
 def channel_referrer_hosts(spark: SparkSession, location: str) -> DataFrame:
     """Tagged and organic traffic per referring site."""
     shop = Shop.open(spark, location)
-    return channels.referrer_hosts(shop.raw("website_sessions"), shop.orders)
+    return channels.referrer_hosts(shop.raw("website_sessions"), shop.orders, shop.rules)
+
+
+def channel_acquisition_value(spark: SparkSession, location: str) -> DataFrame:
+    """What a visitor won through each channel is worth after 30, 90 and 365 days."""
+    shop = Shop.open(spark, location)
+    return customers.acquisition_value(shop.sessions, shop.orders)
 
 
 def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
@@ -184,6 +217,11 @@ def funnel_conversion(spark: SparkSession, location: str) -> DataFrame:
     return funnel.conversion(Shop.open(spark, location).pageviews)
 
 
+def funnel_monthly_trend(spark: SparkSession, location: str) -> DataFrame:
+    """The conversion funnel of each month's sessions."""
+    return funnel.monthly_trend(Shop.open(spark, location).pageviews)
+
+
 def funnel_drop_off(spark: SparkSession, location: str) -> DataFrame:
     """The step at which sessions give up, by device."""
     shop = Shop.open(spark, location)
@@ -204,13 +242,13 @@ def funnel_product_pages(spark: SparkSession, location: str) -> DataFrame:
 def funnel_landing_ab(spark: SparkSession, location: str) -> DataFrame:
     """Each lander against the home page."""
     shop = Shop.open(spark, location)
-    return experiments.landing_page_tests(shop.pageviews, shop.orders)
+    return experiments.landing_page_tests(shop.pageviews, shop.orders, shop.rules)
 
 
 def funnel_billing_ab(spark: SparkSession, location: str) -> DataFrame:
     """The new billing page against the old one."""
     shop = Shop.open(spark, location)
-    return experiments.billing_page_test(shop.pageviews, shop.orders)
+    return experiments.billing_page_test(shop.pageviews, shop.orders, shop.rules)
 
 
 def page_transitions(spark: SparkSession, location: str) -> DataFrame:
@@ -221,12 +259,13 @@ def page_transitions(spark: SparkSession, location: str) -> DataFrame:
 def page_top_paths(spark: SparkSession, location: str) -> DataFrame:
     """The 50 most common routes through the funnel."""
     shop = Shop.open(spark, location)
-    return pages.top_paths(shop.pageviews, shop.orders)
+    return pages.top_paths(shop.pageviews, shop.orders, rules=shop.rules)
 
 
 def page_conversion_chance(spark: SparkSession, location: str) -> DataFrame:
     """Each page's chance of leading to an order confirmation."""
-    return pages.conversion_chances(Shop.open(spark, location).pageviews)
+    shop = Shop.open(spark, location)
+    return pages.conversion_chances(shop.pageviews, shop.rules)
 
 
 def approx_unique_users(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_total
-from tillhouse.functions.times import epoch, seconds_between, whole_seconds_between
+from tillhouse.functions.times import MICROSECONDS_PER_SECOND, epoch, microseconds_between, whole_seconds_between
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import SESSION_ID
 
 VIEW_COLUMNS = (SESSION_ID, "created_at", "website_pageview_id", "pageview_url")
@@ -38,14 +39,15 @@ def lead_rows(sessions: DataFrame, *extra: str) -> DataFrame:
 def session_views(pageviews: DataFrame) -> DataFrame:
     """Per session: its distinct views, the first and last URL, and the seconds between those two."""
     position = F.struct("created_at", *view_ties())
+    first, last = F.min(position), F.max(position)
     return (
         placed_views(pageviews)
         .distinct()
         .groupBy(SESSION_ID)
         .agg(
             F.count("*").alias("pageviews"),
-            F.min(position)["pageview_url"].alias("entry_url"),
-            F.max(position)["pageview_url"].alias("exit_url"),
+            first["pageview_url"].alias("entry_url"),
+            last["pageview_url"].alias("exit_url"),
             whole_seconds_between(F.min("created_at"), F.max("created_at")).alias("duration_seconds"),
         )
     )
@@ -75,18 +77,16 @@ def facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataF
 
 def bot_flags(pageviews: DataFrame, min_views: int = 100, min_per_minute: int = 20) -> DataFrame:
     """Sessions with more distinct views, in all or within some 60 seconds, than a person would make."""
-    views = pageviews.select(*VIEW_COLUMNS).where(
-        F.col(SESSION_ID).isNotNull() & F.col("created_at").isNotNull()
-    )
-    sizes = views.groupBy(SESSION_ID).count()
-    suspects = sizes.where(F.col("count") >= min(min_views, min_per_minute)).select(SESSION_ID)
-    activity = _activity(join_lookup(views, suspects, [SESSION_ID]).distinct())
+    views = pageviews.select(*VIEW_COLUMNS).where(F.col(SESSION_ID).isNotNull() & F.col("created_at").isNotNull())
+    suspects = views.groupBy(SESSION_ID).count().where(F.col("count") >= min(min_views, min_per_minute))
+    marked, is_suspect = join_lookup(views, suspects, [SESSION_ID], "left"), F.col("count").isNotNull()
+    activity = materialize(_activity(marked.where(is_suspect).drop("count").distinct()))
+    other_views = marked.where(~is_suspect).drop("count").distinct().agg(F.count("*")).scalar()
 
     by_volume, by_speed = F.col("pageviews") >= min_views, F.col("peak_per_minute") >= min_per_minute
-    all_views = views.distinct().agg(F.count("*")).scalar()
     return activity.where(by_volume | by_speed).withColumns(
         {
-            "view_share": F.col("pageviews") / all_views,
+            "view_share": F.col("pageviews") / (activity.agg(F.sum("pageviews")).scalar() + other_views),
             "reason": F.when(~by_speed, "volume").when(~by_volume, "speed").otherwise("both"),
         }
     )
@@ -97,15 +97,15 @@ def _activity(views: DataFrame) -> DataFrame:
 
     Each clock hour of a session is searched on its own, together with the last minute of the hour before.
     """
-    second = F.col("second")
-    own_hour, hour_a_minute_later = F.floor(second / 3600), F.floor((second + 60) / 3600)
-    in_hour = Window.partitionBy(SESSION_ID, "hour").orderBy("second")
-    until_now = F.sum("views").over(in_hour.rangeBetween(Window.unboundedPreceding, 0))
-    until_a_minute_ago = F.sum("views").over(in_hour.rangeBetween(Window.unboundedPreceding, -60))
+    minute, moment = 60 * MICROSECONDS_PER_SECOND, F.col("moment")
+    own_hour, hour_a_minute_later = F.floor(moment / (60 * minute)), F.floor((moment + minute) / (60 * minute))
+    in_hour = Window.partitionBy(SESSION_ID, "hour").orderBy("moment")
+    until_now = F.count("*").over(in_hour.rangeBetween(Window.unboundedPreceding, 0))
+    until_a_minute_ago = F.count("*").over(in_hour.rangeBetween(Window.unboundedPreceding, -minute))
     return (
-        views.select(SESSION_ID, seconds_between(epoch(), "created_at").alias("second"), F.lit(1).alias("views"))
-        .withColumn("hour", F.explode(F.sequence(own_hour.cast("long"), hour_a_minute_later.cast("long"))))
-        .withColumn("last_minute", until_now - F.zeroifnull(until_a_minute_ago))
+        views.select(SESSION_ID, microseconds_between(epoch(), "created_at").alias("moment"))
+        .withColumn("hour", F.explode(F.sequence(own_hour, hour_a_minute_later)))
+        .withColumn("last_minute", until_now - until_a_minute_ago)
         .where(F.col("hour") == own_hour)
         .groupBy(SESSION_ID)
         .agg(

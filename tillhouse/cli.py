@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,17 @@ from tillhouse.models.shop import Shop, as_view
 from tillhouse.plans import build, drills, incremental, ingest
 from tillhouse.plans import queries as plans
 from tillhouse.plans.refresh import Refresh
-from tillhouse.plans.seed import seed
+from tillhouse.plans.seed import seed, seeding_report
 from tillhouse.quality import queries as quality
 from tillhouse.quality.checks import QualityError
+from tillhouse.rules import RULES_SETTING
 from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.session import create_session
 from tillhouse.sources import queries as deliveries
 from tillhouse.sources.csv_lines import RejectedLinesError
 from tillhouse.sources.database import Database
 from tillhouse.sources.locations import open_delivery, open_source
+from tillhouse.sources.metastore import CatalogSchema
 from tillhouse.sources.snapshots import snapshot_id_at
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import queries as streams
@@ -51,7 +54,8 @@ def run_seed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the six tables of a database, or else of the warehouse, with a folder of CSV files."""
     warehouse = Warehouse(spark, args.warehouse)
     target = Database(spark, args.database) if args.database else warehouse
-    _show(seed(args.source, target, warehouse, strict=args.strict))
+    seed(args.source, target, warehouse, strict=args.strict)
+    _show(seeding_report(target, warehouse))
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,9 +82,10 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_deliver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append new session and order CSV files, and rebuild the traffic mart's months that they touch."""
-    months = incremental.deliver_traffic(Warehouse(spark, args.warehouse), open_delivery(spark, args.source))
-    print(f"Rebuilt {len(months)} months")
+    """Append new CSV files to the raw tables, and rebuild the marts' days and months that they touch."""
+    rebuilt = incremental.deliver(Warehouse(spark, args.warehouse), open_delivery(spark, args.source))
+    for mart, periods in rebuilt.items():
+        print(f"Rebuilt {len(periods)} periods of {mart}")
 
 
 def run_restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,11 +118,20 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(spark.sql(args.statement))
 
 
+def run_expose(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Offer the warehouse's tables, as they are now, to other tools as views in a catalog schema."""
+    warehouse, schema = Warehouse(spark, args.warehouse), CatalogSchema(spark, args.schema)
+    for table in warehouse.table_names():
+        schema.expose(table, warehouse.table(table))
+
+
 def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that streams and deliveries leave behind. Run it while they are stopped."""
+    """Merge the small files of stopped streams and deliveries, and list the folders that no table uses any more."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in warehouse.table_names():
-        warehouse.table(table).compact()
+    for table in map(warehouse.table, warehouse.table_names()):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -126,8 +140,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     if args.run is run_query and args.store_as and not args.warehouse:
         parser.error("--store-as needs --warehouse")
+    spark = SparkSession.getActiveSession() or create_session()
     try:
-        args.run(SparkSession.getActiveSession() or create_session(), args)
+        if args.rules:
+            spark.conf.set(RULES_SETTING, args.rules.read_text(encoding="utf-8"))
+        args.run(spark, args)
     except (QualityError, RejectedLinesError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
@@ -151,8 +168,9 @@ def _parser() -> argparse.ArgumentParser:
         if choices:
             options.add_argument("name", choices=choices, metavar="name", help="one of those listed below")
         if source:
-            options.add_argument("--source", required=True, help="folder, warehouse or JDBC URL to read")
+            options.add_argument("--source", required=True, help="folder, warehouse, JDBC URL or catalog:<schema>")
         options.add_argument("--warehouse", required=run is not run_query, help="path or URI of the warehouse")
+        options.add_argument("--rules", type=Path, help="JSON file with the shop's own labels, tags and pages")
         return options
 
     seeding = command(run_seed)
@@ -171,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     command(run_stream, choices=STREAMS).add_argument("--interval", help="keep running, e.g. '5 minutes'")
     command(run_query, choices=QUERIES).add_argument("--store-as", help="warehouse table for the result")
     command(run_sql, source=False).add_argument("statement")
+    command(run_expose, source=False).add_argument("schema")
     command(run_compact, source=False)
     return parser
 

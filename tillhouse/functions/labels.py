@@ -1,6 +1,7 @@
 """Classifiers that turn raw ids, tags and URLs into the shop's own terms."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 from pyspark.sql import Column
@@ -63,9 +64,12 @@ def step_number(step: Column) -> Column:
     return translated(step, {name: number for number, name in enumerate(FUNNEL_STEPS, start=1)})
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case. Hosts and tags ignore only their case; lower() folds every alphabet."""
+    return F.when(text.rlike("[A-Z]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+
+
 def referrer_host(referer: Column) -> Column:
     """The site of a referring URL, in lower case and without scheme, port or ``www.``; null if none."""
-    host = F.regexp_extract(referer, r"(?i)\A(?:https?://)?(?:www\.)?([^/:?#]*)", 1)
-    # Host names ignore the case of ASCII letters only, whereas lower() would fold every alphabet.
-    folded = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.when(referer != "NULL", F.nullif(folded, F.lit("")))
+    host = F.regexp_extract(ascii_lower(referer), r"\A(?:https?://)?(?:www\.)?([^/:?#]*)", 1)
+    return F.when(referer != "NULL", F.nullif(host, F.lit("")))

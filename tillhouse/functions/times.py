@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, column
 
+MICROSECONDS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 
@@ -27,14 +28,24 @@ def month_number(day: ColumnOrName) -> Column:
     return (F.year(day) * 12 + F.month(day)).cast("long")
 
 
+def numbered_month(number: ColumnOrName) -> Column:
+    """The first day of the month that has this :func:`month_number`."""
+    return F.add_months(F.expr("DATE '0000-01-01'"), (column(number) - 1).cast("int"))
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour."""
     return column(time).cast("date").cast("timestamp_ntz") + seconds(3600) * F.hour(time)
 
 
+def microseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from start to end, exactly."""
+    return F.call_function("div", column(end) - column(start), F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Seconds from start to end, as a decimal that is exact to the microsecond."""
-    return (column(end) - column(start)).cast("decimal(18,6)")
+    """Seconds from start to end, with their fraction."""
+    return microseconds_between(start, end) / MICROSECONDS_PER_SECOND
 
 
 def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -49,4 +60,4 @@ def epoch() -> Column:
 
 def time_slot(time: ColumnOrName, width: Column | int) -> Column:
     """Number of the slot that holds the time, when all time is cut into slots of ``width`` seconds."""
-    return F.floor(seconds_between(epoch(), time).cast("double") / width)
+    return F.floor(seconds_between(epoch(), time) / width)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.history.upsert import load_keyed, merge_extract
-from tillhouse.history.versions import change_feed, version_history
+from tillhouse.history.versions import change_feed, snapshot_faults, version_history
 from tillhouse.sources.locations import open_source, order_copies
 from tillhouse.sources.snapshots import latest_snapshot
 from tillhouse.sources.warehouse import Warehouse
@@ -15,6 +15,11 @@ def snapshot_changes(spark: SparkSession, location: str) -> DataFrame:
     return changes.withColumnsRenamed({"old_value": "old_price", "new_value": "new_price"})
 
 
+def snapshot_health(spark: SparkSession, location: str) -> DataFrame:
+    """Which snapshots lack orders or values that the snapshots on both sides of them hold."""
+    return snapshot_faults(order_copies(open_source(spark, location)), "order_id").withColumnRenamed("keys", "orders")
+
+
 def order_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store and return every version of every order, with the snapshots between which it was valid."""
     history = version_history(order_copies(open_source(spark, location)), "order_id")

@@ -61,6 +61,31 @@ def version_history(copies: DataFrame, key: str) -> DataFrame:
     )
 
 
+def snapshot_faults(copies: DataFrame, key: str, max_share: float = 0.001) -> DataFrame:
+    """Per snapshot: its ``keys``, and those on which the snapshots before and after it agree while it doesn't.
+
+    Real changes last, so a key that is ``missing`` or ``altered`` in one snapshot alone points to a broken
+    extract. More than ``max_share`` of such keys make a snapshot faulty, and unfit to restore.
+    """
+    ids, index = snapshot_ids(copies), F.col("index")
+    skipped = F.transform(F.filter("held_in", lambda at: _held_in(at + 2)), lambda at: at + 1)
+    is_present, is_intact = F.col("is_present"), F.col("is_intact")
+    return (
+        _versions(copies, key, ids)
+        .withColumn("index", F.explode(F.array_union("held_in", skipped)))
+        .groupBy(index, key)
+        .agg(F.bool_or(_held_in(index)).alias("is_present"), F.bool_and(_held_in(index)).alias("is_intact"))
+        .groupBy(_id_at(ids, index).alias("snapshot_id"))
+        .agg(
+            F.count_if(is_present).alias("keys"),
+            F.count_if(~is_present).alias("missing"),
+            F.count_if(is_present & ~is_intact).alias("altered"),
+            (F.count_if(~is_intact) / F.count("*")).alias("fault_share"),
+        )
+        .withColumn("is_faulty", F.col("fault_share") > max_share)
+    )
+
+
 def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows of which the two frames hold different numbers of copies."""
     signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))

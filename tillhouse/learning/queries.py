@@ -13,13 +13,13 @@ DEFAULT_CUTOFF = date(2024, 9, 1)
 def learn_conversion(spark: SparkSession, location: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The chance that each session from the cutoff on leads to an order."""
     shop = Shop.open(spark, location)
-    return conversion.conversion_scores(shop.sessions, shop.pageviews, shop.orders, cutoff)
+    return conversion.conversion_scores(shop.sessions, shop.pageviews, shop.orders, cutoff, shop.rules)
 
 
 def learn_landing_uplift(spark: SparkSession, location: str) -> DataFrame:
     """The best landing page for each kind of visitor, and each page's gain over the home page."""
     shop = Shop.open(spark, location)
-    return conversion.landing_uplift(shop.sessions, shop.pageviews, shop.orders)
+    return conversion.landing_uplift(shop.sessions, shop.pageviews, shop.orders, shop.rules)
 
 
 def learn_refund_risk(spark: SparkSession, location: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

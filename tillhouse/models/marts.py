@@ -97,17 +97,21 @@ def monthly_refunds(refunds: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def sales_with_refunds(items: DataFrame, refunds: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's monthly sales beside the refunds issued for it that month, null if there are none."""
-    sales = monthly_item_sales(items, products)
-    issued = monthly_refunds(refunds, items).withColumnRenamed("refund_month", "item_month")
-    joined = sales.join(issued, ["item_month", "product_id"], "left")
+def sales_with_refunds(sales: DataFrame, issued: DataFrame) -> DataFrame:
+    """:func:`monthly_item_sales` beside the :func:`monthly_refunds` of that month, null if there are none."""
+    joined = sales.join(issued.withColumnRenamed("refund_month", "item_month"), ["item_month", "product_id"], "left")
     return joined.select(*sales.columns, "refund_count", "refund_amount")
 
 
-def product_items(items: DataFrame, refunds: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales and refunds per month and product. A refund in a month without sales of its product is left out."""
-    return sales_with_refunds(items, refunds, products).fillna(0, ["refund_count", "refund_amount"])
+def product_items(
+    items: DataFrame, refunds: DataFrame, products: DataFrame, refundable: DataFrame | None = None
+) -> DataFrame:
+    """Sales and refunds per month and product. A refund in a month without sales of its product is left out.
+
+    Where ``items`` are only those of some months, ``refundable`` are all items, among which refunds find theirs.
+    """
+    issued = monthly_refunds(refunds, items if refundable is None else refundable)
+    return sales_with_refunds(monthly_item_sales(items, products), issued).fillna(0, ["refund_count", "refund_amount"])
 
 
 def traffic_summary(sessions: DataFrame, orders: DataFrame) -> DataFrame:

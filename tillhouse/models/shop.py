@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import staging
-from tillhouse.rules import DEFAULT_RULES, ShopRules
+from tillhouse.rules import ShopRules
 from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources import Source
 from tillhouse.sources.locations import open_source
@@ -16,16 +16,14 @@ from tillhouse.sources.locations import open_source
 class Shop:
     """The raw tables of a source and the staging models over them. Tables are opened on first use."""
 
-    def __init__(
-        self, source: Source, rules: ShopRules = DEFAULT_RULES, tables: Mapping[str, DataFrame] | None = None
-    ):
+    def __init__(self, source: Source, rules: ShopRules | None = None, tables: Mapping[str, DataFrame] | None = None):
         self.source = source
-        self.rules = rules
+        self.rules = rules or ShopRules.of(source.spark)
         self._tables = dict(tables or {})
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, rules: ShopRules = DEFAULT_RULES) -> Self:
-        """The shop whose raw tables lie in a Parquet folder, a warehouse or a database."""
+    def open(cls, spark: SparkSession, location: str, rules: ShopRules | None = None) -> Self:
+        """The shop whose raw tables lie in a Parquet folder, a warehouse, a catalog schema or a database."""
         return cls(open_source(spark, location), rules)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Self:

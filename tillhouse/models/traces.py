@@ -109,10 +109,10 @@ def sold_product_labels(spark: SparkSession, location: str) -> DataFrame:
 
 def channel_assignments(spark: SparkSession, location: str) -> DataFrame:
     """The channel of each combination of tags, as they arrived."""
+    shop = Shop.open(spark, location)
     source, campaign, referer = map(F.col, ("utm_source", "utm_campaign", "http_referer"))
-    channel = labels.channel(source, campaign, referer).alias("channel")
-    sessions = Shop.open(spark, location).raw("website_sessions")
-    return _tally(sessions, source, campaign, referer.isNotNull().alias("has_referer"), channel)
+    channel = labels.channel(source, campaign, referer, shop.rules).alias("channel")
+    return _tally(shop.raw("website_sessions"), source, campaign, referer.isNotNull().alias("has_referer"), channel)
 
 
 def page_assignments(spark: SparkSession, location: str) -> DataFrame:
@@ -148,7 +148,8 @@ def refunds_with_items(spark: SparkSession, location: str) -> DataFrame:
 def sales_beside_refunds(spark: SparkSession, location: str) -> DataFrame:
     """The product mart before months without refunds are filled with zeros."""
     shop = Shop.open(spark, location)
-    return marts.sales_with_refunds(shop.items, shop.refunds, shop.products)
+    sales = marts.monthly_item_sales(shop.items, shop.products)
+    return marts.sales_with_refunds(sales, marts.monthly_refunds(shop.refunds, shop.items))
 
 
 def sessions_with_orders(spark: SparkSession, location: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.schemas import TEXT
 
 BROADCAST_BYTES = 32 * 2**20
 BUSIEST_KEYS = 2_000
+KEY_SAMPLE = 0.01
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,26 +36,26 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Inner or left join to a lookup that has one row per key, however unevenly ``rows`` use the keys.
 
-    The lookup is measured, and broadcast if it is small. Otherwise only its entries for the busiest keys
-    are, so that those keys' rows stay where they lie. The rest is shuffled; none of its keys can hold more
-    than one in ``BUSIEST_KEYS`` of the rows.
+    The lookup is measured, and broadcast if it is small. Otherwise only its entries for the keys that are busiest
+    in a sample are, so that those keys' rows stay where they lie. The rest is shuffled, and none of its keys holds
+    much more than one in ``BUSIEST_KEYS`` of the rows. The sample decides where a row is joined, never whether.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    size = _size_in_bytes(lookup)
+    if size == 0:
+        # Told that the lookup is empty, Spark drops the join, and with it any scan that only fed an inner one.
+        return rows.join(lookup.limit(0), keys, how)
+    if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
-    counts = rows.groupBy(*keys).count()
+    counts = rows.select(*keys).sample(KEY_SAMPLE, seed=0).groupBy(*keys).count()
     busiest = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(BUSIEST_KEYS).select(*keys)))
     in_place = matching(rows, busiest).join(F.broadcast(matching(lookup, busiest)), keys, how)
-    return not_matching(rows, busiest).join(lookup, keys, how).unionByName(in_place)
+    return not_matching(rows, busiest).join(lookup.hint("merge"), keys, how).unionByName(in_place)
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

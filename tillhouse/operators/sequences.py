@@ -6,7 +6,7 @@ time slices that are sorted apart, and one row per slice carries values across t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import SECONDS_PER_DAY, seconds_between, time_slot
@@ -14,32 +14,36 @@ from tillhouse.operators.joins import join_lookup
 
 SLICE = "time_slice"
 LONG_SEQUENCE = 10_000
+# Rows sampled of a key on the limit. A key of twice that length passes for short with a chance below 1e-14.
+_SAMPLED_AT_LIMIT = 100
 
 
 def split_long(
     events: DataFrame, keys: Sequence[str], time: str, limit: int = LONG_SEQUENCE
 ) -> tuple[DataFrame, DataFrame]:
-    """The events of keys with at most ``limit`` rows, and those of all longer keys. Keys are not null.
+    """The events of keys with up to about ``limit`` rows, and those of all longer keys. Keys are not null.
 
-    Both get a ``time_slice`` that never falls as time rises. It is 0 for the short keys. A long key of n
-    rows gets about sqrt(n) slices of at most a day, which keeps both the slices and their number small.
+    Lengths are judged from a sample, which decides only on which side a key's events go, all of them together.
+    The long keys' events get a ``time_slice`` that never falls as time rises. A key of n rows has about sqrt(n)
+    slices of at most a day, which keeps both the slices and their number small.
     """
-    span = seconds_between(F.min(time), F.max(time)).cast("double")
-    width = F.least(F.greatest(span / F.sqrt(F.count("*")), F.lit(1e-3)), F.lit(SECONDS_PER_DAY))
-    sizes = events.groupBy(*keys).agg(F.count("*").alias("_events"), width.alias("_width"))
-    marked = join_lookup(events, sizes.where(F.col("_events") > limit).drop("_events"), keys, "left")
-    short = marked.where(F.col("_width").isNull()).withColumn(SLICE, F.lit(0).cast("long"))
+    fraction = _SAMPLED_AT_LIMIT / max(limit, _SAMPLED_AT_LIMIT)
+    length, span = F.count("*") / fraction, seconds_between(F.min(time), F.max(time))
+    width = F.least(F.greatest(span / F.sqrt(length), F.lit(1e-3)), F.lit(SECONDS_PER_DAY))
+    widths = (
+        events.select(*keys, time)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.when(length > limit, width).alias("_width"))
+        .where(F.col("_width").isNotNull())
+    )
+    marked = join_lookup(events, widths, keys, "left")
     long = marked.where(F.col("_width").isNotNull()).withColumn(SLICE, time_slot(time, F.col("_width")))
-    return short.drop("_width"), long.drop("_width")
+    return marked.where(F.col("_width").isNull()).drop("_width"), long.drop("_width")
 
 
 def with_following(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    ties: Sequence[Column],
-    value: Column,
-    limit: int = LONG_SEQUENCE,
+    events: DataFrame, keys: Sequence[str], time: str, ties: Sequence[Column], value: Column, limit: int = LONG_SEQUENCE
 ) -> DataFrame:
     """The distinct events, each with ``following``: the first non-null ``value`` of its key's later events.
 
@@ -47,9 +51,15 @@ def with_following(
     """
     order = [F.col(time), *ties]
     short, long = split_long(events, keys, time, limit)
-    # A short key has few copies too, so one shuffle can serve both the removal of copies and the window.
-    short = short.repartition(*keys).distinct().withColumn("following", _first_later(value, keys, order))
-    return short.unionByName(following_across_slices(long, keys, order, value)).drop(SLICE)
+    # A short key has few copies too, so the window's own sort can serve to remove them.
+    is_copy = F.row_number().over(_backwards(keys, order)) > F.rank().over(_backwards(keys, order))
+    short = (
+        short.repartition(*keys)
+        .withColumns({"following": _first_later(value, keys, order), "_is_copy": is_copy})
+        .where("NOT _is_copy")
+        .drop("_is_copy")
+    )
+    return short.unionByName(following_across_slices(long, keys, order, value))
 
 
 def following_across_slices(
@@ -68,11 +78,14 @@ def following_across_slices(
         .withColumn("following", _first_later(value, slice_keys, order))
         .join(carried, slice_keys, "left")
         .withColumn("following", F.coalesce("following", "_carried"))
-        .drop("_carried")
+        .drop("_carried", SLICE)
     )
 
 
 def _first_later(value: Column, keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """Walks backwards, because Spark rescans a frame that reaches to the partition's end for every row."""
-    backwards = Window.partitionBy(*keys).orderBy(*[part.desc() for part in order])
-    return F.last(value, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    return F.last(value, ignorenulls=True).over(_backwards(keys, order).rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _backwards(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    """Latest event first, because Spark rescans a frame that reaches to the partition's end for every row."""
+    return Window.partitionBy(*keys).orderBy(*[part.desc() for part in order])

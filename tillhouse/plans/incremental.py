@@ -1,68 +1,128 @@
 """Updating stored marts by rebuilding only the days or months that new data affects.
 
 Distinct counts cannot be patched, so an affected period is recomputed from its raw rows with the same code as
-a full build.
+a full build. Raw tables that take deliveries are partitioned by date, so only that period's rows are read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.history.versions import differing_rows
 from tillhouse.models import marts
 from tillhouse.models.shop import Shop
-from tillhouse.models.staging import stage_orders, stage_sessions
+from tillhouse.models.staging import stage_orders
 from tillhouse.operators.joins import join_lookup
-from tillhouse.rules import DEFAULT_RULES, ShopRules
-from tillhouse.schemas import SESSION_ID
+from tillhouse.schemas import GROWING_TABLES, SESSION_ID
+from tillhouse.session import concurrently
 from tillhouse.sources import csv_lines
-from tillhouse.sources.dated import Days, days_of, on_days
+from tillhouse.sources.dated import DatedTable, Days, days_of, on_days, whole_months
 from tillhouse.sources.tables import Batch
 from tillhouse.sources.warehouse import Warehouse
 
-TRAFFIC_TABLES = ("website_sessions", "shop_orders")
+# The column that says which day or month a mart's row belongs to.
+PERIODS = {
+    "mart_daily_orders": "order_date",
+    "mart_product_items": "item_month",
+    "mart_traffic_summary": "session_month",
+}
+QUARANTINE = "quarantine_delivered_lines"
 
-_DELIVERIES = "traffic_deliveries"
+_DELIVERIES = "deliveries"
 _FILE = ["source_table", "file_name"]
 
 
+def by_period(warehouse: Warehouse, table: str) -> DatedTable:
+    """A mart partitioned by its period, or a raw table by the time of its rows."""
+    return warehouse.dated_table(table, PERIODS.get(table, "created_at"))
+
+
 def update_daily_orders(warehouse: Warehouse, previous_orders: DataFrame, shop: Shop) -> Days:
     """Bring a sales mart that was built from ``previous_orders`` up to the shop's. Returns the changed days."""
     days = days_of(stage_orders(differing_rows(previous_orders, shop.raw("shop_orders"))), "order_date")
     rebuilt = marts.daily_orders(shop.orders.where(on_days("order_date", days)), shop.products)
-    warehouse.dated_table("mart_daily_orders", "order_date").replace_days(rebuilt, days)
+    by_period(warehouse, "mart_daily_orders").replace_days(rebuilt, days)
     return days
 
 
-def deliver_traffic(warehouse: Warehouse, lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Days:
-    """Append the session and order files not loaded yet, and update the traffic mart. Returns its new months.
+def deliver(warehouse: Warehouse, lines: DataFrame, tables: Sequence[str] = GROWING_TABLES) -> dict[str, Days]:
+    """Append the tables' files that aren't loaded yet, and update the stored marts. Returns their rebuilt periods.
 
     The new lines are stored first, as a numbered batch. If the job stops, the next call finishes that batch
     before it looks at its own lines, so every file is loaded exactly once.
     """
-    inbox, loaded_files = warehouse.table("traffic_delivery"), warehouse.table("traffic_files")
+    inbox, loaded_files = warehouse.table("delivered_lines"), warehouse.table("delivered_files")
     received = inbox.last_batch(_DELIVERIES)
-    months = set()
+    resumed = {}
     if received > loaded_files.last_batch(_DELIVERIES):
-        months |= _apply_delivery(warehouse, inbox.read(), Batch(_DELIVERIES, received), rules)
+        resumed = _load(warehouse, inbox.read(), Batch(_DELIVERIES, received))
 
-    lines = lines.where(F.col("source_table").isin(*TRAFFIC_TABLES))
+    lines = lines.where(F.col("source_table").isin(*tables))
     if loaded_files.exists():
         marked = join_lookup(lines, loaded_files.read().withColumn("is_loaded", F.lit(True)), _FILE, "left")
         lines = marked.where(F.col("is_loaded").isNull()).drop("is_loaded")
     batch = Batch(_DELIVERIES, received + 1)
     inbox.replace(csv_lines.check_lines(lines), batch)
-    return months | _apply_delivery(warehouse, inbox.read(), batch, rules)
+    rebuilt = _load(warehouse, inbox.read(), batch)
+    return {mart: {*periods, *resumed.get(mart, ())} for mart, periods in rebuilt.items()}
+
+
+def _load(warehouse: Warehouse, checked: DataFrame, batch: Batch) -> dict[str, Days]:
+    new = Shop(warehouse, tables={table: csv_lines.accepted_rows(checked, table) for table in GROWING_TABLES})
+
+    def append(table: str) -> None:
+        by_period(warehouse, table).append(new.raw(table), batch)
+
+    def update(mart: str) -> tuple[str, Days]:
+        rows, periods = _REBUILDS[mart](warehouse, new)
+        by_period(warehouse, mart).replace_days(rows, periods, batch)
+        return mart, periods
+
+    warehouse.table(QUARANTINE).append(csv_lines.rejected_lines(checked), batch)
+    concurrently(warehouse.spark, append, csv_lines.tables_of(checked))
+    rebuilt = concurrently(warehouse.spark, update, [mart for mart in PERIODS if warehouse.table(mart).exists()])
+    warehouse.table("delivered_files").append(checked.select(*_FILE).distinct(), batch)
+    return dict(rebuilt)
+
+
+def _sales_days(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
+    days = days_of(new.orders, "order_date")
+    shop = _narrowed(warehouse, "shop_orders", days)
+    return marts.daily_orders(shop.orders.where(on_days("order_date", days)), shop.products), days
+
+
+def _product_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
+    """A new item also gives a product to the refunds that arrived ahead of it, in whichever month they were issued."""
+    whole = Shop(warehouse)
+    refunds = new.refunds.unionByName(_named_by(whole.refunds, new.items, "order_item_id"))
+    months = days_of(new.items, "item_month") | days_of(refunds, "refund_month")
+    sold = _narrowed(warehouse, "order_items", whole_months(months)).items.where(on_days("item_month", months))
+    issued = _narrowed(warehouse, "order_item_refunds", whole_months(months)).refunds
+    return marts.product_items(sold, issued, whole.products, refundable=whole.items), months
+
+
+def _traffic_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
+    """A new order counts in the month of its session, however old that is."""
+    ordering = _named_by(Shop(warehouse).sessions, new.orders, SESSION_ID)
+    months = days_of(new.sessions.unionByName(ordering), "session_month")
+    shop = _narrowed(warehouse, "website_sessions", whole_months(months))
+    return marts.traffic_summary(shop.sessions.where(on_days("session_month", months)), shop.orders), months
+
+
+_REBUILDS = {
+    "mart_daily_orders": _sales_days,
+    "mart_product_items": _product_months,
+    "mart_traffic_summary": _traffic_months,
+}
+
 
+def _narrowed(warehouse: Warehouse, table: str, days: Days) -> Shop:
+    """The warehouse's shop with only those partitions of one raw table that hold the days."""
+    return Shop(warehouse, tables={table: by_period(warehouse, table).read_around(days)})
 
-def _apply_delivery(warehouse: Warehouse, checked: DataFrame, batch: Batch, rules: ShopRules) -> set:
-    additions = {table: csv_lines.accepted_rows(checked, table) for table in TRAFFIC_TABLES}
-    additions["quarantine_traffic_lines"] = csv_lines.rejected_lines(checked)
-    warehouse.append_all(additions, batch)
 
-    shop = Shop(warehouse, rules)
-    ordering = join_lookup(shop.sessions, additions["shop_orders"].select(SESSION_ID).distinct(), [SESSION_ID])
-    months = days_of(stage_sessions(additions["website_sessions"]).unionByName(ordering), "session_month")
-    rebuilt = marts.traffic_summary(shop.sessions.where(on_days("session_month", months)), shop.orders)
-    warehouse.dated_table("mart_traffic_summary", "session_month").replace_days(rebuilt, months, batch)
-    warehouse.table("traffic_files").append(checked.select(*_FILE).distinct(), batch)
-    return months
+def _named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key a new row has. Ids rise with time, so their bounds let Parquet skip old files."""
+    low, high = new.agg(F.min(key), F.max(key)).first()
+    return join_lookup(stored.where(F.col(key).between(low, high)), new.select(key).distinct(), [key])

@@ -9,12 +9,12 @@ from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.models.staging import stage_orders
 from tillhouse.plans.build import build_all, create_views
-from tillhouse.plans.incremental import TRAFFIC_TABLES, deliver_traffic, update_daily_orders
+from tillhouse.plans.incremental import PERIODS, by_period, deliver, update_daily_orders
 from tillhouse.plans.ingest import extract
 from tillhouse.plans.refresh import Refresh
 from tillhouse.plans.screening import build_from_kept_rows
 from tillhouse.quality.profile import row_counts
-from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.schemas import GROWING_TABLES, SOURCE_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.dated import on_days
 from tillhouse.sources.locations import open_delivery, open_source, order_copies
@@ -68,7 +68,7 @@ def mart_daily_orders_incremental(spark: SparkSession, location: str, output: st
     """
     shop, warehouse = Shop.open(spark, location), Warehouse(spark, output)
     previous_orders = latest_snapshot(order_copies(shop.source))
-    mart = warehouse.dated_table("mart_daily_orders", "order_date")
+    mart = by_period(warehouse, "mart_daily_orders")
     if not mart.exists():
         mart.replace(marts.daily_orders(stage_orders(previous_orders), shop.products))
     days = update_daily_orders(warehouse, previous_orders, shop)
@@ -76,14 +76,26 @@ def mart_daily_orders_incremental(spark: SparkSession, location: str, output: st
 
 
 def mart_traffic_incremental(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Load the CSV delivery's sessions and orders and update the traffic mart, marking the rebuilt rows.
+    """Load the CSV delivery's sessions and orders and update the traffic mart, marking the rebuilt rows."""
+    return _after_delivery(spark, location, output, "mart_traffic_summary", ["website_sessions", "shop_orders"])
 
-    A warehouse that has no such mart first gets it, and its two raw tables, from the source.
-    """
+
+def mart_product_items_incremental(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Load the CSV delivery's items and refunds and update the product mart, marking the rebuilt rows."""
+    tables = ["order_items", "order_item_refunds", "products"]
+    return _after_delivery(spark, location, output, "mart_product_items", tables)
+
+
+def _after_delivery(spark: SparkSession, location: str, output: str | None, mart: str, tables: list[str]) -> DataFrame:
+    """A warehouse that lacks the mart or its raw tables first gets them from the source."""
     shop, warehouse = Shop.open(spark, location), Warehouse(spark, output)
-    mart = warehouse.dated_table("mart_traffic_summary", "session_month")
-    if not mart.exists():
-        concurrently(spark, lambda table: warehouse.table(table).replace(shop.raw(table)), TRAFFIC_TABLES)
-        mart.replace(marts.traffic_summary(shop.sessions, shop.orders))
-    months = deliver_traffic(warehouse, open_delivery(spark, location))
-    return mart.read().withColumn("refreshed", on_days("session_month", months))
+
+    def provide(name: str) -> None:
+        table = warehouse.table(name) if name == "products" else by_period(warehouse, name)
+        if not table.exists():
+            table.replace(marts.MARTS[name](shop) if name == mart else shop.raw(name))
+
+    concurrently(spark, provide, [mart, *tables])
+    growing = [table for table in tables if table in GROWING_TABLES]
+    periods = deliver(warehouse, open_delivery(spark, location), growing)[mart]
+    return warehouse.read(mart).withColumn("refreshed", on_days(PERIODS[mart], periods))

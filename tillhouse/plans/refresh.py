@@ -12,7 +12,6 @@ from tillhouse.plans.build import build_mart, create_views
 from tillhouse.plans.ingest import load_snapshot, take_snapshot
 from tillhouse.plans.run_record import Output, RunRecord
 from tillhouse.quality.profile import catalog
-from tillhouse.rules import DEFAULT_RULES, ShopRules
 from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
@@ -32,14 +31,12 @@ class Refresh:
         source: Source,
         warehouse: Warehouse,
         snapshot_id: str,
-        rules: ShopRules = DEFAULT_RULES,
         workers: int = 8,
         on_output: Callable[[Output], None] = lambda output: None,
     ):
         self.source = source
         self.warehouse = warehouse
         self.snapshot_id = snapshot_id
-        self.rules = rules
         self.workers = workers
         self.on_output = on_output
         self.record = RunRecord(warehouse, snapshot_id)
@@ -49,12 +46,14 @@ class Refresh:
         spark = self.warehouse.spark
         concurrently(spark, self._ingest, SOURCE_TABLES, self.workers)
 
-        shop = Shop(self.warehouse, self.rules)
+        shop = Shop(self.warehouse)
         views = create_views(shop)
-        concurrently(spark, lambda view: self._record_view(*view), views.items(), self.workers)
-        marts = concurrently(spark, lambda name: self._build(shop, name), MARTS, self.workers)
 
-        self.warehouse.store("catalog", catalog({**shop.raw_tables(), **views, **dict(zip(MARTS, marts))}))
+        def build(model: str) -> tuple[str, DataFrame]:
+            return model, self._view(model, views[model]) if model in views else self._mart(model, shop)
+
+        models = dict(concurrently(spark, build, [*MARTS, *views], self.workers))
+        self.warehouse.replace("catalog", catalog(shop.raw_tables() | models))
         self.record.complete()
         return literal_rows(
             spark,
@@ -75,11 +74,12 @@ class Refresh:
             raw = load_snapshot(self.warehouse, table, self.snapshot_id)
             self._finish("raw", table, raw.read(), raw.current())
 
-    def _record_view(self, name: str, rows: DataFrame) -> None:
+    def _view(self, name: str, rows: DataFrame) -> DataFrame:
         if not self._is_built("staging", name):
             self._finish("staging", name, rows)
+        return rows
 
-    def _build(self, shop: Shop, name: str) -> DataFrame:
+    def _mart(self, name: str, shop: Shop) -> DataFrame:
         table = self.warehouse.table(name)
         if not self._is_built("mart", name):
             version, failures = build_mart(shop, self.warehouse, name)

@@ -9,8 +9,10 @@ from tillhouse.functions.casts import safe_cast
 from tillhouse.functions.times import whole_seconds_between
 from tillhouse.operators.joins import join_lookup, side_by_side, stack
 from tillhouse.operators.ordering import with_preceding
+from tillhouse.operators.reports import literal_rows
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import SESSION_ID, TIME
+from tillhouse.session import concurrently, session_of
 
 # Child table, its column, and the parent table whose first column that one points at.
 LINKS = (
@@ -23,29 +25,39 @@ LINKS = (
     ("order_item_refunds", "order_item_id", "order_items"),
 )
 
+_ARRIVAL = ("table_name", "id", "time")
+_BLOCK = ("block", "table_name")
+
 
 def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: rows without a key, keys that repeat, keys whose rows differ, and identical copies."""
+    """Per table: rows without a key, keys that repeat, keys whose rows differ, and identical copies.
 
-    def audit(table: str, rows: DataFrame) -> DataFrame:
-        has_key = F.col(rows.columns[0]).isNotNull()
-        return (
-            rows.groupBy(*rows.columns)
+    A row whose key is unique can be neither a copy nor in conflict, so only the others are compared in full.
+    """
+
+    def audit(table: str) -> DataFrame:
+        rows = tables[table]
+        key = rows.columns[0]
+        has_key = F.col(key).isNotNull()
+        repeated_keys = rows.groupBy(key).count().where("count > 1").select(key)
+        doubtful = (
+            stack([join_lookup(rows, repeated_keys, [key]), rows.where(~has_key)])
+            .groupBy(*rows.columns)
             .agg(F.count("*").alias("copies"))
-            .groupBy(rows.columns[0])
+            .groupBy(key)
             .agg(F.sum("copies").alias("key_rows"), F.count("*").alias("variants"))
-            .agg(
-                F.lit(table).alias("table_name"),
-                F.sum("key_rows").alias("row_count"),
-                F.sum(F.when(~has_key, F.col("key_rows"))).alias("null_key_rows"),
-                F.count_if(has_key).alias("distinct_keys"),
-                F.count_if(has_key & (F.col("key_rows") > 1)).alias("repeated_keys"),
-                F.count_if(has_key & (F.col("variants") > 1)).alias("conflicting_keys"),
-                F.sum(F.col("key_rows") - F.col("variants")).alias("surplus_copies"),
-            )
+        )
+        return stack([doubtful, rows.agg(F.count("*").alias("all_rows"))]).agg(
+            F.lit(table).alias("table_name"),
+            F.sum("all_rows").alias("row_count"),
+            F.sum(F.when(~has_key, F.col("key_rows"))).alias("null_key_rows"),
+            (F.sum("all_rows") - F.zeroifnull(F.sum("key_rows")) + F.count(key)).alias("distinct_keys"),
+            F.count(key).alias("repeated_keys"),
+            F.count_if(has_key & (F.col("variants") > 1)).alias("conflicting_keys"),
+            F.sum(F.col("key_rows") - F.col("variants")).alias("surplus_copies"),
         )
 
-    return stack(audit(table, rows) for table, rows in tables.items()).fillna(0)
+    return stack(concurrently(session_of(tables), audit, tables)).fillna(0)
 
 
 def relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,63 +85,55 @@ def relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(audit(*link) for link in LINKS).fillna(0)
 
 
-def freshness(tables: Mapping[str, DataFrame], late_seconds: int = 3600, block_bits: int = 16) -> DataFrame:
+def freshness(tables: Mapping[str, DataFrame], late_seconds: int = 3600, block_bits: int = 14) -> DataFrame:
     """Per table: the time that it covers, the days that it lacks, and how far its rows arrive out of order.
 
-    Ids give the order of arrival. A row is as late as it lies behind the latest time of any smaller id.
+    Ids give the order of arrival. A row is as late as it lies behind the latest time of any smaller id. No table
+    is sorted as a whole: ids are cut into blocks, and a small summary tells each block what came before it.
     """
-    arrivals = {
-        table: rows.select(F.col(rows.columns[0]), safe_cast(rows.schema["created_at"], TIME)).toDF("id", "time")
+    arrivals = stack(
+        rows.select(F.lit(table), rows.columns[0], safe_cast(rows.schema["created_at"], TIME)).toDF(*_ARRIVAL)
         for table, rows in tables.items()
-    }
-    day = F.col("time").cast("date")
-    coverage = stack(
-        rows.agg(
-            F.lit(table).alias("table_name"),
-            F.count_if(F.col("time").isNull()).alias("undated_rows"),
-            F.min("time").alias("first_at"),
-            F.max("time").alias("last_at"),
-            (F.datediff(F.max(day), F.min(day)) + 1 - F.count_distinct(day)).alias("missing_days"),
-        )
-        for table, rows in arrivals.items()
-    )
-    ordered = stack(rows.dropna().withColumn("table_name", F.lit(table)) for table, rows in arrivals.items())
-    return side_by_side(["table_name"], coverage, _lateness(ordered, late_seconds, block_bits)).fillna(0)
-
-
-def _lateness(arrivals: DataFrame, late_seconds: int, block_bits: int) -> DataFrame:
-    """Ids are judged as a whole. Only those with rows on both sides of the limit go back to their rows."""
-    most, least = (whole_seconds_between(time, "clock") for time in ("earliest", "latest"))
-    is_split = (most > late_seconds) & (least <= late_seconds)
-    verdicts = materialize(
-        _ids_with_clock(arrivals, block_bits)
-        .groupBy("table_name", F.when(is_split, F.struct("id", "clock")).alias("split"))
-        .agg(
-            F.sum(F.when(least > late_seconds, F.col("id_rows"))).alias("late_rows"),
-            F.max(F.greatest(most, F.lit(0))).alias("max_late_seconds"),
+    ).withColumn("block", F.shiftright("id", block_bits))
+    summary = materialize(
+        arrivals.groupBy(*_BLOCK, F.col("time").cast("date").alias("day")).agg(
+            F.count("*").alias("row_count"), F.min("time").alias("first_at"), F.max("time").alias("last_at")
         )
     )
-    split_ids = verdicts.where(F.col("split").isNotNull()).select("table_name", "split.*")
-    late_in_split_ids = (
-        join_lookup(arrivals, split_ids, ["table_name", "id"])
-        .where(whole_seconds_between("time", "clock") > late_seconds)
-        .select("table_name", F.lit(1).alias("late_rows"))
+    coverage = summary.groupBy("table_name").agg(
+        F.sum(F.when(F.col("day").isNull(), F.col("row_count"))).alias("undated_rows"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        (F.datediff(F.max("day"), F.min("day")) + 1 - F.count_distinct("day")).alias("missing_days"),
     )
-    return (
-        stack([verdicts, late_in_split_ids])
+    delay = F.greatest(whole_seconds_between("time", "clock"), F.lit(0))
+    lateness = (
+        _with_clock(arrivals, summary, 2**block_bits)
         .groupBy("table_name")
-        .agg(F.sum("late_rows").alias("late_rows"), F.max("max_late_seconds").alias("max_late_seconds"))
+        .agg(F.count_if(delay > late_seconds).alias("late_rows"), F.max(delay).alias("max_late_seconds"))
     )
+    names = literal_rows(session_of(tables), [(table,) for table in tables], "table_name string")
+    return side_by_side(["table_name"], names, coverage, lateness).fillna(0)
 
 
-def _ids_with_clock(arrivals: DataFrame, block_bits: int) -> DataFrame:
-    """Each id with the ``clock`` that the smaller ids had reached, worked out within blocks of nearby ids."""
-    block, block_keys = F.shiftright("id", block_bits).alias("block"), ["table_name", "block"]
-    peaks = arrivals.groupBy("table_name", block).agg(F.max("time").alias("peak"))
-    before_block = with_preceding(peaks, ["table_name"], "block", "peak", F.max).drop("peak")
-    ids = arrivals.groupBy("table_name", "id").agg(
-        F.min("time").alias("earliest"), F.max("time").alias("latest"), F.count("*").alias("id_rows")
+def _with_clock(arrivals: DataFrame, summary: DataFrame, block_ids: int) -> DataFrame:
+    """Each dated row that has an id, with the ``clock``: the latest time among the table's smaller ids."""
+    blocks = (
+        summary.dropna(subset=["block"])
+        .groupBy(*_BLOCK)
+        .agg(F.max("last_at").alias("peak"), (F.sum("row_count") > 4 * block_ids).alias("is_crowded"))
+    )
+    blocks = materialize(with_preceding(blocks, ["table_name"], "block", "peak", F.max))
+    ordinary, crowded = (
+        join_lookup(arrivals.dropna(), blocks.where(kind).select(*_BLOCK, "preceding"), _BLOCK)
+        for kind in ("NOT is_crowded", "is_crowded")
+    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy(F.pmod("id", block_ids))
+    clock = F.greatest("preceding", F.max("time").over(in_block.rangeBetween(Window.unboundedPreceding, -1)))
+    # A crowded block holds an id with very many rows, so it is sorted with only one row per id.
+    crowded_ids = (
+        crowded.groupBy(*_BLOCK, "preceding", "id")
+        .agg(F.max("time").alias("time"))
+        .select("table_name", "id", clock.alias("clock"))
     )
-    smaller_ids = Window.partitionBy(*block_keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    clock = F.greatest("preceding", F.max("latest").over(smaller_ids))
-    return join_lookup(ids.select("*", block), before_block, block_keys).withColumn("clock", clock)
+    return stack([ordinary.withColumn("clock", clock), join_lookup(arrivals, crowded_ids, ["table_name", "id"])])

@@ -88,8 +88,14 @@ def require_passed(results: DataFrame) -> None:
         raise QualityError(f"Failed data tests: {', '.join(failed)}")
 
 
-def require_rows(table: str, rows: DataFrame) -> DataFrame:
-    """The rows, unless there are none: an empty extract is a broken one, and must not replace good data."""
+def require_rows(table: str, rows: DataFrame) -> None:
+    """Fail if there are no rows: an empty extract is a broken one, and must not replace good data."""
     if rows.isEmpty():
         raise QualityError(f"Source table {table} is empty")
-    return rows
+
+
+def require_columns(table: str, rows: DataFrame, columns: Sequence[str]) -> None:
+    """Fail if any of the columns is gone, before the extract replaces a table that still has it."""
+    missing = [name for name in columns if name not in rows.columns]
+    if missing:
+        raise QualityError(f"Source table {table} lacks {', '.join(missing)}")

@@ -8,7 +8,8 @@ from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.operators.joins import stack
 from tillhouse.operators.reuse import materialize
-from tillhouse.quality import audits, checks, profile, reconcile
+from tillhouse.quality import audits, checks, profile, reconcile, tracking
+from tillhouse.schemas import GROWING_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 
@@ -77,8 +78,14 @@ def dq_relationships(spark: SparkSession, location: str) -> DataFrame:
 
 def dq_freshness(spark: SparkSession, location: str) -> DataFrame:
     """Time covered, days missed and late rows of each source table that grows."""
-    tables = Shop.open(spark, location).raw_tables()
-    return audits.freshness({table: rows for table, rows in tables.items() if table != "products"})
+    shop = Shop.open(spark, location)
+    return audits.freshness({table: shop.raw(table) for table in GROWING_TABLES})
+
+
+def dq_spelling_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Tags and URLs whose stray spellings escape the channel and funnel rules."""
+    shop = Shop.open(spark, location)
+    return tracking.spelling_variants(shop.raw("website_sessions"), shop.raw("website_pageviews"))
 
 
 def table_profile(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -103,3 +110,14 @@ def reconcile_refunds(spark: SparkSession, location: str) -> DataFrame:
 def reconcile_mart_totals(spark: SparkSession, location: str) -> DataFrame:
     """Why the marts' totals differ from the source's."""
     return reconcile.marts_against_source(Shop.open(spark, location))
+
+
+def reconcile_repeat_flags(spark: SparkSession, location: str) -> DataFrame:
+    """How often a session's new or returning mark contradicts its user's history."""
+    return tracking.repeat_flags_against_history(Shop.open(spark, location).sessions)
+
+
+def reconcile_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    """Order confirmations without an order, and orders without a confirmation."""
+    shop = Shop.open(spark, location)
+    return tracking.confirmations_against_orders(shop.pageviews, shop.orders)

@@ -1,7 +1,13 @@
 """What is particular to one shop: its product labels, marketing tags and funnel pages."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
+from pyspark.sql import SparkSession
+
+RULES_SETTING = "spark.tillhouse.rules"
 FUNNEL_STEPS = ("landing", "products", "product_detail", "cart", "shipping", "billing", "converted")
 
 
@@ -10,20 +16,20 @@ class ShopRules:
     """Business vocabulary that the models classify by. All text is matched exactly."""
 
     # Short labels of the toys by product id, and the label of every other product.
-    product_labels: tuple[tuple[int, str], ...] = ((1, "Meadow Hare"), (2, "Velvet Otter"), (3, "Maple Fox"))
+    product_labels: Sequence[tuple[int, str]] = ((1, "Meadow Hare"), (2, "Velvet Otter"), (3, "Maple Fox"))
     default_product_label: str = "Pocket Owl"
 
     # Values of utm_source and utm_campaign that name a channel. Exports spell a missing tag as NULL.
-    search_sources: tuple[str, ...] = ("gsearch", "bsearch")
-    search_campaigns: tuple[str, ...] = ("brand", "nonbrand")
-    social_sources: tuple[str, ...] = ("socialbook",)
-    direct_sources: tuple[str, ...] = ("direct", "NULL")
+    search_sources: Sequence[str] = ("gsearch", "bsearch")
+    search_campaigns: Sequence[str] = ("brand", "nonbrand")
+    social_sources: Sequence[str] = ("socialbook",)
+    direct_sources: Sequence[str] = ("direct", "NULL")
 
     # Pages of the purchase funnel, in the order that a buyer passes them.
     home_page: str = "/home"
-    landers: tuple[str, ...] = ("/lander-1", "/lander-2", "/lander-3", "/lander-4", "/lander-5")
+    landers: Sequence[str] = ("/lander-1", "/lander-2", "/lander-3", "/lander-4", "/lander-5")
     catalog_page: str = "/products"
-    product_pages: tuple[str, ...] = (
+    product_pages: Sequence[str] = (
         "/the-meadow-hare",
         "/the-velvet-otter",
         "/the-maple-fox",
@@ -36,5 +42,10 @@ class ShopRules:
     billing_variant: str = "/billing-2"
     confirmation_page: str = "/thank-you-for-your-order"
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        """The session's rules: the defaults, apart from the fields of the JSON object in ``spark.tillhouse.rules``."""
+        return cls(**json.loads(spark.conf.get(RULES_SETTING, "{}")))
+
 
 DEFAULT_RULES = ShopRules()

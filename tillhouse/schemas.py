@@ -74,6 +74,7 @@ SOURCE_SCHEMAS = {
     ),
 }
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
+GROWING_TABLES = tuple(table for table in SOURCE_TABLES if table != "products")
 
 # Beside the source tables: earlier full copies of the order table, and a CSV delivery held line by line.
 SCHEMAS = {

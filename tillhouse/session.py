@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -30,6 +30,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    """The session that the tables belong to."""
+    return next(iter(tables.values())).sparkSession
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors see, below the one named by ``spark.checkpoint.dir``.
 

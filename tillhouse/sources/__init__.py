@@ -2,11 +2,21 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# By default, a file stream ignores a file that lands with a time stamp a week older than the newest one.
+ANY_FILE_AGE = "36500d"
 
 
 class Source(Protocol):
     """Anything that hands out tables by name."""
 
+    spark: SparkSession
+
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
+
+
+def source_name(spark: SparkSession, table: str) -> str:
+    """What the shop's own systems call the table: the setting ``spark.tillhouse.table.<table>``, or else the same."""
+    return spark.conf.get(f"spark.tillhouse.table.{table}", table)

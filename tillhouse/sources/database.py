@@ -1,12 +1,24 @@
 """A relational database reached over JDBC. Executors read and write it directly."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType
 
+from tillhouse.sources import source_name
+
+LOAD_ATTEMPTS = 3
+
 _SETTINGS = "spark.tillhouse.jdbc."
+_BUCKETS = 256
+
+
+class _KeyRange(NamedTuple):
+    low: int
+    high: int
+    rows: int
 
 
 class Database:
@@ -17,14 +29,14 @@ class Database:
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, connections: int = 8, options: Mapping[str, str] | None = None
+        self, spark: SparkSession, url: str, connections: int | None = None, options: Mapping[str, str] | None = None
     ):
         self.spark = spark
-        self.connections = connections
+        self.url = url
+        self.connections = connections or int(spark.conf.get("spark.tillhouse.connections", "8"))
         self._quote = "`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         settings = spark.conf.getAll.items()
         self._options = {
-            "url": url,
             "preferTimestampNTZ": "true",
             "fetchsize": "10000",
             "batchsize": "10000",
@@ -32,33 +44,67 @@ class Database:
             **(options or {}),
         }
 
-    def store(self, table: str, rows: DataFrame) -> DataFrame:
-        """Drop the table, recreate it with exactly the rows' columns, and return what it then holds."""
-        writer = rows.write.format("jdbc").options(**self._options)
-        writer.options(dbtable=table, numPartitions=self.connections).save(mode="overwrite")
-        return self.read(table)
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Drop the table and recreate it with exactly these rows and columns.
+
+        A task that loses its executor just after its commit is run again, and inserts its rows a second time.
+        So the result is counted, and loaded anew if it is off.
+        """
+        name, expected = source_name(self.spark, table), rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            rows.write.jdbc(self.url, name, "overwrite", {**self._options, "numPartitions": str(self.connections)})
+            ((stored,),) = self._ask(f"SELECT COUNT(*) AS row_count FROM {name}")
+            if stored == expected:
+                return
+        raise OSError(f"{name} holds {stored} rows instead of {expected} after {LOAD_ATTEMPTS} loads")
 
     def read(self, table: str) -> DataFrame:
-        """All rows of the table, read in parallel by ranges of its first column.
+        """All rows of the table, read in parallel by ranges of its first column that hold like numbers of rows.
 
         The first and last range are open-ended and the first takes the null keys, so no row is missed.
         """
-        whole = self._reader().load(dbtable=table)
-        key = whole.schema[0]
-        if self.connections == 1 or not isinstance(key.dataType, IntegralType):
+        name = source_name(self.spark, table)
+        whole = self.spark.read.jdbc(self.url, name, properties=self._options)
+        if self.connections == 1 or not isinstance(whole.schema[0].dataType, IntegralType):
             return whole
-        quoted = f"{self._quote}{key.name}{self._quote}"
-        bounds = f"(SELECT MIN({quoted}) AS low_key, MAX({quoted}) AS high_key FROM {table}) key_bounds"
-        low, high = self._reader().load(dbtable=bounds).first()
-        if low == high:
+        key = f"{self._quote}{whole.columns[0]}{self._quote}"
+        cuts = self._cuts(name, key)
+        if not cuts:
             return whole
-        return self._reader().load(
-            dbtable=table,
-            partitionColumn=key.name,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-        )
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options)
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self._options)
+
+    def _cuts(self, table: str, key: str) -> list[int]:
+        """The keys at which one connection's share of the rows ends and the next one's begins."""
+        whole = _KeyRange(*self._ask(f"SELECT {_extent(key)} FROM {table}")[0])
+        if whole.low == whole.high:
+            return []
+        ranks = [whole.rows * share // self.connections for share in range(1, self.connections)]
+        cuts, passed = set(), 0
+        for low, high, rows in self._even_ranges(table, key, whole, whole.rows / self.connections):
+            within = (rank - passed for rank in ranks if passed <= rank < passed + rows)
+            cuts.update(low + (high - low + 1) * rank // rows for rank in within)
+            passed += rows
+        return sorted(cuts)
+
+    def _even_ranges(self, table: str, key: str, keys: _KeyRange, share: float) -> Iterator[_KeyRange]:
+        """The range in parts that are each densely filled or hold no more rows than one ``share``.
+
+        Equal steps from the lowest key to the highest would let one stray id leave all rows to one reader.
+        """
+        if keys.rows <= share or keys.high - keys.low < 2 * keys.rows:
+            yield keys
+            return
+        bucket = f"FLOOR({key} / {(keys.high - keys.low) // _BUCKETS + 1})"
+        rows = f"SELECT {key}, {bucket} AS key_bucket FROM {table} WHERE {key} BETWEEN {keys.low} AND {keys.high}"
+        for part in sorted(self._ask(f"SELECT {_extent(key)} FROM ({rows}) bucketed GROUP BY key_bucket")):
+            yield from self._even_ranges(table, key, _KeyRange(*part), share)
+
+    def _ask(self, summary: str) -> list[Row]:
+        """The few rows of an aggregate that the database computes."""
+        return self.spark.read.jdbc(self.url, f"({summary}) answer", properties=self._options).collect()
+
+
+def _extent(key: str) -> str:
+    return f"MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT({key}) AS key_rows"

@@ -1,13 +1,15 @@
 """Stored tables partitioned by date, for jobs that read and rewrite only the days that changed."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, column
+from tillhouse.functions.casts import safe_cast
 from tillhouse.operators.joins import not_matching
+from tillhouse.schemas import TEXT, TIME
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import WHOLE_TABLE, Batch, StoredTable
 
@@ -17,6 +19,9 @@ Days = Collection[date | None]
 UNDATED = "undated"
 # A partition is named by the leading characters of its ISO dates.
 _LABEL_LENGTHS = {"year": len("yyyy"), "month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
+_GRAINS = {length: grain for grain, length in _LABEL_LENGTHS.items()}
+# How Spark spells null in the name of a partition's folder.
+_NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 def days_of(rows: DataFrame, time: ColumnOrName) -> set[date | None]:
@@ -25,8 +30,15 @@ def days_of(rows: DataFrame, time: ColumnOrName) -> set[date | None]:
 
 
 def widened(days: Days, before: int = 0, after: int = 0) -> set[date]:
-    """The dated days together with so many before and after each."""
-    return {day + timedelta(offset) for day in filter(None, days) for offset in range(-before, after + 1)}
+    """The dated days together with so many before and after each, as far as the calendar goes."""
+    numbers = {day.toordinal() + offset for day in filter(None, days) for offset in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def whole_months(months: Days) -> set[date | None]:
+    """Every day of the months that begin on the given days."""
+    days = {day for month in filter(None, months) for day in widened([month], after=30) if day.month == month.month}
+    return days | set(months)
 
 
 def on_days(time: str, days: Days) -> Column:
@@ -51,11 +63,15 @@ class DatedTable(StoredTable):
         super().__init__(spark, path)
         self.time = self.partitioned_by = time
         labels = (label for label in self.current().folders if label not in (UNDATED, WHOLE_TABLE))
-        self._label_length = len(next(labels, "")) or _LABEL_LENGTHS[grain]
+        self.grain = _GRAINS.get(len(next(labels, "")), grain)
+
+    def read_around(self, days: Days) -> DataFrame:
+        """All rows of the partitions that hold those days."""
+        return self.read(self._labels(days))
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of those days, read from their partitions alone."""
-        return self.read(self._labels(days)).where(on_days(self.time, days))
+        return self.read_around(days).where(on_days(self.time, days))
 
     def read_since(self, day: date | None) -> DataFrame:
         """The rows of that day and all later ones; none without a day."""
@@ -81,18 +97,14 @@ class DatedTable(StoredTable):
         """The partitions that can hold rows of those days."""
         return {WHOLE_TABLE, *map(self._label, days)} if days else set()
 
-    def _label(self, day: date | None) -> str:
-        return day.isoformat()[: self._label_length] if day else UNDATED
+    def _label(self, day: date | str | None) -> str:
+        return str(day)[: _LABEL_LENGTHS[self.grain]] if day else UNDATED
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        label = F.substring(F.col(self.time).cast("date").cast("string"), 1, self._label_length)
-        (
-            rows.withColumn("period", F.coalesce(label, F.lit(UNDATED)))
-            # Unlike repartition, rebalance splits a large partition over as many tasks as it needs.
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", self.time)
-            .write.partitionBy("period")
-            .parquet(f"{self.path}/{folder}")
-        )
-        written = Folder(self.spark, self.path).names(folder)
-        return {name.removeprefix("period="): f"{folder}/{name}" for name in written}
+        time = rows.schema[self.time]
+        day = (safe_cast(time, TIME) if time.dataType == TEXT else F.col(self.time)).cast("date")
+        periods = rows.withColumn("period", day if self.grain == "day" else F.trunc(day, self.grain))
+        # Unlike repartition, rebalance splits a large partition over as many tasks as it needs.
+        periods.hint("rebalance", "period").write.partitionBy("period").parquet(f"{self.path}/{folder}")
+        starts = [name.removeprefix("period=") for name in Folder(self.spark, self.path).names(folder)]
+        return {self._label(None if start == _NULL_PERIOD else start): f"{folder}/period={start}" for start in starts}

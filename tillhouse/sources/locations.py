@@ -6,12 +6,15 @@ from tillhouse.sources import Source
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.database import Database
 from tillhouse.sources.files import Folder
+from tillhouse.sources.metastore import CatalogSchema
 from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.sources.warehouse import Warehouse
 
 
 def open_source(spark: SparkSession, location: str, infer_schema: bool = False) -> Source:
-    """The database at a JDBC URL, the warehouse at a location, or else a folder of Parquet tables."""
+    """The database at a JDBC URL, the schema ``catalog:<name>``, a warehouse, or else a folder of Parquet tables."""
+    if location.startswith("catalog:"):
+        return CatalogSchema(spark, location.removeprefix("catalog:"))
     if location.startswith("jdbc:"):
         return Database(spark, location)
     if Folder(spark, location).has("tables"):

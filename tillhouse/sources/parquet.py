@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import SCHEMAS
+from tillhouse.sources import ANY_FILE_AGE, source_name
 
 
 class ParquetFolder:
@@ -16,10 +17,10 @@ class ParquetFolder:
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
         reader = self.spark.read if self.infer_schema else self.spark.read.schema(SCHEMAS[table])
-        return reader.parquet(f"{self.path}/{table}.parquet")
+        return reader.parquet(f"{self.path}/{source_name(self.spark, table)}.parquet")
 
     def stream(self, table: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
         """The table as a stream of the files that it has and those that land later."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
         # A plain path would have to be a folder. A pattern may match a single file as well.
-        return reader.parquet(f"{self.path}/{{{table}.parquet}}")
+        return reader.schema(SCHEMAS[table]).parquet(f"{self.path}/{{{source_name(self.spark, table)}.parquet}}")

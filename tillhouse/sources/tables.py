@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.reports import no_rows
 from tillhouse.sources.files import Folder
 
 WHOLE_TABLE = "all"
@@ -75,7 +76,7 @@ class StoredTable:
         labels = version.folders if partitions is None else partitions
         paths = [f"{self.path}/{folder}" for label in labels for folder in version.folders.get(label, ())]
         if not paths:
-            return _conformed(self.spark.range(0).select(), schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def draft(

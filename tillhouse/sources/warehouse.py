@@ -50,6 +50,10 @@ class Warehouse:
         """Append one batch to several tables, side by side."""
         concurrently(self.spark, lambda name: self.table(name).append(additions[name], batch), additions)
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a table's whole content, all at once."""
+        self.table(table).replace(rows)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return what it now holds."""
         table = self.table(name)

@@ -10,7 +10,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.rules import DEFAULT_RULES, ShopRules
+from tillhouse.operators.reports import no_rows
+from tillhouse.rules import ShopRules
 from tillhouse.sources.tables import Batch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,9 +21,9 @@ class StreamJob(ABC):
 
     name: str
 
-    def __init__(self, warehouse: Warehouse, rules: ShopRules = DEFAULT_RULES):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.rules = rules
+        self.rules = ShopRules.of(warehouse.spark)
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -41,7 +42,12 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it stops and return its :meth:`result`."""
         self.start(stream, interval).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # No file has landed yet. Readers get empty tables rather than none.
+            self.apply(no_rows(self.warehouse.spark, stream.schema), Batch("setup", 0))
+            return self.result()
 
     def result(self) -> DataFrame:
         """The table that the job maintains, as it stands."""

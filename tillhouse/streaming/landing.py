@@ -24,7 +24,7 @@ class CsvLanding(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(csv_lines.check_lines(number_lines(rows))) as checked:
-            tables = [row.source_table for row in checked.select("source_table").distinct().collect()]
+            tables = csv_lines.tables_of(checked)
             additions = {table: csv_lines.accepted_rows(checked, table, "file_name") for table in tables}
             additions[QUARANTINE] = csv_lines.rejected_lines(checked)
             self.warehouse.append_all(additions, batch)

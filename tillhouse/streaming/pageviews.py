@@ -8,7 +8,7 @@ from tillhouse.models.staging import stage_pageviews
 from tillhouse.operators.joins import matching, not_matching, stack
 from tillhouse.operators.reuse import cached
 from tillhouse.schemas import SESSION_ID
-from tillhouse.sources.dated import DatedTable, Days, days_of
+from tillhouse.sources.dated import DatedTable, days_of
 from tillhouse.sources.tables import Batch
 from tillhouse.streaming.job import StreamJob
 
@@ -24,9 +24,8 @@ class CleanPageviews(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         is_usable = F.col("website_pageview_id").isNotNull() & F.col("created_at").isNotNull()
         self.warehouse.table("quarantine_pageviews").append(rows.where(~is_usable), batch)
-        table, usable = self.warehouse.dated_table(self.name, "created_at"), rows.where(is_usable)
-        new = _not_stored(usable.distinct(), table, days_of(usable, "created_at"))
-        table.append(stage_pageviews(new, self.rules), batch)
+        table = self.warehouse.dated_table(self.name, "created_at")
+        table.append(stage_pageviews(_not_stored(rows.where(is_usable).distinct(), table), self.rules), batch)
 
 
 class HourlyFunnel(StreamJob):
@@ -46,7 +45,7 @@ class HourlyFunnel(StreamJob):
         with cached(activity.agg(F.count("*").alias("pageviews"))) as arrived:
             days = days_of(arrived, "hour_start")
             sessions = arrived.where(F.col(SESSION_ID).isNotNull()).drop("pageviews")
-            new_sessions = _not_stored(sessions, counted, days)
+            new_sessions = _not_stored(sessions, counted)
             earlier = [hours.read_days(days)] if hours.exists() else []
             totals = (
                 stack([arrived, new_sessions.withColumn("sessions", F.lit(1)), *earlier])
@@ -58,8 +57,8 @@ class HourlyFunnel(StreamJob):
             counted.append(new_sessions, batch)
 
 
-def _not_stored(rows: DataFrame, table: DatedTable, days: Days) -> DataFrame:
+def _not_stored(rows: DataFrame, table: DatedTable) -> DataFrame:
     """The distinct ``rows`` that the table lacks. For a small batch, the table is scanned but not shuffled."""
     if not table.exists():
         return rows
-    return not_matching(rows, matching(table.read_days(days).select(*rows.columns), rows))
+    return not_matching(rows, matching(table.read_days(days_of(rows, table.time)).select(*rows.columns), rows))
