@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone that changes its clocks, to show that no result depends on the session's.

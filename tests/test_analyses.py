@@ -1,5 +1,6 @@
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,18 @@ def test_sessions_that_a_sample_puts_on_either_side_of_the_limit_count_alike(spa
     assert_matches_sql(report, sql_definition("page_transitions"), usual_shop)
 
 
+def test_a_long_session_may_share_its_path_with_a_short_one(spark, tmp_path):
+    views = [
+        (number, at("2024-01-01") + timedelta(seconds=number), 2 * length + twin, ("/home", "/cart")[number % 2])
+        for length in range(290, 311)
+        for twin in (0, 1)
+        for number in [*range(length), *range(15 * twin)]
+    ]
+    shop = Shop.open(spark, write_shop(tmp_path, website_pageviews=views))
+    paths = pages.top_paths(shop.pageviews, shop.orders, limit=300)
+    assert rows_of(paths.select("sessions")) == [(2,)] * 21
+
+
 def test_the_bridge_s_effects_add_up_to_the_change(spark, usual_shop):
     months = queries.biz_revenue_bridge(spark, usual_shop).dropna().toPandas()
     assert len(months) == 35

@@ -27,14 +27,15 @@ def scattered(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_join_lookup_equals_a_plain_join(spark, monkeypatch, how, broadcast_bytes):
+def test_join_lookup_equals_a_plain_join(scattered, monkeypatch, how, broadcast_bytes):
+    scattered.conf.set(joins.BROADCAST_SETTING, broadcast_bytes)
     monkeypatch.setattr(joins, "BUSIEST_KEYS", 3)
     monkeypatch.setattr(joins, "KEY_SAMPLE", 0.5)
     keys = [7] * 100 + [None] * 50 + [99] * 40 + list(range(30))
-    rows = literal_rows(spark, enumerate(keys), "n long, key long")
-    lookup = literal_rows(spark, [(key, f"for {key}") for key in (None, *range(20))], "key long, value string")
-    joined = joins.join_lookup(rows, lookup, ["key"], how, broadcast_bytes)
-    assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
+    rows = literal_rows(scattered, enumerate(keys), "n long, key long")
+    lookup = literal_rows(scattered, [(key, f"for {key}") for key in (None, *range(20))], "key long, value string")
+    for entries in (lookup, lookup.where("key < 0")):
+        assert_rows(joins.join_lookup(rows, entries, ["key"], how), rows_of(rows.join(entries, "key", how)))
 
 
 def test_side_by_side_matches_null_keys(spark):

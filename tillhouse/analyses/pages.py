@@ -58,7 +58,7 @@ def top_paths(
     limit: int = LONG_SEQUENCE,
 ) -> DataFrame:
     """The ``top`` sequences of funnel steps that two or more sessions share, immediate repeats collapsed."""
-    short, long = split_long(placed_views(pageviews), [SESSION_ID], "created_at", limit)
+    short, long = split_long(placed_views(pageviews), [SESSION_ID], "created_at", limit, exact=True)
     long_turns, loners = _turns_of_long_sessions(long, rules, limit)
 
     steps = F.transform("course", lambda view: funnel_step(view["pageview_url"], rules))
@@ -98,21 +98,21 @@ def _views_per_page(moves: DataFrame) -> DataFrame:
 def _turns_of_long_sessions(sliced: DataFrame, rules: ShopRules, limit: int) -> tuple[DataFrame, DataFrame]:
     """One view per step of each long session's path, and apart from them the sessions that are loners.
 
-    A loner's path is longer than ``limit`` and differs from every other in its length or in a checksum of its
-    moves. It cannot be shared, so it is never spelled out.
+    A loner's path is longer than any short session's can be, and differs from every other in its length or in a
+    checksum of its moves. It cannot be shared, so it is never spelled out.
     """
     step = funnel_step(F.col("pageview_url"), rules)
-    followed = following_across_slices(sliced, [SESSION_ID], [F.col("created_at"), *view_ties()], step)
-    turns = materialize(followed.where(~step.eqNullSafe(F.col("following"))))
-    checksum = F.sum(F.hash(step, "following").cast("decimal(20,0)"))
-    loners = materialize(
-        turns.groupBy(SESSION_ID)
-        .agg(F.count("*").alias("length"), checksum.alias("checksum"))
-        .where(F.col("length") > limit)
-        .groupBy("length", "checksum")
-        .agg(F.min(SESSION_ID).alias(SESSION_ID), (F.count("*") == 1).alias("is_loner"))
-        .where("is_loner")
-        .select(SESSION_ID, "is_loner")
+
+    def turns(views: DataFrame) -> DataFrame:
+        followed = following_across_slices(views, [SESSION_ID], [F.col("created_at"), *view_ties()], step)
+        return followed.where(~step.eqNullSafe(F.col("following")))
+
+    is_loner = (F.col("length") > limit) & (F.count("*").over(Window.partitionBy("length", "checksum")) == 1)
+    verdicts = materialize(
+        turns(sliced)
+        .groupBy(SESSION_ID)
+        .agg(F.count("*").alias("length"), F.sum(F.pmod(F.hash(step, "following"), 2**16)).alias("checksum"))
+        .select(SESSION_ID, is_loner.alias("is_loner"))
     )
-    shareable = join_lookup(turns, loners, [SESSION_ID], "left").where(F.col("is_loner").isNull())
-    return shareable.select(*VIEW_COLUMNS), loners
+    shareable = join_lookup(sliced, verdicts.where("NOT is_loner").select(SESSION_ID), [SESSION_ID])
+    return turns(shareable).select(*VIEW_COLUMNS), verdicts.where("is_loner")

@@ -36,11 +36,9 @@ def rows_per_user(sample: Source) -> DataFrame:
         sample.read("shop_orders").groupBy(SESSION_ID).agg(F.count("*").alias("order_rows")),
     )
     counts = ("session_rows", "pageview_rows", "order_rows")
+    visits = sample.read("website_sessions").groupBy("user_id", SESSION_ID).agg(F.count("*").alias("session_rows"))
     return (
-        sample.read("website_sessions")
-        .groupBy("user_id", SESSION_ID)
-        .agg(F.count("*").alias("session_rows"))
-        .join(activity, SESSION_ID, "left")
+        join_lookup(visits, activity, [SESSION_ID], "left")
         .groupBy("user_id")
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
     )

@@ -1,7 +1,6 @@
 """Exact distinct counts at every level of a cube, without copying every row to every level."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,25 +17,22 @@ def distinct_cube(
     once per group however many of the group's cells hold it; its ``sums`` are simply added.
 
     Most members fall in one cell, so they are added up there at once. Only those that span several cells keep
-    their identity and are copied to all levels.
+    their identity. Unlike ``cube``, which would shuffle a copy of them per level, this copies them after the shuffle.
     """
     cells = stack(_collapse(frame, dimensions, kind) for kind, frame in enumerate(memberships))
-    identity = ["_kind", "member"]
-    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    level = sum(F.grouping(name) * 2**bit for bit, name in enumerate(reversed(dimensions)))
-    is_pooled = F.col("member").isNull()
+    level, is_pooled = F.col("rollup_level"), F.col("member").isNull()
+    kept = {name: F.when(level.bitwiseAND(2**bit) == 0, F.col(name)) for bit, name in enumerate(reversed(dimensions))}
     return (
-        cells.groupingSets([[*subset, *identity] for subset in subsets], *dimensions, *identity)
+        cells.repartition("member")
+        .withColumn("rollup_level", F.explode(F.expr(f"sequence(0L, {2 ** len(dimensions) - 1})")))
+        .withColumns(kept)
+        .groupBy("member", "_kind", level, *dimensions)
         .agg(
-            level.cast("long").alias("rollup_level"),
             *[F.when(is_pooled, F.sum(name)).otherwise(F.max(name)).alias(name) for name in counts],
             *[F.sum(name).alias(name) for name in sums],
         )
-        .groupBy("rollup_level", *dimensions)
-        .agg(
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
-            *[F.sum(name).alias(name) for name in sums],
-        )
+        .groupBy(level, *dimensions)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts], *[F.sum(name).alias(name) for name in sums])
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import TEXT
 
+BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 BUSIEST_KEYS = 2_000
 KEY_SAMPLE = 0.01
@@ -35,9 +36,7 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by(rows, keys, "left_anti")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a lookup that has one row per key, however unevenly ``rows`` use the keys.
 
     The lookup is measured, and broadcast if it is small. Otherwise only its entries for the keys that are busiest
@@ -50,7 +49,7 @@ def join_lookup(
     if size == 0:
         # Told that the lookup is empty, Spark drops the join, and with it any scan that only fed an inner one.
         return rows.join(lookup.limit(0), keys, how)
-    if size <= broadcast_bytes:
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), keys, how)
     counts = rows.select(*keys).sample(KEY_SAMPLE, seed=0).groupBy(*keys).count()
     busiest = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(BUSIEST_KEYS).select(*keys)))

@@ -19,15 +19,15 @@ _SAMPLED_AT_LIMIT = 100
 
 
 def split_long(
-    events: DataFrame, keys: Sequence[str], time: str, limit: int = LONG_SEQUENCE
+    events: DataFrame, keys: Sequence[str], time: str, limit: int = LONG_SEQUENCE, exact: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The events of keys with up to about ``limit`` rows, and those of all longer keys. Keys are not null.
 
-    Lengths are judged from a sample, which decides only on which side a key's events go, all of them together.
+    Unless ``exact``, lengths are judged from a sample, which decides only to which side all of a key's events go.
     The long keys' events get a ``time_slice`` that never falls as time rises. A key of n rows has about sqrt(n)
     slices of at most a day, which keeps both the slices and their number small.
     """
-    fraction = _SAMPLED_AT_LIMIT / max(limit, _SAMPLED_AT_LIMIT)
+    fraction = 1.0 if exact else _SAMPLED_AT_LIMIT / max(limit, _SAMPLED_AT_LIMIT)
     length, span = F.count("*") / fraction, seconds_between(F.min(time), F.max(time))
     width = F.least(F.greatest(span / F.sqrt(length), F.lit(1e-3)), F.lit(SECONDS_PER_DAY))
     widths = (

@@ -1,5 +1,6 @@
 """Building the models. A mart is written, then tested, and published only if it passes."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tillhouse.session import concurrently
 from tillhouse.sources.tables import Version
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class BuiltMart(NamedTuple):
     """What a build wrote, which stays readable under this version even if it wasn't published."""
@@ -29,10 +32,12 @@ def build_mart(shop: Shop, warehouse: Warehouse, name: str) -> BuiltMart:
     """Rebuild one mart in full. If any row fails a test, readers keep seeing the earlier version."""
     table = warehouse.table(name)
     draft = table.draft(MARTS[name](shop))
-    failures = sum(result.failures for result in run_checks({name: table.read(version=draft)}).collect())
-    if failures == 0:
+    failed = run_checks({name: table.read(version=draft)}).where("NOT passed").collect()
+    for check in failed:
+        log.warning("%s is held back: %d rows fail %s of %s", name, check.failures, check.test, check.column_name)
+    if not failed:
         table.publish(draft)
-    return BuiltMart(draft, failures)
+    return BuiltMart(draft, sum(check.failures for check in failed))
 
 
 def build_all(shop: Shop, warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,6 @@
 """The daily run: snapshot and load the source tables, build and test the models, and write the catalog."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict
 
@@ -18,6 +19,8 @@ from tillhouse.sources import Source
 from tillhouse.sources.tables import Version
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Refresh:
     """One attempt at the daily run with a given snapshot id.
@@ -97,4 +100,5 @@ class Refresh:
     ) -> None:
         output = Output(layer, name, rows.count(), failures, self.record.attempt, version and asdict(version))
         self.record.add(output)
+        log.info("Run %s finished %s %s with %d rows", self.snapshot_id, layer, name, output.row_count)
         self.on_output(output)

@@ -11,7 +11,7 @@ def csv_quarantine(
     spark: SparkSession, location: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store and return the lines that don't fit their table. With ``strict``, any such line then raises."""
-    rejected = csv_lines.rejected_lines(csv_lines.check_lines(open_delivery(spark, location)))
+    rejected = csv_lines.find_rejects(open_delivery(spark, location))
     stored = Warehouse(spark, output).store("quarantine_checked_lines", rejected)
     if strict:
         csv_lines.require_no_rejects(stored)

@@ -1,17 +1,20 @@
 """Live tables of pageviews: the log without its copies, and the funnel by hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import hour_start
 from tillhouse.models.staging import stage_pageviews
 from tillhouse.operators.joins import matching, not_matching, stack
 from tillhouse.operators.reuse import cached
+from tillhouse.rules import FUNNEL_STEPS
 from tillhouse.schemas import SESSION_ID
-from tillhouse.sources.dated import DatedTable, days_of
+from tillhouse.sources.dated import days_of
 from tillhouse.sources.tables import Batch
 from tillhouse.streaming.job import StreamJob
 
+_STEPS = (*FUNNEL_STEPS, "other")
+
 
 class CleanPageviews(StreamJob):
     """Staged pageviews, each once. Rows without an id or a time go to ``quarantine_pageviews``.
@@ -24,14 +27,18 @@ class CleanPageviews(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         is_usable = F.col("website_pageview_id").isNotNull() & F.col("created_at").isNotNull()
         self.warehouse.table("quarantine_pageviews").append(rows.where(~is_usable), batch)
-        table = self.warehouse.dated_table(self.name, "created_at")
-        table.append(stage_pageviews(_not_stored(rows.where(is_usable).distinct(), table), self.rules), batch)
+        table, new = self.warehouse.dated_table(self.name, "created_at"), rows.where(is_usable).distinct()
+        if table.exists():
+            stored = table.read_days(days_of(new, "created_at")).select(*new.columns)
+            # The inner step lets Spark broadcast a small batch, so that the table is scanned but not shuffled.
+            new = not_matching(new, matching(stored, new))
+        table.append(stage_pageviews(new, self.rules), batch)
 
 
 class HourlyFunnel(StreamJob):
     """Pageviews and exact distinct sessions per clock hour and funnel step.
 
-    The sessions already counted are remembered, so a batch only adds to the stored figures.
+    Each session's views are remembered as one row of counts per hour, so a batch only adds to the stored figures.
     """
 
     name = "hourly_funnel"
@@ -39,26 +46,42 @@ class HourlyFunnel(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         hours = self.warehouse.dated_table(self.name, "hour_start")
         counted = self.warehouse.dated_table(f"{self.name}_sessions", "hour_start")
-        cell = ["hour_start", "funnel_step"]
-        views = stage_pageviews(rows, self.rules).where(F.col("created_at").isNotNull())
-        activity = views.groupBy(hour_start("created_at").alias("hour_start"), "funnel_step", SESSION_ID)
-        with cached(activity.agg(F.count("*").alias("pageviews"))) as arrived:
+        activity = (
+            stage_pageviews(rows, self.rules)
+            .where(F.col("created_at").isNotNull())
+            .groupBy(hour_start("created_at").alias("hour_start"), SESSION_ID)
+            .agg(*[F.count_if(F.col("funnel_step") == step).alias(step) for step in _STEPS])
+        )
+        with cached(activity) as arrived:
             days = days_of(arrived, "hour_start")
-            sessions = arrived.where(F.col(SESSION_ID).isNotNull()).drop("pageviews")
-            new_sessions = _not_stored(sessions, counted)
-            earlier = [hours.read_days(days)] if hours.exists() else []
+            known = counted.read_days(days) if counted.exists() else arrived.limit(0)
             totals = (
-                stack([arrived, new_sessions.withColumn("sessions", F.lit(1)), *earlier])
-                .groupBy(*cell)
-                .agg(F.sum("pageviews").alias("pageviews"), F.zeroifnull(F.sum("sessions")).alias("sessions"))
+                stack([_gains(arrived, known), *([hours.read_days(days)] if hours.exists() else [])])
+                .groupBy("hour_start", "funnel_step")
+                .agg(F.sum("pageviews").alias("pageviews"), F.sum("sessions").alias("sessions"))
             )
             # In this order: were the sessions remembered first, a replayed batch would find none of them new.
             hours.replace_days(totals, days, batch)
-            counted.append(new_sessions, batch)
+            counted.append(arrived, batch)
+
+
+def _gains(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Per hour and step: the views that arrived, and those of their sessions that weren't known there yet."""
+    keys = ["hour_start", SESSION_ID]
+    earlier = (
+        matching(known, arrived.select(*keys))
+        .groupBy(*keys)
+        .agg(F.struct(*[F.sum(step).alias(step) for step in _STEPS]).alias("earlier"))
+    )
 
+    def gain(step: str) -> Column:
+        is_new = F.col(SESSION_ID).isNotNull() & (F.col(step) > 0) & (F.zeroifnull(F.col("earlier")[step]) == 0)
+        return F.struct(F.lit(step), F.sum(step), F.count_if(is_new))
 
-def _not_stored(rows: DataFrame, table: DatedTable) -> DataFrame:
-    """The distinct ``rows`` that the table lacks. For a small batch, the table is scanned but not shuffled."""
-    if not table.exists():
-        return rows
-    return not_matching(rows, matching(table.read_days(days_of(rows, table.time)).select(*rows.columns), rows))
+    return (
+        arrived.join(earlier, keys, "left")
+        .groupBy("hour_start")
+        .agg(F.array(*map(gain, _STEPS)).alias("gains"))
+        .select("hour_start", F.inline("gains").alias("funnel_step", "pageviews", "sessions"))
+        .where("pageviews > 0")
+    )
