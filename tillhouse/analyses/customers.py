@@ -1,18 +1,15 @@
-"""Who visits and buys, how often they come back and what they are worth."""
+"""Who visits and buys, how often and how soon, and which ids belong to one person."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, money_total, to_the_cent
+from tillhouse.functions.money import money_total, to_the_cent
 from tillhouse.functions.ratios import share_within
-from tillhouse.functions.times import SECONDS_PER_DAY, month_number, numbered_month, seconds_between
+from tillhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup, side_by_side
 from tillhouse.operators.ordering import exact_quantiles, value_ranks
 from tillhouse.operators.reuse import materialize
-from tillhouse.operators.series import days_since_last_seen, fill_gaps
 from tillhouse.schemas import SESSION_ID
 
 
@@ -67,69 +64,6 @@ def purchase_patterns(orders: DataFrame) -> DataFrame:
     )
 
 
-def retention(sessions: DataFrame) -> DataFrame:
-    """The share of each first-visit cohort that visits in each later month."""
-    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_month"))
-    return (
-        _with_cohort(attributable(sessions).select("user_id", "session_month").distinct(), "session_month")
-        .groupBy("cohort_month", "months_since")
-        .agg(F.count("*").alias("active_users"))
-        .withColumn("cohort_users", cohort_size)
-        .withColumn("retention_rate", F.col("active_users") / F.col("cohort_users"))
-    )
-
-
-def growth_accounting(sessions: DataFrame) -> DataFrame:
-    """Per month: its visitors as new, retained from the month before or reactivated, and the ones who lapsed.
-
-    ``quick_ratio`` is the visitors gained for each one lost; the audience grows while it is above 1.
-    """
-    months_away = F.col("month") - F.lag("month").over(Window.partitionBy("user_id").orderBy("month"))
-    counts = {
-        "active_users": F.count("*"),
-        "new_users": F.count_if(F.col("months_away").isNull()),
-        "retained_users": F.count_if(F.col("months_away") == 1),
-        "reactivated_users": F.count_if(F.col("months_away") > 1),
-    }
-    months = (
-        attributable(sessions)
-        .select("user_id", month_number("session_date").alias("month"))
-        .distinct()
-        .withColumn("months_away", months_away)
-        .groupBy("month")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
-    lapsed = F.lag("active_users", default=0).over(Window.orderBy("month")) - F.col("retained_users")
-    return fill_gaps(months, "month", list(counts)).select(
-        numbered_month("month").alias("report_month"),
-        *counts,
-        lapsed.alias("lapsed_users"),
-        F.try_divide(F.col("new_users") + F.col("reactivated_users"), lapsed).alias("quick_ratio"),
-    )
-
-
-def cohort_value(orders: DataFrame) -> DataFrame:
-    """Cumulative revenue per buyer of each first-order cohort, for every month up to the shop's latest."""
-    months = attributable(orders).groupBy("user_id", "order_month")
-    cells = (
-        _with_cohort(months.agg(money_total("gross_revenue").alias("revenue")), "order_month")
-        .groupBy("cohort_month", "months_since")
-        .agg(F.count("*").alias("active_buyers"), money_total("revenue").alias("revenue"))
-    )
-    start = month_number("cohort_month")
-    age_at_end = F.max(start + F.col("months_since")).over(Window.partitionBy()) - start
-    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
-    cohort_buyers = F.first("active_buyers").over(so_far)
-    return fill_gaps(cells, "months_since", ["active_buyers", "revenue"], ["cohort_month"], age_at_end).select(
-        "cohort_month",
-        "months_since",
-        cohort_buyers.alias("cohort_buyers"),
-        "active_buyers",
-        "revenue",
-        (F.sum(cents("revenue")).over(so_far) / 100 / cohort_buyers).alias("value_per_buyer"),
-    )
-
-
 def first_visits(sessions: DataFrame) -> DataFrame:
     """Per user with a dated session: when they were first and last seen, and the channel that brought them."""
     precedence = F.struct("created_at", F.isnull(SESSION_ID), SESSION_ID, "channel")
@@ -249,65 +183,6 @@ def time_to_purchase(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def acquisition_value(sessions: DataFrame, orders: DataFrame, horizons: Sequence[int] = (30, 90, 365)) -> DataFrame:
-    """Per acquiring channel and horizon: what a visitor spent and earned the shop in so many days from the first.
-
-    The profit per visitor is the most that the shop can pay for one. Only visitors whose horizon ends by the last
-    day of sessions count, so that a channel with many recent visitors doesn't look poor.
-    """
-    spending = (
-        attributable(orders)
-        .groupBy("user_id", "order_date")
-        .agg(money_total("gross_revenue").alias("revenue"), money_total("gross_profit").alias("profit"))
-    )
-    age = F.datediff("order_date", "first_day")
-
-    def within(days: int) -> Column:
-        counted = age.between(0, days - 1)
-        amounts = [money_total(F.when(counted, F.col(name))).alias(name) for name in ("revenue", "profit")]
-        return F.struct(F.lit(days).cast("long").alias("horizon_days"), F.bool_or(counted).alias("bought"), *amounts)
-
-    last_day = sessions.agg(F.max("session_date")).scalar()
-    return (
-        first_visits(sessions)
-        .withColumn("first_day", F.col("first_seen_at").cast("date"))
-        .join(spending, "user_id", "left")
-        .groupBy("user_id", "first_channel", "first_day")
-        .agg(F.array(*map(within, horizons)).alias("horizons"))
-        .select("first_channel", "first_day", F.inline("horizons"))
-        .where(F.datediff(last_day, "first_day") + 1 >= F.col("horizon_days"))
-        .groupBy("first_channel", "horizon_days")
-        .agg(
-            F.count("*").alias("visitors"),
-            F.count_if("bought").alias("buyers"),
-            (money_total("revenue") / F.count("*")).alias("revenue_per_visitor"),
-            (money_total("profit") / F.count("*")).alias("profit_per_visitor"),
-        )
-    )
-
-
-def active_users(sessions: DataFrame) -> DataFrame:
-    """Exact numbers of visitors in the 1, 7 and 28 days that end on each calendar day."""
-    lengths = (1, 7, 28)
-    days_back, gap = F.col("days_back"), F.col("gap")
-    counts = {
-        f"users_{length}d": (days_back < length) & (gap.isNull() | (days_back + gap >= length))
-        for length in lengths
-    }
-    counts["new_users"] = (days_back == 0) & gap.isNull()
-    days = (
-        days_since_last_seen(sessions, "user_id", "session_date", max(lengths))
-        .withColumn("last_day", F.max("session_date").over(Window.partitionBy()))
-        .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(max(lengths) - 1))))
-        .withColumn("report_date", F.date_add("session_date", days_back))
-        .where(F.col("report_date") <= F.col("last_day"))
-        .groupBy("report_date")
-        .agg(*[F.sum(F.when(counted, F.col("members"))).alias(name) for name, counted in counts.items()])
-    )
-    calendar = fill_gaps(days, "report_date", list(counts))
-    return calendar.withColumn("stickiness", F.try_divide("users_1d", "users_28d"))
-
-
 def identities(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Each user id with its person: the ids connected to it by sharing sessions, over chains of any length."""
     sightings = sessions.select(SESSION_ID, "user_id").union(orders.select(SESSION_ID, "user_id"))
@@ -331,10 +206,3 @@ def identities(sessions: DataFrame, orders: DataFrame) -> DataFrame:
             F.coalesce("size", F.lit(1)).alias("linked_ids"),
         )
     )
-
-
-def _with_cohort(user_months: DataFrame, month: str) -> DataFrame:
-    """For one row per user and month: the user's first month and the months since."""
-    return user_months.withColumn("cohort_month", F.min(month).over(Window.partitionBy("user_id"))).withColumn(
-        "months_since", month_number(month) - month_number("cohort_month")
-    )

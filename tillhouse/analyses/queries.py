@@ -6,6 +6,7 @@ from tillhouse.analyses import (
     attribution,
     business,
     channels,
+    cohorts,
     customers,
     estimates,
     experiments,
@@ -112,12 +113,12 @@ def customer_purchase_patterns(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, location: str) -> DataFrame:
     """The share of each first-visit cohort that returns in each later month."""
-    return customers.retention(Shop.open(spark, location).sessions)
+    return cohorts.retention(Shop.open(spark, location).sessions)
 
 
 def customer_growth_accounting(spark: SparkSession, location: str) -> DataFrame:
     """Each month's new, retained, reactivated and lapsed visitors."""
-    return customers.growth_accounting(Shop.open(spark, location).sessions)
+    return cohorts.growth_accounting(Shop.open(spark, location).sessions)
 
 
 def customer_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -128,7 +129,7 @@ def customer_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_cohort_value(spark: SparkSession, location: str) -> DataFrame:
     """Cumulative revenue per buyer of each first-order cohort."""
-    return customers.cohort_value(Shop.open(spark, location).orders)
+    return cohorts.cohort_value(Shop.open(spark, location).orders)
 
 
 def customer_rfm(spark: SparkSession, location: str) -> DataFrame:
@@ -144,7 +145,7 @@ def customer_time_to_purchase(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_active_users(spark: SparkSession, location: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active visitors."""
-    return customers.active_users(Shop.open(spark, location).sessions)
+    return cohorts.active_users(Shop.open(spark, location).sessions)
 
 
 def customer_identity(spark: SparkSession, location: str) -> DataFrame:
@@ -186,7 +187,7 @@ def channel_referrer_hosts(spark: SparkSession, location: str) -> DataFrame:
 def channel_acquisition_value(spark: SparkSession, location: str) -> DataFrame:
     """What a visitor won through each channel is worth after 30, 90 and 365 days."""
     shop = Shop.open(spark, location)
-    return customers.acquisition_value(shop.sessions, shop.orders)
+    return cohorts.acquisition_value(shop.sessions, shop.orders)
 
 
 def channel_attribution(spark: SparkSession, location: str) -> DataFrame:

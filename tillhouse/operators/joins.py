@@ -57,6 +57,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return not_matching(rows, busiest).join(lookup.hint("merge"), keys, how).unionByName(in_place)
 
 
+def named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose id some new row has. Ids rise with time, so their bounds let Parquet skip old files."""
+    low, high = new.agg(F.min(key), F.max(key)).first()
+    return join_lookup(stored.where(F.col(key).between(low, high)), new.select(key).distinct(), [key])
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)

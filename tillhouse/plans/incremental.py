@@ -13,7 +13,7 @@ from tillhouse.history.versions import differing_rows
 from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.models.staging import stage_orders
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, named_by
 from tillhouse.schemas import GROWING_TABLES, SESSION_ID
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_lines
@@ -35,7 +35,9 @@ _FILE = ["source_table", "file_name"]
 
 def by_period(warehouse: Warehouse, table: str) -> DatedTable:
     """A mart partitioned by its period, or a raw table by the time of its rows."""
-    return warehouse.dated_table(table, PERIODS.get(table, "created_at"))
+    if table in PERIODS:
+        return warehouse.summary_table(table, PERIODS[table])
+    return warehouse.dated_table(table, "created_at")
 
 
 def update_daily_orders(warehouse: Warehouse, previous_orders: DataFrame, shop: Shop) -> Days:
@@ -95,7 +97,7 @@ def _sales_days(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
 def _product_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
     """A new item also gives a product to the refunds that arrived ahead of it, in whichever month they were issued."""
     whole = Shop(warehouse)
-    refunds = new.refunds.unionByName(_named_by(whole.refunds, new.items, "order_item_id"))
+    refunds = new.refunds.unionByName(named_by(whole.refunds, new.items, "order_item_id"))
     months = days_of(new.items, "item_month") | days_of(refunds, "refund_month")
     sold = _narrowed(warehouse, "order_items", whole_months(months)).items.where(on_days("item_month", months))
     issued = _narrowed(warehouse, "order_item_refunds", whole_months(months)).refunds
@@ -104,7 +106,7 @@ def _product_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
 
 def _traffic_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
     """A new order counts in the month of its session, however old that is."""
-    ordering = _named_by(Shop(warehouse).sessions, new.orders, SESSION_ID)
+    ordering = named_by(Shop(warehouse).sessions, new.orders, SESSION_ID)
     months = days_of(new.sessions.unionByName(ordering), "session_month")
     shop = _narrowed(warehouse, "website_sessions", whole_months(months))
     return marts.traffic_summary(shop.sessions.where(on_days("session_month", months)), shop.orders), months
@@ -120,9 +122,3 @@ _REBUILDS = {
 def _narrowed(warehouse: Warehouse, table: str, days: Days) -> Shop:
     """The warehouse's shop with only those partitions of one raw table that hold the days."""
     return Shop(warehouse, tables={table: by_period(warehouse, table).read_around(days)})
-
-
-def _named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key a new row has. Ids rise with time, so their bounds let Parquet skip old files."""
-    low, high = new.agg(F.min(key), F.max(key)).first()
-    return join_lookup(stored.where(F.col(key).between(low, high)), new.select(key).distinct(), [key])

@@ -13,6 +13,12 @@ LOAD_ATTEMPTS = 3
 
 _SETTINGS = "spark.tillhouse.jdbc."
 _BUCKETS = 256
+# Left to itself, Connector/J holds a whole result in memory, inserts row by row and fails on all-zero dates.
+_MYSQL_OPTIONS = {
+    "useCursorFetch": "true",
+    "rewriteBatchedStatements": "true",
+    "zeroDateTimeBehavior": "CONVERT_TO_NULL",
+}
 
 
 class _KeyRange(NamedTuple):
@@ -40,6 +46,7 @@ class Database:
             "preferTimestampNTZ": "true",
             "fetchsize": "10000",
             "batchsize": "10000",
+            **(_MYSQL_OPTIONS if url.startswith("jdbc:mysql") else {}),
             **{key.removeprefix(_SETTINGS): value for key, value in settings if key.startswith(_SETTINGS)},
             **(options or {}),
         }

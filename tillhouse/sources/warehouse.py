@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import concurrently, scratch_folder
+from tillhouse.session import concurrently, is_single_machine, scratch_folder
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.files import Folder
 from tillhouse.sources.snapshots import Snapshots
@@ -21,7 +21,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None, grain: str | None = None):
         self.spark = spark
         self.location = (location or scratch_folder(spark)).rstrip("/")
-        self.grain = grain or spark.conf.get("spark.tillhouse.grain", "month")
+        self.grain = grain or spark.conf.get("spark.tillhouse.grain", "month" if is_single_machine(spark) else "day")
 
     def table(self, name: str) -> StoredTable:
         """The table of that name, which need not exist yet. One that is partitioned by date stays so."""
@@ -33,6 +33,10 @@ class Warehouse:
         """The table of that name, partitioned by the date of its ``time`` column."""
         return DatedTable(self.spark, f"{self.location}/tables/{name}", time, self.grain)
 
+    def summary_table(self, name: str, time: str) -> DatedTable:
+        """A :meth:`dated_table` of aggregates. Those stay small in any shop, so a partition is a whole month."""
+        return DatedTable(self.spark, f"{self.location}/tables/{name}", time, "month")
+
     def snapshots(self, table: str) -> Snapshots:
         """The snapshots of a source table."""
         return Snapshots(self.spark, f"{self.location}/raw/{table}")

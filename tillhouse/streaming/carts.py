@@ -1,7 +1,5 @@
 """Abandoned carts: cart views followed by an hour without a purchase or another look at the cart."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,23 +30,26 @@ class AbandonedCarts(StreamJob):
         history = self.warehouse.dated_table(f"{self.name}_hours", "hour")
         with cached(_checkout_hours(stage_pageviews(rows, self.rules))) as arrived:
             history.append(arrived, batch)
-            if not carts.exists():
+            if carts.exists():
+                _revise(carts, history, arrived, batch)
+            else:
                 carts.append(_abandoned(arrived), batch)
-                return
-            reach = (F.min("hour") - seconds(HOUR)).alias("reach")
-            touched = arrived.groupBy(SESSION_ID).agg(reach, (F.count("last_converted") > 0).alias("bought"))
-            _revise(carts, history, touched, arrived.agg(reach.cast("date")).first()[0], batch)
 
 
-def _revise(
-    carts: DatedTable, history: DatedTable, touched: DataFrame, first_day: date | None, batch: Batch
-) -> None:
+def _revise(carts: DatedTable, history: DatedTable, arrived: DataFrame, batch: Batch) -> None:
     """Judge each touched session anew from its ``reach`` on. Before that, a purchase only recovers carts."""
+    reach = (F.min("hour") - seconds(HOUR)).alias("reach")
+    touched = arrived.groupBy(SESSION_ID).agg(reach, (F.count("last_converted") > 0).alias("bought"))
+    buyer = F.when(F.col("last_converted").isNotNull(), F.col(SESSION_ID))
+    first_day, first_buyer = arrived.agg(reach.cast("date"), F.min(buyer)).first()
+
     hours = join_lookup(history.read_since(first_day), touched, [SESSION_ID])
     judged = _abandoned(hours.where(F.col("hour") >= F.col("reach")))
+    # Session ids rise with time, so these two bounds let Parquet skip the files of old carts.
+    recent = carts.read().where((F.col("cart_at") >= first_day) | (F.col(SESSION_ID) >= first_buyer))
     in_reach = F.col("cart_at") >= F.col("reach")
     is_outdated = in_reach | (F.col("bought") & ~F.col("recovered"))
-    with cached(join_lookup(carts.read(), touched, [SESSION_ID]).where(is_outdated)) as outdated:
+    with cached(join_lookup(recent, touched, [SESSION_ID]).where(is_outdated)) as outdated:
         recovered = outdated.where(~in_reach).withColumn("recovered", F.lit(True)).select(*judged.columns)
         carts.replace_keys(judged.unionByName(recovered), outdated.select(SESSION_ID, "cart_at"), batch)
 

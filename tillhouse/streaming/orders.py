@@ -33,7 +33,7 @@ class DailyOrders(StreamJob):
         received.append(orders, batch)
         days = days_of(orders, "order_date")
         rebuilt = daily_orders(received.read_days(days), self.products)
-        self.warehouse.dated_table(self.name, "order_date").replace_days(rebuilt, days, batch)
+        self.warehouse.summary_table(self.name, "order_date").replace_days(rebuilt, days, batch)
 
 
 class SessionOrders(StreamJob):

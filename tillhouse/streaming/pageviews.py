@@ -44,7 +44,7 @@ class HourlyFunnel(StreamJob):
     name = "hourly_funnel"
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        hours = self.warehouse.dated_table(self.name, "hour_start")
+        hours = self.warehouse.summary_table(self.name, "hour_start")
         counted = self.warehouse.dated_table(f"{self.name}_sessions", "hour_start")
         activity = (
             stage_pageviews(rows, self.rules)

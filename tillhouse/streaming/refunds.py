@@ -1,20 +1,17 @@
 """Alerts on bad production batches: weeks in which a product's refunds run high against its sales."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_total
 from tillhouse.models.staging import stage_refunds
-from tillhouse.operators.joins import join_lookup, stack
-from tillhouse.operators.reuse import materialize
+from tillhouse.operators.joins import join_lookup, named_by, stack
 from tillhouse.operators.series import days_since_last_seen
 from tillhouse.sources.dated import days_of, on_days, widened
 from tillhouse.sources.tables import Batch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
-_WINDOW = ["window_start", "product_id"]
-
 
 class RefundAlerts(StreamJob):
     """The runs of ``window_days`` in which a product has ``min_refunds``, and over one per ``items_per_refund``."""
@@ -34,45 +31,43 @@ class RefundAlerts(StreamJob):
         self.min_refunds = min_refunds
         self.items_per_refund = items_per_refund
         self.items = staged_items.where(F.col("product_id").isNotNull())
-        daily_sales = self._daily(self.items, "order_item_id", "item_date")
-        self.sales = materialize(self._windows(daily_sales).agg(F.sum("members").alias("items_sold")))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         refunds = stage_refunds(rows).dropna(subset=["order_item_refund_id", "created_at"])
-        refunded_items = join_lookup(self.items, refunds.select("order_item_id").distinct(), ["order_item_id"])
-        products = refunded_items.groupBy("order_item_id").agg(F.min("product_id").alias("product_id"))
+        products = (
+            named_by(self.items, refunds, "order_item_id")
+            .groupBy("order_item_id")
+            .agg(F.min("product_id").alias("product_id"))
+        )
         kept = ("order_item_refund_id", "refund_date", "product_id", "refund_amount")
         received = self.warehouse.dated_table(f"{self.name}_refunds", "refund_date")
         received.append(join_lookup(refunds, products, ["order_item_id"]).select(*kept), batch)
 
         starts = widened(days_of(refunds, "refund_date"), before=self.window_days - 1)
-        alerts = self._alerts(received.read_days(widened(starts, after=self.window_days - 1)))
-        table = self.warehouse.dated_table(self.name, "window_start")
+        days = widened(starts, after=self.window_days - 1)
+        alerts = self._alerts(received.read_days(days), self.items.where(on_days("created_at", days)))
+        table = self.warehouse.summary_table(self.name, "window_start")
         table.replace_days(alerts.where(on_days("window_start", starts)), starts, batch)
 
-    def _alerts(self, refunds: DataFrame) -> DataFrame:
-        amounts = refunds.groupBy("product_id", F.col("refund_date").alias("day")).agg(
-            money_total("refund_amount").alias("amount")
-        )
-        return (
-            self._windows(stack([self._daily(refunds, "order_item_refund_id", "refund_date"), amounts]))
-            .agg(F.sum("members").alias("refunds"), money_total("amount").alias("refund_amount"))
-            .where(F.col("refunds") >= self.min_refunds)
-            .join(self.sales, _WINDOW, "left")
-            .fillna(0, ["items_sold"])
-            .where(F.col("refunds") * self.items_per_refund > F.col("items_sold"))
-        )
+    def _alerts(self, refunds: DataFrame, items: DataFrame) -> DataFrame:
+        """Only daily totals are copied into the windows that hold them. An id counts on its first day in each."""
+        refunds, items = refunds.withColumnRenamed("refund_date", "day"), items.withColumnRenamed("item_date", "day")
+
+        def daily(rows: DataFrame, key: str, count: str) -> DataFrame:
+            totals = days_since_last_seen(rows, key, "day", self.window_days, ["product_id"])
+            return totals.withColumnRenamed("members", count)
 
-    def _daily(self, rows: DataFrame, member: str, day: str) -> DataFrame:
-        dated = rows.withColumnRenamed(day, "day")
-        return days_since_last_seen(dated, member, "day", self.window_days, ["product_id"])
+        def distinct(count: str) -> Column:
+            is_first_in_window = F.col("gap").isNull() | (F.col("gap") > F.col("offset"))
+            return F.zeroifnull(F.sum(F.when(is_first_in_window, F.col(count)))).alias(count)
 
-    def _windows(self, daily: DataFrame) -> GroupedData:
-        """The daily rows grouped into every window that holds them; a member counts on its first day there."""
-        is_first_in_window = F.col("gap").isNull() | (F.col("gap") > F.col("offset"))
+        paid = refunds.groupBy("product_id", "day").agg(money_total("refund_amount").alias("paid"))
+        sold = daily(items, "order_item_id", "items_sold")
         return (
-            daily.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
-            .withColumn("window_start", F.date_sub("day", F.col("offset")))
-            .withColumn("members", F.when(is_first_in_window, F.col("members")))
-            .groupBy(*_WINDOW)
+            stack([daily(refunds, "order_item_refund_id", "refunds"), paid, sold])
+            .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
+            .groupBy(F.date_sub("day", F.col("offset")).alias("window_start"), "product_id")
+            .agg(distinct("refunds"), money_total("paid").alias("refund_amount"), distinct("items_sold"))
+            .where(F.col("refunds") >= self.min_refunds)
+            .where(F.col("refunds") * self.items_per_refund > F.col("items_sold"))
         )
