@@ -83,7 +83,7 @@ def test_slicing_long_sessions_and_users_changes_no_report(spark, messy_shop, li
         assert_matches_sql(report, sql_definition(name), messy_shop)
 
 
-def test_sessions_that_a_sample_puts_on_either_side_of_the_limit_count_alike(spark, usual_shop):
+def test_slicing_the_usual_crawler_and_scrapers_changes_no_transition(spark, usual_shop):
     report = pages.transitions(Shop.open(spark, usual_shop).pageviews, limit=250)
     assert_matches_sql(report, sql_definition("page_transitions"), usual_shop)
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, rows_of
 from tillhouse.operators import joins
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.distinct import distinct_counts, id_masks, join_masks, near_repeats
 from tillhouse.operators.markov import hitting_chances
 from tillhouse.operators.ordering import exact_quantiles, with_preceding
 from tillhouse.operators.reports import literal_rows
-from tillhouse.operators.sequences import split_long, with_following
+from tillhouse.operators.sequences import SLICE, split_long, with_following
 
 
 @pytest.fixture
@@ -38,6 +39,24 @@ def test_join_lookup_equals_a_plain_join(scattered, monkeypatch, how, broadcast_
         assert_rows(joins.join_lookup(rows, entries, ["key"], how), rows_of(rows.join(entries, "key", how)))
 
 
+def test_bit_masks_count_dense_scattered_and_extreme_ids_exactly(scattered):
+    chance = random.Random(8)
+    ids = [*range(-200, 200), *[chance.getrandbits(63) for _ in range(99)], None, -(2**63), 2**63 - 1]
+    rows = [(chance.choice(["a", "b", None]), chance.choice(ids), chance.choice(ids[:9])) for _ in range(600)]
+    frame = literal_rows(scattered, [*rows, ("no ids", None, None)], "g string, x long, y long").repartition(3)
+    plain = frame.groupBy("g").agg(F.count_distinct("x"), F.count_distinct("y"), F.sum("y"))
+    assert_rows(distinct_counts(frame, ["g"], {"xs": "x", "ys": "y"}, {"total": F.col("y")}), rows_of(plain))
+
+    details = literal_rows(scattered, [(x, str(x)) for x in ids[::2]], "x long, text string")
+    named = join_masks(id_masks(frame, ["g"], "x"), details, "x").dropna(subset=["x"])
+    assert_rows(named, rows_of(frame.join(details, "x").select("g", "x", "text").distinct()))
+
+    def repeats(rows):
+        return rows_of(rows.groupBy("x").count().where("x IS NOT NULL AND count > 1"))
+
+    assert repeats(near_repeats(frame, "x")) == repeats(frame)
+
+
 def test_side_by_side_matches_null_keys(spark):
     left = literal_rows(spark, [(None, 1), (1, 2)], "key long, a long")
     right = literal_rows(spark, [(None, 3), (2, 4)], "key long, b long")
@@ -62,16 +81,18 @@ def test_with_following_finds_the_next_value(scattered, spread_seconds, limit):
         for n, event in enumerate(events)
     ]
     rows = literal_rows(scattered, events + events[::3], "key long, time timestamp_ntz, tie long, value long")
-    assert_rows(with_following(rows, ["key"], "time", [F.col("tie")], F.col("value"), limit), expected)
+    assert_rows(with_following(rows, ["key"], [F.col("time"), F.col("tie")], F.col("value"), limit), expected)
 
 
-@pytest.mark.parametrize("seconds_apart", [0.01, 600])
-def test_a_long_sequence_is_cut_into_small_slices_however_dense(spark, seconds_apart):
+@pytest.mark.parametrize("seconds_apart", [0, 0.01, 600])
+def test_a_long_sequence_is_cut_into_small_slices_however_dense(scattered, seconds_apart):
     time = F.expr(f"TIMESTAMP_NTZ '2024-01-01 00:00:00' + INTERVAL 1 SECOND * id * {seconds_apart}")
-    events = spark.range(40_100).select(F.greatest(F.col("id") - 39_999, F.lit(0)).alias("key"), time.alias("t"))
-    short, long = split_long(events, ["key"], "t")
+    events = scattered.range(40_100).withColumns({"key": F.greatest(F.col("id") - 39_999, F.lit(0)), "time": time})
+    short, long = split_long(events, ["key"], [F.col("time"), F.col("id")])
+    slices, largest = long.groupBy(SLICE).count().agg(F.count("*"), F.max("count")).first()
     assert short.count() == 100
-    assert long.groupBy("time_slice").count().agg(F.max("count")).first()[0] <= 201
+    assert largest <= 200
+    assert slices <= 216
 
 
 @pytest.mark.parametrize(("aggregate", "combine"), [(F.sum, int.__add__), (F.max, max)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analyses.sessions import lead_rows, with_outcome
 from tillhouse.functions.money import money_total
+from tillhouse.operators.filters import having
 from tillhouse.operators.markov import solve_chain
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import LONG_SEQUENCE, with_following
@@ -70,14 +71,14 @@ def removal_effects(sessions: DataFrame, orders: DataFrame, limit: int = LONG_SE
 
 def _touches(sessions: DataFrame, orders: DataFrame, value: Column, limit: int) -> DataFrame:
     """Each dated session with its outcome and the ``following`` value among its user's later sessions."""
-    dated = lead_rows(sessions.where(F.col("created_at").isNotNull()))
+    dated = lead_rows(having(sessions, "created_at"))
     touches = with_outcome(dated, orders).select(
         F.col("user_id").isNull().alias("anonymous"),
         F.coalesce("user_id", SESSION_ID).alias("traveller"),
         *("started_at", SESSION_ID, "channel", "converted", "revenue"),
     )
-    keys = ["anonymous", "traveller"]
-    return with_following(materialize(touches), keys, "started_at", [F.col(SESSION_ID)], value, limit)
+    in_order = [F.col("started_at"), F.col(SESSION_ID)]
+    return with_following(materialize(touches), ["traveller", "anonymous"], in_order, value, limit)
 
 
 def _chances_without_each(moves: pd.DataFrame) -> pd.DataFrame:

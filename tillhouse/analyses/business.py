@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents, exact_amount, money_total
 from tillhouse.functions.ratios import relative_change
 from tillhouse.functions.times import month_number
+from tillhouse.operators.distinct import distinct_counts
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import side_by_side
 from tillhouse.operators.series import fill_gaps
 from tillhouse.schemas import SESSION_ID
@@ -43,7 +45,7 @@ def growth(orders: DataFrame) -> DataFrame:
         return relative_change("revenue", F.max("revenue").over(by_month.rangeBetween(-months, -months)))
 
     return (
-        orders.where(F.col("order_month").isNotNull())
+        having(orders, "order_month")
         .groupBy("order_month")
         .agg(money_total("gross_revenue").alias("revenue"))
         .withColumns(
@@ -62,9 +64,7 @@ def revenue_bridge(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     The three are moved from the previous calendar month's level to this one's in that order, so their effects add
     up to the change. They are null unless the previous month had both sessions and orders.
     """
-    traffic = sessions.groupBy(F.col("session_month").alias("report_month")).agg(
-        F.count_distinct(SESSION_ID).alias("sessions")
-    )
+    traffic = distinct_counts(sessions, ["session_month"], {"sessions": SESSION_ID}).toDF("report_month", "sessions")
     sales = orders.groupBy(F.col("order_month").alias("report_month")).agg(
         F.count_distinct("order_id").alias("orders"), money_total("gross_revenue").alias("revenue")
     )
@@ -90,7 +90,7 @@ def revenue_bridge(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 def refund_health(items: DataFrame, refunds: DataFrame) -> DataFrame:
     """Per month of sale and product: how many items came back, for how much and how soon."""
     sold = (
-        items.where(F.col("order_item_id").isNotNull())
+        having(items, "order_item_id")
         .groupBy("item_month", "product_id", "order_item_id")
         .agg(F.min("item_date").alias("sold_on"))
     )
@@ -118,7 +118,7 @@ def refund_curve(items: DataFrame, refunds: DataFrame) -> DataFrame:
     on day 0.
     """
     sold = (
-        items.dropna(subset=["order_item_id", "item_date"])
+        having(items, "order_item_id", "item_date")
         .groupBy("order_item_id")
         .agg(F.min("item_date").alias("sold_on"), F.min("product_id").alias("product_id"))
     )
@@ -143,7 +143,7 @@ def daily_anomalies(sessions: DataFrame, orders: DataFrame, weeks: int = 8, limi
     """Each day's sessions and orders against the same weekday of the ``weeks`` before it."""
 
     def daily(rows: DataFrame, day: str, key: str, metric: str) -> DataFrame:
-        return rows.groupBy(F.col(day).alias("report_date")).agg(F.count_distinct(key).alias(metric))
+        return distinct_counts(rows.withColumnRenamed(day, "report_date"), ["report_date"], {metric: key})
 
     days = side_by_side(
         ["report_date"],

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import referrer_host
 from tillhouse.functions.money import cents
 from tillhouse.functions.ratios import share_within
-from tillhouse.models.traffic import sessions_with_sales, traffic_by, users_by
+from tillhouse.models.traffic import audience_by, session_sales, sessions_with_sales, traffic_by
 from tillhouse.operators.cube import distinct_cube
-from tillhouse.operators.joins import side_by_side
+from tillhouse.operators.distinct import id_masks, join_masks
+from tillhouse.operators.filters import having
 from tillhouse.rules import DEFAULT_RULES, ShopRules
 from tillhouse.schemas import SESSION_ID
 
@@ -31,7 +32,6 @@ def campaign_efficiency(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Conversion, revenue and profit per session for each source, campaign and ad."""
     return (
         traffic_by(_identified(sessions), orders, ["utm_source", "utm_campaign", "utm_content"])
-        .drop("paired_revenue")
         .fillna(0, ["revenue", "profit"])
         .withColumn("revenue_per_session", F.col("revenue") / F.col("sessions"))
         .withColumn("profit_per_session", F.col("profit") / F.col("sessions"))
@@ -42,7 +42,7 @@ def device_performance(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Conversion, order value and revenue per session by device and visitor type."""
     return (
         traffic_by(_identified(sessions), orders, ["device_type", "visitor_type"])
-        .drop("profit", "paired_revenue")
+        .drop("profit")
         .fillna(0, ["revenue"])
         .withColumn("aov", F.try_divide("revenue", "orders"))
         .withColumn("revenue_per_session", F.col("revenue") / F.col("sessions"))
@@ -56,28 +56,27 @@ def referrer_hosts(raw_sessions: DataFrame, orders: DataFrame, rules: ShopRules
     """
     is_untagged = F.col("utm_source").isNull() | F.col("utm_source").isin("", *rules.direct_sources)
     segment = {"referrer_host": referrer_host(F.col("http_referer")), "is_tagged": ~is_untagged}
-    sessions, keys = _identified(raw_sessions).withColumns(segment), list(segment)
-    figures = side_by_side(keys, traffic_by(sessions, orders, keys), users_by(sessions, keys))
-    return figures.select(*keys, "sessions", "unique_users", "orders", "conversion_rate")
+    figures = audience_by(_identified(raw_sessions).withColumns(segment), orders, list(segment))
+    return figures.select(*segment, "sessions", "unique_users", "orders", "conversion_rate")
 
 
 def traffic_cube(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """The traffic mart's figures for every subset of month, channel, device and visitor type."""
     cell, one = CUBE_DIMENSIONS, F.lit(1)
-    sold = sessions_with_sales(sessions, orders, cell)
-    is_shared_order = F.col("shared_order_id").isNotNull()
+    sales, is_shared_order = session_sales(orders), F.col("shared_order_id").isNotNull()
     memberships = [
-        sold.where(~is_shared_order).select(
+        sessions_with_sales(sessions, sales.where(~is_shared_order), cell).select(
             *cell,
             F.col(SESSION_ID).alias("member"),
             F.col(SESSION_ID).isNotNull().cast("int").alias("sessions"),
             F.col("own_orders").alias("orders"),
             (cents("revenue") * F.col("session_rows")).alias("cents"),
         ),
-        sold.where(is_shared_order)
+        join_masks(id_masks(sessions, cell, SESSION_ID), sales, SESSION_ID)
+        .where(is_shared_order)
         .select(*cell, F.col("shared_order_id").alias("member"), one.alias("orders"))
         .distinct(),
-        sessions.where(F.col("user_id").isNotNull())
+        having(sessions, "user_id")
         .select(*cell, F.col("user_id").alias("member"), one.alias("unique_users"))
         .distinct(),
     ]
@@ -90,4 +89,4 @@ def traffic_cube(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _identified(sessions: DataFrame) -> DataFrame:
-    return sessions.where(F.col(SESSION_ID).isNotNull())
+    return having(sessions, SESSION_ID)

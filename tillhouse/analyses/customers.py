@@ -7,6 +7,7 @@ from tillhouse.functions.money import money_total, to_the_cent
 from tillhouse.functions.ratios import share_within
 from tillhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, side_by_side
 from tillhouse.operators.ordering import exact_quantiles, value_ranks
 from tillhouse.operators.reuse import materialize
@@ -15,14 +16,13 @@ from tillhouse.schemas import SESSION_ID
 
 def attributable(rows: DataFrame) -> DataFrame:
     """The staged sessions or orders that have both a user and a time."""
-    return rows.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    return having(rows, "user_id", "created_at")
 
 
 def repeat_behaviour(orders: DataFrame) -> DataFrame:
     """Buyers, their revenue and the days between their orders, by lifetime number of orders."""
     buyers = (
-        attributable(orders)
-        .where(F.col("order_id").isNotNull())
+        having(attributable(orders), "order_id")
         .groupBy("user_id", "order_id")
         .agg(F.min("created_at").alias("placed_at"), money_total("gross_revenue").alias("revenue"))
         .groupBy("user_id")
@@ -51,7 +51,7 @@ def purchase_patterns(orders: DataFrame) -> DataFrame:
     count, revenue = F.count("order_id"), money_total("revenue")
     multi_item_count = F.count(F.when(F.col("is_multi_item") == 1, F.col("order_id")))
     return (
-        orders.where(F.col("created_at").isNotNull())
+        having(orders, "created_at")
         .groupBy("day_of_week", F.hour("created_at").cast("long").alias("hour_of_day"), "order_id")
         .agg(money_total("gross_revenue").alias("revenue"), F.max("is_multi_item").alias("is_multi_item"))
         .groupBy("day_of_week", "hour_of_day")
@@ -81,7 +81,7 @@ def first_visits(sessions: DataFrame) -> DataFrame:
 def purchases(orders: DataFrame) -> DataFrame:
     """Per buyer: their distinct ``orders``, the time of the first and the ``revenue`` of all."""
     return (
-        orders.where(F.col("user_id").isNotNull())
+        having(orders, "user_id")
         .groupBy("user_id")
         .agg(
             F.count_distinct("order_id").alias("orders"),
@@ -94,7 +94,7 @@ def purchases(orders: DataFrame) -> DataFrame:
 def profiles(sessions: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """One lifetime record per visitor or buyer."""
     visits = (
-        sessions.where(F.col("user_id").isNotNull())
+        having(sessions, "user_id")
         .groupBy("user_id")
         .agg(F.count_distinct(SESSION_ID).alias("sessions"))
     )
@@ -116,8 +116,7 @@ def profiles(sessions: DataFrame, orders: DataFrame, refunds: DataFrame) -> Data
 def rfm_values(orders: DataFrame) -> DataFrame:
     """Per buyer: days from their last order to the shop's last, their number of orders and their spend."""
     buyers = materialize(
-        attributable(orders)
-        .where(F.col("order_id").isNotNull())
+        having(attributable(orders), "order_id")
         .groupBy("user_id")
         .agg(
             F.max("order_date").alias("last_order_date"),
@@ -186,7 +185,7 @@ def time_to_purchase(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 def identities(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Each user id with its person: the ids connected to it by sharing sessions, over chains of any length."""
     sightings = sessions.select(SESSION_ID, "user_id").union(orders.select(SESSION_ID, "user_id"))
-    sightings = sightings.where(F.col("user_id").isNotNull())
+    sightings = having(sightings, "user_id")
     # Linking a session's ids to its smallest connects them as well as linking all their pairs would.
     anchors = (
         sightings.groupBy(SESSION_ID)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analyses.sessions import placed_views, view_ties, with_outcome
+from tillhouse.analyses.sessions import placed_views, view_order, with_outcome
 from tillhouse.functions.money import money_total
 from tillhouse.functions.ratios import relative_change, two_proportion_z
 from tillhouse.rules import DEFAULT_RULES, ShopRules
@@ -12,7 +12,7 @@ from tillhouse.schemas import SESSION_ID
 
 def entries(pageviews: DataFrame) -> DataFrame:
     """Per session: the URL and date of its first view, and whether it ``bounced`` after that one."""
-    position = F.struct("created_at", *view_ties())
+    position = F.struct(*view_order())
     return (
         placed_views(pageviews)
         .groupBy(SESSION_ID)

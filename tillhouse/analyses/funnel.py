@@ -9,6 +9,7 @@ from tillhouse.analyses.sessions import with_outcome
 from tillhouse.functions.labels import step_number
 from tillhouse.functions.times import month_of, seconds_between
 from tillhouse.models.staging import SESSION_DEFAULTS
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import side_by_side
 from tillhouse.operators.ordering import exact_quantiles
 from tillhouse.operators.sequences import LONG_SEQUENCE, SLICE, split_long
@@ -66,8 +67,8 @@ def drop_off(pageviews: DataFrame, raw_sessions: DataFrame) -> DataFrame:
 
 def step_timing(pageviews: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
     """Per step: the sessions that reach it by passing the steps in order, and their seconds since the last."""
-    views = _step_views(pageviews).where(F.col("created_at").isNotNull())
-    short, long = split_long(views, [SESSION_ID], "created_at", limit)
+    views, in_order = having(_step_views(pageviews), "created_at"), [F.col("created_at"), F.col("step_no")]
+    short, long = split_long(views, [SESSION_ID], in_order, limit, census=pageviews)
     walks = _walks(short.unionByName(_possible_arrivals(long)), [SESSION_ID], F.lit(1))
 
     def wait(arrival: Column, index: Column) -> Column:
@@ -88,8 +89,8 @@ def product_pages(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Per month and product page: the sessions that saw it, went on to the cart, and ordered."""
     is_cart = F.col("funnel_step") == "cart"
     pages = (
-        pageviews.where(F.col("funnel_step").isin("product_detail", "cart"))
-        .where(F.col(SESSION_ID).isNotNull() & F.col("created_at").isNotNull())
+        having(pageviews, SESSION_ID, "created_at")
+        .where(F.col("funnel_step").isin("product_detail", "cart"))
         .groupBy(SESSION_ID, "pageview_url")
         .agg(
             F.min(F.when(~is_cart, F.col("created_at"))).alias("seen_at"),
@@ -113,7 +114,7 @@ def product_pages(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _step_views(pageviews: DataFrame) -> DataFrame:
     numbered = pageviews.select(SESSION_ID, "created_at", step_number(F.col("funnel_step")).alias("step_no"))
-    return numbered.where(F.col(SESSION_ID).isNotNull() & F.col("step_no").isNotNull())
+    return having(numbered, SESSION_ID, "step_no")
 
 
 def _step_columns() -> list[Column]:
@@ -151,7 +152,7 @@ def _walks(views: DataFrame, keys: Sequence[str], first_step: Column) -> DataFra
 
 
 def _possible_arrivals(sliced: DataFrame) -> DataFrame:
-    """Thin each time slice of a long session to the 28 views, at most, at which it could reach a step.
+    """Thin each slice of a long session to the 28 views, at most, at which it could reach a step.
 
     Which step the session needs next on entering the slice isn't known yet, so the slice is walked from each.
     """

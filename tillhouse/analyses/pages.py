@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analyses.sessions import VIEW_COLUMNS, placed_views, view_ties, with_outcome
+from tillhouse.analyses.sessions import VIEW_COLUMNS, placed_views, view_order, with_outcome
 from tillhouse.functions.labels import funnel_step
 from tillhouse.functions.times import seconds_between
 from tillhouse.operators.joins import join_lookup
@@ -19,7 +19,7 @@ def page_moves(pageviews: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
     view = F.struct("pageview_url", "created_at")
     stay = seconds_between("created_at", "following.created_at")
     return (
-        with_following(placed_views(pageviews), [SESSION_ID], "created_at", view_ties(), view, limit)
+        with_following(placed_views(pageviews), [SESSION_ID], view_order(), view, limit, census=pageviews)
         .groupBy(F.col("pageview_url").alias("from_url"), F.col("following.pageview_url").alias("to_url"))
         .agg(F.count("*").alias("transitions"), F.avg(stay).alias("avg_seconds"))
     )
@@ -58,7 +58,7 @@ def top_paths(
     limit: int = LONG_SEQUENCE,
 ) -> DataFrame:
     """The ``top`` sequences of funnel steps that two or more sessions share, immediate repeats collapsed."""
-    short, long = split_long(placed_views(pageviews), [SESSION_ID], "created_at", limit, exact=True)
+    short, long = split_long(placed_views(pageviews), [SESSION_ID], view_order(), limit, census=pageviews)
     long_turns, loners = _turns_of_long_sessions(long, rules, limit)
 
     steps = F.transform("course", lambda view: funnel_step(view["pageview_url"], rules))
@@ -66,7 +66,7 @@ def top_paths(
     routes = (
         short.unionByName(long_turns)
         .groupBy(SESSION_ID)
-        .agg(F.sort_array(F.collect_list(F.struct("created_at", *view_ties()))).alias("course"))
+        .agg(F.sort_array(F.collect_list(F.struct(*view_order()))).alias("course"))
         .select(SESSION_ID, steps.alias("steps"))
         .select(SESSION_ID, F.array_join(changes, ">").alias("path"))
     )
@@ -104,7 +104,7 @@ def _turns_of_long_sessions(sliced: DataFrame, rules: ShopRules, limit: int) ->
     step = funnel_step(F.col("pageview_url"), rules)
 
     def turns(views: DataFrame) -> DataFrame:
-        followed = following_across_slices(views, [SESSION_ID], [F.col("created_at"), *view_ties()], step)
+        followed = following_across_slices(views, [SESSION_ID], view_order(), step)
         return followed.where(~step.eqNullSafe(F.col("following")))
 
     is_loner = (F.col("length") > limit) & (F.count("*").over(Window.partitionBy("length", "checksum")) == 1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents, money_total, to_the_cent
 from tillhouse.functions.ratios import relative_change, share_within
 from tillhouse.functions.times import SECONDS_PER_DAY, seconds_between
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, stack
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import LONG_SEQUENCE, with_following
@@ -37,7 +38,7 @@ def order_value_drivers(items: DataFrame) -> DataFrame:
     orders, rows, revenue = F.count_distinct("order_id"), F.count("*"), money_total("item_revenue")
     is_cross_sell = F.col("is_cross_sell_item") == 1
     return (
-        items.where(F.col("order_id").isNotNull())
+        having(items, "order_id")
         .groupBy("item_month")
         .agg(
             orders.alias("orders"),
@@ -61,8 +62,7 @@ def cross_sell_matrix(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per primary and added product: how many orders combine them, and for how much."""
     primaries = orders.select("order_id", "primary_product_id").dropna().distinct()
     additions = (
-        cross_sold(items)
-        .where(F.col("product_id").isNotNull())
+        having(cross_sold(items), "product_id")
         .groupBy("order_id", F.col("product_id").alias("added_product_id"))
         .agg(money_total("item_revenue").alias("added_revenue"))
     )
@@ -80,7 +80,7 @@ def attach_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per month and primary product: the share of orders to which anything was added."""
     attached = cross_sold(items).select("order_id").distinct().withColumn("attached", F.lit(True))
     return (
-        orders.where(F.col("order_id").isNotNull())
+        having(orders, "order_id")
         .select("order_month", "primary_product_id", "order_id")
         .distinct()
         .join(attached, "order_id", "left")
@@ -93,14 +93,14 @@ def attach_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
 def next_purchases(orders: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
     """Per primary product: which product its buyers order next, how often and how soon; null if they haven't yet."""
     placed = (
-        orders.dropna(subset=["user_id", "order_id", "created_at", "primary_product_id"])
+        having(orders, "user_id", "order_id", "created_at", "primary_product_id")
         .groupBy("user_id", "order_id")
         .agg(F.min("created_at").alias("placed_at"), F.min("primary_product_id").alias("product_id"))
     )
-    purchase = F.struct("product_id", "placed_at")
+    in_order = [F.col("placed_at"), F.col("order_id")]
     wait = seconds_between("placed_at", "following.placed_at") / SECONDS_PER_DAY
     return (
-        with_following(materialize(placed), ["user_id"], "placed_at", [F.col("order_id")], purchase, limit)
+        with_following(materialize(placed), ["user_id"], in_order, F.struct("product_id", "placed_at"), limit)
         .groupBy("product_id", F.col("following.product_id").alias("next_product_id"))
         .agg(F.count("*").alias("orders"), F.avg(wait).alias("avg_days_until"))
         .withColumn("order_share", share_within("orders", "product_id"))
@@ -115,7 +115,7 @@ def price_history(items: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy("product_id").orderBy("item_date")
     runs = (
-        items.dropna(subset=["product_id", "item_date"])
+        having(items, "product_id", "item_date")
         .where(F.col("item_revenue") > 0)
         .groupBy("product_id", "item_date", "item_revenue")
         .count()
@@ -148,7 +148,7 @@ def launch_impact(products: DataFrame, sessions: DataFrame, orders: DataFrame, d
     Sessions and orders are reduced to calendar-sized summaries first, so overlapping periods copy no rows.
     """
     periods = (
-        products.dropna(subset=["product_id", "launch_date"])
+        having(products, "product_id", "launch_date")
         .groupBy("product_id")
         .agg(F.min("launch_date").cast("date").alias("launch_day"))
         .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))

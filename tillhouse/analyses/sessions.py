@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_total
 from tillhouse.functions.times import MICROSECONDS_PER_SECOND, epoch, microseconds_between, whole_seconds_between
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import SESSION_ID
@@ -14,14 +15,12 @@ VIEW_COLUMNS = (SESSION_ID, "created_at", "website_pageview_id", "pageview_url")
 
 def placed_views(pageviews: DataFrame) -> DataFrame:
     """The pageviews that can be placed in a session's course: those with a session, a time and a URL."""
-    return pageviews.select(*VIEW_COLUMNS).where(
-        F.col(SESSION_ID).isNotNull() & F.col("created_at").isNotNull() & F.col("pageview_url").isNotNull()
-    )
+    return having(pageviews.select(*VIEW_COLUMNS), SESSION_ID, "created_at", "pageview_url")
 
 
-def view_ties() -> list[Column]:
-    """What orders a session's views of the same time: their id, nulls last, and then their URL."""
-    return [F.col("website_pageview_id").isNull(), F.col("website_pageview_id"), F.col("pageview_url")]
+def view_order() -> list[Column]:
+    """What orders a session's views: their time, then their id with nulls last, and then their URL."""
+    return [F.col("created_at"), F.isnull("website_pageview_id"), F.col("website_pageview_id"), F.col("pageview_url")]
 
 
 def lead_rows(sessions: DataFrame, *extra: str) -> DataFrame:
@@ -29,7 +28,7 @@ def lead_rows(sessions: DataFrame, *extra: str) -> DataFrame:
     details = ("user_id", "channel", "device_type", "visitor_type", *extra)
     precedence = F.struct(F.isnull("created_at"), "created_at", F.isnull("user_id"), *details)
     return (
-        sessions.where(F.col(SESSION_ID).isNotNull())
+        having(sessions, SESSION_ID)
         .groupBy(SESSION_ID)
         .agg(F.min(precedence).alias("lead"))
         .select(SESSION_ID, F.col("lead.created_at").alias("started_at"), *[f"lead.{n}" for n in details])
@@ -38,7 +37,7 @@ def lead_rows(sessions: DataFrame, *extra: str) -> DataFrame:
 
 def session_views(pageviews: DataFrame) -> DataFrame:
     """Per session: its distinct views, the first and last URL, and the seconds between those two."""
-    position = F.struct("created_at", *view_ties())
+    position = F.struct(*view_order())
     first, last = F.min(position), F.max(position)
     return (
         placed_views(pageviews)
@@ -56,7 +55,7 @@ def session_views(pageviews: DataFrame) -> DataFrame:
 def session_orders(orders: DataFrame) -> DataFrame:
     """Per session that any order row names: ``converted``, its distinct ``orders`` and their ``revenue``."""
     return (
-        orders.where(F.col(SESSION_ID).isNotNull())
+        having(orders, SESSION_ID)
         .groupBy(SESSION_ID)
         .agg(F.count_distinct("order_id").alias("orders"), money_total("gross_revenue").alias("revenue"))
         .withColumn("converted", F.lit(True))
@@ -77,7 +76,7 @@ def facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataF
 
 def bot_flags(pageviews: DataFrame, min_views: int = 100, min_per_minute: int = 20) -> DataFrame:
     """Sessions with more distinct views, in all or within some 60 seconds, than a person would make."""
-    views = pageviews.select(*VIEW_COLUMNS).where(F.col(SESSION_ID).isNotNull() & F.col("created_at").isNotNull())
+    views = having(pageviews.select(*VIEW_COLUMNS), SESSION_ID, "created_at")
     suspects = views.groupBy(SESSION_ID).count().where(F.col("count") >= min(min_views, min_per_minute))
     marked, is_suspect = join_lookup(views, suspects, [SESSION_ID], "left"), F.col("count").isNotNull()
     activity = materialize(_activity(marked.where(is_suspect).drop("count").distinct()))
@@ -100,16 +99,17 @@ def _activity(views: DataFrame) -> DataFrame:
     minute, moment = 60 * MICROSECONDS_PER_SECOND, F.col("moment")
     own_hour, hour_a_minute_later = F.floor(moment / (60 * minute)), F.floor((moment + minute) / (60 * minute))
     in_hour = Window.partitionBy(SESSION_ID, "hour").orderBy("moment")
-    until_now = F.count("*").over(in_hour.rangeBetween(Window.unboundedPreceding, 0))
-    until_a_minute_ago = F.count("*").over(in_hour.rangeBetween(Window.unboundedPreceding, -minute))
+    until_now = F.sum("views").over(in_hour.rangeBetween(Window.unboundedPreceding, 0))
+    until_a_minute_ago = F.sum("views").over(in_hour.rangeBetween(Window.unboundedPreceding, -minute))
     return (
-        views.select(SESSION_ID, microseconds_between(epoch(), "created_at").alias("moment"))
+        views.groupBy(SESSION_ID, microseconds_between(epoch(), "created_at").alias("moment"))
+        .agg(F.count("*").alias("views"))
         .withColumn("hour", F.explode(F.sequence(own_hour, hour_a_minute_later)))
-        .withColumn("last_minute", until_now - until_a_minute_ago)
+        .withColumn("last_minute", until_now - F.zeroifnull(until_a_minute_ago))
         .where(F.col("hour") == own_hour)
         .groupBy(SESSION_ID)
         .agg(
-            F.count("*").alias("pageviews"),
+            F.sum("views").alias("pageviews"),
             F.count_distinct(F.floor(F.col("hour") / 24)).alias("active_days"),
             F.max("last_minute").alias("peak_per_minute"),
         )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.filters import having
 from tillhouse.sources.tables import StoredTable
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Each non-null key's greatest row, comparing columns from left to right with null lowest."""
-    keyed = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct("*")).alias("row"))
+    keyed = having(rows, key).groupBy(key).agg(F.max(F.struct("*")).alias("row"))
     return keyed.select(*[name if name == key else f"row.{name}" for name in rows.columns])
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.filters import having
 from tillhouse.sources.snapshots import snapshot_ids
 
 
@@ -95,7 +96,7 @@ def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 def _versions(copies: DataFrame, key: str, ids: Sequence[str]) -> DataFrame:
     index = (F.array_position(_id_array(ids), F.col("snapshot_id")) - 1).cast("int")
     return (
-        copies.where(F.col(key).isNotNull())
+        having(copies, key)
         .groupBy(*[name for name in copies.columns if name != "snapshot_id"])
         .agg(F.sort_array(F.collect_set(index)).alias("held_in"))
     )

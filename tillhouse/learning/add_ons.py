@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analyses.products import cross_sold
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, stack
 from tillhouse.operators.reuse import materialize
 
@@ -25,7 +26,7 @@ def recommendations(
     primary product, which settles the ranking for rare and unknown ones.
     """
     placed = materialize(
-        orders.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
+        having(orders, "order_id", "created_at")
         .groupBy("order_id")
         .agg(F.min("order_date").alias("order_date"), F.min("primary_product_id").alias("primary_id"))
         # Text, so that orders without a primary product form a group that joins like any other.

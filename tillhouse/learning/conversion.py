@@ -10,6 +10,7 @@ from tillhouse.analyses.sessions import lead_rows, with_outcome
 from tillhouse.functions.labels import funnel_step
 from tillhouse.functions.times import month_number
 from tillhouse.learning.logistic import fit_logistic
+from tillhouse.operators.filters import having
 from tillhouse.operators.reuse import materialize
 from tillhouse.rules import DEFAULT_RULES, ShopRules
 from tillhouse.schemas import SESSION_ID
@@ -82,6 +83,6 @@ def landing_uplift(
 
 
 def _session_starts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
-    dated = lead_rows(sessions.where(F.col("created_at").isNotNull()), "utm_content")
+    dated = lead_rows(having(sessions, "created_at"), "utm_content")
     entered = dated.join(entries(pageviews).select(SESSION_ID, "entry_url"), SESSION_ID, "left")
     return with_outcome(entered, orders)

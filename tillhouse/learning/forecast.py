@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, money_total
+from tillhouse.operators.filters import having
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.series import fill_gaps
 
@@ -30,7 +31,7 @@ def revenue_backtest(
     weekday in the four weeks before.
     """
     daily = materialize(
-        orders.where(F.col("order_date").isNotNull())
+        having(orders, "order_date")
         .groupBy(F.col("order_date").alias("forecast_date"))
         .agg(money_total("gross_revenue").alias("actual"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import SECONDS_PER_DAY, month_of, seconds
 from tillhouse.learning.logistic import fit_logistic
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import materialize
 
@@ -28,7 +29,7 @@ def refund_scores(items: DataFrame, refunds: DataFrame, cutoff: date, days: int
 
 def _with_fate(items: DataFrame, refunds: DataFrame, days: int) -> DataFrame:
     sold = (
-        items.where(F.col("order_item_id").isNotNull() & F.col("created_at").isNotNull())
+        having(items, "order_item_id", "created_at")
         .groupBy("order_item_id")
         .agg(F.min("created_at").alias("sold_at"), F.min("product_id").alias("product_id"))
     )

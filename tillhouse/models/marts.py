@@ -9,11 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_amount, money_sum
+from tillhouse.functions.money import cents, exact_amount, money_sum
 from tillhouse.functions.times import month_of
 from tillhouse.models.shop import Shop
-from tillhouse.models.traffic import traffic_by, users_by
-from tillhouse.operators.joins import side_by_side
+from tillhouse.models.traffic import audience_by
+from tillhouse.operators.distinct import distinct_counts
 
 TRAFFIC_SEGMENT = ("utm_source", "utm_campaign", "channel", "device_type", "visitor_type")
 
@@ -31,12 +31,12 @@ def with_product_names(rows: DataFrame, products: DataFrame, product_id: str = "
 def daily_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per day and primary product. A whole order counts for the product that was chosen first."""
     amounts = ("gross_revenue", "cogs", "gross_profit")
-    days = orders.groupBy("order_date", "primary_product_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("user_id").alias("unique_buyers"),
-        F.sum("is_multi_item").alias("multi_item_orders"),
-        *[money_sum(name).alias(name) for name in amounts],
-    )
+    days = distinct_counts(
+        orders,
+        ["order_date", "primary_product_id"],
+        ids={"total_orders": "order_id", "unique_buyers": "user_id"},
+        sums={"multi_item_orders": F.col("is_multi_item"), **{name: cents(name) for name in amounts}},
+    ).withColumns({name: F.col(name) / 100 for name in amounts})
     named = with_product_names(days, products, "primary_product_id").select(
         "order_date",
         month_of("order_date").alias("order_month"),
@@ -116,15 +116,14 @@ def product_items(
 
 def traffic_summary(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Traffic and conversion per month and segment. An order counts in the month of its session."""
-    keys = ["session_month", *TRAFFIC_SEGMENT]
-    return side_by_side(keys, traffic_by(sessions, orders, keys), users_by(sessions, keys)).select(
+    return audience_by(sessions, orders, ["session_month", *TRAFFIC_SEGMENT]).select(
         "session_month",
         F.year("session_month").cast("long").alias("session_year"),
         *TRAFFIC_SEGMENT,
         "sessions",
         "unique_users",
         "orders",
-        F.col("paired_revenue").alias("gross_revenue"),
+        "gross_revenue",
         "conversion_rate",
     )
 

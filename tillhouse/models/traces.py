@@ -13,7 +13,7 @@ from tillhouse.functions.casts import safe_cast
 from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.models.staging import SESSION_DEFAULTS, stage_items
-from tillhouse.models.traffic import sessions_with_sales
+from tillhouse.models.traffic import session_sales, sessions_with_sales
 from tillhouse.operators.joins import stack
 from tillhouse.operators.reports import report_rows
 from tillhouse.schemas import TIME
@@ -155,7 +155,7 @@ def sales_beside_refunds(spark: SparkSession, location: str) -> DataFrame:
 def sessions_with_orders(spark: SparkSession, location: str) -> DataFrame:
     """Each session id with its number of rows and the sales that the traffic mart credits to it."""
     shop = Shop.open(spark, location)
-    return sessions_with_sales(shop.sessions, shop.orders, [])
+    return sessions_with_sales(shop.sessions, session_sales(shop.orders), [])
 
 
 def sales_groups(spark: SparkSession, location: str) -> DataFrame:

@@ -7,11 +7,13 @@ one row per session first.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
-from tillhouse.operators.joins import join_lookup, stack
+from tillhouse.operators.distinct import distinct_counts, id_masks, join_masks
+from tillhouse.operators.filters import having
+from tillhouse.operators.joins import join_lookup, side_by_side, stack
 from tillhouse.schemas import SESSION_ID
 
 
@@ -22,7 +24,7 @@ def session_sales(orders: DataFrame) -> DataFrame:
     that name no other session, which can be added up over sessions. The second kind has only a
     ``shared_order_id``; these rare ids are all that a distinct count still has to look at.
     """
-    orders = orders.dropna(subset=[SESSION_ID])
+    orders = having(orders, SESSION_ID)
     shared_ids = (
         orders.groupBy("order_id")
         .agg((F.min(SESSION_ID) != F.max(SESSION_ID)).alias("is_shared"))
@@ -38,32 +40,32 @@ def session_sales(orders: DataFrame) -> DataFrame:
     return stack([totals, shared.distinct()])
 
 
-def sessions_with_sales(sessions: DataFrame, orders: DataFrame, segment: Sequence[str]) -> DataFrame:
+def sessions_with_sales(sessions: DataFrame, sales: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Each segment's session ids, with their ``session_rows`` there, joined to :func:`session_sales`."""
     members = sessions.groupBy(*segment, SESSION_ID).agg(F.count("*").alias("session_rows"))
-    return members.join(session_sales(orders), SESSION_ID, "left")
+    return members.join(sales, SESSION_ID, "left")
 
 
 def traffic_by(sessions: DataFrame, orders: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Per segment: distinct ``sessions``, the distinct ``orders`` that name them, and ``conversion_rate``.
 
-    ``revenue`` and ``profit`` count an order row once per segment, and ``paired_revenue`` once per row of its
-    session. They are null without any amount.
+    ``revenue`` and ``profit`` count an order row once per segment, and are null without any amount.
     """
-    return (
-        sessions_with_sales(sessions, orders, segment)
-        .groupBy(*segment)
-        .agg(
-            F.count(F.when(F.col("shared_order_id").isNull(), F.col(SESSION_ID))).alias("sessions"),
-            (F.zeroifnull(F.sum("own_orders")) + F.count_distinct("shared_order_id")).alias("orders"),
-            money_sum("revenue").alias("revenue"),
-            money_sum("profit").alias("profit"),
-            money_sum(F.col("revenue") * F.col("session_rows")).alias("paired_revenue"),
-        )
-        .withColumn("conversion_rate", F.try_divide("orders", "sessions"))
-    )
+    masks = id_masks(sessions, segment, SESSION_ID)
+    counts = masks.groupBy(*segment).agg(F.sum("ids").alias("sessions"))
+    amounts = [money_sum(name).alias(name) for name in ("revenue", "profit")]
+    return _with_orders(counts, join_masks(masks, session_sales(orders), SESSION_ID), segment, amounts)
+
+
+def audience_by(sessions: DataFrame, orders: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """:func:`traffic_by` with ``unique_users``. Its ``gross_revenue`` counts an order once per row of its session."""
+    counts = distinct_counts(sessions, segment, {"sessions": SESSION_ID, "unique_users": "user_id"})
+    ordering = join_lookup(sessions, orders.select(SESSION_ID).distinct(), [SESSION_ID])
+    revenue = money_sum(F.col("revenue") * F.col("session_rows")).alias("gross_revenue")
+    return _with_orders(counts, sessions_with_sales(ordering, session_sales(orders), segment), segment, [revenue])
 
 
-def users_by(sessions: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Per segment: its exact number of ``unique_users``."""
-    return sessions.groupBy(*segment).agg(F.count_distinct("user_id").alias("unique_users"))
+def _with_orders(counts: DataFrame, sales: DataFrame, segment: Sequence[str], amounts: Sequence[Column]) -> DataFrame:
+    orders = (F.sum("own_orders") + F.count_distinct("shared_order_id")).alias("orders")
+    figures = side_by_side(segment, counts, sales.groupBy(*segment).agg(orders, *amounts)).fillna(0, ["orders"])
+    return figures.withColumn("conversion_rate", F.try_divide("orders", "sessions"))

@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import materialize
 
@@ -50,7 +51,7 @@ def hitting_chances(moves: DataFrame, target: str, core_states: int = CORE_STATE
     spark = moves.sparkSession
 
     def solve_core(known: DataFrame | None) -> DataFrame:
-        leaving = _step_back(steps.dropna(subset=["core_id"]), "core_id", known, target)
+        leaving = _step_back(having(steps, "core_id"), "core_id", known, target)
         endings = leaving.toPandas().set_index("core_id").reindex(core_ids).to_numpy(float)
         solved = pd.DataFrame(solve_chain(core_moves, endings), core_ids, _OUTCOMES).reset_index()
         return core.join(spark.createDataFrame(solved, "core_id long, won double, lost double"), "core_id")
@@ -83,7 +84,7 @@ def _step_back(steps: DataFrame, key: str, known: DataFrame | None, target: str)
 def _core_matrix(steps: DataFrame, core: DataFrame) -> tuple[pd.Index, np.ndarray]:
     """The ids of the core states and the one-step chances among them."""
     inner = (
-        steps.dropna(subset=["core_id"])
+        having(steps, "core_id")
         .join(F.broadcast(core.toDF("next_state", "next_id")), "next_state", "left")
         .groupBy("core_id", F.coalesce("next_id", F.lit(-1)).alias("next_id"))
         .agg(F.sum("weight").alias("weight"))

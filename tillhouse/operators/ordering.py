@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.filters import having
 from tillhouse.operators.reuse import materialize
 
 
@@ -36,7 +37,7 @@ def with_preceding(
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and non-null value: its ``ties``, the rows ``below`` it and the ``group_rows``."""
-    counts = materialize(rows.dropna(subset=[value]).groupBy(*group, value).agg(F.count("*").alias("ties")))
+    counts = materialize(having(rows, value).groupBy(*group, value).agg(F.count("*").alias("ties")))
     totals = counts.groupBy(*group).agg(F.sum("ties").alias("group_rows"))
     return (
         with_preceding(counts, group, value, "ties", F.sum)

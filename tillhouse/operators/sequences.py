@@ -1,7 +1,7 @@
 """Looking along a key's events in time order when one key, such as a crawler, holds a large part of them.
 
 A window over the key would sort all of that key's events in one task. Here a long sequence is cut into
-time slices that are sorted apart, and one row per slice carries values across the cuts.
+slices that are handled apart, and one row per slice carries values across the cuts.
 """
 
 from collections.abc import Sequence
@@ -9,48 +9,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import SECONDS_PER_DAY, seconds_between, time_slot
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.reuse import materialize
 
-SLICE = "time_slice"
+SLICE = "slice_no"
 LONG_SEQUENCE = 10_000
-# Rows sampled of a key on the limit. A key of twice that length passes for short with a chance below 1e-14.
-_SAMPLED_AT_LIMIT = 100
 
 
 def split_long(
-    events: DataFrame, keys: Sequence[str], time: str, limit: int = LONG_SEQUENCE, exact: bool = False
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    limit: int = LONG_SEQUENCE,
+    census: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The events of keys with up to about ``limit`` rows, and those of all longer keys. Keys are not null.
+    """The events of keys with at most ``limit`` rows, and the distinct events of all longer keys. Keys aren't null.
 
-    Unless ``exact``, lengths are judged from a sample, which decides only to which side all of a key's events go.
-    The long keys' events get a ``time_slice`` that never falls as time rises. A key of n rows has about sqrt(n)
-    slices of at most a day, which keeps both the slices and their number small.
+    The latter are sorted across the cluster and get a ``slice_no`` that never falls along ``order``. A key of n
+    rows has slices of sqrt(n), which keeps both the slices and their number small however its events bunch up.
+    Rows are counted in ``census``, if given: a superset of the events that is cheaper to read.
     """
-    fraction = 1.0 if exact else _SAMPLED_AT_LIMIT / max(limit, _SAMPLED_AT_LIMIT)
-    length, span = F.count("*") / fraction, seconds_between(F.min(time), F.max(time))
-    width = F.least(F.greatest(span / F.sqrt(length), F.lit(1e-3)), F.lit(SECONDS_PER_DAY))
-    widths = (
-        events.select(*keys, time)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.when(length > limit, width).alias("_width"))
-        .where(F.col("_width").isNotNull())
-    )
-    marked = join_lookup(events, widths, keys, "left")
-    long = marked.where(F.col("_width").isNotNull()).withColumn(SLICE, time_slot(time, F.col("_width")))
-    return marked.where(F.col("_width").isNull()).drop("_width"), long.drop("_width")
+    length = F.col("_length")
+    lengths = (events if census is None else census).groupBy(*keys).agg(F.count("*").alias("_length"))
+    marked = join_lookup(events, lengths.where(length > limit), keys, "left")
+    in_order = marked.where(length.isNotNull()).distinct().orderBy(*keys, *order)
+    slice_no = F.floor(F.monotonically_increasing_id() / F.ceil(F.sqrt(length)))
+    # A sort samples its ranges. The checkpoint keeps the slices the same for all readers and for retried tasks.
+    long = materialize(in_order.select(*events.columns, slice_no.alias(SLICE)))
+    return marked.where(length.isNull()).select(*events.columns), long.limit(0) if long.isEmpty() else long
 
 
 def with_following(
-    events: DataFrame, keys: Sequence[str], time: str, ties: Sequence[Column], value: Column, limit: int = LONG_SEQUENCE
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: Column,
+    limit: int = LONG_SEQUENCE,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """The distinct events, each with ``following``: the first non-null ``value`` of its key's later events.
 
-    Events are ordered by ``time`` and then ``ties``, which must tell a key's distinct rows apart.
+    ``order`` must tell a key's distinct events apart. The other arguments are those of :func:`split_long`.
     """
-    order = [F.col(time), *ties]
-    short, long = split_long(events, keys, time, limit)
+    short, long = split_long(events, keys, order, limit, census)
     # A short key has few copies too, so the window's own sort can serve to remove them.
     is_copy = F.row_number().over(_backwards(keys, order)) > F.rank().over(_backwards(keys, order))
     short = (
@@ -62,20 +63,17 @@ def with_following(
     return short.unionByName(following_across_slices(long, keys, order, value))
 
 
-def following_across_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column
-) -> DataFrame:
+def following_across_slices(long: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column) -> DataFrame:
     """:func:`with_following` for the long keys that :func:`split_long` returns."""
     slice_keys = [*keys, SLICE]
     first_value = F.min_by(value, F.when(value.isNotNull(), F.struct(*order)))
     carried = (
-        sliced.groupBy(*slice_keys)
+        long.groupBy(*slice_keys)
         .agg(first_value.alias("_first"))
         .select(*slice_keys, _first_later(F.col("_first"), keys, [F.col(SLICE)]).alias("_carried"))
     )
     return (
-        sliced.distinct()
-        .withColumn("following", _first_later(value, slice_keys, order))
+        long.withColumn("following", _first_later(value, slice_keys, order))
         .join(carried, slice_keys, "left")
         .withColumn("following", F.coalesce("following", "_carried"))
         .drop("_carried", SLICE)

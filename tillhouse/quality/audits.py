@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import safe_cast
 from tillhouse.functions.times import whole_seconds_between
+from tillhouse.operators.distinct import near_repeats
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, side_by_side, stack
 from tillhouse.operators.ordering import with_preceding
 from tillhouse.operators.reports import literal_rows
@@ -32,16 +34,15 @@ _BLOCK = ("block", "table_name")
 def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows without a key, keys that repeat, keys whose rows differ, and identical copies.
 
-    A row whose key is unique can be neither a copy nor in conflict, so only the others are compared in full.
+    A row whose key is unique can be neither a copy nor in conflict, so most rows are never compared in full.
     """
 
     def audit(table: str) -> DataFrame:
         rows = tables[table]
         key = rows.columns[0]
         has_key = F.col(key).isNotNull()
-        repeated_keys = rows.groupBy(key).count().where("count > 1").select(key)
         doubtful = (
-            stack([join_lookup(rows, repeated_keys, [key]), rows.where(~has_key)])
+            stack([near_repeats(rows, key), rows.where(~has_key)])
             .groupBy(*rows.columns)
             .agg(F.count("*").alias("copies"))
             .groupBy(key)
@@ -52,7 +53,7 @@ def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum("all_rows").alias("row_count"),
             F.sum(F.when(~has_key, F.col("key_rows"))).alias("null_key_rows"),
             (F.sum("all_rows") - F.zeroifnull(F.sum("key_rows")) + F.count(key)).alias("distinct_keys"),
-            F.count(key).alias("repeated_keys"),
+            F.count_if(has_key & (F.col("key_rows") > 1)).alias("repeated_keys"),
             F.count_if(has_key & (F.col("variants") > 1)).alias("conflicting_keys"),
             F.sum(F.col("key_rows") - F.col("variants")).alias("surplus_copies"),
         )
@@ -119,7 +120,7 @@ def freshness(tables: Mapping[str, DataFrame], late_seconds: int = 3600, block_b
 def _with_clock(arrivals: DataFrame, summary: DataFrame, block_ids: int) -> DataFrame:
     """Each dated row that has an id, with the ``clock``: the latest time among the table's smaller ids."""
     blocks = (
-        summary.dropna(subset=["block"])
+        having(summary, "block")
         .groupBy(*_BLOCK)
         .agg(F.max("last_at").alias("peak"), (F.sum("row_count") > 4 * block_ids).alias("is_crowded"))
     )

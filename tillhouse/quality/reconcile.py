@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_total, to_the_cent
 from tillhouse.models import marts
 from tillhouse.models.shop import Shop
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, stack
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import SESSION_ID
@@ -16,7 +17,7 @@ def orders_against_items(raw_orders: DataFrame, raw_items: DataFrame) -> DataFra
 
     def per_order(rows: DataFrame, side: str, units: Column) -> DataFrame:
         return (
-            rows.where(F.col("order_id").isNotNull())
+            having(rows, "order_id")
             .distinct()
             .groupBy("order_id")
             .agg(
@@ -71,7 +72,7 @@ def refunds_against_items(raw_refunds: DataFrame, raw_items: DataFrame) -> DataF
         "wrong_order": F.bool_or(names_order & ~is_sale) & F.bool_or(names_order & is_sale),
     }
     return (
-        claims.where(F.col("order_item_id").isNotNull())
+        having(claims, "order_item_id")
         .join(sales, ["order_item_id", "order_id"], "full")
         .groupBy("order_item_id")
         .agg(

@@ -7,6 +7,7 @@ from tillhouse.analyses.sessions import lead_rows
 from tillhouse.functions.labels import ascii_lower
 from tillhouse.functions.money import money_total
 from tillhouse.functions.times import month_of
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import side_by_side, stack
 from tillhouse.schemas import SESSION_ID
 
@@ -85,7 +86,7 @@ def confirmations_against_orders(pageviews: DataFrame, orders: DataFrame) -> Dat
     )
     confirmed, ordered = F.col("confirmed"), F.col("ordered")
     return (
-        signs.where(F.col(SESSION_ID).isNotNull())
+        having(signs, SESSION_ID)
         .groupBy(SESSION_ID)
         .agg(
             month_of(F.min("created_at")).alias("report_month"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import hour_start, seconds
 from tillhouse.models.staging import stage_pageviews
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import cached
 from tillhouse.schemas import SESSION_ID
@@ -60,7 +61,7 @@ def _checkout_hours(views: DataFrame) -> DataFrame:
         for step in CHECKOUT_STEPS
         for end in ("first", "last")
     }
-    placed = views.where(F.col(SESSION_ID).isNotNull() & F.col("created_at").isNotNull())
+    placed = having(views, SESSION_ID, "created_at")
     checkout = placed.where(F.col("funnel_step").isin(*CHECKOUT_STEPS))
     return _one_row_per_hour(checkout.withColumns({"hour": hour_start("created_at"), **times}))
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import SECONDS_PER_DAY, seconds, whole_seconds_between
 from tillhouse.models.marts import daily_orders
 from tillhouse.models.staging import stage_orders, stage_sessions
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, stack
-from tillhouse.operators.reuse import cached
+from tillhouse.operators.reuse import cached, materialize
 from tillhouse.operators.sequences import with_following
 from tillhouse.schemas import SESSION_ID
 from tillhouse.sources.dated import days_of, widened
@@ -56,7 +57,7 @@ class SessionOrders(StreamJob):
         sessions = rows.select(SESSION_ID, "started_at", "channel").dropna()
         starts.append(sessions, batch)
 
-        due = rows.where(F.col("ordered_at").isNotNull()).select(*_ORDER_COLUMNS, F.lit(False).alias("is_stored"))
+        due = having(rows, "ordered_at").select(*_ORDER_COLUMNS, F.lit(False).alias("is_stored"))
         if table.exists():
             stored = table.read_days(widened(days_of(sessions, "started_at"), after=1))
             affected = join_lookup(stored, sessions.select(SESSION_ID).distinct(), [SESSION_ID])
@@ -78,9 +79,10 @@ def with_session_starts(orders: DataFrame, starts: DataFrame) -> DataFrame:
     starts = join_lookup(starts, ordering.select(SESSION_ID).distinct(), [SESSION_ID])
     start = F.when(F.col("started_at").isNotNull(), F.struct("started_at", "channel"))
     # A moment has no channel, so it sorts before any start at the same time.
-    events = stack([moments, starts.withColumn("moment", F.col("started_at"))])
+    in_order = [F.col("moment"), F.col("channel")]
+    events = materialize(stack([moments, starts.withColumn("moment", F.col("started_at"))]))
     matches = (
-        with_following(events, [SESSION_ID], "moment", [F.col("channel")], start)
+        with_following(events, [SESSION_ID], in_order, start)
         .where(F.col("following.started_at") <= F.col("ordered_at"))
         .select(SESSION_ID, "ordered_at", "following.*")
     )

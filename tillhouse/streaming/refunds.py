@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_total
 from tillhouse.models.staging import stage_refunds
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, named_by, stack
 from tillhouse.operators.series import days_since_last_seen
 from tillhouse.sources.dated import days_of, on_days, widened
@@ -30,7 +31,7 @@ class RefundAlerts(StreamJob):
         self.window_days = window_days
         self.min_refunds = min_refunds
         self.items_per_refund = items_per_refund
-        self.items = staged_items.where(F.col("product_id").isNotNull())
+        self.items = having(staged_items, "product_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         refunds = stage_refunds(rows).dropna(subset=["order_item_refund_id", "created_at"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import seconds, time_slot
+from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import cached
 from tillhouse.schemas import SESSION_ID
@@ -36,7 +37,7 @@ class Visits(StreamJob):
 
     def _pieces(self, views: DataFrame) -> DataFrame:
         return (
-            views.where(F.col(SESSION_ID).isNotNull() & F.col("created_at").isNotNull())
+            having(views, SESSION_ID, "created_at")
             .groupBy(SESSION_ID, time_slot("created_at", self.silence_seconds).alias("slot"))
             .agg(
                 F.min("created_at").alias("visit_start"),
