@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, write_csv_files
@@ -73,3 +76,14 @@ def test_another_shop_brings_its_own_table_names_and_rules(spark, warehouse, tmp
         spark.conf.unset("spark.tillhouse.table.shop_orders")
         spark.conf.unset(RULES_SETTING)
     assert rows_of(warehouse.read("mart_daily_orders").select("product_short_name", "aov")) == [("Robot", 9.5)]
+
+
+def test_a_missing_source_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert cli.main(["query", "biz_growth", "--source", str(tmp_path)]) == 1
+    (message,) = capsys.readouterr().err.splitlines()
+    assert "shop_orders.parquet" in message
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == {*cli.QUERIES, *cli.STREAMS}

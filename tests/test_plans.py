@@ -178,3 +178,17 @@ def test_a_late_item_claims_the_refund_that_arrived_ahead_of_it(spark, tmp_path,
     assert rebuilt["mart_product_items"] == {date(2023, 12, 1), date(2024, 1, 1)}
     refunds = warehouse.read("mart_product_items").select("item_month", "refund_amount")
     assert rows_of(refunds) == [(date(2023, 12, 1), 0.0), (date(2024, 1, 1), 3.0)]
+
+
+def test_a_correction_that_is_taken_back_leaves_the_sales_mart_too(spark, tmp_path, warehouse):
+    snapshot = [("20250101_0800", 1, "2024-01-05 10:00:00", 1, 1, 1, 1, 10.0, 4.0)]
+    for price in (25.0, 10.0):
+        shop = sound_shop(tmp_path / f"at {price}", price, order_snapshots=snapshot)
+        mart = queries.mart_daily_orders_incremental(spark, shop, warehouse.location)
+        assert rows_of(mart.select("gross_revenue", "refreshed")) == [(price, price != 10.0)]
+
+
+def test_a_snapshot_id_that_is_a_path_is_refused_before_anything_is_written(spark, tmp_path, warehouse):
+    with pytest.raises(ValueError, match="cannot name"):
+        queries.full_refresh(spark, sound_shop(tmp_path / "shop"), warehouse.location, "../elsewhere")
+    assert files_of(warehouse) == {}

@@ -34,20 +34,18 @@ def session_depths(pageviews: DataFrame) -> DataFrame:
 
 def conversion(pageviews: DataFrame) -> DataFrame:
     """Per step: the sessions that viewed it and all earlier ones, in any order."""
-    by_step = Window.orderBy("step_no")
-    return _sessions_reaching(session_depths(pageviews)).withColumns(
-        {
-            "share_of_landing": F.try_divide("sessions", F.first("sessions").over(by_step)),
-            "step_rate": F.try_divide("sessions", F.lag("sessions").over(by_step)),
-        }
+    return _sessions_reaching(
+        session_depths(pageviews),
+        group=[],
+        share_of_landing=F.try_divide("sessions", _at_step(-F.col("index"))),
+        step_rate=F.try_divide("sessions", _at_step(-1)),
     )
 
 
 def monthly_trend(pageviews: DataFrame) -> DataFrame:
     """:func:`conversion` for the sessions that landed in each month, which shows when a step got better or worse."""
     depths = session_depths(pageviews).withColumn("landing_month", month_of("landed_at"))
-    earlier_step = F.lag("sessions").over(Window.partitionBy("landing_month").orderBy("step_no"))
-    return _sessions_reaching(depths, ["landing_month"]).withColumn("step_rate", F.try_divide("sessions", earlier_step))
+    return _sessions_reaching(depths, ["landing_month"], step_rate=F.try_divide("sessions", _at_step(-1)))
 
 
 def drop_off(pageviews: DataFrame, raw_sessions: DataFrame) -> DataFrame:
@@ -57,11 +55,12 @@ def drop_off(pageviews: DataFrame, raw_sessions: DataFrame) -> DataFrame:
     """
     devices = raw_sessions.groupBy(SESSION_ID).agg(F.min("device_type").alias("device_type"))
     depths = session_depths(pageviews).join(devices, SESSION_ID, "left")
-    going_on = F.lead("sessions").over(Window.partitionBy("device_type").orderBy("step_no"))
-    return (
-        _sessions_reaching(depths.fillna(SESSION_DEFAULTS["device_type"]), ["device_type"])
-        .withColumn("dropped", F.zeroifnull(F.col("sessions") - going_on))
-        .withColumn("drop_off_rate", F.try_divide("dropped", "sessions"))
+    dropped = F.zeroifnull(F.col("sessions") - _at_step(1))
+    return _sessions_reaching(
+        depths.fillna(SESSION_DEFAULTS["device_type"]),
+        group=["device_type"],
+        dropped=dropped,
+        drop_off_rate=F.try_divide(dropped, "sessions"),
     )
 
 
@@ -123,16 +122,22 @@ def _step_columns() -> list[Column]:
     return [(F.col("index") + 1).cast("long").alias("step_no"), name.alias("funnel_step")]
 
 
-def _sessions_reaching(depths: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def _sessions_reaching(depths: DataFrame, group: Sequence[str], **figures: Column) -> DataFrame:
+    """Per group and step: its ``sessions``, and any ``figures`` made of them and of :func:`_at_step`."""
     reaching = F.array(*[F.count_if(F.col("depth") >= number) for number in STEP_NUMBERS])
     return (
         depths.groupBy(*group)
         .agg(reaching.alias("reaching"))
-        .select(*group, F.posexplode("reaching").alias("index", "sessions"))
-        .select(*group, *_step_columns(), "sessions")
+        .select("*", F.posexplode("reaching").alias("index", "sessions"))
+        .select(*group, *_step_columns(), "sessions", *[figure.alias(name) for name, figure in figures.items()])
     )
 
 
+def _at_step(offset: Column | int) -> Column:
+    """The sessions that reach the step so far from the row's own; null beyond the funnel's ends."""
+    return F.get("reaching", F.col("index") + offset)
+
+
 def _walks(views: DataFrame, keys: Sequence[str], first_step: Column) -> DataFrame:
     """Per key: its times of ``arrivals`` at ``first_step`` and the steps after it, for as long as it goes on.
 

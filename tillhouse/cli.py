@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analyses import queries as analyses
@@ -31,7 +32,7 @@ from tillhouse.sources.csv_lines import RejectedLinesError
 from tillhouse.sources.database import Database
 from tillhouse.sources.locations import open_delivery, open_source
 from tillhouse.sources.metastore import CatalogSchema
-from tillhouse.sources.snapshots import snapshot_id_at
+from tillhouse.sources.snapshots import folder_name, snapshot_id_at
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import queries as streams
 
@@ -148,7 +149,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if args.rules:
             spark.conf.set(RULES_SETTING, args.rules.read_text(encoding="utf-8"))
         args.run(spark, args)
-    except (QualityError, RejectedLinesError, FileNotFoundError) as error:
+    except (QualityError, RejectedLinesError, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     seeding.add_argument("--strict", action="store_true", help="fail on any rejected line")
     now = snapshot_id_at(datetime.now(UTC))
     for run in (run_refresh, run_ingest):
-        command(run).add_argument("--snapshot-id", default=now, help="by default the current UTC minute")
+        command(run).add_argument("--snapshot-id", type=folder_name, default=now, help="by default this UTC minute")
     command(run_build, source=False).add_argument(
         "--quarantine", action="store_true", help="set aside the rows that could fail a test"
     )

@@ -14,6 +14,7 @@ from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.models.staging import stage_orders
 from tillhouse.operators.joins import join_lookup, named_by
+from tillhouse.operators.reports import literal_rows
 from tillhouse.schemas import GROWING_TABLES, SESSION_ID
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_lines
@@ -41,11 +42,23 @@ def by_period(warehouse: Warehouse, table: str) -> DatedTable:
 
 
 def update_daily_orders(warehouse: Warehouse, previous_orders: DataFrame, shop: Shop) -> Days:
-    """Bring a sales mart that was built from ``previous_orders`` up to the shop's. Returns the changed days."""
-    days = days_of(stage_orders(differing_rows(previous_orders, shop.raw("shop_orders"))), "order_date")
+    """Bring a sales mart that was built from ``previous_orders`` up to the shop's. Returns the changed days.
+
+    The days that the last update changed are rebuilt as well, since their orders may have changed back.
+    """
+    changed = days_of(stage_orders(differing_rows(previous_orders, shop.raw("shop_orders"))), "order_date")
+    record = warehouse.table("changed_order_days")
+    days = changed | (days_of(record.read(), "order_date") if record.exists() else set())
+
+    def remember(unsettled: Days) -> None:
+        record.replace(literal_rows(warehouse.spark, [(day,) for day in unsettled], "order_date date").coalesce(1))
+
+    remember(days)
     rebuilt = marts.daily_orders(shop.orders.where(on_days("order_date", days)), shop.products)
     by_period(warehouse, "mart_daily_orders").replace_days(rebuilt, days)
-    return days
+    if days != changed:
+        remember(changed)
+    return changed
 
 
 def deliver(warehouse: Warehouse, lines: DataFrame, tables: Sequence[str] = GROWING_TABLES) -> dict[str, Days]:

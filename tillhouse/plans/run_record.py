@@ -4,6 +4,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from tillhouse.sources.files import Folder
+from tillhouse.sources.snapshots import folder_name
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -26,7 +27,7 @@ class RunRecord:
     """
 
     def __init__(self, warehouse: Warehouse, snapshot_id: str):
-        self._folder = Folder(warehouse.spark, f"{warehouse.location}/runs/{snapshot_id}")
+        self._folder = Folder(warehouse.spark, f"{warehouse.location}/runs/{folder_name(snapshot_id)}")
         self.attempt = len(self._folder.names()) + 1
         self.finished: dict[tuple[str, str], Output] = {}
         for earlier in range(1, self.attempt):

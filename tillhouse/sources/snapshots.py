@@ -17,6 +17,13 @@ def snapshot_id_at(moment: datetime) -> str:
     return (moment.astimezone(UTC) if moment.tzinfo else moment).strftime("%Y%m%d_%H%M")
 
 
+def folder_name(snapshot_id: str) -> str:
+    """The id itself, unless it could lead a path somewhere else."""
+    if not re.fullmatch(r"[0-9A-Za-z][\w.-]*", snapshot_id):
+        raise ValueError(f"{snapshot_id!r} cannot name a snapshot folder")
+    return snapshot_id
+
+
 def snapshot_ids(copies: DataFrame) -> list[str]:
     """The ids in a frame of full copies, oldest first. There is one per run, however large the table."""
     return sorted(row.snapshot_id for row in copies.select("snapshot_id").distinct().collect())
@@ -49,9 +56,7 @@ class Snapshots:
 
     def table(self, snapshot_id: str) -> StoredTable:
         """One snapshot. Replacing it affects no other."""
-        if not re.fullmatch(r"[0-9A-Za-z][\w.-]*", snapshot_id):
-            raise ValueError(f"{snapshot_id!r} cannot name a snapshot folder")
-        return StoredTable(self.spark, f"{self.path}/{snapshot_id}")
+        return StoredTable(self.spark, f"{self.path}/{folder_name(snapshot_id)}")
 
     def read_all(self) -> DataFrame:
         """Every snapshot's rows, led by their ``snapshot_id``."""

@@ -38,7 +38,7 @@ class AbandonedCarts(StreamJob):
 
 
 def _revise(carts: DatedTable, history: DatedTable, arrived: DataFrame, batch: Batch) -> None:
-    """Judge each touched session anew from its ``reach`` on. Before that, a purchase only recovers carts."""
+    """Work out each touched session anew from its ``reach`` on. Before that, a purchase only recovers carts."""
     reach = (F.min("hour") - seconds(HOUR)).alias("reach")
     touched = arrived.groupBy(SESSION_ID).agg(reach, (F.count("last_converted") > 0).alias("bought"))
     buyer = F.when(F.col("last_converted").isNotNull(), F.col(SESSION_ID))
