@@ -45,8 +45,10 @@ def test_a_draft_is_invisible_and_cannot_overwrite_a_newer_version(spark, wareho
 
 def test_each_job_s_batch_is_applied_once(spark, warehouse):
     table = warehouse.table("numbers")
-    for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0)):
+    for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 1)):
         table.append(spark.range(1), batch)
+    with pytest.raises(ValueError, match="already has its batch 1"):
+        table.append(spark.range(1), Batch("a", 0))
     assert table.read().count() == 3
 
 
@@ -95,6 +97,17 @@ def test_compaction_keeps_rows_partitions_and_batches(spark, warehouse):
     assert (table.read().count(), table.last_batch("job")) == (3, 2)
 
 
+def test_appends_compact_the_partition_that_they_have_scattered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.tables.MAX_APPENDS", 2)
+    table = warehouse.dated_table("events", "time")
+    table.append(events(spark, (FEBRUARY, 9)))
+    february = table.current().folders["2024-02"]
+    for number in range(7):
+        table.append(events(spark, (JANUARY, number)), Batch("job", number))
+        assert len(table.current().folders["2024-01"]) <= 2
+    assert (table.read().count(), table.current().folders["2024-02"]) == (8, february)
+
+
 def test_only_complete_snapshots_can_be_chosen(spark, warehouse):
     snapshots = warehouse.snapshots("numbers")
     snapshots.table("20250101_0800").replace(spark.range(1))

@@ -124,12 +124,13 @@ def test_later_views_correct_recover_and_withdraw_an_abandoned_cart(spark, wareh
     assert after(("01 10:20", "/thank-you-for-your-order")) == []
 
 
-def test_each_csv_file_is_loaded_once(spark, messy_shop, warehouse, tmp_path):
+@pytest.mark.parametrize("crashed_table", [QUARANTINE, "website_sessions"])
+def test_each_csv_file_is_loaded_once(spark, messy_shop, warehouse, tmp_path, crashed_table):
     lines, landing = messy_tables(1)["export_lines"], tmp_path / "landing"
     names = sorted({line[0] for line in lines})
     early = set(random.Random(7).sample(names, 7))
     write_csv_files(landing, [line for line in lines if line[0] in early])
-    with crash_before_publishing(QUARANTINE):
+    with crash_before_publishing(crashed_table):
         CsvLanding(warehouse).run(stream_text(spark, str(landing), files_per_batch=4))
     write_csv_files(landing, [line for line in lines if line[0] not in early])
     CsvLanding(warehouse).run(stream_text(spark, str(landing), files_per_batch=5))

@@ -86,16 +86,13 @@ def deliver(warehouse: Warehouse, lines: DataFrame, tables: Sequence[str] = GROW
 def _load(warehouse: Warehouse, checked: DataFrame, batch: Batch) -> dict[str, Days]:
     new = Shop(warehouse, tables={table: csv_lines.accepted_rows(checked, table) for table in GROWING_TABLES})
 
-    def append(table: str) -> None:
-        by_period(warehouse, table).append(new.raw(table), batch)
-
     def update(mart: str) -> tuple[str, Days]:
         rows, periods = _REBUILDS[mart](warehouse, new)
         by_period(warehouse, mart).replace_days(rows, periods, batch)
         return mart, periods
 
     warehouse.table(QUARANTINE).append(csv_lines.rejected_lines(checked), batch)
-    concurrently(warehouse.spark, append, csv_lines.tables_of(checked))
+    warehouse.append_raw({table: new.raw(table) for table in csv_lines.tables_of(checked)}, batch)
     rebuilt = concurrently(warehouse.spark, update, [mart for mart in PERIODS if warehouse.table(mart).exists()])
     warehouse.table("delivered_files").append(checked.select(*_FILE).distinct(), batch)
     return dict(rebuilt)

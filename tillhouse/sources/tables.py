@@ -18,6 +18,7 @@ from tillhouse.operators.reports import no_rows
 from tillhouse.sources.files import Folder
 
 WHOLE_TABLE = "all"
+MAX_APPENDS = 64
 
 
 class Batch(NamedTuple):
@@ -101,7 +102,7 @@ class StoredTable:
 
     def change(self, rows: DataFrame, dropped: Collection[str] | None, batch: Batch | None = None) -> None:
         """:meth:`draft` and :meth:`publish`, unless the table already includes the batch."""
-        if batch is None or batch.number > self.last_batch(batch.job):
+        if batch is None or not self._includes(batch):
             self.publish(self.draft(rows, dropped, batch))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -109,8 +110,9 @@ class StoredTable:
         self.change(rows, dropped=None, batch=batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, creating the table if need be."""
+        """Add rows, creating the table if need be. A stream can do so for ever without piling up small files."""
         self.change(rows, dropped=(), batch=batch)
+        self.compact(MAX_APPENDS)
 
     def last_batch(self, job: str) -> int:
         """The number of the job's last batch that the table includes, or -1."""
@@ -127,6 +129,13 @@ class StoredTable:
         used = {folder.split("/")[0] for folders in self.current().folders.values() for folder in folders}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
+    def _includes(self, batch: Batch) -> bool:
+        """A job replays only its last batch. One that goes back further has lost its checkpoint and counts anew."""
+        last = self.last_batch(batch.job)
+        if batch.number < last:
+            raise ValueError(f"{batch.job} is at batch {batch.number}, but {self.path} already has its batch {last}")
+        return batch.number == last
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write the rows into a new folder, and say where in it each partition lies."""
         rows.write.parquet(f"{self.path}/{folder}")

@@ -50,9 +50,10 @@ class Warehouse:
         """The published rows of a table."""
         return self.table(table).read()
 
-    def append_all(self, additions: Mapping[str, DataFrame], batch: Batch) -> None:
-        """Append one batch to several tables, side by side."""
-        concurrently(self.spark, lambda name: self.table(name).append(additions[name], batch), additions)
+    def append_raw(self, additions: Mapping[str, DataFrame], batch: Batch) -> None:
+        """Append one batch to several raw tables side by side, partitioned by the time of its rows."""
+        tables = {name: self.dated_table(name, "created_at") for name in additions}
+        concurrently(self.spark, lambda name: tables[name].append(additions[name], batch), tables)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's whole content, all at once."""

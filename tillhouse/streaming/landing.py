@@ -24,10 +24,10 @@ class CsvLanding(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(csv_lines.check_lines(number_lines(rows))) as checked:
+            self.warehouse.table(QUARANTINE).append(csv_lines.rejected_lines(checked), batch)
             tables = csv_lines.tables_of(checked)
-            additions = {table: csv_lines.accepted_rows(checked, table, "file_name") for table in tables}
-            additions[QUARANTINE] = csv_lines.rejected_lines(checked)
-            self.warehouse.append_all(additions, batch)
+            accepted = {table: csv_lines.accepted_rows(checked, table, "file_name") for table in tables}
+            self.warehouse.append_raw(accepted, batch)
 
     def result(self) -> DataFrame:
         """Per file: its accepted rows, rejected lines and range of ids, counted from the stored tables."""
