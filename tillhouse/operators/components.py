@@ -1,42 +1,41 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.reuse import materialize
+from tillhouse.operators.reuse import stored
+
 
-EDGES_PER_TASK = 500_000
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of the edges ``(a, b)``: the smallest node (``component``) and ``size`` of its component."""
+    labels = label_components(edges)
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_lookup(labels, components, ["label"]).select("node", "component", "size")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each ``node`` of the edges ``(a, b)``: the smallest node and the size of its component.
+def label_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of the edges ``(a, b)``, a ``label``: one node of its component, the same for all of them.
 
-    Every pass renames each node to the neighbour with the lowest hash, which shrinks the graph by a constant
-    factor whatever its shape, so chains and hubs alike need a logarithmic number of passes. Once no more
-    than ``edges_per_task`` edges are left, one task finishes them. Edges from a node to itself are ignored.
+    Every pass renames each node to the lowest of itself and its neighbours, until no edge is left. The nodes' own order
+    folds a star around its smallest node at once, but hardly shortens a sorted chain. So every third pass orders them by
+    a new hash, which shrinks any graph by a constant factor. Edges from a node to itself or to null are ignored.
     """
-    edges = materialize(_simple(edges))
+    edges = stored(_simple(edges))
     renamings = []
-    while edges.count() > edges_per_task:
-        renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)))
+    while not renamings or not edges.isEmpty():
+        renaming = stored(_lowest_neighbours(edges, len(renamings)))
         renamings.append(renaming)
         for end in ("a", "b"):
-            renamed = join_lookup(edges, renaming.toDF(end, "label"), [end])
-            edges = materialize(renamed.withColumn(end, F.col("label")).drop("label"))
-        edges = materialize(_simple(edges))
+            edges = join_lookup(edges, renaming.toDF(end, "label"), [end]).withColumn(end, F.col("label")).drop("label")
+        edges = stored(_simple(edges))
 
-    labels = materialize(_label_remainder(edges))
+    labels = renamings.pop()
     for renaming in reversed(renamings):
         traced = join_lookup(renaming, labels.toDF("label", "final"), ["label"], "left")
         # A component that vanished in this pass keeps its label: no surviving node can carry the same one.
-        labels = materialize(traced.select("node", F.coalesce("final", "label").alias("label")))
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_lookup(labels, components, ["label"]).select("node", "component", "size")
+        labels = traced.select("node", F.coalesce("final", "label").alias("label"))
+    return stored(labels) if renamings else labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -44,29 +43,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
+def _lowest_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(passes_done), node) if passes_done % 3 == 2 else F.col(node)
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("end"))
         .groupBy("node")
-        .agg(F.min_by("end", F.xxhash64(F.lit(seed), "end")).alias("label"))
+        .agg(F.min_by("end", rank("end")).alias("label"))
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Hook the larger root of every edge under the smaller and flatten the trees, until all edges agree."""
-
-    # A nested function travels with the task, so executors don't need this package installed.
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = np.concatenate([np.empty((0, 2), np.int64), *[batch.to_numpy() for batch in batches]])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        a, b = positions.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, "node long, label long")

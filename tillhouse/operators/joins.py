@@ -6,13 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.reuse import materialize
-from tillhouse.schemas import TEXT
-
-BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
-BROADCAST_BYTES = 32 * 2**20
-BUSIEST_KEYS = 2_000
-KEY_SAMPLE = 0.01
+_SPLIT_ANY_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,22 +33,13 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a lookup that has one row per key, however unevenly ``rows`` use the keys.
 
-    The lookup is measured, and broadcast if it is small. Otherwise only its entries for the keys that are busiest
-    in a sample are, so that those keys' rows stay where they lie. The rest is shuffled, and none of its keys holds
-    much more than one in ``BUSIEST_KEYS`` of the rows. The sample decides where a row is joined, never whether.
+    It is one lazy plan that reads each side once. Spark broadcasts a lookup that it measures to be small. Otherwise it
+    shuffles both sides and cuts the partition of a hot key into pieces, each joined by a task of its own.
     """
-    keys = list(keys)
-    lookup = materialize(lookup)
-    size = _size_in_bytes(lookup)
-    if size == 0:
-        # Told that the lookup is empty, Spark drops the join, and with it any scan that only fed an inner one.
-        return rows.join(lookup.limit(0), keys, how)
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
-        return rows.join(F.broadcast(lookup), keys, how)
-    counts = rows.select(*keys).sample(KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    busiest = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(BUSIEST_KEYS).select(*keys)))
-    in_place = matching(rows, busiest).join(F.broadcast(matching(lookup, busiest)), keys, how)
-    return not_matching(rows, busiest).join(lookup.hint("merge"), keys, how).unionByName(in_place)
+    settings = rows.sparkSession.conf
+    if settings.get(_SPLIT_ANY_SKEW, None) is None:
+        settings.set(_SPLIT_ANY_SKEW, "true")
+    return rows.join(_regenerated(lookup), list(keys), how)
 
 
 def named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -68,7 +53,9 @@ def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """Memory that flat rows take: a word of null bits, a word per field, and the text."""
-    texts = [F.zeroifnull(F.octet_length(field.name)) for field in rows.schema if field.dataType == TEXT]
-    return rows.agg(F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns))))).first()[0] or 0
+def _regenerated(rows: DataFrame) -> DataFrame:
+    """The same rows in new columns, so that the join shuffles them itself.
+
+    Spark splits skewed partitions only of such shuffles, not where it can build on the one of an aggregate before.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

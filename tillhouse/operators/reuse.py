@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import shared_folder
+from tillhouse.session import scratch_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -14,6 +14,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet in the shared folder and read them back.
+
+    Unlike a checkpoint, this tells Spark their true size. Loops need that: estimates multiply with every join.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""
