@@ -76,17 +76,18 @@ def _locate(crowded: DataFrame, sets: DataFrame, radius: float, leaf_load: int)
     n_slices = F.ceil(F.col("region_load") / leaf_load)
     draws = crowded.groupBy("region", "region_load", dealt(F.least(2 * n_slices, F.lit(MOST_PIVOTS)), "region", "key"))
     drawn = draws.agg(F.min_by("key", F.xxhash64("key", "region")).alias("key"))
-    pivots = drawn.join(sets, "key").select(
-        "region", F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"), "key", "shingles"
-    )
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    # Renaming tells the pivots' columns apart from those of the rows that they were drawn from.
+    pivots = drawn.join(sets, "key").select("region", every_slice, "key", "shingles")
+    pivots = pivots.toDF("pivot_region", "pivot_slice", "pivot_key", "pivot_shingles")
     sliced = crowded.join(sets, "key").withColumn("slice", dealt(n_slices, "key"))
     columns = crowded.columns
 
     def place(rows: pa.Table, own_pivots: pa.Table) -> pa.Table:
-        where = locate(_sets_of(rows), _sets_of(own_pivots.sort_by("key")), radius)
+        where = locate(_sets(rows["shingles"]), _sets(own_pivots.sort_by("pivot_key")["pivot_shingles"]), radius)
         return pa.table({name: rows[name] for name in columns} | vars(where))
 
-    both = sliced.groupBy("region", "slice").cogroup(pivots.groupBy("region", "slice"))
+    both = sliced.groupBy("region", "slice").cogroup(pivots.groupBy("pivot_region", "pivot_slice"))
     fields = ", ".join(f"{name} {kind}" for name, kind in crowded.dtypes)
     located = both.applyInArrow(place, f"{fields}, cell long, central boolean, window long")
     # Only rows without tags enter a core, since all of its pairs are counted here.
@@ -145,7 +146,7 @@ def _join_leaves(leaves: DataFrame, sets: DataFrame, threshold: Fraction, leaf_l
 
 
 def _link_leaves(rows: pa.Table, threshold: Fraction) -> pa.Table:
-    sets, copies = _sets_of(rows), rows["copies"].to_numpy()
+    sets, copies = _sets(rows["shingles"]), rows["copies"].to_numpy()
     lists = rows["tags"].combine_chunks()
     tags = Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
     partners, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
@@ -159,5 +160,5 @@ def _link_leaves(rows: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"key": rows["key"], "partner": rows["key"].take(partners), "n_links": n_links}).filter(n_links > 0)
 
 
-def _sets_of(rows: pa.Table) -> Ragged:
-    return Ragged.from_binary(rows["shingles"], np.uint64)
+def _sets(cells: pa.ChunkedArray) -> Ragged:
+    return Ragged.from_binary(cells, np.uint64)
