@@ -1,5 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,17 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that clashes with none of the rows' own."""
+    return "_" * max(map(len, rows.columns)) + "work"
+
+
+def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Add or replace the columns derived from a costly value. The generator keeps Spark from computing it for each."""
+    name = unused_name(rows)
+    return rows.withColumn(name, F.explode(F.array(value))).withColumns(derive(F.col(name))).drop(name)
+
+
 def parts_needed(rows: DataFrame, load: Column, load_per_part: int) -> int:
     """Into how many parts the rows must be dealt for each to carry about ``load_per_part``. Runs one job."""
     return int(rows.agg(F.sum(load)).first()[0] or 0) // load_per_part + 1

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import parts_needed, settle, text_or_empty
+from tillhouse.llm.frames import parts_needed, settle, text_or_empty, unused_name
 from tillhouse.llm.neighbourhoods import neighbourhoods, profile_texts
 from tillhouse.llm.tallies import BLOCK_BYTES
 from tillhouse.llm.voronoi_join import LEAF_TEXTS, join_regions
@@ -66,8 +66,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, that with the smallest id, with all of its columns."""
-    # Longer than any name that docs has. As one struct that is never null, it serves both steps with one shuffle.
-    identity = "_" * max(map(len, docs.columns)) + "identity"
+    # As one struct that is never null, id and text serve the join and the deduplication with one shuffle.
+    identity = unused_name(docs)
     groups = near_duplicate_groups(docs, threshold, width)
     kept = groups.where("representative").select(F.struct("doc_id", "text_key").alias(identity))
     named = docs.withColumn(identity, F.struct("doc_id", _text_key().alias("text_key")))

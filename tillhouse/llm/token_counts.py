@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import BATCH_BYTES, Encoder, read_tokenizer
+from tillhouse.llm.frames import with_derived
 from tillhouse.llm.words import slices
 
 LEAF_SEGMENTS = 16
@@ -41,8 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
             trees = [CountTree.over(_leaves(sizes)) for sizes in _segment_sizes(encoder, texts)]
             yield pa.StructArray.from_arrays(_tree_columns(trees), ["n_tokens", "token_tree"])
 
-    planted = plant("text")
-    return docs.withColumns({name: planted[name] for name in ("n_tokens", "token_tree")})
+    return with_derived(docs, plant("text"), lambda new: {name: new[name] for name in ("n_tokens", "token_tree")})
 
 
 def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
     touched = (F.size(edits) > 0) | F.col("token_tree").isNull()
     result = revise(F.when(touched, F.struct("text", "token_tree", edits.alias("edits"))))
     unchanged = {name: F.col(name) for name in names} | {"n_reencoded_chars": F.lit(0)}
-    return counted.withColumns({name: F.coalesce(result[name], before) for name, before in unchanged.items()})
+    return with_derived(counted, result, lambda new: {name: F.coalesce(new[name], unchanged[name]) for name in names})
 
 
 class CountTree:
