@@ -88,7 +88,8 @@ def _passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
     wordless = np.diff(bounds, append=bounds[-1]) == 0
     opens_text = np.isin(line_starts, text_starts)
 
-    cuts = [bounds, bounds[opens_text | wordless], bounds[opens_text | run_starts(commented)], bounds[opens_text]]
+    switches = run_starts(commented)
+    cuts = [bounds[opens_text | breaks] for breaks in (True, wordless, switches, wordless | switches, False)]
     spans = np.unique(np.concatenate([(cut[:-1] << 32) + cut[1:] for cut in cuts]))
     first, last = spans >> 32, spans & 0xFFFFFFFF
     return first[first < last], last[first < last]
