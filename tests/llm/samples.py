@@ -18,8 +18,8 @@ _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = ("ba", "de", "fi", "go", "hu", "ka", "lé", "mo", "nu", "ri", "so", "tü")
 _AWKWARD = (
     *("a", "Bc", "the", "É", "ß", "12", "3", ".", "!!", "'s", "'", "<", "|", "#", "\0", "<|endoftext|>"),
-    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\v", "\x1c", "\x85", "\xa0", " ", "　"),
-    *("日本", "\U0001f9f8", "é", "﻿", "«", "я"),
+    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\v", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"),
+    *("日本", "\U0001f9f8", "e\u0301", "\ufeff", "«", "я"),
 )
 # Names that the operators use for their own working and result columns.
 CLASHING = ("block", "key", "lot", "score", "spans", "n_tokens", "held_out", "quality", "item_id", "host", "stratum")

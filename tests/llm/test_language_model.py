@@ -37,7 +37,8 @@ def plain_scores(rows, is_held_out, order):
     for doc_id, text in rows:
         own = grams(text)
         base, score = (sum(math.log10(chance(gram[cut:])) for gram in own) for cut in (-1, 0))
-        yield doc_id, is_held_out(doc_id), len(own), sum(gram[-1:] in counts for gram in own), len(training), base, score
+        known = sum(gram[-1:] in counts for gram in own)
+        yield doc_id, is_held_out(doc_id), len(own), known, len(training), base, score
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])

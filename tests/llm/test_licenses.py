@@ -35,7 +35,8 @@ def test_similarities_are_the_cosines_of_tf_idf_vectors():
     users = Counter(term for term, _ in {(term, name) for name, wording in TEMPLATES for term in terms(wording)})
 
     def vector(text):
-        weights = {t: math.log1p(n) * (1 + math.log((1 + len(LONGEST)) / (1 + users[t]))) for t, n in terms(text).items()}
+        rarity = {term: 1 + math.log((1 + len(LONGEST)) / (1 + users[term])) for term in terms(text)}
+        weights = {term: math.log1p(count) * rarity[term] for term, count in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     chance, templates = random.Random(18), [vector(wording) for _, wording in TEMPLATES]
@@ -55,11 +56,8 @@ def test_every_licence_is_told_from_its_relatives_as_a_file_or_a_header(margin):
 
 def test_a_notice_counts_anywhere_but_talk_about_licences_does_not():
     long_text = prose(random.Random(20), 50_000)
-    assert stated(f"{long_text}\n{MIT}\n{long_text}", "// SPDX-License-Identifier: Apache-2.0", "All rights reserved") == [
-        "MIT",
-        "Apache-2.0",
-        RIGHTS_RESERVED,
-    ]
+    notices = [f"{long_text}\n{MIT}\n{long_text}", "// SPDX-License-Identifier: Apache-2.0", "All rights reserved"]
+    assert stated(*notices) == ["MIT", "Apache-2.0", RIGHTS_RESERVED]
     others = ["Licensed under the Frobnitz License.", "They left MIT and lost their driving license under the sofa."]
     assert set(stated(*others, *[text for _, text in odd_documents()])) == {None}
     assert stated(None) == [None]

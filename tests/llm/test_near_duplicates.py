@@ -16,10 +16,11 @@ RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
 def by_all_pairs(rows, threshold=Fraction(3, 4), width=5):
     sets = [shingles_of(words_of(text, lower=True), width) for _, text in rows]
-    links = [
-        [other for other, b in enumerate(sets) if other != one and a and len(a & b) >= threshold * (len(a) + len(b) - len(a & b))]
-        for one, a in enumerate(sets)
-    ]
+
+    def is_similar(a, b):
+        return a and len(a & b) >= threshold * (len(a) + len(b) - len(a & b))
+
+    links = [[other for other, b in enumerate(sets) if other != one and is_similar(a, b)] for one, a in enumerate(sets)]
     for one, (doc_id, _) in enumerate(rows):
         reached, frontier = {one}, {one}
         while frontier := {other for row in frontier for other in links[row]} - reached:

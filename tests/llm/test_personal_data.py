@@ -78,7 +78,7 @@ def test_nearby_words_move_the_score_but_never_drop_a_mandatory_kind(spark):
 
 def test_redaction_covers_overlapping_spans_and_nothing_else(spark):
     cases = {
-        "﻿\U0001f9f8 a@b.cd﻿é 1.2.3.4": "﻿\U0001f9f8 <EMAIL>﻿é <IP>",
+        "\ufeff\U0001f9f8 a@b.cd\ufeffé 1.2.3.4": "\ufeff\U0001f9f8 <EMAIL>\ufeffé <IP>",
         "me@10.0.0.1.example.org!": "<EMAIL>!",
         "+1 212 555 0142@fax.example.org": "<PHONE><EMAIL>",
     }

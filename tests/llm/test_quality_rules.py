@@ -53,7 +53,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_own_good_texts_allow(spark):
             text = prose(chance, 30)
             rows.append((len(rows), text.upper() if shouted_is_good or number >= good else text, lang))
             labels.append((len(labels), int(number < good)))
-    judged = apply_quality_rules(table(spark, rows, "doc_id long, text string, lang string"), table(spark, labels, LABELS))
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    judged = apply_quality_rules(docs, table(spark, labels, LABELS))
     assert rows_of(judged.where("NOT kept").select("stratum", "failed_rules")) == [(None, ["capitals"])] * 10
 
 
@@ -77,5 +78,6 @@ def test_the_promise_holds_in_all_of_many_strata_at_once(spark):
 def test_unseen_good_documents_stay_and_junk_goes(spark, large_corpus):
     docs, labels = (read_table(spark, large_corpus, name) for name in ("documents", "labels"))
     judged = apply_quality_rules(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
-    kept = dict(rows_of(judged.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
+    unseen = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(rows_of(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.99 and kept[0] <= 0.1

@@ -44,7 +44,8 @@ def test_rounds_of_edits_leave_the_counts_and_trees_of_a_fresh_encoding(spark, t
         rounds = []
         for _ in range(3):
             starts = sorted(chance.sample(range(len(text) + 1), min(len(text) + 1, chance.randrange(12))))
-            ends = [min(start + chance.choice([0, 1, 2, 300]), limit) for start, limit in zip(starts, [*starts[1:], len(text)])]
+            limits = [*starts[1:], len(text)]
+            ends = [min(start + chance.choice([0, 1, 2, 300]), limit) for start, limit in zip(starts, limits)]
             rounds.append([(*span, awkward(chance, chance.choice([0, 1, 1, 3, 400]))) for span in zip(starts, ends)])
             for start, end, replacement in reversed(rounds[-1]):
                 text = text[:start] + replacement + text[end:]

@@ -95,7 +95,8 @@ def test_a_crawl_is_judged_by_rules_and_by_what_its_hosts_are_known_for(spark, l
     assert len(judged) == len(urls)
     for page_id, url in urls:
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        fits = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fits = [rule for rule in of_host if path.startswith(rule.path)]
         rule = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
         assert judged[page_id][1:4] == (host, path, rule and rule.host + rule.path)
         assert rule is None or judged[page_id].verdict == rule.verdict

@@ -40,7 +40,8 @@ def read_tokenizer(path: str | None = None) -> str:
     byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     if parts["normalizer"] or model["type"] != "BPE" or not byte_level:
         raise ValueError("The tokenizer must be a byte-level BPE without a normalizer or a prefix space")
-    if any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(WHITESPACE) for token in parts["added_tokens"]):
+    special = parts["added_tokens"]
+    if any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(WHITESPACE) for token in special):
         raise ValueError("The tokenizer's special tokens must not hold or strip whitespace")
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     if merged != sorted(merged):

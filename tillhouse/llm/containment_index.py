@@ -1,4 +1,4 @@
-"""A MinHash index that finds short items inside long texts, partitioned by size as in LSH Ensemble (Zhu and others, 2016).
+"""A MinHash index that finds short items in long texts, partitioned by size like LSH Ensemble (Zhu and others, 2016).
 
 MinHash measures Jaccard similarity, which is next to nothing between a sentence and the book that holds it. So items
 are partitioned by size, and for each partition a text's shingles are signed in chunks no larger than its items. If an

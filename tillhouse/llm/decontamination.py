@@ -29,7 +29,7 @@ def find_contamination(
     miss_chance: float = 1e-6,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """Every pair of a row of ``docs`` (``doc_id``, ``text``) and an item of ``benchmark`` (``item_id``, ``text``) in it.
+    """Each row of ``docs`` (``doc_id``, ``text``) with every item of ``benchmark`` (``item_id``, ``text``) in it.
 
     Columns: ``doc_id``, ``item_id``, ``n_item_shingles``, ``n_shared`` and their ratio ``containment``, which is exact
     and at least ``threshold``, a tie included. Shingles are runs of ``width`` words, ignoring case and ASCII

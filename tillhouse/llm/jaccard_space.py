@@ -16,7 +16,7 @@ _MATRIX_CELLS = 2**22
 
 @dataclass(frozen=True)
 class Location:
-    """Per set: its Voronoi ``cell``, whether it is ``central`` there, and a bit for each cell whose ``window`` it is in."""
+    """Per set: its Voronoi ``cell``, whether it is ``central`` there, and a bit per ``window`` that holds it."""
 
     cell: np.ndarray
     central: np.ndarray

@@ -13,7 +13,9 @@ from tillhouse.llm.automaton import BackoffAutomaton, NGrams, Smoothing, is_unig
 from tillhouse.llm.frames import dealt, parts_needed, text_or_empty
 from tillhouse.llm.tallies import BLOCK_BYTES, add_up, answer_tallies, read_totals, send_tallies
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 _ROW_BYTES = 32
 
 

@@ -28,23 +28,25 @@ _NAMES = {
     ),
 }
 
+# The terms that the BSD licences share, and the grant that the GNU licences share.
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-    " following conditions are met: Redistributions of source code must retain the above copyright notice, this list of"
-    " conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,"
-    " this list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
-    " distribution. {} This software is provided by the copyright holders and contributors as is and any express or"
-    " implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a"
-    " particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,"
-    " indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of"
-    " substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any"
-    " theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in"
-    " any way out of the use of this software, even if advised of the possibility of such damage."
+    " following conditions are met: Redistributions of source code must retain the above copyright notice, this list"
+    " of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright"
+    " notice, this list of conditions and the following disclaimer in the documentation and/or other materials"
+    " provided with the distribution. {} This software is provided by the copyright holders and contributors as is and"
+    " any express or implied warranties, including, but not limited to, the implied warranties of merchantability and"
+    " fitness for a particular purpose are disclaimed. In no event shall the copyright holder or contributors be"
+    " liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not"
+    " limited to, procurement of substitute goods or services; loss of use, data, or profits; or business"
+    " interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort"
+    " (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the"
+    " possibility of such damage."
 )
 _GNU_GRANT = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License"
-    " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later"
-    " version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
+    " License as published by the Free Software Foundation, either version {} of the License, or (at your option) any"
+    " later version."
 )
 
 # The paragraphs of headers and licence files that grant a licence, and the titles of the long licences.

@@ -23,9 +23,9 @@ def scan_licenses(
 
     Also its ``origin`` (``header``, ``license_file`` or ``inherited``), the ``license_path`` that states it, and the
     cosine ``similarity`` of that statement to one of the ``templates``, pairs of licence and wording. All are null if
-    nothing applies. A notice counts wherever it stands, in texts of any length. A licence file that matches no
-    template gives ``NOASSERTION``, and still shields its folder from those above. Of several in one folder the most
-    similar counts, and of those the first by path. A file that only reserves its rights keeps that, whatever lies above.
+    nothing applies. A notice counts wherever it stands, in texts of any length. A licence file that matches no template
+    gives ``NOASSERTION``, and still shields its folder from those above. Of several in one folder the most similar
+    counts, and of those the first by path. A file that only reserves its rights keeps that, whatever lies above.
 
     A null or empty text states nothing. A file with a null repo or path neither inherits nor bequeaths. Repeated rows
     each get their result. Other columns are ignored, and no rows give no rows.
@@ -65,5 +65,6 @@ def _nearest_above(folders: DataFrame, licensed: DataFrame) -> DataFrame:
     ancestors = folders.select(
         "repo", F.col("folder").alias("heir"), F.explode(F.sequence(F.lit(0), F.size("folder"))).alias("depth")
     )
-    found = join_lookup(ancestors.withColumn("folder", F.slice("heir", 1, F.col("depth"))), licensed, ["repo", "folder"])
+    ancestors = ancestors.withColumn("folder", F.slice("heir", 1, F.col("depth")))
+    found = join_lookup(ancestors, licensed, ["repo", "folder"])
     return found.groupBy("repo", F.col("heir").alias("folder")).agg(F.max_by("above", "depth").alias("above"))

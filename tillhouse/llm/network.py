@@ -60,7 +60,9 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(TEMPERATURES, key=lambda heat: np.mean(np.logaddexp(0, logits / heat) - targets * logits / heat)))
 
 
-def _train(weights: tuple[np.ndarray, ...], inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> None:
+def _train(
+    weights: tuple[np.ndarray, ...], inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> None:
     """Adam on the log loss, in place, with a learning rate that falls to zero."""
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     steps = max(FEWEST_STEPS, EPOCHS * len(labels) // BATCH_ROWS)

@@ -104,7 +104,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?=[(0-9])(?<![0-9+][ .(-]{0,2})(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?![0-9])",
+        r"(?=[(0-9])(?<![0-9+][ .(-]{0,2})"
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?![0-9])",
         _has_digits(9, 12),
         0.3,
         _PHONE_WORDS,
@@ -230,10 +231,11 @@ def _with_edits(text: Column, edits: Column) -> Column:
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of numbers from 0 up. Appending copies an array, so long ones are scanned in chunks."""
 
+    def extended(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(combine(F.element_at(done, -1), value)))
+
     def scan(values: Column) -> Column:
-        return F.aggregate(
-            values, F.array(F.lit(0)), lambda done, value: F.concat(done, F.array(combine(F.element_at(done, -1), value)))
-        )
+        return F.aggregate(values, F.array(F.lit(0)), extended)
 
     def scan_chunks(values: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_CHUNK))

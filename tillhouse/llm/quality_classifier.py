@@ -37,7 +37,7 @@ class QualityClassifier:
 
 
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityClassifier:
-    """Learn word vectors from all ``docs`` (``doc_id``, ``text``), and a network from ``labels`` (``doc_id``, ``quality``).
+    """Learn word vectors from all ``docs`` (``doc_id``, ``text``), and a network from the ``quality`` of ``labels``.
 
     The network is fitted in one process, to the pooled vectors of at most ``max_examples`` labelled documents, chosen
     by a hash of their ids: about 0.5 kB each. Labels that are null, contradict each other or name no document are

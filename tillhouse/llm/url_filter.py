@@ -56,8 +56,8 @@ def judge_urls(
     """A ``verdict``, allow or block, for each row of ``pages`` (``page_id``, ``url``).
 
     The longest ``rule`` that fits decides, and of equally long ones the first. Any other URL is blocked if its
-    ``template`` has a smoothed ``bad_share`` of ``min_purity`` or more among its ``n_labelled`` pages. A page's label is
-    its rule's verdict, or else ``unwanted``: true, false or null where unknown, such as :func:`looks_unwanted`.
+    ``template`` has a smoothed ``bad_share`` of ``min_purity`` or more among its ``n_labelled`` pages. A page's label
+    is its rule's verdict, or else ``unwanted``: true, false or null where unknown, such as :func:`looks_unwanted`.
 
     Templates are learned per ``host``. Numbers and hex ids in a ``path`` become placeholders. Segments and then whole
     paths with fewer than ``min_pages`` pages or ``min_share`` of the host's become wildcards, as does whatever lies
@@ -89,7 +89,7 @@ def judge_urls(
 
 
 def looks_unwanted(url: str = "url", html: str = "html", words: Sequence[str] = UNWANTED_WORDS) -> Column:
-    """A weak label: one of the ``words`` in the URL, or visible text full of symbols. Null if there is no text to see."""
+    """A weak label: one of the ``words`` in the URL, or visible text full of symbols. Null without any text."""
     alternatives = "|".join(rf"\Q{word}\E" for word in words)
     named = F.col(url).rlike(rf"(?i)(?<![a-z])(?:{alternatives})(?![a-z])")
     visible = F.regexp_replace(html, r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|[^<>]*+>)|&#?\w{1,8};", "")
