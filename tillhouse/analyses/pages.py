@@ -7,7 +7,7 @@ from tillhouse.analyses.sessions import VIEW_COLUMNS, placed_views, view_order,
 from tillhouse.functions.labels import funnel_step
 from tillhouse.functions.times import seconds_between
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.markov import CORE_STATES, hitting_chances
+from tillhouse.operators.markov import GROUP_STATES, hitting_chances
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import LONG_SEQUENCE, following_across_slices, split_long, with_following
 from tillhouse.rules import DEFAULT_RULES, ShopRules
@@ -34,11 +34,11 @@ def transitions(pageviews: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
 
 
 def conversion_chances(
-    pageviews: DataFrame, rules: ShopRules = DEFAULT_RULES, core_states: int = CORE_STATES
+    pageviews: DataFrame, rules: ShopRules = DEFAULT_RULES, group_states: int = GROUP_STATES
 ) -> DataFrame:
     """Per page: the chance that a visitor on it reaches the order confirmation before leaving."""
     moves, goal = materialize(page_moves(pageviews).drop("avg_seconds")), rules.confirmation_page
-    chances = hitting_chances(moves.toDF("state", "next_state", "moves"), goal, core_states)
+    chances = hitting_chances(moves.toDF("state", "next_state", "moves"), goal, group_states)
     return (
         _views_per_page(moves)
         .join(chances.withColumnRenamed("state", "from_url"), "from_url", "left")

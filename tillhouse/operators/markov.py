@@ -5,19 +5,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.filters import having
-from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.reuse import materialize
+from tillhouse.operators.joins import join_lookup, stack
+from tillhouse.operators.reuse import stored
 
-CORE_STATES = 3_000
-TOLERANCE = 1e-11
-MAX_SWEEPS = 1_000
-
-_OUTCOMES = ["won", "lost"]
+GROUP_STATES = 128
 
 
 def solve_chain(moves: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """Per state, the chance of each kind of ending, from the one-step chances of moving and of ending."""
+    """For a chain of a few states: each one's chance of each kind of ending, from the chances of one step."""
     chances = np.linalg.solve(np.eye(len(moves)) - moves, endings)
     # Elimination can leave dust where no walk leads at all, so such chances are set to exactly 0.
     sources, destinations = np.nonzero(moves)
@@ -28,89 +23,92 @@ def solve_chain(moves: np.ndarray, endings: np.ndarray) -> np.ndarray:
     return np.where(possible, chances.clip(0, 1), 0.0)
 
 
-def hitting_chances(moves: DataFrame, target: str, core_states: int = CORE_STATES) -> DataFrame:
+def hitting_chances(moves: DataFrame, target: str, group_states: int = GROUP_STATES) -> DataFrame:
     """``state`` and ``chance`` for all states but the target, from ``(state, next_state, moves)`` counts.
 
-    A null ``next_state`` ends the walk, and every walk must be able to end. The ``core_states`` busiest
-    states, among which walks circle longest, are solved directly. The long tail of other states, which may be
-    of any size, is updated with joins, and the two steps alternate. The chances of winning and of losing both
-    rise towards their limits, so what they still lack of 1 bounds the error.
+    A null ``next_state`` ends the walk. States are eliminated until none is left: every step into an eliminated state
+    is led straight on to where a walk would leave it. Then the chances are filled in backwards. Nothing is iterated to
+    a tolerance, so a loop that walks circle a million times costs no more than any other, and zeros stay exact.
+
+    Each round eliminates, side by side, groups of states with no step from one group to another. Those with the fewest
+    neighbours go first, which keeps the chain sparse and leaves hubs until their neighbours are gone. A task takes one
+    group of about ``group_states`` at most.
     """
-    moves = moves.where((F.col("state") != target) & ~F.col("state").eqNullSafe(F.col("next_state")))
-    departures = moves.groupBy("state").agg(F.sum("moves").alias("departures"))
-    busiest = departures.orderBy(F.desc("departures"), "state").limit(core_states)
-    core = materialize(busiest.select("state", F.monotonically_increasing_id().alias("core_id")))
-    weight = (F.col("moves") / F.col("departures")).alias("weight")
-    steps = join_lookup(moves, departures.join(core, "state", "left"), ["state"])
-    steps = materialize(steps.select("state", "core_id", "next_state", weight))
-
-    has_tail = not steps.where(F.col("core_id").isNull()).isEmpty()
-    if has_tail:
-        steps = _bypass_corridors(steps, target)
-    core_ids, core_moves = _core_matrix(steps, core)
-    spark = moves.sparkSession
-
-    def solve_core(known: DataFrame | None) -> DataFrame:
-        leaving = _step_back(having(steps, "core_id"), "core_id", known, target)
-        endings = leaving.toPandas().set_index("core_id").reindex(core_ids).to_numpy(float)
-        solved = pd.DataFrame(solve_chain(core_moves, endings), core_ids, _OUTCOMES).reset_index()
-        return core.join(spark.createDataFrame(solved, "core_id long, won double, lost double"), "core_id")
-
-    chances = solve_core(None).drop("core_id")
-    for _ in range(MAX_SWEEPS):
-        if not has_tail:
-            break
-        tail = materialize(_step_back(steps.where(F.col("core_id").isNull()), "state", chances, target))
-        chances = solve_core(tail).drop("core_id").unionByName(tail)
-        if tail.agg(F.max(1 - F.col("won") - F.col("lost"))).first()[0] < TOLERANCE:
-            break
-    else:
-        raise ArithmeticError(f"The chain has not settled after {MAX_SWEEPS} sweeps; raise core_states")
-    return chances.select("state", F.col("won").alias("chance"))
-
-
-def _step_back(steps: DataFrame, key: str, known: DataFrame | None, target: str) -> DataFrame:
-    """The chances of winning and losing by one step and whatever is ``known`` about the states it leads to."""
-    won, lost = F.lit(0.0), F.lit(0.0)
-    if known is not None:
-        steps = join_lookup(steps, known.withColumnRenamed("state", "next_state"), ["next_state"], "left")
-        won, lost = F.zeroifnull("won"), F.zeroifnull("lost")
-    return steps.groupBy(key).agg(
-        F.sum(F.col("weight") * F.when(F.col("next_state") == target, 1.0).otherwise(won)).alias("won"),
-        F.sum(F.col("weight") * F.when(F.col("next_state").isNull(), 1.0).otherwise(lost)).alias("lost"),
-    )
-
-
-def _core_matrix(steps: DataFrame, core: DataFrame) -> tuple[pd.Index, np.ndarray]:
-    """The ids of the core states and the one-step chances among them."""
-    inner = (
-        having(steps, "core_id")
-        .join(F.broadcast(core.toDF("next_state", "next_id")), "next_state", "left")
-        .groupBy("core_id", F.coalesce("next_id", F.lit(-1)).alias("next_id"))
-        .agg(F.sum("weight").alias("weight"))
-        .toPandas()
-    )
-    ids = pd.Index(np.unique(inner.core_id), name="core_id")
-    inner = inner[inner.next_id >= 0]
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[ids.get_indexer(inner.core_id), ids.get_indexer(inner.next_id)] = inner.weight
-    return ids, matrix
-
-
-def _bypass_corridors(steps: DataFrame, target: str) -> DataFrame:
-    """Let every step into a tail state that has only one way on lead straight to where that way leads.
-
-    A crawler leaves long runs of pages that nobody else visits, and a sweep advances only one state along such
-    a run. Each pass here halves the runs and changes no chance.
+    steps = stored(_summed(moves.where(F.col("state") != target).withColumn("weight", F.col("moves").cast("double"))))
+    rounds = []
+    while not rounds or not steps.isEmpty():
+        exits = stored(_exits(steps, _independent_groups(steps, target, group_states)))
+        rounds.append(exits)
+        steps = stored(_bypassing(steps, exits))
+
+    known = []
+    for exits in reversed(rounds):
+        onward = F.lit(0.0)
+        if known:
+            exits = join_lookup(exits, stack(known).toDF("next_state", "chance"), ["next_state"], "left")
+            onward = F.zeroifnull("chance")
+        won = F.sum(F.col("weight") * F.when(F.col("next_state") == target, 1.0).otherwise(onward))
+        known.append(stored(exits.groupBy("state").agg(F.least(won, F.lit(1.0)).alias("chance"))))
+    return stack(known)
+
+
+def _summed(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("state", "next_state").agg(F.sum("weight").alias("weight"))
+
+
+def _independent_groups(steps: DataFrame, target: str, group_states: int) -> DataFrame:
+    """``state`` and ``group`` of the states to eliminate next.
+
+    A state follows its neighbour of lowest degree, or itself, unless its own degree is over twice that one's. It then
+    steps back if a neighbour follows a lower leader. The lowest of all never does, so every round makes progress.
     """
-    for _ in range(64):
-        only_ways = steps.where(F.col("core_id").isNull() & (F.col("weight") == 1))
-        corridors = only_ways.select(
-            F.col("state").alias("next_state"), F.col("next_state").alias("beyond"), F.lit(True).alias("skip")
-        )
-        joined = materialize(join_lookup(steps, corridors, ["next_state"], "left"))
-        if joined.where("skip").isEmpty():
-            return steps
-        beyond = F.when(F.col("skip"), F.col("beyond")).otherwise(F.col("next_state"))
-        steps = joined.withColumn("next_state", beyond).select(*steps.columns)
-    raise ArithmeticError(f"Some walks circle forever and reach neither {target} nor an end")
+    beside = F.when(F.col("next_state") != target, F.col("next_state")).otherwise(F.col("state"))
+    ends = [(F.col("state"), F.col("state")), (F.col("state"), beside), (beside, F.col("state"))]
+    pairs = steps.select(F.inline(F.array(*[F.struct(a.alias("state"), b.alias("other")) for a, b in ends]))).distinct()
+
+    def lowest_around(values: DataFrame) -> DataFrame:
+        """Each state's ``own`` value, and the ``lowest`` of it and its neighbours."""
+        own = F.min(F.when(F.col("state") == F.col("other"), F.col("value"))).alias("own")
+        seen = join_lookup(pairs, values.toDF("other", "value"), ["other"])
+        return seen.groupBy("state").agg(own, F.min("value").alias("lowest"))
+
+    # The hash changes with the neighbours, so that a long chain is cut in new places every round.
+    lot = F.xxhash64("state", F.bit_xor(F.xxhash64("other")))
+    ranks = pairs.groupBy("state").agg(F.struct(F.count("*").alias("degree"), lot.alias("lot"), "state"))
+    has_room = F.pmod("own.lot", "lowest.degree") < group_states
+    follows = (F.col("own") == F.col("lowest")) | (F.col("own.degree") <= 2 * F.col("lowest.degree")) & has_room
+    settled = lowest_around(lowest_around(ranks).where(follows).select("state", "lowest"))
+    return settled.where(F.col("own") == F.col("lowest")).select("state", F.col("own.state").alias("group"))
+
+
+def _exits(steps: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each state of the groups: the chance, as ``weight``, that ``next_state`` is the first outside its group."""
+
+    # A nested function travels with the task, so executors don't need this package installed.
+    def leave(group: pd.DataFrame) -> pd.DataFrame:
+        rows, inside = pd.factorize(group["state"])
+        places, states = pd.factorize(np.concatenate([inside, group["next_state"]]))
+        # Null, the end of a walk, has place -1: the last column.
+        weights, states = np.zeros((len(inside), len(states) + 1)), np.append(states, None)
+        weights[rows, places[len(inside) :]] = group["weight"]
+        # Grassmann, Taksar and Heyman's elimination, which never subtracts and so loses no precision.
+        for state, own in enumerate(weights):
+            own[state] = 0
+            own[-1] += not own.any()
+            own /= own.sum()
+            weights += np.outer(weights[:, state], own)
+            weights[:, state] = 0
+        rows, places = np.nonzero(weights)
+        return pd.DataFrame({"state": states[rows], "next_state": states[places], "weight": weights[rows, places]})
+
+    grouped = join_lookup(steps, groups, ["state"]).groupBy("group")
+    return grouped.applyInPandas(leave, "state string, next_state string, weight double")
+
+
+def _bypassing(steps: DataFrame, exits: DataFrame) -> DataFrame:
+    """The steps among the states that remain."""
+    remaining = join_lookup(steps, exits.select("state").distinct(), ["state"], "left_anti")
+    joined = remaining.join(exits.toDF("next_state", "beyond", "share"), "next_state", "left")
+    onward = F.when(F.col("share").isNull(), F.col("next_state")).otherwise(F.col("beyond"))
+    weight = F.col("weight") * F.coalesce("share", F.lit(1))
+    return _summed(joined.withColumns({"next_state": onward, "weight": weight}))
