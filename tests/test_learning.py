@@ -140,6 +140,15 @@ def test_buyers_who_are_all_alike_share_a_segment(spark, tmp_path):
     assert {row.segment for row in queries.learn_customer_segments(spark, shop).collect()} == {1}
 
 
+@pytest.mark.parametrize(("spends", "used"), [([10.0, 50.0], 2), ([0.0, *[1000 + n / 100 for n in range(150)]], 5)])
+def test_few_or_nearly_equal_buyers_use_all_the_segments_that_they_can(spark, tmp_path, spends, used):
+    orders = [(n, "2024-01-01 10:00:00", n, n, 1, 1, spend, 0.0) for n, spend in enumerate(spends)]
+    result = queries.learn_customer_segments(spark, write_shop(tmp_path, shop_orders=orders))
+    by_spend = [segment for _, segment in rows_of(result.select("monetary", "segment"))]
+    assert by_spend == sorted(by_spend)
+    assert set(by_spend) == set(range(1, used + 1))
+
+
 def test_every_later_order_is_offered_distinct_known_add_ons(spark, any_shop):
     baskets = sql_frame(BASKETS, any_shop)
     candidates = {product for add_ons in baskets[~baskets.is_scored].add_ons for product in add_ons}

@@ -29,8 +29,8 @@ def repeat_scores(orders: DataFrame, sessions: DataFrame, cutoff: date, days: in
 def segments(orders: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     """Each buyer's recency, frequency and spend, and their k-means ``segment``; the first spends least.
 
-    The values are taken as logarithms and standardised. K-means iterates over the occupied cells of a fine
-    grid, weighted by their buyers, so its cost stops growing with the number of buyers.
+    The values are taken as logarithms and standardised. K-means iterates over the distinct points, each weighted by
+    its buyers. With fewer points than segments, each is a segment of its own.
     """
     buyers = rfm_values(orders)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "frequency", "monetary")]
@@ -38,13 +38,13 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     point = F.array(
         *[(log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, scales.first())]
     )
-    cell = F.transform(point, lambda coordinate: F.rint(coordinate * 100) / 100).alias("cell")
-    grid = materialize(buyers.groupBy(cell).count().sortWithinPartitions("cell"))
-    if grid.count() < 2:
+    points = materialize(buyers.groupBy(point.alias("point")).count().sortWithinPartitions("point"))
+    if points.isEmpty():
         return buyers.withColumn("segment", F.lit(1).cast("long"))
 
-    clustering = KMeans(k=count, weightCol="count", seed=seed, maxIter=50, tol=0.01)
-    model = clustering.fit(grid.withColumn("features", array_to_vector(F.col("cell"))))
+    # One outlier can use up a whole step of the seeding, so it gets more steps than there are segments.
+    clustering = KMeans(k=count, weightCol="count", seed=seed, initSteps=count + 1, maxIter=50, tol=1e-6, solver="row")
+    model = clustering.fit(points.withColumn("features", array_to_vector(F.col("point"))))
     spend = [centre[-1] for centre in model.clusterCenters()]
     numbers = {cluster: rank for rank, cluster in enumerate(sorted(range(len(spend)), key=spend.__getitem__), 1)}
     assigned = model.transform(buyers.withColumn("features", array_to_vector(point)))
