@@ -26,12 +26,10 @@ def scattered(spark):
     return session
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_join_lookup_equals_a_plain_join(scattered, monkeypatch, how, broadcast_bytes):
-    scattered.conf.set(joins.BROADCAST_SETTING, broadcast_bytes)
-    monkeypatch.setattr(joins, "BUSIEST_KEYS", 3)
-    monkeypatch.setattr(joins, "KEY_SAMPLE", 0.5)
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
+def test_join_lookup_equals_a_plain_join(scattered, how, broadcast_bytes):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     keys = [7] * 100 + [None] * 50 + [99] * 40 + list(range(30))
     rows = literal_rows(scattered, enumerate(keys), "n long, key long")
     lookup = literal_rows(scattered, [(key, f"for {key}") for key in (None, *range(20))], "key long, value string")
@@ -39,6 +37,32 @@ def test_join_lookup_equals_a_plain_join(scattered, monkeypatch, how, broadcast_
         assert_rows(joins.join_lookup(rows, entries, ["key"], how), rows_of(rows.join(entries, "key", how)))
 
 
+def test_join_lookup_reads_its_rows_once_and_splits_a_hot_key(scattered, capsys):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        scattered.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    rows = scattered.range(0, 60_000, numPartitions=8).withColumn("key", F.greatest(F.col("id") - 55_000, F.lit(0)))
+    lookup = scattered.range(9_999).groupBy(F.floor(F.col("id") / 2).alias("key")).count()
+    totals = joins.join_lookup(rows, lookup, ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+    assert len(totals.collect()) == 5_000
+    totals.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "skew=true" in executed
+    assert executed.count("Range (0, 60000") == 1
+
+
+def test_one_old_id_does_not_widen_the_ranges_that_are_read(spark, tmp_path, capsys):
+    spark.range(-5, 100_000).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    new = literal_rows(spark, [(-3,), (None,), (99_990,), (99_992,), (99_992,)], "id long")
+    named = joins.named_by(stored, new, "id")
+    assert rows_of(named) == [(-3,), (99_990,), (99_992,)]
+    named.explain("formatted")
+    assert "And(GreaterThanOrEqual(id,99990),LessThanOrEqual(id,99992))" in capsys.readouterr().out
+    extremes = literal_rows(spark, [(-(2**63),), (7,), (2**63 - 1,)], "id long")
+    assert rows_of(joins.named_by(stored, extremes, "id")) == [(7,)]
+
+
 def test_bit_masks_count_dense_scattered_and_extreme_ids_exactly(scattered):
     chance = random.Random(8)
     ids = [*range(-200, 200), *[chance.getrandbits(63) for _ in range(99)], None, -(2**63), 2**63 - 1]
@@ -118,18 +142,18 @@ def test_exact_quantiles_interpolate_like_numpy(scattered):
     )
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 100, 10**6])
-def test_components_of_chains_hubs_and_cycles(spark, edges_per_task):
+def test_components_of_chains_hubs_and_cycles(spark):
     chance = random.Random(4)
     chain, hub, cycle = chance.sample(range(300), 300), list(range(1000, 1200)), [2**63 - 1, -(2**63), -5]
-    edges = [*pairwise(chain), *[(hub[-1], node) for node in hub], *pairwise(cycle * 2), (500, 501), (9, None)]
-    expected = [(node, min(nodes), len(nodes)) for nodes in (chain, hub, cycle, [500, 501]) for node in nodes]
-    assert_rows(connected_components(literal_rows(spark, edges, "a long, b long"), edges_per_task), expected)
+    paths = (chain, range(5000, 5300), [500, 501])
+    edges = [*[edge for path in paths for edge in pairwise(path)], *pairwise(cycle * 2), (9, None)]
+    edges += [(hub[-1], node) for node in hub]
+    expected = [(node, min(nodes), len(nodes)) for nodes in (*paths, hub, cycle) for node in nodes]
+    assert_rows(connected_components(literal_rows(spark, edges, "a long, b long")), expected)
 
 
-@pytest.mark.parametrize("core_states", [3, 5_000])
-def test_hitting_chances_are_limits(spark, core_states):
-    corridor = [f"page {number}" for number in range(1_500)]
+def test_hitting_chances_are_limits(spark):
+    corridor = [f"page {number}" for number in range(3_500)]
     moves = [
         # Two busy pages between which a walk circles about a million times.
         ("left", "right", 1_000_000),
@@ -144,10 +168,18 @@ def test_hitting_chances_are_limits(spark, core_states):
         ("fork", "goal", 1),
         ("other fork", "fork", 1),
         ("other fork", "dead end", 9),
+        # A scraper bounces a hundred times between two rare pages, and another never leaves its two.
+        ("ping", "pong", 100),
+        ("ping", "goal", 1),
+        ("pong", "ping", 100),
+        ("pong", None, 1),
+        ("trap", "other trap", 3),
+        ("other trap", "trap", 3),
     ]
     left = 1_000_001 / 2_000_001
     expected = {"left": left, "right": 1 - left, "fork": 10 / 19, "other fork": 1 / 19, "dead end": 0.0}
+    expected |= {"ping": 101 / 201, "pong": 100 / 201, "trap": 0.0, "other trap": 0.0}
     frame = literal_rows(spark, moves, "state string, next_state string, moves long")
-    chances = hitting_chances(frame, "goal", core_states)
+    chances = hitting_chances(frame, "goal")
     assert_rows(chances, (expected | dict.fromkeys(corridor, 1.0)).items())
     assert dict(rows_of(chances))["dead end"] == 0

@@ -18,8 +18,8 @@ def label_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``(a, b)``, a ``label``: one node of its component, the same for all of them.
 
     Every pass renames each node to the lowest of itself and its neighbours, until no edge is left. The nodes' own order
-    folds a star around its smallest node at once, but hardly shortens a sorted chain. So every third pass orders them by
-    a new hash, which shrinks any graph by a constant factor. Edges from a node to itself or to null are ignored.
+    folds a star around its smallest node at once, but hardly shortens a sorted chain. So every third pass orders them
+    by a new hash, which shrinks any graph by a constant factor. Edges from a node to itself or to null are ignored.
     """
     edges = stored(_simple(edges))
     renamings = []

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ID_RANGES = 64
+
 _SPLIT_ANY_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -31,7 +33,7 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join to a lookup that has one row per key, however unevenly ``rows`` use the keys.
+    """Inner, left or anti join to a lookup that has one row per key, however unevenly ``rows`` use the keys.
 
     It is one lazy plan that reads each side once. Spark broadcasts a lookup that it measures to be small. Otherwise it
     shuffles both sides and cuts the partition of a hot key into pieces, each joined by a task of its own.
@@ -43,9 +45,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose id some new row has. Ids rise with time, so their bounds let Parquet skip old files."""
-    low, high = new.agg(F.min(key), F.max(key)).first()
-    return join_lookup(stored.where(F.col(key).between(low, high)), new.select(key).distinct(), [key])
+    """The stored rows whose id some new row has.
+
+    Ids rise with time, so Parquet can skip the files outside their ranges. The span of the new ids is cut into
+    ``ID_RANGES`` parts, each narrowed to the ids in it, so that one old id doesn't open all history since.
+    """
+    ids = new.select(key).dropna().distinct()
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return stored.limit(0)
+    part = F.shiftright(key, ((high - low) // ID_RANGES).bit_length())
+    bounds = ids.groupBy(part).agg(F.min(key), F.max(key)).collect()
+    in_range = F.expr(" OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for _, first, last in bounds))
+    return join_lookup(stored.where(in_range), ids, [key]).select(*stored.columns)
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
