@@ -16,6 +16,7 @@ from tests.helpers import (
 )
 from tillhouse.analyses import attribution, funnel, pages, products, queries
 from tillhouse.definitions import sql_definition
+from tillhouse.models.queries import mart_traffic_summary
 from tillhouse.models.shop import Shop
 
 EXACT_REPORTS = [
@@ -129,13 +130,12 @@ def settled_chances(moves, goal):
     return chances
 
 
-@pytest.mark.parametrize("core_states", [15, 3_000])
-def test_conversion_chances_match_a_plain_iteration(spark, any_shop, core_states):
+def test_conversion_chances_match_a_plain_iteration(spark, any_shop):
     moves = defaultdict(Counter)
     for move in sql_frame("-- uses: page_transitions\nFROM page_transitions", any_shop).itertuples():
         moves[move.from_url][move.to_url] = move.transitions
     chances = settled_chances(moves, "/thank-you-for-your-order")
-    result = pages.conversion_chances(Shop.open(spark, any_shop).pageviews, core_states=core_states)
+    result = pages.conversion_chances(Shop.open(spark, any_shop).pageviews)
     assert_rows(result, [(page, onward.total(), chances[page]) for page, onward in moves.items()])
     assert {page for page, _, chance in rows_of(result) if chance == 0} == {p for p in moves if chances[p] == 0}
 
@@ -171,7 +171,12 @@ def test_a_bundle_is_frequent_from_exactly_one_basket_in_a_thousand(spark, baske
 
 
 @pytest.mark.parametrize("query", EXACT_REPORTS)
-def test_report_needs_neither_all_pairs_nor_python_per_row(spark, messy_shop, query, capsys):
+def test_report_needs_neither_all_pairs_nor_python_per_row(spark, messy_shop, query, capsys, monkeypatch):
+    # The plans behind checkpoints and written tables count too.
+    frames = type(spark.range(0))
+    checkpoint, writer = frames.checkpoint, frames.write.fget
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(frames, "write", property(lambda rows: rows.explain() or writer(rows)))
     query(spark, messy_shop).explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
@@ -181,3 +186,12 @@ def test_the_funnel_reads_only_the_columns_that_it_needs(spark, messy_shop, caps
     plan = capsys.readouterr().out
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<website_session_id:bigint,pageview_url:string>"]
     assert "IsNotNull(website_session_id)" in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
+def test_traffic_figures_take_one_scan_of_the_sessions(spark, messy_shop, capsys, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    for query in (mart_traffic_summary, queries.channel_referrer_hosts):
+        query(session, messy_shop).explain("formatted")
+        assert capsys.readouterr().out.count("website_sessions.parquet") == 1

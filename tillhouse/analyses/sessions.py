@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_total
 from tillhouse.functions.times import MICROSECONDS_PER_SECOND, epoch, microseconds_between, whole_seconds_between
 from tillhouse.operators.filters import having
-from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import SESSION_ID
 
@@ -76,41 +75,40 @@ def facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataF
 
 def bot_flags(pageviews: DataFrame, min_views: int = 100, min_per_minute: int = 20) -> DataFrame:
     """Sessions with more distinct views, in all or within some 60 seconds, than a person would make."""
-    views = having(pageviews.select(*VIEW_COLUMNS), SESSION_ID, "created_at")
-    suspects = views.groupBy(SESSION_ID).count().where(F.col("count") >= min(min_views, min_per_minute))
-    marked, is_suspect = join_lookup(views, suspects, [SESSION_ID], "left"), F.col("count").isNotNull()
-    activity = materialize(_activity(marked.where(is_suspect).drop("count").distinct()))
-    other_views = marked.where(~is_suspect).drop("count").distinct().agg(F.count("*")).scalar()
-
     by_volume, by_speed = F.col("pageviews") >= min_views, F.col("peak_per_minute") >= min_per_minute
-    return activity.where(by_volume | by_speed).withColumns(
+    activity = _activity(having(pageviews.select(*VIEW_COLUMNS), SESSION_ID, "created_at"))
+    # All sessions of people fold into one row, which only adds to the total.
+    bot = F.when(by_volume | by_speed, F.struct(*activity.columns)).alias("bot")
+    flagged = materialize(activity.groupBy(bot).agg(F.sum("pageviews").alias("views")))
+    return having(flagged, "bot").select("bot.*").withColumns(
         {
-            "view_share": F.col("pageviews") / (activity.agg(F.sum("pageviews")).scalar() + other_views),
+            "view_share": F.col("pageviews") / flagged.agg(F.sum("views")).scalar(),
             "reason": F.when(~by_speed, "volume").when(~by_volume, "speed").otherwise("both"),
         }
     )
 
 
 def _activity(views: DataFrame) -> DataFrame:
-    """Per session: its views, active days and most views within 60 seconds.
+    """Per session: its distinct views, active days and most views within 60 seconds.
 
-    Each clock hour of a session is searched on its own, together with the last minute of the hour before.
+    Each clock hour of a session is deduplicated and searched on its own, with the last minute of the hour before.
     """
     minute, moment = 60 * MICROSECONDS_PER_SECOND, F.col("moment")
     own_hour, hour_a_minute_later = F.floor(moment / (60 * minute)), F.floor((moment + minute) / (60 * minute))
     in_hour = Window.partitionBy(SESSION_ID, "hour").orderBy("moment")
-    until_now = F.sum("views").over(in_hour.rangeBetween(Window.unboundedPreceding, 0))
-    until_a_minute_ago = F.sum("views").over(in_hour.rangeBetween(Window.unboundedPreceding, -minute))
+    until_now = F.count("*").over(in_hour.rangeBetween(Window.unboundedPreceding, 0))
+    until_a_minute_ago = F.count("*").over(in_hour.rangeBetween(Window.unboundedPreceding, -minute))
     return (
-        views.groupBy(SESSION_ID, microseconds_between(epoch(), "created_at").alias("moment"))
-        .agg(F.count("*").alias("views"))
+        views.withColumn("moment", microseconds_between(epoch(), "created_at"))
+        .drop("created_at")
         .withColumn("hour", F.explode(F.sequence(own_hour, hour_a_minute_later)))
-        .withColumn("last_minute", until_now - F.zeroifnull(until_a_minute_ago))
+        .repartition(SESSION_ID, "hour")
+        .distinct()
+        .withColumn("last_minute", until_now - until_a_minute_ago)
         .where(F.col("hour") == own_hour)
+        .groupBy(SESSION_ID, F.floor(F.col("hour") / 24))
+        .agg(F.count("*").alias("views"), F.max("last_minute").alias("peak"))
         .groupBy(SESSION_ID)
-        .agg(
-            F.sum("views").alias("pageviews"),
-            F.count_distinct(F.floor(F.col("hour") / 24)).alias("active_days"),
-            F.max("last_minute").alias("peak_per_minute"),
-        )
+        .agg(F.sum("views"), F.count("*"), F.max("peak"))
+        .toDF(SESSION_ID, "pageviews", "active_days", "peak_per_minute")
     )

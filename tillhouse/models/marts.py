@@ -14,6 +14,7 @@ from tillhouse.functions.times import month_of
 from tillhouse.models.shop import Shop
 from tillhouse.models.traffic import audience_by
 from tillhouse.operators.distinct import distinct_counts
+from tillhouse.operators.joins import join_lookup
 
 TRAFFIC_SEGMENT = ("utm_source", "utm_campaign", "channel", "device_type", "visitor_type")
 
@@ -25,7 +26,7 @@ def with_product_names(rows: DataFrame, products: DataFrame, product_id: str = "
     """
     names = products.groupBy(F.col("product_id").alias(product_id), "product_name", "product_short_name")
     listing = names.agg(F.count("*").alias("product_rows"))
-    return rows.join(listing, product_id, "left").fillna(1, ["product_rows"])
+    return join_lookup(rows, listing, [product_id], "left").fillna(1, ["product_rows"])
 
 
 def daily_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def product_items(
 ) -> DataFrame:
     """Sales and refunds per month and product. A refund in a month without sales of its product is left out.
 
-    Where ``items`` are only those of some months, ``refundable`` are all items, among which refunds find theirs.
+    Where ``items`` are only those of some months, ``refundable`` are the items of any month that the refunds name.
     """
     issued = monthly_refunds(refunds, items if refundable is None else refundable)
     return sales_with_refunds(monthly_item_sales(items, products), issued).fillna(0, ["refund_count", "refund_amount"])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
-from tillhouse.operators.distinct import distinct_counts, id_masks, join_masks
+from tillhouse.operators.distinct import id_masks, ids_and_counts, join_masks
 from tillhouse.operators.filters import having
 from tillhouse.operators.joins import join_lookup, side_by_side, stack
 from tillhouse.schemas import SESSION_ID
@@ -54,18 +54,27 @@ def traffic_by(sessions: DataFrame, orders: DataFrame, segment: Sequence[str]) -
     masks = id_masks(sessions, segment, SESSION_ID)
     counts = masks.groupBy(*segment).agg(F.sum("ids").alias("sessions"))
     amounts = [money_sum(name).alias(name) for name in ("revenue", "profit")]
-    return _with_orders(counts, join_masks(masks, session_sales(orders), SESSION_ID), segment, amounts)
+    sales = join_masks(masks, session_sales(orders), SESSION_ID).groupBy(*segment).agg(_orders(), *amounts)
+    return _with_conversion(side_by_side(segment, counts, sales))
 
 
 def audience_by(sessions: DataFrame, orders: DataFrame, segment: Sequence[str]) -> DataFrame:
     """:func:`traffic_by` with ``unique_users``. Its ``gross_revenue`` counts an order once per row of its session."""
-    counts = distinct_counts(sessions, segment, {"sessions": SESSION_ID, "unique_users": "user_id"})
-    ordering = join_lookup(sessions, orders.select(SESSION_ID).distinct(), [SESSION_ID])
-    revenue = money_sum(F.col("revenue") * F.col("session_rows")).alias("gross_revenue")
-    return _with_orders(counts, sessions_with_sales(ordering, session_sales(orders), segment), segment, [revenue])
+    is_session, is_first_row = F.col("is_listed"), F.col("shared_order_id").isNull()
+    members = ids_and_counts(sessions, segment, listed=SESSION_ID, counted="user_id")
+    joined = members.join(session_sales(orders), is_session & (F.col("id") == F.col(SESSION_ID)), "left")
+    figures = joined.groupBy(*segment).agg(
+        F.sum(F.when(is_session & is_first_row, F.col("ids"))).alias("sessions"),
+        F.sum(F.when(~is_session, F.col("ids"))).alias("unique_users"),
+        _orders(),
+        money_sum(F.col("revenue") * F.col("rows")).alias("gross_revenue"),
+    )
+    return _with_conversion(figures)
+
+
+def _orders() -> Column:
+    return (F.zeroifnull(F.sum("own_orders")) + F.count_distinct("shared_order_id")).alias("orders")
 
 
-def _with_orders(counts: DataFrame, sales: DataFrame, segment: Sequence[str], amounts: Sequence[Column]) -> DataFrame:
-    orders = (F.sum("own_orders") + F.count_distinct("shared_order_id")).alias("orders")
-    figures = side_by_side(segment, counts, sales.groupBy(*segment).agg(orders, *amounts)).fillna(0, ["orders"])
+def _with_conversion(figures: DataFrame) -> DataFrame:
     return figures.withColumn("conversion_rate", F.try_divide("orders", "sessions"))

@@ -35,6 +35,21 @@ def distinct_counts(
     )
 
 
+def ids_and_counts(rows: DataFrame, group: Sequence[str], listed: str, counted: str) -> DataFrame:
+    """In one scan and shuffle: each group's distinct ``listed`` ids, and how many distinct ``counted`` ones it has.
+
+    Where ``is_listed``, a row is one listed ``id`` and its number of ``rows``. The others' ``ids`` add up to the count;
+    their ``id`` means nothing, but is spread evenly.
+    """
+    is_listed = F.col("_kind") == 0
+    unit = F.when(is_listed, F.col("_id")).otherwise(_word("_id"))
+    return (
+        rows.select(*group, F.posexplode(F.array(listed, counted)).alias("_kind", "_id"))
+        .groupBy(*group, is_listed.alias("is_listed"), unit.alias("id"))
+        .agg(F.zeroifnull(_distinct_neighbours("_id")).alias("ids"), F.count("*").alias("rows"))
+    )
+
+
 def id_masks(rows: DataFrame, group: Sequence[str], key: str) -> DataFrame:
     """Each group's distinct ids, packed up to 64 to a row. ``ids`` says how many a row holds."""
     return rows.groupBy(*group, _word(key).alias("_word")).agg(
