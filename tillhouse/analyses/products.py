@@ -16,6 +16,7 @@ from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import LONG_SEQUENCE, with_following
 from tillhouse.operators.series import days_since_last_seen
 from tillhouse.schemas import SESSION_ID
+from tillhouse.sources.dated import days_of, on_days
 
 
 def mix(item_sales: DataFrame) -> DataFrame:
@@ -107,39 +108,50 @@ def next_purchases(orders: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
     )
 
 
-def price_history(items: DataFrame) -> DataFrame:
-    """Each product's runs of days at one list price, and how price and daily demand moved against the run before.
+def price_history(items: DataFrame, min_price_items: int = 3, min_demand_items: int = 10) -> DataFrame:
+    """Each product's periods at one list price, and how price and daily demand moved against the period before.
 
-    The source keeps no price list, so a day's list price is the commonest positive one, the higher in a tie. That
-    finds price rises and sales, and passes over single coupons.
+    The source keeps no price list. A day's price is its commonest positive one, the higher in a tie, and becomes the
+    list price if ``min_price_items`` are sold at it before any day has another. So price rises and sales count, and
+    stray coupons don't. A list price is in force until the next begins, or until the last day of any sale. Demand is
+    items per day in force, and null for a period of fewer than ``min_demand_items``.
     """
-    by_day = Window.partitionBy("product_id").orderBy("item_date")
-    runs = (
+    days = (
         having(items, "product_id", "item_date")
         .where(F.col("item_revenue") > 0)
-        .groupBy("product_id", "item_date", "item_revenue")
+        .groupBy("product_id", F.col("item_date").alias("first_day"), "item_revenue")
         .count()
-        .groupBy("product_id", "item_date")
+        .groupBy("product_id", "first_day")
         .agg(
             F.max_by("item_revenue", F.struct("count", "item_revenue")).alias("list_price"),
+            F.max("count").alias("at_price"),
             F.sum("count").alias("item_rows"),
         )
-        .withColumn("is_change", F.col("list_price") != F.lag("list_price").over(by_day))
-        .withColumn("run", F.count_if("is_change").over(by_day))
-        .groupBy("product_id", "run", "list_price")
-        .agg(
-            F.min("item_date").alias("first_day"),
-            F.max("item_date").alias("last_day"),
-            F.sum("item_rows").alias("item_rows"),
-        )
-        .withColumn("items_per_day", F.col("item_rows") / (F.datediff("last_day", "first_day") + 1))
     )
+    days, in_order = materialize(days), Window.partitionBy("product_id").orderBy("first_day")
+
+    def runs(spans: DataFrame) -> DataFrame:
+        return (
+            spans.withColumn("is_change", F.col("list_price") != F.lag("list_price").over(in_order))
+            .withColumn("run", F.count_if("is_change").over(in_order))
+            .groupBy("product_id", "run", "list_price")
+            .agg(F.min("first_day").alias("first_day"), *[F.sum(n).alias(n) for n in ("at_price", "item_rows")])
+        )
 
     def change(figure: str) -> Column:
-        return relative_change(figure, F.lag(figure).over(Window.partitionBy("product_id").orderBy("run")))
+        return relative_change(figure, F.lag(figure).over(in_order))
 
-    changes = {"price_change": change("list_price"), "demand_change": change("items_per_day")}
-    return runs.withColumns(changes).drop("run")
+    confirmed = F.when(F.col("at_price") >= min_price_items, F.col("list_price"))
+    in_force = F.last(confirmed, ignorenulls=True).over(in_order)
+    periods = runs(having(runs(days).withColumn("list_price", in_force), "list_price"))
+    last_day = F.coalesce(F.lead("first_day").over(in_order) - 1, "last_sale").alias("last_day")
+    demand = F.col("item_rows") / (F.datediff("last_day", "first_day") + 1)
+    return (
+        periods.withColumn("last_sale", days.agg(F.max("first_day")).scalar())
+        .select("product_id", "list_price", "first_day", last_day, "item_rows")
+        .withColumn("items_per_day", F.when(F.col("item_rows") >= min_demand_items, demand))
+        .withColumns({"price_change": change("list_price"), "demand_change": change("items_per_day")})
+    )
 
 
 def launch_impact(products: DataFrame, sessions: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
@@ -155,7 +167,9 @@ def launch_impact(products: DataFrame, sessions: DataFrame, orders: DataFrame, d
         .withColumn("period", F.when(F.col("offset") < 0, "before").otherwise("after"))
         .withColumn("day", F.date_add("launch_day", F.col("offset")))
     )
-    sessions, orders = sessions.withColumnRenamed("session_date", "day"), orders.withColumnRenamed("order_date", "day")
+    in_a_period = on_days("day", days_of(periods, "day"))
+    sessions = sessions.withColumnRenamed("session_date", "day").where(in_a_period)
+    orders = orders.withColumnRenamed("order_date", "day").where(in_a_period)
     daily = stack(
         [
             days_since_last_seen(sessions, SESSION_ID, "day", days).withColumnRenamed("members", "sessions"),

@@ -1,45 +1,54 @@
 """Audits of the web tracking, on which every channel, visitor and funnel figure rests."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analyses.sessions import lead_rows
-from tillhouse.functions.labels import ascii_lower
+from tillhouse.functions.labels import ascii_lower, channel, funnel_step
 from tillhouse.functions.money import money_total
 from tillhouse.functions.times import month_of
 from tillhouse.operators.filters import having
 from tillhouse.operators.joins import side_by_side, stack
+from tillhouse.rules import DEFAULT_RULES, ShopRules
 from tillhouse.schemas import SESSION_ID
 
-TAGS = ("utm_source", "utm_campaign", "utm_content", "device_type")
-
 
-def spelling_variants(raw_sessions: DataFrame, raw_pageviews: DataFrame) -> DataFrame:
-    """The tags and URLs that come in several spellings, and how many rows differ from the commonest one.
+def spelling_variants(raw_sessions: DataFrame, raw_pageviews: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """The stray spellings that put pageviews in the wrong funnel step, or sessions in the wrong channel.
 
-    The channel and funnel rules match text exactly, so those rows end up under ``other``. Spellings belong together
-    if they differ only in case, surrounding spaces, trailing slashes or a query string.
+    The rules match text exactly. A URL's, source's or campaign's ``normal_form`` is in lower case, or as the rules
+    write it, without surrounding spaces, trailing slashes or a query string. One row per ``spelling``, the step or
+    channel that it is ``classified_as`` and the other one that it ``should_be`` in normal form, with the
+    ``affected_rows``.
     """
-    values = stack(
-        rows.unpivot([], list(names), "column_name", "spelling")
-        for rows, names in ((raw_sessions, TAGS), (raw_pageviews, ["pageview_url"]))
-    )
-    usual_rows, all_rows = F.max("count"), F.sum("count")
-    return (
-        values.dropna()
-        .groupBy("column_name", "spelling")
-        .count()
-        .groupBy("column_name", _plain_spelling(F.col("spelling")).alias("plain"))
-        .agg(
-            F.min_by("spelling", F.struct(-F.col("count"), "spelling")).alias("usual_spelling"),
-            usual_rows.alias("usual_rows"),
-            (F.count("*") - 1).alias("other_spellings"),
-            (all_rows - usual_rows).alias("other_rows"),
-            ((all_rows - usual_rows) / all_rows).alias("other_share"),
-        )
-        .where("other_spellings > 0")
-        .drop("plain")
+    tags = (*rules.search_sources, *rules.social_sources, *rules.direct_sources, *rules.search_campaigns)
+    pages = (
+        *(rules.home_page, *rules.landers, rules.catalog_page, *rules.product_pages),
+        *(rules.cart_page, rules.shipping_page, rules.billing_page, rules.billing_variant, rules.confirmation_page),
     )
+    source, campaign, url = F.col("utm_source"), F.col("utm_campaign"), F.col("pageview_url")
+    referer = F.when(F.col("has_referer"), "any")
+    sessions = raw_sessions.groupBy(source, campaign, F.isnotnull("http_referer").alias("has_referer")).count()
+    normal_tags = {name: _normal_form(F.col(name), tags) for name in ("utm_source", "utm_campaign")}
+    normal_url = _normal_form(url, pages)
+
+    def strays(counts: DataFrame, normal_forms: dict[str, Column], given: Column, due: Column) -> DataFrame:
+        spellings = [
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("spelling"), normal.alias("normal_form"))
+            for name, normal in normal_forms.items()
+        ]
+        labels = given.alias("classified_as"), due.alias("should_be")
+        return counts.select(F.inline(F.array(*spellings)), *labels, "count")
+
+    channels = channel(source, campaign, referer, rules), channel(*normal_tags.values(), referer, rules)
+    steps = funnel_step(url, rules), funnel_step(normal_url, rules)
+    urls = raw_pageviews.groupBy(url).count()
+    found = stack([strays(sessions, normal_tags, *channels), strays(urls, {"pageview_url": normal_url}, *steps)])
+    # Summing before filtering keeps Spark from testing every raw row instead of every distinct spelling.
+    stray_rows = F.when(F.expr("spelling <> normal_form AND classified_as <> should_be"), F.col("count"))
+    return having(found.groupBy(*found.columns[:-1]).agg(F.sum(stray_rows).alias("affected_rows")), "affected_rows")
 
 
 def repeat_flags_against_history(sessions: DataFrame) -> DataFrame:
@@ -104,5 +113,11 @@ def confirmations_against_orders(pageviews: DataFrame, orders: DataFrame) -> Dat
     )
 
 
+def _normal_form(text: Column, known: Iterable[str]) -> Column:
+    plain = _plain_spelling(text)
+    unusual = [spelling for spelling in known if spelling != spelling.partition("?")[0].lower().strip().rstrip("/")]
+    return F.coalesce(*[F.when(plain == _plain_spelling(F.lit(spelling)), spelling) for spelling in unusual], plain)
+
+
 def _plain_spelling(text: Column) -> Column:
     return ascii_lower(F.rtrim(F.ltrim(F.substring_index(text, "?", 1)), F.lit(" /")))
