@@ -1,6 +1,5 @@
 """Figures estimated from sketches and resamples, where an exact one would cost a large shuffle or more."""
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -15,6 +14,8 @@ from tillhouse.functions.times import month_of
 from tillhouse.operators.reuse import materialize
 from tillhouse.schemas import SESSION_ID
 
+_DRAWS_PER_BUCKET = 2_000_000
+
 
 def daily_user_sketches(sessions: DataFrame, precision: int = 14) -> DataFrame:
     """A HyperLogLog ``sketch`` of each day's and channel's users; by default 8 KB, with an error of 0.8%."""
@@ -85,7 +86,7 @@ def revenue_intervals(
 
     In each resample a session appears Poisson(1) times (Chamandy et al., "Estimating uncertainty for massive
     data streams", 2012). Sessions of equal revenue are interchangeable, so n of them take one Poisson(n) draw,
-    seeded by their channel and revenue; neither partitioning nor a retried task changes the result.
+    seeded by a hash bucket of the revenue; neither partitioning nor a retried task changes the result.
     """
     amounts = materialize(
         with_outcome(lead_rows(sessions), orders)
@@ -93,24 +94,20 @@ def revenue_intervals(
         .agg(F.count("*").alias("sessions"))
     )
 
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for channel, part in batch.groupby("channel"):
-                drawn, earned = np.zeros(resamples, np.int64), np.zeros(resamples)
-                for key, count, amount in zip(part.key, part.sessions, part.cents):
-                    draws = np.random.default_rng([seed, abs(key)]).poisson(count, resamples)
-                    drawn += draws
-                    earned += draws * amount
-                yield pd.DataFrame(
-                    {"channel": channel, "resample": np.arange(resamples), "sessions": drawn, "cents": earned}
-                )
+    def resample(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("cents")
+        chance = np.random.default_rng([seed, bucket.bucket.iloc[0], *bucket.channel.iloc[0].encode()])
+        draws = chance.poisson(bucket.sessions, (resamples, len(bucket)))
+        totals = {"sessions": draws.sum(axis=1), "cents": draws @ bucket.cents.to_numpy()}
+        return pd.DataFrame({"channel": bucket.channel.iloc[0], "resample": np.arange(resamples), **totals})
 
+    buckets = amounts.count() * resamples // _DRAWS_PER_BUCKET + 1
     tail = (1 - confidence) / 2
     bounds = F.percentile("mean", [tail, 1 - tail])
     intervals = (
-        amounts.withColumn("key", F.xxhash64("channel", "cents"))
-        .repartition(sessions.sparkSession.sparkContext.defaultParallelism, "key")
-        .mapInPandas(resample, "channel string, resample long, sessions long, cents double")
+        amounts.withColumn("bucket", F.pmod(F.xxhash64("cents"), F.lit(buckets)))
+        .groupBy("channel", "bucket")
+        .applyInPandas(resample, "channel string, resample long, sessions long, cents double")
         .groupBy("channel", "resample")
         .agg(F.try_divide(F.sum("cents") / 100, F.sum("sessions")).alias("mean"))
         .groupBy("channel")
