@@ -73,5 +73,6 @@ def test_the_catalog_describes_all_fifteen_tables(spark, any_shop, warehouse):
         rows = sql_frame(f"FROM {table}" if table in SOURCE_TABLES else f"-- uses: {table}\nFROM {table}", any_shop)
         assert list(zip(columns.ordinal, columns.column_name)) == list(enumerate(rows.columns, start=1))
         assert list(columns.null_count) == list(rows.isna().sum())
+        assert columns.table_description.notna().all()
         assert set(columns.row_count) == {len(rows)}
         assert set(columns.data_type) <= {"bigint", "double", "string", "date", "timestamp_ntz"}

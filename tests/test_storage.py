@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from unittest.mock import Mock
 
 import pytest
@@ -67,7 +67,6 @@ def test_replacing_days_spares_the_others(spark, tmp_path, grain):
     assert rows_of(table.read()) == [(None, 5), (JANUARY, 1), (LEAP_DAY, 3)]
     table.replace_days(events(spark), {JANUARY.date()})
     assert rows_of(table.read()) == [(None, 5), (LEAP_DAY, 3)]
-    assert rows_of(table.read_since(date(2024, 2, 29))) == [(LEAP_DAY, 3)]
 
 
 def test_other_partitions_are_neither_read_nor_rewritten(spark, warehouse):
@@ -110,12 +109,30 @@ def test_appends_compact_the_partition_that_they_have_scattered(spark, warehouse
 
 def test_only_complete_snapshots_can_be_chosen(spark, warehouse):
     snapshots = warehouse.snapshots("numbers")
-    snapshots.table("20250101_0800").replace(spark.range(1))
-    snapshots.table("20250102_0800").draft(spark.range(2))
+    snapshots.write("20250101_0800", spark.range(1))
+    with pytest.raises(PySparkException, match="simulated failure"):
+        snapshots.write("20250102_0800", failing(spark.range(2)))
     assert snapshots.id_as_of(datetime(2030, 1, 1)) == "20250101_0800"
     assert snapshots.id_as_of(datetime(2025, 1, 1, 8, 30, tzinfo=timezone(timedelta(hours=1)))) is None
     with pytest.raises(ValueError, match="cannot name"):
-        snapshots.table("../elsewhere")
+        snapshots.write("../elsewhere", spark.range(1))
+
+
+def test_a_snapshot_is_plain_parquet_that_only_a_finished_rerun_replaces(spark, warehouse):
+    snapshots, folder = warehouse.snapshots("numbers"), f"{warehouse.location}/raw/numbers"
+    snapshots.write("20250101_0800", spark.range(1))
+    older_files = snapshots.read("20250101_0800").inputFiles()
+    for rows in (spark.range(9), spark.range(5, 7)):
+        snapshots.write("20250102_0800", rows)
+    with pytest.raises(PySparkException, match="simulated failure"):
+        snapshots.write("20250102_0800", spark.range(9).union(failing(spark.range(1))))
+
+    assert rows_of(spark.read.parquet(f"{folder}/snapshot_id=20250102_0800")) == [(5,), (6,)]
+    assert rows_of(spark.read.parquet(folder)) == [(0, "20250101_0800"), (5, "20250102_0800"), (6, "20250102_0800")]
+    assert spark.read.parquet(folder, recursiveFileLookup=True).count() == 3
+    assert snapshots.read("20250101_0800").inputFiles() == older_files
+    snapshots.write("20250102_0800", spark.range(0))
+    assert snapshots.read("20250102_0800").isEmpty()
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

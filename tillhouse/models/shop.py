@@ -12,6 +12,16 @@ from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources import Source
 from tillhouse.sources.locations import open_source
 
+# The raw table behind each staging view.
+VIEW_SOURCES = {
+    "stg_orders": "shop_orders",
+    "stg_order_items": "order_items",
+    "stg_order_item_refunds": "order_item_refunds",
+    "stg_products": "products",
+    "stg_sessions": "website_sessions",
+    "stg_pageviews": "website_pageviews",
+}
+
 
 class Shop:
     """The raw tables of a source and the staging models over them. Tables are opened on first use."""

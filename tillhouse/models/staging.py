@@ -14,6 +14,9 @@ from tillhouse.functions.times import month_of
 from tillhouse.rules import DEFAULT_RULES, ShopRules
 from tillhouse.schemas import AMOUNT, SESSION_ID, SOURCE_SCHEMAS, TIME
 
+# A column of this name passes through, so that one scan can look at a staged row and at its origin.
+RAW_ROW = "_raw_row"
+
 # What a session shows in place of a missing tag.
 SESSION_DEFAULTS = {
     "utm_source": "direct",
@@ -41,6 +44,7 @@ def stage_orders(raw: DataFrame) -> DataFrame:
         profit.alias("gross_profit"),
         F.try_divide(profit, "price_usd").alias("gross_margin"),
         labels.flag(F.col("items_purchased") > 1).alias("is_multi_item"),
+        *_carried(raw),
     )
 
 
@@ -56,6 +60,7 @@ def stage_items(raw: DataFrame) -> DataFrame:
         F.col("price_usd").alias("item_revenue"),
         F.col("cogs_usd").alias("item_cogs"),
         (F.col("price_usd") - F.col("cogs_usd")).alias("item_gross_profit"),
+        *_carried(raw),
     )
 
 
@@ -67,6 +72,7 @@ def stage_refunds(raw: DataFrame) -> DataFrame:
         "order_item_id",
         "order_id",
         F.col("refund_amount_usd").alias("refund_amount"),
+        *_carried(raw),
     )
 
 
@@ -77,6 +83,7 @@ def stage_products(raw: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFram
         F.col("created_at").alias("launch_date"),
         "product_name",
         labels.product_label(F.col("product_id"), rules).alias("product_short_name"),
+        *_carried(raw),
     )
 
 
@@ -92,6 +99,7 @@ def stage_sessions(raw: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFram
         labels.visitor_type(F.col("is_repeat_session")).alias("visitor_type"),
         *[F.coalesce(name, F.lit(default)).alias(name) for name, default in SESSION_DEFAULTS.items()],
         labels.channel(*tags, rules).alias("channel"),
+        *_carried(raw),
     )
 
 
@@ -103,6 +111,7 @@ def stage_pageviews(raw: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFra
         SESSION_ID,
         "pageview_url",
         labels.funnel_step(F.col("pageview_url"), rules).alias("funnel_step"),
+        *_carried(raw),
     )
 
 
@@ -117,6 +126,10 @@ def _typed(raw: DataFrame, table: str, strict: bool = False) -> DataFrame:
     return raw.withColumns(conversions) if conversions else raw
 
 
+def _carried(raw: DataFrame) -> list[str]:
+    return [RAW_ROW] if RAW_ROW in raw.columns else []
+
+
 def _calendar(prefix: str) -> list[Column]:
     time = F.col("created_at")
     return [time, time.cast("date").alias(f"{prefix}_date"), month_of(time).alias(f"{prefix}_month")]

@@ -53,7 +53,7 @@ def parquet_snapshot(spark: SparkSession, location: str, snapshot_id: str = DEFA
     source, snapshots = open_source(spark, location), Warehouse(spark).snapshots("shop_orders")
     snapshots.import_copies(order_copies(source))
     for _ in range(2):
-        snapshots.table(snapshot_id).replace(source.read("shop_orders"))
+        snapshots.write(snapshot_id, source.read("shop_orders"))
     return (
         snapshots.read_all()
         .groupBy("snapshot_id")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -50,44 +51,43 @@ class Refresh:
         concurrently(spark, self._ingest, SOURCE_TABLES, self.workers)
 
         shop = Shop(self.warehouse)
-        views = create_views(shop)
+        for view in create_views(shop):
+            if not self._is_built("staging", view):
+                self._finish("staging", view)
+        marts = dict(zip(MARTS, concurrently(spark, lambda name: self._mart(name, shop), MARTS, self.workers)))
+        described = catalog(shop, marts)
+        self.warehouse.replace("catalog", described)
+        self.record.complete()
 
-        def build(model: str) -> tuple[str, DataFrame]:
-            return model, self._view(model, views[model]) if model in views else self._mart(model, shop)
+        finished = self.record.finished
+        counted = {entry.table_name: entry.row_count for entry in described.collect()}
+
+        def report(done: Output) -> tuple:
+            name = done.table_name
+            rows = finished["raw", name].snapshot_rows if done.layer == "snapshot" else counted[name]
+            return done.layer, name, rows, done.failures, done.failures == 0, done.attempt
 
-        models = dict(concurrently(spark, build, [*MARTS, *views], self.workers))
-        self.warehouse.replace("catalog", catalog(shop.raw_tables() | models))
-        self.record.complete()
         return literal_rows(
             spark,
-            [
-                (done.layer, done.table_name, done.row_count, done.failures, done.failures == 0, done.attempt)
-                for done in self.record.finished.values()
-            ],
+            map(report, finished.values()),
             "layer string, table_name string, row_count long, failures long, published boolean, attempt long",
         )
 
     def _ingest(self, table: str) -> None:
         if ("snapshot", table) not in self.record.finished:
-            snapshot = take_snapshot(self.source, self.warehouse, table, self.snapshot_id)
-            self._finish("snapshot", table, snapshot.read(), snapshot.current())
+            take_snapshot(self.source, self.warehouse, table, self.snapshot_id)
+            self._finish("snapshot", table)
         loaded = self.record.finished.get(("raw", table))
         # Another job may have replaced the table since the attempt that loaded it.
         if loaded is None or Version(**loaded.version) != self.warehouse.table(table).current():
-            raw = load_snapshot(self.warehouse, table, self.snapshot_id)
-            self._finish("raw", table, raw.read(), raw.current())
-
-    def _view(self, name: str, rows: DataFrame) -> DataFrame:
-        if not self._is_built("staging", name):
-            self._finish("staging", name, rows)
-        return rows
+            rows = load_snapshot(self.warehouse, table, self.snapshot_id)
+            self._finish("raw", table, version=asdict(self.warehouse.table(table).current()), snapshot_rows=rows)
 
     def _mart(self, name: str, shop: Shop) -> DataFrame:
-        table = self.warehouse.table(name)
         if not self._is_built("mart", name):
             version, failures = build_mart(shop, self.warehouse, name)
-            self._finish("mart", name, table.read(version=version), version, failures)
-        return table.read(version=Version(**self.record.finished["mart", name].version))
+            self._finish("mart", name, version=asdict(version), failures=failures)
+        return self.warehouse.table(name).read(version=Version(**self.record.finished["mart", name].version))
 
     def _is_built(self, layer: str, name: str) -> bool:
         """Whether the model was finished, and no raw table has been loaded again since."""
@@ -95,10 +95,8 @@ class Refresh:
         built = self.record.finished.get((layer, name))
         return built is not None and built.attempt >= last_load
 
-    def _finish(
-        self, layer: str, name: str, rows: DataFrame, version: Version | None = None, failures: int = 0
-    ) -> None:
-        output = Output(layer, name, rows.count(), failures, self.record.attempt, version and asdict(version))
+    def _finish(self, layer: str, name: str, **details: Any) -> None:
+        output = Output(layer, name, self.record.attempt, **details)
         self.record.add(output)
-        log.info("Run %s finished %s %s with %d rows", self.snapshot_id, layer, name, output.row_count)
+        log.info("Run %s finished %s %s", self.snapshot_id, layer, name)
         self.on_output(output)

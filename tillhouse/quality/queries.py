@@ -85,14 +85,14 @@ def dq_freshness(spark: SparkSession, location: str) -> DataFrame:
 def dq_spelling_variants(spark: SparkSession, location: str) -> DataFrame:
     """Tags and URLs whose stray spellings escape the channel and funnel rules."""
     shop = Shop.open(spark, location)
-    return tracking.spelling_variants(shop.raw("website_sessions"), shop.raw("website_pageviews"))
+    return tracking.spelling_variants(shop.raw("website_sessions"), shop.raw("website_pageviews"), shop.rules)
 
 
 def table_profile(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Store and return the catalog of all raw tables, staging views and marts."""
+    """Store the catalog of all raw tables, staging views and marts, and return its columns' figures."""
     shop = Shop.open(spark, location)
-    tables = {**shop.raw_tables(), **shop.staging_models(), **marts.all_marts(shop)}
-    return Warehouse(spark, output).store("catalog", profile.catalog(tables))
+    catalog = Warehouse(spark, output).store("catalog", profile.catalog(shop, marts.all_marts(shop)))
+    return catalog.drop("table_description")
 
 
 def reconcile_orders_items(spark: SparkSession, location: str) -> DataFrame:

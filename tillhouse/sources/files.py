@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder named by a path or URI. It need not exist yet, and nothing in it is ever changed or removed."""
+    """A folder named by a path or URI. It need not exist yet, and no file in it is ever changed or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -37,14 +37,20 @@ class Folder:
 
     def create_record(self, name: str, record: dict[str, Any]) -> None:
         """Store a record under a name not yet taken. Readers see all of it or none of it."""
-        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(bytearray(json.dumps(record), "utf-8"))
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.move(draft, f"{self.path}/{name}")
+
+    def move(self, name: str, target: str) -> None:
+        """Give a file or folder that lies here another path, which must not be taken."""
+        path = self._hadoop_path(target)
+        self._system.mkdirs(path.getParent())
+        if self._system.exists(path) or not self._system.rename(self._child(name), path):
+            raise FileExistsError(f"{target} was written by another job")
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

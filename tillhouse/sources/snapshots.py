@@ -1,6 +1,7 @@
 """Minute-stamped Parquet copies of a table, kept so that any earlier load can be audited or restored."""
 
 import re
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import stack
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
-from tillhouse.sources.tables import StoredTable
+
+_PARTITION = "snapshot_id="
 
 
 def snapshot_id_at(moment: datetime) -> str:
@@ -40,35 +42,49 @@ def latest_snapshot(copies: DataFrame) -> DataFrame:
 
 
 class Snapshots:
-    """The snapshots of one table, each in a folder named by its id."""
+    """The snapshots of one table: plain Parquet at ``<path>/snapshot_id=<id>``, which any tool can read.
+
+    Unfinished and replaced copies lie outside that path, in the folder ``aside``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, aside: str):
         self.spark = spark
         self.path = path
+        self.aside = aside
 
     def ids(self) -> list[str]:
-        """Ids of the complete snapshots, oldest first."""
-        return [name for name in Folder(self.spark, self.path).names() if self.table(name).exists()]
+        """Ids of the snapshots, oldest first."""
+        names = Folder(self.spark, self.path).names()
+        return [name.removeprefix(_PARTITION) for name in names if name.startswith(_PARTITION)]
 
     def id_as_of(self, moment: datetime) -> str | None:
         """The last snapshot taken at or before the moment, if there is one."""
         return max((name for name in self.ids() if name <= snapshot_id_at(moment)), default=None)
 
-    def table(self, snapshot_id: str) -> StoredTable:
-        """One snapshot. Replacing it affects no other."""
-        return StoredTable(self.spark, f"{self.path}/{folder_name(snapshot_id)}")
+    def read(self, snapshot_id: str) -> DataFrame:
+        """One snapshot, with exactly the columns that were written."""
+        return self.spark.read.parquet(f"{self.path}/{_PARTITION}{folder_name(snapshot_id)}")
+
+    def write(self, snapshot_id: str, rows: DataFrame) -> None:
+        """Replace whatever the id held, and touch no other. The rows are complete before anything is swapped."""
+        name, attempt = _PARTITION + folder_name(snapshot_id), f"{snapshot_id}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.aside}/draft-{attempt}")
+        current = Folder(self.spark, self.path)
+        if current.has(name):
+            current.move(name, f"{self.aside}/replaced-{attempt}")
+        Folder(self.spark, self.aside).move(f"draft-{attempt}", f"{self.path}/{name}")
 
     def read_all(self) -> DataFrame:
         """Every snapshot's rows, led by their ``snapshot_id``."""
         ids = self.ids()
         if not ids:
             raise FileNotFoundError(f"No snapshot has been taken at {self.path}")
-        return stack(self.table(name).read().select(F.lit(name).alias("snapshot_id"), "*") for name in ids)
+        return stack(self.read(name).select(F.lit(name).alias("snapshot_id"), "*") for name in ids)
 
     def import_copies(self, copies: DataFrame) -> None:
         """Store each ``snapshot_id`` of a frame of full copies as a snapshot of its own."""
+        concurrently(self.spark, lambda name: self.write(name, one_snapshot(copies, name)), snapshot_ids(copies))
 
-        def store(snapshot_id: str) -> None:
-            self.table(snapshot_id).replace(one_snapshot(copies, snapshot_id))
-
-        concurrently(self.spark, store, snapshot_ids(copies))
+    def unused_folders(self) -> list[str]:
+        """The copies that are no snapshot, for whoever decides on retention."""
+        return [f"{self.aside}/{name}" for name in Folder(self.spark, self.aside).names()]

@@ -4,15 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import concurrently, is_single_machine, scratch_folder
+from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.files import Folder
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.tables import Batch, StoredTable
 
 
+class WarehouseConflictError(ValueError):
+    """A job would overwrite figures that another job keeps from other rows."""
+
+
 class Warehouse:
-    """Tables under ``tables/<name>`` and snapshots under ``raw/<table>/<id>``.
+    """Tables under ``tables/<name>`` and snapshots under ``raw/<table>/snapshot_id=<id>``.
 
     Without a location it is a new, empty warehouse in the cluster's shared scratch space. ``grain``, by default
     the setting ``spark.tillhouse.grain``, is the partition size of the dated tables that it creates.
@@ -21,7 +25,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None, grain: str | None = None):
         self.spark = spark
         self.location = (location or scratch_folder(spark)).rstrip("/")
-        self.grain = grain or spark.conf.get("spark.tillhouse.grain", "month" if is_single_machine(spark) else "day")
+        self.grain = grain or spark.conf.get("spark.tillhouse.grain", "month")
 
     def table(self, name: str) -> StoredTable:
         """The table of that name, which need not exist yet. One that is partitioned by date stays so."""
@@ -39,7 +43,7 @@ class Warehouse:
 
     def snapshots(self, table: str) -> Snapshots:
         """The snapshots of a source table."""
-        return Snapshots(self.spark, f"{self.location}/raw/{table}")
+        return Snapshots(self.spark, f"{self.location}/raw/{table}", aside=f"{self.location}/aside/{table}")
 
     def table_names(self) -> list[str]:
         """The tables that have been published."""
