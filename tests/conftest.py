@@ -17,7 +17,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "2m",
             "spark.shuffle.sort.bypassMergeThreshold": "0",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            # Tiny jobs are over before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
+            ),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone that changes its clocks, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
@@ -34,6 +37,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -51,6 +51,14 @@ def write_csv_files(folder, lines):
     return str(folder)
 
 
+def write_files(folder, texts):
+    """Write each text at its path below the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def failing(rows):
     """The same rows, except that a job that computes them fails."""
     return rows.where(F.raise_error(F.lit("simulated failure")).isNull())

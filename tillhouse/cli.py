@@ -33,7 +33,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.locations import open_delivery, open_source
 from tillhouse.sources.metastore import CatalogSchema
 from tillhouse.sources.snapshots import folder_name, snapshot_id_at
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, WarehouseConflictError
 from tillhouse.streaming import queries as streams
 
 Query = Callable[..., DataFrame]
@@ -56,7 +56,7 @@ def run_seed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the six tables of a database, or else of the warehouse, with a folder of CSV files."""
     warehouse = Warehouse(spark, args.warehouse)
     target = Database(spark, args.database) if args.database else warehouse
-    seed(args.source, target, warehouse, strict=args.strict)
+    seed(args.source, target, warehouse, strict=args.strict, keep_extra=args.keep_extra, multiline=args.multiline)
     _show(seeding_report(target, warehouse))
 
 
@@ -134,6 +134,9 @@ def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
         table.compact()
         for folder in table.unused_folders():
             print(folder)
+    for table in SOURCE_TABLES:
+        for folder in warehouse.snapshots(table).unused_folders():
+            print(folder)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -149,7 +152,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if args.rules:
             spark.conf.set(RULES_SETTING, args.rules.read_text(encoding="utf-8"))
         args.run(spark, args)
-    except (QualityError, RejectedLinesError, FileNotFoundError, AnalysisException) as error:
+    except (QualityError, RejectedLinesError, WarehouseConflictError, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -179,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
 
     seeding = command(run_seed)
     seeding.add_argument("--database", help="JDBC URL of the database to fill")
-    seeding.add_argument("--strict", action="store_true", help="fail on any rejected line")
+    seeding.add_argument("--strict", action="store_true", help="fail on any rejected line or file")
+    seeding.add_argument("--keep-extra", action="store_true", help="load columns that a table doesn't have, as text")
+    seeding.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
     now = snapshot_id_at(datetime.now(UTC))
     for run in (run_refresh, run_ingest):
         command(run).add_argument("--snapshot-id", type=folder_name, default=now, help="by default this UTC minute")
