@@ -11,6 +11,7 @@ from tests.helpers import (
     crash_before_publishing,
     frame,
     rows_of,
+    write_files,
     write_shop,
 )
 from tests.messy_shop import messy_tables
@@ -22,9 +23,11 @@ from tillhouse.plans.incremental import deliver
 from tillhouse.plans.ingest import ingest
 from tillhouse.plans.refresh import Refresh
 from tillhouse.quality.checks import QualityError
-from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.parquet import ParquetFolder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, WarehouseConflictError
+from tillhouse.streaming.queries import stream_csv_files, stream_daily_orders
 
 
 def sound_shop(folder, price=10.0, **replaced):
@@ -41,6 +44,12 @@ def sound_shop(folder, price=10.0, **replaced):
     return write_shop(folder, **tables | replaced)
 
 
+def delivery(folder, **lines):
+    """One ``<table>.csv`` for each table's lines."""
+    texts = {f"{table}.csv": "\n".join([",".join(SOURCE_SCHEMAS[table].names), *own]) for table, own in lines.items()}
+    return write_files(folder, texts)
+
+
 def files_of(warehouse):
     return {path: path.stat().st_mtime_ns for path in Path(warehouse.location).rglob("*") if path.is_file()}
 
@@ -192,3 +201,42 @@ def test_a_snapshot_id_that_is_a_path_is_refused_before_anything_is_written(spar
     with pytest.raises(ValueError, match="cannot name"):
         queries.full_refresh(spark, sound_shop(tmp_path / "shop"), warehouse.location, "../elsewhere")
     assert files_of(warehouse) == {}
+
+
+def test_one_warehouse_stays_right_under_a_refresh_deliveries_and_streams(spark, tmp_path, warehouse):
+    def assert_revenue(expected):
+        for name, build in MARTS.items():
+            assert_rows(warehouse.read(name), rows_of(build(Shop(warehouse))))
+        assert sum(row.gross_revenue for row in warehouse.read("mart_daily_orders").collect()) == expected
+
+    def day(name, price, products):
+        order, item = f"{price},2024-01-05 11:00:00,1,1,2,1,{price},1", f"{price},2024-01-05 11:00:00,1,2,1,{price},1"
+        return delivery(tmp_path / "landing" / name, shop_orders=[order], order_items=[item], products=products)
+
+    shop = sound_shop(tmp_path / "shop")
+    queries.full_refresh(spark, shop, warehouse.location)
+    for name, price, revenue in (("monday", 3, 13), ("tuesday", 4, 17)):
+        deliver(warehouse, read_lines(spark, day(name, price, ["1,,Hare"])))
+        assert_revenue(revenue)
+
+    wednesday = day("wednesday", 5, ["1,,Hare", ",,Nameless"])
+    day("wednesday again", 5, ["1,,Hare"])
+    stream_csv_files(spark, str(tmp_path / "landing"), warehouse.location)
+    deliver(warehouse, read_lines(spark, wednesday))
+    with pytest.raises(WarehouseConflictError, match="kept by other jobs"):
+        stream_daily_orders(spark, shop, warehouse.location)
+    assert_revenue(22)
+
+    deliver(warehouse, read_lines(spark, delivery(tmp_path / "late", products=["1,,Hare", "2,,Otter"])))
+    assert rows_of(warehouse.read("products").select("product_name")) == [("Hare",), ("Otter",)]
+    assert_revenue(22)
+
+
+def test_a_delivery_does_not_erase_the_sales_of_a_streamed_mart(spark, tmp_path, warehouse):
+    stream_daily_orders(spark, sound_shop(tmp_path / "shop"), warehouse.location)
+    folder = delivery(tmp_path / "csv", shop_orders=["2,2024-01-05 11:00:00,1,1,1,1,3,1"])
+    with pytest.raises(WarehouseConflictError, match="lacks shop_orders"):
+        deliver(warehouse, read_lines(spark, folder))
+    with pytest.raises(WarehouseConflictError, match="lacks shop_orders"):
+        stream_csv_files(spark, folder, warehouse.location)
+    assert warehouse.read("mart_daily_orders").first().gross_revenue == 10

@@ -15,12 +15,13 @@ from tillhouse.models.shop import Shop
 from tillhouse.models.staging import stage_orders
 from tillhouse.operators.joins import join_lookup, named_by
 from tillhouse.operators.reports import literal_rows
-from tillhouse.schemas import GROWING_TABLES, SESSION_ID
+from tillhouse.operators.reuse import stored
+from tillhouse.schemas import SESSION_ID, SOURCE_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_lines
 from tillhouse.sources.dated import DatedTable, Days, days_of, on_days, whole_months
-from tillhouse.sources.tables import Batch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.tables import Batch, StoredTable
+from tillhouse.sources.warehouse import Warehouse, WarehouseConflictError
 
 # The column that says which day or month a mart's row belongs to.
 PERIODS = {
@@ -28,9 +29,15 @@ PERIODS = {
     "mart_product_items": "item_month",
     "mart_traffic_summary": "session_month",
 }
+SOURCES = {
+    "mart_daily_orders": ("shop_orders", "products"),
+    "mart_product_items": ("order_items", "order_item_refunds", "products"),
+    "mart_traffic_summary": ("website_sessions", "shop_orders"),
+}
 QUARANTINE = "quarantine_delivered_lines"
 
 _DELIVERIES = "deliveries"
+_LEDGER = "delivered_files"
 _FILE = ["source_table", "file_name"]
 
 
@@ -61,65 +68,123 @@ def update_daily_orders(warehouse: Warehouse, previous_orders: DataFrame, shop:
     return changed
 
 
-def deliver(warehouse: Warehouse, lines: DataFrame, tables: Sequence[str] = GROWING_TABLES) -> dict[str, Days]:
+def deliver(
+    warehouse: Warehouse, lines: DataFrame, tables: Sequence[str] = SOURCE_TABLES, streamed: bool = False
+) -> dict[str, Days]:
     """Append the tables' files that aren't loaded yet, and update the stored marts. Returns their rebuilt periods.
 
-    The new lines are stored first, as a numbered batch. If the job stops, the next call finishes that batch
-    before it looks at its own lines, so every file is loaded exactly once.
+    One ledger remembers files by name and content, whether they came in a batch or were ``streamed``. The new lines are
+    stored first, as a numbered batch. If the job stops, the next call finishes that batch before it looks at its own
+    lines, so every file is loaded exactly once. Rows are appended with their ``file_name``.
+
+    A delivery lists all products, and a repeated product doubles its revenue, so only those with a new id are added.
+    The exception is a warehouse without marts whose products all came from the stream: it mirrors the files.
     """
-    inbox, loaded_files = warehouse.table("delivered_lines"), warehouse.table("delivered_files")
+    require_sources_of_marts(warehouse)
+    inbox, ledger = warehouse.table("delivered_lines"), warehouse.table(_LEDGER)
     received = inbox.last_batch(_DELIVERIES)
     resumed = {}
-    if received > loaded_files.last_batch(_DELIVERIES):
+    if received > ledger.last_batch(_DELIVERIES):
         resumed = _load(warehouse, inbox.read(), Batch(_DELIVERIES, received))
 
-    lines = lines.where(F.col("source_table").isin(*tables))
-    if loaded_files.exists():
-        marked = join_lookup(lines, loaded_files.read().withColumn("is_loaded", F.lit(True)), _FILE, "left")
-        lines = marked.where(F.col("is_loaded").isNull()).drop("is_loaded")
+    checked = csv_lines.check_lines(_of_new_files(csv_lines.of_tables(lines, tables), ledger))
+    checked = checked.select(*csv_lines.QUARANTINE_COLUMNS, "fields", "digest", F.lit(streamed).alias("streamed"))
+    if "products" in tables and not (streamed and _mirrors_stream(warehouse)):
+        checked = _without_known_products(checked, warehouse)
     batch = Batch(_DELIVERIES, received + 1)
-    inbox.replace(csv_lines.check_lines(lines), batch)
+    inbox.replace(checked, batch)
     rebuilt = _load(warehouse, inbox.read(), batch)
     return {mart: {*periods, *resumed.get(mart, ())} for mart, periods in rebuilt.items()}
 
 
+def require_sources_of_marts(warehouse: Warehouse) -> None:
+    """Fail if a mart's raw tables are missing: a period rebuilt from new rows alone would lose its earlier sales."""
+    for mart in _stored_marts(warehouse):
+        missing = [table for table in SOURCES[mart] if not warehouse.table(table).exists()]
+        if missing:
+            raise WarehouseConflictError(f"{mart} wasn't built from this warehouse, which lacks {', '.join(missing)}")
+
+
+def _stored_marts(warehouse: Warehouse) -> list[str]:
+    return [mart for mart in PERIODS if warehouse.table(mart).exists()]
+
+
+def _of_new_files(lines: DataFrame, ledger: StoredTable) -> DataFrame:
+    """The lines of one copy of each file that the ledger lacks, with the ``digest`` of its name and content."""
+    if "file_path" not in lines.columns:
+        lines = lines.withColumn("file_path", F.concat_ws("/", *_FILE))
+    digest = F.bit_xor(F.xxhash64(*_FILE, "line_no", "line_text")).alias("digest")
+    files = lines.groupBy("file_path").agg(digest).groupBy("digest").agg(F.min("file_path").alias("file_path"))
+    if ledger.exists():
+        files = files.join(ledger.read(), "digest", "left_anti")
+    return join_lookup(lines, stored(files), ["file_path"])
+
+
+def _mirrors_stream(warehouse: Warehouse) -> bool:
+    if _stored_marts(warehouse):
+        return False
+    if not warehouse.table("products").exists():
+        return True
+    products = warehouse.read("products")
+    all_delivered = "file_name" in products.columns and products.where("file_name IS NULL").isEmpty()
+    return all_delivered and warehouse.read(_LEDGER).where("source_table = 'products' AND NOT streamed").isEmpty()
+
+
+def _without_known_products(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
+    is_product = (F.col("source_table") == "products") & F.col("reason").isNull()
+    listed = checked.where(is_product).withColumn("product_id", F.get("fields", 0).try_cast("long"))
+    new = listed.where(F.col("product_id").isNotNull())
+    if warehouse.table("products").exists():
+        new = new.join(Shop(warehouse).products, "product_id", "left_anti")
+    return checked.where(~is_product).unionByName(new.drop("product_id"))
+
+
 def _load(warehouse: Warehouse, checked: DataFrame, batch: Batch) -> dict[str, Days]:
-    new = Shop(warehouse, tables={table: csv_lines.accepted_rows(checked, table) for table in GROWING_TABLES})
+    delivered = csv_lines.tables_of(checked)
+    rows = {table: csv_lines.accepted_rows(checked, table, "file_name") for table in SOURCE_TABLES}
+    # Told that a table has no new rows, Spark runs no job to look for the periods that they touch.
+    new = Shop(warehouse, tables={table: own if table in delivered else own.limit(0) for table, own in rows.items()})
 
     def update(mart: str) -> tuple[str, Days]:
-        rows, periods = _REBUILDS[mart](warehouse, new)
-        by_period(warehouse, mart).replace_days(rows, periods, batch)
+        rebuilt_rows, periods = _REBUILDS[mart](warehouse, new)
+        by_period(warehouse, mart).replace_days(rebuilt_rows, periods, batch)
         return mart, periods
 
     warehouse.table(QUARANTINE).append(csv_lines.rejected_lines(checked), batch)
-    warehouse.append_raw({table: new.raw(table) for table in csv_lines.tables_of(checked)}, batch)
-    rebuilt = concurrently(warehouse.spark, update, [mart for mart in PERIODS if warehouse.table(mart).exists()])
-    warehouse.table("delivered_files").append(checked.select(*_FILE).distinct(), batch)
+    warehouse.append_raw({table: rows[table] for table in delivered}, batch)
+    rebuilt = concurrently(warehouse.spark, update, _stored_marts(warehouse))
+    warehouse.table(_LEDGER).append(checked.select(*_FILE, "digest", "streamed").distinct(), batch)
     return dict(rebuilt)
 
 
 def _sales_days(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
-    days = days_of(new.orders, "order_date")
+    """A new product also gives a name to the orders that arrived ahead of it."""
+    products = new.products.withColumnRenamed("product_id", "primary_product_id")
+    named = named_by(Shop(warehouse).orders, products, "primary_product_id")
+    days = days_of(new.orders, "order_date") | days_of(named, "order_date")
     shop = _narrowed(warehouse, "shop_orders", days)
     return marts.daily_orders(shop.orders.where(on_days("order_date", days)), shop.products), days
 
 
 def _product_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
-    """A new item also gives a product to the refunds that arrived ahead of it, in whichever month they were issued."""
+    """A new item also gives a product to the refunds that came ahead of it, and a new product a name to its items."""
     whole = Shop(warehouse)
+    items = new.items.unionByName(named_by(whole.items, new.products, "product_id"))
     refunds = new.refunds.unionByName(named_by(whole.refunds, new.items, "order_item_id"))
-    months = days_of(new.items, "item_month") | days_of(refunds, "refund_month")
+    months = days_of(items, "item_month") | days_of(refunds, "refund_month")
     sold = _narrowed(warehouse, "order_items", whole_months(months)).items.where(on_days("item_month", months))
     issued = _narrowed(warehouse, "order_item_refunds", whole_months(months)).refunds
-    return marts.product_items(sold, issued, whole.products, refundable=whole.items), months
+    issued = issued.where(on_days("refund_month", months))
+    return marts.product_items(sold, issued, whole.products, named_by(whole.items, issued, "order_item_id")), months
 
 
 def _traffic_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
     """A new order counts in the month of its session, however old that is."""
-    ordering = named_by(Shop(warehouse).sessions, new.orders, SESSION_ID)
-    months = days_of(new.sessions.unionByName(ordering), "session_month")
-    shop = _narrowed(warehouse, "website_sessions", whole_months(months))
-    return marts.traffic_summary(shop.sessions.where(on_days("session_month", months)), shop.orders), months
+    whole = Shop(warehouse)
+    months = days_of(new.sessions.unionByName(named_by(whole.sessions, new.orders, SESSION_ID)), "session_month")
+    sessions = _narrowed(warehouse, "website_sessions", whole_months(months)).sessions
+    sessions = sessions.where(on_days("session_month", months))
+    return marts.traffic_summary(sessions, named_by(whole.orders, sessions, SESSION_ID)), months
 
 
 _REBUILDS = {

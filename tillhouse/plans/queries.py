@@ -9,7 +9,7 @@ from tillhouse.models import marts
 from tillhouse.models.shop import Shop
 from tillhouse.models.staging import stage_orders
 from tillhouse.plans.build import build_all, create_views
-from tillhouse.plans.incremental import PERIODS, by_period, deliver, update_daily_orders
+from tillhouse.plans.incremental import PERIODS, SOURCES, by_period, deliver, update_daily_orders
 from tillhouse.plans.ingest import extract
 from tillhouse.plans.refresh import Refresh
 from tillhouse.plans.screening import build_from_kept_rows
@@ -77,16 +77,15 @@ def mart_daily_orders_incremental(spark: SparkSession, location: str, output: st
 
 def mart_traffic_incremental(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load the CSV delivery's sessions and orders and update the traffic mart, marking the rebuilt rows."""
-    return _after_delivery(spark, location, output, "mart_traffic_summary", ["website_sessions", "shop_orders"])
+    return _after_delivery(spark, location, output, "mart_traffic_summary")
 
 
 def mart_product_items_incremental(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load the CSV delivery's items and refunds and update the product mart, marking the rebuilt rows."""
-    tables = ["order_items", "order_item_refunds", "products"]
-    return _after_delivery(spark, location, output, "mart_product_items", tables)
+    return _after_delivery(spark, location, output, "mart_product_items")
 
 
-def _after_delivery(spark: SparkSession, location: str, output: str | None, mart: str, tables: list[str]) -> DataFrame:
+def _after_delivery(spark: SparkSession, location: str, output: str | None, mart: str) -> DataFrame:
     """A warehouse that lacks the mart or its raw tables first gets them from the source."""
     shop, warehouse = Shop.open(spark, location), Warehouse(spark, output)
 
@@ -95,7 +94,7 @@ def _after_delivery(spark: SparkSession, location: str, output: str | None, mart
         if not table.exists():
             table.replace(marts.MARTS[name](shop) if name == mart else shop.raw(name))
 
-    concurrently(spark, provide, [mart, *tables])
-    growing = [table for table in tables if table in GROWING_TABLES]
+    concurrently(spark, provide, [mart, *SOURCES[mart]])
+    growing = [table for table in SOURCES[mart] if table in GROWING_TABLES]
     periods = deliver(warehouse, open_delivery(spark, location), growing)[mart]
     return warehouse.read(mart).withColumn("refreshed", on_days(PERIODS[mart], periods))

@@ -29,8 +29,12 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Bring the job's tables up to date with one batch of the stream."""
 
+    def require_fit_warehouse(self) -> None:
+        """Fail if the job would damage what the warehouse holds. Jobs that write only their own tables never do."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with an ``interval`` such as ``5 minutes``, keep running."""
+        self.require_fit_warehouse()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, Batch(self.name, number)))

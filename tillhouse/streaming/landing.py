@@ -4,30 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
-from tillhouse.operators.reuse import cached
+from tillhouse.plans.incremental import QUARANTINE, deliver, require_sources_of_marts
 from tillhouse.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
-from tillhouse.sources import csv_lines
 from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.tables import Batch
 from tillhouse.streaming.job import StreamJob
 
-QUARANTINE = "quarantine_landed_lines"
-
 
 class CsvLanding(StreamJob):
-    """Appends each file's good lines to its raw table, with the ``file_name``, and quarantines the others.
+    """Treats each batch of landed files as a delivery: good lines are appended, bad ones quarantined, marts updated.
 
-    Takes the stream of :func:`tillhouse.sources.csv_files.stream_text`. Files must land complete, by a rename.
+    Takes the stream of :func:`tillhouse.sources.csv_files.stream_text`. Files must land complete, by a rename. Spark
+    reads a path only once, so a file that reuses a name must land in a new subfolder.
     """
 
     name = "csv_landing"
 
+    def require_fit_warehouse(self) -> None:
+        require_sources_of_marts(self.warehouse)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(csv_lines.check_lines(number_lines(rows))) as checked:
-            self.warehouse.table(QUARANTINE).append(csv_lines.rejected_lines(checked), batch)
-            tables = csv_lines.tables_of(checked)
-            accepted = {table: csv_lines.accepted_rows(checked, table, "file_name") for table in tables}
-            self.warehouse.append_raw(accepted, batch)
+        # The ledger of loaded files makes a replayed batch harmless.
+        deliver(self.warehouse, number_lines(rows), streamed=True)
 
     def result(self) -> DataFrame:
         """Per file: its accepted rows, rejected lines and range of ids, counted from the stored tables."""
@@ -37,7 +35,7 @@ class CsvLanding(StreamJob):
                 {"source_table": F.lit(table), "id": F.col(SOURCE_SCHEMAS[table].names[0])}
             )
             for table in SOURCE_TABLES
-            if self.warehouse.table(table).last_batch(self.name) >= 0
+            if self.warehouse.table(table).exists() and "file_name" in self.warehouse.read(table).columns
         ]
         origin = ["source_table", "file_name"]
         return (

@@ -13,14 +13,18 @@ from tillhouse.operators.sequences import with_following
 from tillhouse.schemas import SESSION_ID
 from tillhouse.sources.dated import days_of, widened
 from tillhouse.sources.tables import Batch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, WarehouseConflictError
 from tillhouse.streaming.job import StreamJob
 
 _ORDER_COLUMNS = ("order_id", "ordered_at", SESSION_ID, "gross_revenue")
 
 
 class DailyOrders(StreamJob):
-    """The sales mart. The days that a batch touches are rebuilt with the batch mart's own code."""
+    """The sales mart. The days that a batch touches are rebuilt with the batch mart's own code.
+
+    The job knows only the orders that it has streamed, so it needs a warehouse where no other job keeps orders or this
+    mart. To keep a loaded warehouse current, stream its CSV deliveries instead.
+    """
 
     name = "mart_daily_orders"
 
@@ -28,7 +32,13 @@ class DailyOrders(StreamJob):
         super().__init__(warehouse)
         self.products = staged_products
 
+    def require_fit_warehouse(self) -> None:
+        has = {name: self.warehouse.table(name).exists() for name in ("shop_orders", self.name, "streamed_orders")}
+        if has["shop_orders"] or has[self.name] and not has["streamed_orders"]:
+            raise WarehouseConflictError(f"{self.name} is kept by other jobs here; stream orders to another warehouse")
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.require_fit_warehouse()
         orders = stage_orders(rows)
         received = self.warehouse.dated_table("streamed_orders", "order_date")
         received.append(orders, batch)
