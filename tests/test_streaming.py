@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,13 +15,15 @@ from tests.helpers import (
     crash_before_publishing,
     rows_of,
     write_csv_files,
+    write_shop,
 )
 from tests.messy_shop import messy_tables
 from tillhouse.definitions import sql_definition
+from tillhouse.plans.incremental import QUARANTINE
 from tillhouse.sources.csv_files import stream_text
 from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.streaming import queries
-from tillhouse.streaming.landing import QUARANTINE, CsvLanding
+from tillhouse.streaming.landing import CsvLanding
 from tillhouse.streaming.visits import Visits
 
 VIEWS = ["website_pageviews"]
@@ -124,6 +127,36 @@ def test_later_views_correct_recover_and_withdraw_an_abandoned_cart(spark, wareh
     assert after(("01 10:20", "/thank-you-for-your-order")) == []
 
 
+@pytest.mark.parametrize("job", [queries.stream_visits, queries.stream_cart_abandonment])
+def test_a_very_late_view_and_a_crawler_s_order_read_no_month_in_between(spark, tmp_path, job):
+    bought = "/thank-you-for-your-order"
+    history = [(month, at(f"2024-{month:02}-15 10:00"), 1, "/cart") for month in range(1, 10)]
+    history += [(20, at("2024-08-20 10:00"), 1, bought), (21, at("2024-01-15 10:00"), 2, "/cart")]
+    batch = [(30, at("2024-01-15 10:10"), 2, "/shipping"), (31, at("2024-01-15 10:05"), 1, "/billing")]
+    batch.append((32, at("2024-09-20 10:00"), 1, bought))
+    job(spark, deliver(tmp_path / "feed", "website_pageviews", history), str(tmp_path / "warehouse"))
+
+    # The months in between are made unreadable for the length of the batch.
+    between = {file: file.read_bytes() for file in tmp_path.glob("warehouse/**/period=2024-0[2-7]-01/*.parquet")}
+    for file in between:
+        file.write_bytes(b"unreadable")
+    job(spark, deliver(tmp_path / "feed", "website_pageviews", batch), str(tmp_path / "warehouse"))
+    for file, content in between.items():
+        file.write_bytes(content)
+
+    assert len(between) >= 6
+    result = job(spark, str(tmp_path / "feed"), str(tmp_path / "warehouse"))
+    whole = write_shop(tmp_path / "whole", website_pageviews=history + batch)
+    assert_matches_sql(result, sql_definition(job.__name__), whole)
+
+
+def test_a_late_view_joins_a_visit_that_ends_days_later(spark, warehouse, tmp_path):
+    marathon = [(n, at("2024-01-29") + timedelta(minutes=25 * n), 1, "/a") for n in range(400)]
+    for rows in (marathon, views(("28 23:45", "/b")), views(("30 12:01", "/c"))):
+        visits = queries.stream_visits(spark, deliver(tmp_path / "feed", "website_pageviews", rows), warehouse.location)
+    assert rows_of(visits) == [(1, at("2024-01-28 23:45"), marathon[-1][1], 402, False)]
+
+
 @pytest.mark.parametrize("crashed_table", [QUARANTINE, "website_sessions"])
 def test_each_csv_file_is_loaded_once(spark, messy_shop, warehouse, tmp_path, crashed_table):
     lines, landing = messy_tables(1)["export_lines"], tmp_path / "landing"

@@ -73,12 +73,6 @@ class DatedTable(StoredTable):
         """The rows of those days, read from their partitions alone."""
         return self.read_around(days).where(on_days(self.time, days))
 
-    def read_since(self, day: date | None) -> DataFrame:
-        """The rows of that day and all later ones; none without a day."""
-        first = self._label(day)
-        labels = [label for label in self.current().folders if label == WHOLE_TABLE or label >= first]
-        return self.read(labels).where(F.col(self.time) >= day)
-
     def replace_days(self, rows: DataFrame, days: Days, batch: Batch | None = None) -> None:
         """Put the rows in place of those days' stored rows. A day that gets no rows disappears."""
         labels = self._labels(days)

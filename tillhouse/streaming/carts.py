@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import hour_start, seconds
 from tillhouse.models.staging import stage_pageviews
 from tillhouse.operators.filters import having
-from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.reuse import cached
+from tillhouse.operators.joins import join_lookup, named_by
+from tillhouse.operators.reuse import cached, stored
 from tillhouse.schemas import SESSION_ID
-from tillhouse.sources.dated import DatedTable
+from tillhouse.sources.dated import DatedTable, days_of, widened
 from tillhouse.sources.tables import Batch
 from tillhouse.streaming.job import StreamJob
 
@@ -21,7 +21,8 @@ class AbandonedCarts(StreamJob):
     """One row per abandoned cart, judged on the views so far, and corrected or withdrawn as others arrive.
 
     A cart's hour lies within its own clock hour and the next. So the first and last time of each checkout step
-    per session and clock hour decide every case, and they are all that is remembered.
+    per session and clock hour decide every case, and they are all that is remembered: by day, and the last cart
+    view and purchase also by session. A batch thus finds the hours that it affects, and reads only their days.
     """
 
     name = "abandoned_carts"
@@ -29,30 +30,38 @@ class AbandonedCarts(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         carts = self.warehouse.dated_table(self.name, "cart_at")
         history = self.warehouse.dated_table(f"{self.name}_hours", "hour")
+        by_session = self.warehouse.table(f"{self.name}_sessions")
         with cached(_checkout_hours(stage_pageviews(rows, self.rules))) as arrived:
             history.append(arrived, batch)
+            marks = arrived.select(SESSION_ID, "last_cart", "last_converted", F.lit(batch.number).alias("batch"))
+            by_session.append(marks, batch)
             if carts.exists():
-                _revise(carts, history, arrived, batch)
+                _revise(carts, history, arrived, named_by(by_session.read(), arrived, SESSION_ID), batch)
             else:
-                carts.append(_abandoned(arrived), batch)
+                carts.append(_abandoned(arrived, _purchases(marks, batch)), batch)
 
 
-def _revise(carts: DatedTable, history: DatedTable, arrived: DataFrame, batch: Batch) -> None:
-    """Work out each touched session anew from its ``reach`` on. Before that, a purchase only recovers carts."""
-    reach = (F.min("hour") - seconds(HOUR)).alias("reach")
-    touched = arrived.groupBy(SESSION_ID).agg(reach, (F.count("last_converted") > 0).alias("bought"))
-    buyer = F.when(F.col("last_converted").isNotNull(), F.col(SESSION_ID))
-    first_day, first_buyer = arrived.agg(reach.cast("date"), F.min(buyer)).first()
+def _revise(carts: DatedTable, history: DatedTable, arrived: DataFrame, marks: DataFrame, batch: Batch) -> None:
+    """Judge anew the hours with new views, those just before them, and those of carts that a new purchase recovers."""
+    purchases, deadline = stored(_purchases(marks, batch)), F.col("last_cart") + seconds(HOUR)
+    is_recovered_now = (F.col("bought") > deadline) & ~(F.col("bought_before") > deadline).eqNullSafe(True)
+    recovered = join_lookup(marks, purchases, [SESSION_ID]).where(is_recovered_now)
+    touched = arrived.select(SESSION_ID, F.explode(F.array(F.col("hour") - seconds(HOUR), "hour")).alias("hour"))
+    due = stored(touched.union(recovered.select(SESSION_ID, hour_start("last_cart"))).distinct())
+    days = days_of(due, "hour")
 
-    hours = join_lookup(history.read_since(first_day), touched, [SESSION_ID])
-    judged = _abandoned(hours.where(F.col("hour") >= F.col("reach")))
-    # Session ids rise with time, so these two bounds let Parquet skip the files of old carts.
-    recent = carts.read().where((F.col("cart_at") >= first_day) | (F.col(SESSION_ID) >= first_buyer))
-    in_reach = F.col("cart_at") >= F.col("reach")
-    is_outdated = in_reach | (F.col("bought") & ~F.col("recovered"))
-    with cached(join_lookup(recent, touched, [SESSION_ID]).where(is_outdated)) as outdated:
-        recovered = outdated.where(~in_reach).withColumn("recovered", F.lit(True)).select(*judged.columns)
-        carts.replace_keys(judged.unionByName(recovered), outdated.select(SESSION_ID, "cart_at"), batch)
+    def in_due_hours(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows.withColumn("hour", hour_start("cart_at")), due, [SESSION_ID, "hour"]).drop("hour")
+
+    hours = join_lookup(history.read_days(widened(days, after=1)), due.select(SESSION_ID).distinct(), [SESSION_ID])
+    outdated = in_due_hours(carts.read_days(days)).select(SESSION_ID, "cart_at")
+    carts.replace_keys(in_due_hours(_abandoned(hours, purchases)), outdated, batch)
+
+
+def _purchases(marks: DataFrame, batch: Batch) -> DataFrame:
+    """Per buying session: when it last ``bought``, and when it last had as far as earlier batches knew."""
+    before = F.max(F.when(F.col("batch") < batch.number, F.col("last_converted"))).alias("bought_before")
+    return having(marks, "last_converted").groupBy(SESSION_ID).agg(F.max("last_converted").alias("bought"), before)
 
 
 def _checkout_hours(views: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def _one_row_per_hour(hours: DataFrame) -> DataFrame:
     )
 
 
-def _abandoned(hours: DataFrame) -> DataFrame:
+def _abandoned(hours: DataFrame, purchases: DataFrame) -> DataFrame:
     """Only the last cart view of a clock hour can be abandoned: any other is followed by that one."""
     session = Window.partitionBy(SESSION_ID)
     cart_at = F.col("last_cart")
@@ -86,15 +95,16 @@ def _abandoned(hours: DataFrame) -> DataFrame:
         return F.coalesce(F.col(f"last_{step}") >= cart_at, F.lit(False)) | early_next_hour(step)
 
     furthest_step = F.when(in_time("billing"), "billing").when(in_time("shipping"), "shipping").otherwise("cart")
+    recovered = (F.col("bought") > F.col("cart_at") + seconds(HOUR)).eqNullSafe(True)
     return (
         _one_row_per_hour(hours)
         .select(
             SESSION_ID,
             cart_at.alias("cart_at"),
             furthest_step.alias("furthest_step"),
-            F.coalesce(F.max("last_converted").over(session) > deadline, F.lit(False)).alias("recovered"),
             (cart_at.isNotNull() & ~in_time("converted") & ~early_next_hour("cart")).alias("is_abandoned"),
         )
         .where("is_abandoned")
-        .drop("is_abandoned")
+        .join(purchases, SESSION_ID, "left")
+        .select(SESSION_ID, "cart_at", "furthest_step", recovered.alias("recovered"))
     )

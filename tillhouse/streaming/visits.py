@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import seconds, time_slot
 from tillhouse.operators.filters import having
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import named_by
 from tillhouse.operators.reuse import cached
 from tillhouse.schemas import SESSION_ID
-from tillhouse.sources.tables import Batch
+from tillhouse.sources.dated import Days, days_of, on_days
+from tillhouse.sources.tables import Batch, StoredTable
 from tillhouse.streaming.job import StreamJob
 
 
@@ -17,6 +18,9 @@ class Visits(StreamJob):
 
     No view is kept: those within one slot of ``silence_seconds`` belong to one visit, so a batch is reduced to
     such pieces and merged with the stored visits near them. Even a crawler has only one piece per slot.
+
+    Visits are stored by the day on which they end. A small table of the days that visits have spanned says which later
+    days can hold one within reach of a late view, so no others are read.
     """
 
     name = "visits"
@@ -24,17 +28,23 @@ class Visits(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         table = self.warehouse.dated_table(self.name, "visit_end")
-        if not table.exists():
-            table.append(self._merged(self._pieces(rows)), batch)
-            return
         with cached(self._pieces(rows)) as pieces:
-            reach = (F.min("visit_start") - seconds(self.silence_seconds)).alias("reach")
-            recent = table.read_since(pieces.agg(reach.cast("date")).first()[0])
-            nearby = join_lookup(recent, pieces.groupBy(SESSION_ID).agg(reach), [SESSION_ID])
-            with cached(nearby.where(F.col("visit_end") >= F.col("reach")).drop("reach")) as reopened:
-                merged = self._merged(pieces.unionByName(reopened))
+            near = table.read_days(self._end_days_near(pieces)) if table.exists() else None
+            reopened = pieces.limit(0) if near is None else named_by(near, pieces, SESSION_ID)
+            with cached(self._merged(pieces.unionByName(reopened))) as merged:
+                self._spans.append(_days_spanned(merged), batch)
                 table.replace_keys(merged, reopened.select(SESSION_ID, "visit_end"), batch)
 
+    @property
+    def _spans(self) -> StoredTable:
+        return self.warehouse.table(f"{self.name}_spans")
+
+    def _end_days_near(self, pieces: DataFrame) -> Days:
+        silence = seconds(self.silence_seconds)
+        reach = F.explode(F.array(F.col("visit_start") - silence, F.col("visit_end") + silence))
+        days = days_of(pieces.select(reach.alias("reach")), "reach")
+        return days | days_of(self._spans.read().where(on_days("day", days)), "end_day")
+
     def _pieces(self, views: DataFrame) -> DataFrame:
         return (
             having(views, SESSION_ID, "created_at")
@@ -63,3 +73,10 @@ class Visits(StreamJob):
             )
             .drop("visit")
         )
+
+
+def _days_spanned(visits: DataFrame) -> DataFrame:
+    """Each ``day`` on which some visit ran that lasted until a later ``end_day``."""
+    spans = visits.selectExpr("CAST(visit_start AS DATE) AS day", "CAST(visit_end AS DATE) AS end_day")
+    overnight = spans.where("day < end_day").distinct()
+    return overnight.withColumn("day", F.explode(F.sequence("day", F.col("end_day") - 1)))
