@@ -79,5 +79,5 @@ def stream_refund_alerts(
 def stream_csv_files(
     spark: SparkSession, location: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load the CSV files that land at ``location`` into the raw tables, and report on each file."""
+    """Load the CSV files that land at ``location`` into the raw tables and marts, and report on each file."""
     return CsvLanding(Warehouse(spark, output)).run(stream_text(spark, location), interval)
