@@ -65,6 +65,7 @@ def messy_tables(seed):
     tables = _source_tables(chance)
     tables["order_snapshots"] = _snapshots(chance, tables["shop_orders"])
     tables["export_lines"] = _export_lines(chance, _source_tables(chance))
+    tables["ad_spend"] = _ad_spend(chance)
     return tables
 
 
@@ -132,6 +133,13 @@ def _soiled(chance, rows):
     return chance.sample(rows, len(rows))
 
 
+def _ad_spend(chance):
+    pick = chance.choice
+    tags = (["gsearch", " GSearch", "Été"], ["brand", "Brand ", "unused"], ["ad", "other ad"])
+    lines = [(pick(range(60)), pick(MOMENTS), pick(MOMENTS), *map(pick, tags), n, pick(AMOUNTS)) for n in range(200)]
+    return _soiled(chance, lines)
+
+
 def _snapshots(chance, orders):
     ids = ["20241101_0800", "20250101_0801", "20250115_0000", "20250115_0001"]
     copies = {name: _soiled(chance, chance.sample(orders, len(orders) * 3 // 4)) for name in ids}

@@ -16,7 +16,7 @@ from tests.helpers import (
 )
 from tillhouse.analyses import attribution, funnel, pages, products, queries
 from tillhouse.definitions import sql_definition
-from tillhouse.models.queries import mart_traffic_summary
+from tillhouse.models.marts import traffic_summary
 from tillhouse.models.shop import Shop
 
 EXACT_REPORTS = [
@@ -46,6 +46,7 @@ EXACT_REPORTS = [
     queries.customer_identity,
     queries.channel_traffic_sources,
     queries.channel_campaign_efficiency,
+    queries.channel_return_on_spend,
     queries.channel_device_performance,
     queries.channel_traffic_cube,
     queries.channel_referrer_hosts,
@@ -192,6 +193,7 @@ def test_the_funnel_reads_only_the_columns_that_it_needs(spark, messy_shop, caps
 def test_traffic_figures_take_one_scan_of_the_sessions(spark, messy_shop, capsys, broadcast_bytes):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
-    for query in (mart_traffic_summary, queries.channel_referrer_hosts):
-        query(session, messy_shop).explain("formatted")
-        assert capsys.readouterr().out.count("website_sessions.parquet") == 1
+    shop = Shop.open(session, messy_shop)
+    for report in (traffic_summary(shop.sessions, shop.orders), queries.channel_referrer_hosts(session, messy_shop)):
+        report.explain("formatted")
+        assert len(re.findall("ReadSchema: .*http_referer", capsys.readouterr().out)) == 1

@@ -52,6 +52,12 @@ def small_shop(tmp_path_factory):
             (4, at("2024-02-06 22:00"), 3, 2, 1, 150.0, 30.0),
         ],
         order_item_refunds=[(1, at("2024-02-01 08:00"), 2, 1, 10.0)],
+        ad_spend=[
+            (1, at("2024-01-08"), at("2024-01-07"), "gsearch", "brand", "ad", 3, 99.0),
+            (1, at("2024-01-09"), at("2024-01-07"), "GSearch ", "brand", "ad", 3, 45.0),
+            (2, at("2024-01-09"), at("2024-01-07"), "gsearch", "brand", "ad", None, -5.0),
+            (3, at("2024-03-02"), at("2024-03-01"), "bsearch", None, "ad", 1, 2.0),
+        ],
     )
 
 
@@ -104,6 +110,13 @@ SMALL_SHOP_RESULTS = {
         ("gsearch", "brand", "ad", 2, 1, 60.0, 36.0, 0.5, 30.0, 18.0),
         ("direct", "none", "none", 3, 2, 190.0, 140.0, 2 / 3, 190 / 3, 140 / 3),
     ],
+    reports.channel_return_on_spend: [
+        (JANUARY, "gsearch", "brand", 40.0, 3, 2, 1, 60.0, 36.0, -4.0, 40.0, 1.5),
+        (JANUARY, "direct", "none", 0.0, 0, 1, 1, 40.0, 20.0, 20.0, 0.0, None),
+        (FEBRUARY, "direct", "none", 0.0, 0, 1, 1, 150.0, 120.0, 120.0, 0.0, None),
+        (MARCH, "bsearch", "none", 2.0, 1, 0, 0, 0.0, 0.0, -2.0, None, 0.0),
+        (APRIL, "direct", "none", 0.0, 0, 1, 0, 0.0, 0.0, 0.0, None, None),
+    ],
     reports.channel_device_performance: [
         ("desktop", "new", 2, 1, 60.0, 0.5, 60.0, 30.0),
         ("mobile", "new", 2, 1, 40.0, 0.5, 40.0, 20.0),

@@ -4,6 +4,7 @@ from tests.helpers import assert_matches_definition, assert_matches_sql, rows_of
 from tillhouse.definitions import sql_definition
 from tillhouse.models.shop import Shop
 from tillhouse.operators.reports import literal_rows
+from tillhouse.plans.incremental import SOURCES
 from tillhouse.quality import audits, checks, queries
 from tillhouse.schemas import SOURCE_TABLES
 
@@ -76,3 +77,15 @@ def test_the_catalog_describes_all_fifteen_tables(spark, any_shop, warehouse):
         assert columns.table_description.notna().all()
         assert set(columns.row_count) == {len(rows)}
         assert set(columns.data_type) <= {"bigint", "double", "string", "date", "timestamp_ntz"}
+
+
+def test_lineage_follows_what_the_models_read(spark, messy_shop, warehouse):
+    queries.model_lineage(spark, messy_shop, warehouse.location)
+    tables = {row.table_name: row for row in warehouse.read("lineage").collect()}
+    assert len(tables) == 15 and all(row.description for row in tables.values())
+    assert tables["products"][3:7] == ("", "", "mart_daily_orders,mart_product_items,stg_products", 0)
+    assert tables["stg_pageviews"][3:7] == ("website_pageviews", "website_pageviews", "", 0)
+    assert tables["mart_traffic_summary"][3:7] == ("stg_orders,stg_sessions", "shop_orders,website_sessions", "", 1)
+    assert tables["products"].row_count == len(sql_frame("FROM products", messy_shop))
+    for mart, sources in SOURCES.items():
+        assert (tables[mart].layer, tables[mart].sources) == ("mart", ",".join(sorted(sources)))

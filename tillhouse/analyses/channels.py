@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import referrer_host
-from tillhouse.functions.money import cents
+from tillhouse.functions.labels import ascii_lower, referrer_host
+from tillhouse.functions.money import cents, money_sum, to_the_cent
 from tillhouse.functions.ratios import share_within
+from tillhouse.functions.times import month_of
+from tillhouse.models.staging import SESSION_DEFAULTS
 from tillhouse.models.traffic import audience_by, session_sales, sessions_with_sales, traffic_by
 from tillhouse.operators.cube import distinct_cube
 from tillhouse.operators.distinct import id_masks, join_masks
 from tillhouse.operators.filters import having
+from tillhouse.operators.joins import side_by_side
 from tillhouse.rules import DEFAULT_RULES, ShopRules
 from tillhouse.schemas import SESSION_ID
 
@@ -38,6 +41,36 @@ def campaign_efficiency(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def return_on_spend(ad_spend: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each campaign's monthly cost beside the orders, revenue and profit of the sessions that it brought that month.
+
+    Platforms report a billing line again to correct it, so only its latest report counts. They also respell tags, which
+    are therefore matched without case or outer spaces. Campaigns with only cost or only sessions are listed too.
+    """
+    tags = {
+        name: ascii_lower(F.trim(F.coalesce(name, F.lit(SESSION_DEFAULTS[name]))))
+        for name in ("utm_source", "utm_campaign")
+    }
+    report, campaign = F.struct(*ad_spend.columns), ["report_month", *tags]
+    # Lines without an id can't be told to be corrections, so each distinct one is a group of its own.
+    lines = ad_spend.groupBy("ad_spend_id", F.when(F.isnull("ad_spend_id"), report)).agg(F.max(report).alias("latest"))
+    cost = (
+        lines.select("latest.*")
+        .withColumns({"report_month": month_of("spend_day"), **tags})
+        .groupBy(*campaign)
+        .agg(money_sum("spend_usd").alias("spend"), F.sum("clicks").alias("clicks"))
+    )
+    tagged = _identified(sessions).withColumns({"report_month": F.col("session_month"), **tags})
+    both = side_by_side(campaign, cost, traffic_by(tagged, orders, campaign).drop("conversion_rate")).fillna(0)
+    return both.withColumns({name: to_the_cent(name) for name in ("spend", "revenue", "profit")}).withColumns(
+        {
+            "net_profit": to_the_cent(F.col("profit") - F.col("spend")),
+            "cost_per_order": F.try_divide("spend", "orders"),
+            "return_on_spend": F.try_divide("revenue", "spend"),
+        }
+    )
+
+
 def device_performance(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Conversion, order value and revenue per session by device and visitor type."""
     return (

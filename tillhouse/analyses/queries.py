@@ -166,6 +166,12 @@ def channel_campaign_efficiency(spark: SparkSession, location: str) -> DataFrame
     return channels.campaign_efficiency(shop.sessions, shop.orders)
 
 
+def channel_return_on_spend(spark: SparkSession, location: str) -> DataFrame:
+    """What each campaign cost per month, and whether its sessions earned that back."""
+    shop = Shop.open(spark, location)
+    return channels.return_on_spend(shop.raw("ad_spend"), shop.sessions, shop.orders)
+
+
 def channel_device_performance(spark: SparkSession, location: str) -> DataFrame:
     """Conversion and order value by device and visitor type."""
     shop = Shop.open(spark, location)

@@ -46,6 +46,10 @@ class Shop:
             self._tables[table] = self.source.read(table)
         return self._tables[table]
 
+    def opened_tables(self) -> set[str]:
+        """The raw tables that have been used so far."""
+        return set(self._tables)
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """The six source tables by name."""
         return {table: self.raw(table) for table in SOURCE_TABLES}

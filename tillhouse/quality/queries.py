@@ -9,6 +9,7 @@ from tillhouse.models.shop import Shop
 from tillhouse.operators.joins import stack
 from tillhouse.operators.reuse import materialize
 from tillhouse.quality import audits, checks, profile, reconcile, tracking
+from tillhouse.quality.lineage import lineage
 from tillhouse.schemas import GROWING_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -95,6 +96,13 @@ def table_profile(spark: SparkSession, location: str, output: str | None = None)
     return catalog.drop("table_description")
 
 
+def model_lineage(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store the catalog, and store and return each table's description, parents, dependents and number of tests."""
+    shop, warehouse = Shop.open(spark, location), Warehouse(spark, output)
+    catalog = warehouse.store("catalog", profile.catalog(shop, marts.all_marts(shop)))
+    return warehouse.store("lineage", lineage(shop.source, catalog).coalesce(1))
+
+
 def reconcile_orders_items(spark: SparkSession, location: str) -> DataFrame:
     """Orders that disagree with their item rows."""
     shop = Shop.open(spark, location)

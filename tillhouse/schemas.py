@@ -76,9 +76,20 @@ SOURCE_SCHEMAS = {
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 GROWING_TABLES = tuple(table for table in SOURCE_TABLES if table != "products")
 
-# Beside the source tables: earlier full copies of the order table, and a CSV delivery held line by line.
+# Beside the source tables: earlier full copies of the order table, a CSV delivery held line by line, and the ad
+# platforms' billing lines.
 SCHEMAS = {
     **SOURCE_SCHEMAS,
     "order_snapshots": StructType([StructField("snapshot_id", TEXT), *SOURCE_SCHEMAS["shop_orders"]]),
     "export_lines": _columns(file_name=TEXT, line_no=INTEGER, source_table=TEXT, line_text=TEXT),
+    "ad_spend": _columns(
+        ad_spend_id=INTEGER,
+        reported_at=TIME,
+        spend_day=TIME,
+        utm_source=TEXT,
+        utm_campaign=TEXT,
+        utm_content=TEXT,
+        clicks=INTEGER,
+        spend_usd=AMOUNT,
+    ),
 }
