@@ -30,19 +30,19 @@ def hitting_chances(moves: DataFrame, target: str, group_states: int = GROUP_STA
     is led straight on to where a walk would leave it. Then the chances are filled in backwards. Nothing is iterated to
     a tolerance, so a loop that walks circle a million times costs no more than any other, and zeros stay exact.
 
-    Each round eliminates, side by side, groups of states with no step from one group to another. Those with the fewest
+    Each pass eliminates, side by side, groups of states with no step from one group to another. Those with the fewest
     neighbours go first, which keeps the chain sparse and leaves hubs until their neighbours are gone. A task takes one
     group of about ``group_states`` at most.
     """
     steps = stored(_summed(moves.where(F.col("state") != target).withColumn("weight", F.col("moves").cast("double"))))
-    rounds = []
-    while not rounds or not steps.isEmpty():
+    passes = []
+    while not passes or not steps.isEmpty():
         exits = stored(_exits(steps, _independent_groups(steps, target, group_states)))
-        rounds.append(exits)
+        passes.append(exits)
         steps = stored(_bypassing(steps, exits))
 
     known = []
-    for exits in reversed(rounds):
+    for exits in reversed(passes):
         onward = F.lit(0.0)
         if known:
             exits = join_lookup(exits, stack(known).toDF("next_state", "chance"), ["next_state"], "left")
@@ -60,7 +60,7 @@ def _independent_groups(steps: DataFrame, target: str, group_states: int) -> Dat
     """``state`` and ``group`` of the states to eliminate next.
 
     A state follows its neighbour of lowest degree, or itself, unless its own degree is over twice that one's. It then
-    steps back if a neighbour follows a lower leader. The lowest of all never does, so every round makes progress.
+    steps back if a neighbour follows a lower leader. The lowest of all never does, so every pass makes progress.
     """
     beside = F.when(F.col("next_state") != target, F.col("next_state")).otherwise(F.col("state"))
     ends = [(F.col("state"), F.col("state")), (F.col("state"), beside), (beside, F.col("state"))]
@@ -72,7 +72,7 @@ def _independent_groups(steps: DataFrame, target: str, group_states: int) -> Dat
         seen = join_lookup(pairs, values.toDF("other", "value"), ["other"])
         return seen.groupBy("state").agg(own, F.min("value").alias("lowest"))
 
-    # The hash changes with the neighbours, so that a long chain is cut in new places every round.
+    # The hash changes with the neighbours, so that a long chain is cut in new places every pass.
     lot = F.xxhash64("state", F.bit_xor(F.xxhash64("other")))
     ranks = pairs.groupBy("state").agg(F.struct(F.count("*").alias("degree"), lot.alias("lot"), "state"))
     has_room = F.pmod("own.lot", "lowest.degree") < group_states
