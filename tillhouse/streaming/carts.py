@@ -42,7 +42,7 @@ class AbandonedCarts(StreamJob):
 
 
 def _revise(carts: DatedTable, history: DatedTable, arrived: DataFrame, marks: DataFrame, batch: Batch) -> None:
-    """Judge anew the hours with new views, those just before them, and those of carts that a new purchase recovers."""
+    """Work out anew the hours with new views, those just before them, and those of carts that a purchase recovers."""
     purchases, deadline = stored(_purchases(marks, batch)), F.col("last_cart") + seconds(HOUR)
     is_recovered_now = (F.col("bought") > deadline) & ~(F.col("bought_before") > deadline).eqNullSafe(True)
     recovered = join_lookup(marks, purchases, [SESSION_ID]).where(is_recovered_now)
