@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ID_RANGES = 64
+from tillhouse.session import set_default
 
-_SPLIT_ANY_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+ID_RANGES = 64
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,9 +38,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     It is one lazy plan that reads each side once. Spark broadcasts a lookup that it measures to be small. Otherwise it
     shuffles both sides and cuts the partition of a hot key into pieces, each joined by a task of its own.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_SPLIT_ANY_SKEW, None) is None:
-        settings.set(_SPLIT_ANY_SKEW, "true")
+    set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(_regenerated(lookup), list(keys), how)
 
 

@@ -33,6 +33,12 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_default(spark: SparkSession, setting: str, value: str) -> None:
+    """Tune a session that was made elsewhere, unless its owner has chosen a value."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     """The session that the tables belong to."""
     return next(iter(tables.values())).sparkSession
