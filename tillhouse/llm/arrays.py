@@ -9,7 +9,7 @@ import pyarrow as pa
 
 @dataclass(frozen=True)
 class Ragged:
-    """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
+    """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``. Offsets are 64-bit."""
 
     values: np.ndarray
     offsets: np.ndarray
@@ -33,8 +33,7 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """One binary cell per row."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values.tobytes())]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+        return self._cells().cast(pa.binary())
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -53,8 +52,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        sizes = self.sizes[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
+        return Ragged.from_binary(self._cells().take(rows), self.values.dtype)
 
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the marked values."""
@@ -68,6 +66,10 @@ class Ragged:
         sums[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled], dtype=sums.dtype)
         return sums
 
+    def _cells(self) -> pa.Array:
+        bounds, data = self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where rows of these sizes begin when laid end to end, and where the last one ends."""

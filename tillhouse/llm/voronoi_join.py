@@ -148,7 +148,7 @@ def _join_leaves(leaves: DataFrame, sets: DataFrame, threshold: Fraction, leaf_l
 def _link_leaves(rows: pa.Table, threshold: Fraction) -> pa.Table:
     sets, copies = _sets(rows["shingles"]), rows["copies"].to_numpy()
     lists = rows["tags"].combine_chunks()
-    tags = Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
+    tags = Ragged(lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64))
     partners, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     _, regions = grouped(rows["region"].to_numpy())
     for region in range(len(regions)):
