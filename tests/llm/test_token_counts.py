@@ -36,26 +36,26 @@ def test_odd_rows_are_counted_and_other_columns_pass(spark, tokenizer):
     assert_rows(counted.select("doc_id", "n_tokens", "block"), expected)
 
 
-def test_rounds_of_edits_leave_the_counts_and_trees_of_a_fresh_encoding(spark, tokenizer):
+def test_waves_of_edits_leave_the_counts_and_trees_of_a_fresh_encoding(spark, tokenizer):
     chance, rows, finals = random.Random(3), [], []
     for doc_id in range(400):
         write = chance.choice([prose, awkward])
         text = original = write(chance, chance.choice([0, 5, 120, 400]))
-        rounds = []
+        waves = []
         for _ in range(3):
             starts = sorted(chance.sample(range(len(text) + 1), min(len(text) + 1, chance.randrange(12))))
             limits = [*starts[1:], len(text)]
             ends = [min(start + chance.choice([0, 1, 2, 300]), limit) for start, limit in zip(starts, limits)]
-            rounds.append([(*span, awkward(chance, chance.choice([0, 1, 1, 3, 400]))) for span in zip(starts, ends)])
-            for start, end, replacement in reversed(rounds[-1]):
+            waves.append([(*span, awkward(chance, chance.choice([0, 1, 1, 3, 400]))) for span in zip(starts, ends)])
+            for start, end, replacement in reversed(waves[-1]):
                 text = text[:start] + replacement + text[end:]
-        rows.append((doc_id, original, rounds))
+        rows.append((doc_id, original, waves))
         finals.append(text)
 
-    counted = count_tokens(table(spark, rows, f"doc_id long, text string, rounds array<{EDITS}>"))
+    counted = count_tokens(table(spark, rows, f"doc_id long, text string, waves array<{EDITS}>"))
     for number in range(3):
-        counted = apply_edits(counted, F.col("rounds")[number])
-    for row in counted.drop("rounds").collect():
+        counted = apply_edits(counted, F.col("waves")[number])
+    for row in counted.drop("waves").collect():
         assert (row.text, row.n_tokens) == (finals[row.doc_id], len(tokenizer.encode(finals[row.doc_id])))
         tree, start = CountTree.from_bytes(row.token_tree), 0
         assert (tree.nodes == CountTree.over(tree.leaves).nodes).all()
