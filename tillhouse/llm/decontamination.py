@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.containment_index import ContainmentIndex
-from tillhouse.llm.frames import dealt, parts_needed
+from tillhouse.llm.frames import dealt, parts_needed, use_small_batches
 from tillhouse.llm.words import WHITESPACE_AND_PUNCTUATION, Texts, shingle_sets, slices
 from tillhouse.operators.reuse import materialize
 
@@ -42,6 +42,7 @@ def find_contamination(
     document of just those words. Long texts are searched whole. Repeated documents each give their pairs, and repeated
     items give one. Other columns are ignored, and an empty table on either side gives no rows.
     """
+    use_small_batches(docs)
     found = None
     for matches in _searches(benchmark, threshold, width, miss_chance, block_bytes):
         pairs = docs.select("doc_id", F.inline_outer(matches)).where(F.col("n_shared").isNotNull())
@@ -59,6 +60,7 @@ def drop_contaminated(
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` for which :func:`find_contamination` finds nothing, with all of their columns."""
+    use_small_batches(docs)
     for done, matches in enumerate(_searches(benchmark, threshold, width, miss_chance, block_bytes)):
         docs = (materialize(docs) if done else docs).where(F.size(matches) == 0)
     return docs

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.reuse import materialize
+from tillhouse.session import set_default
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,6 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def use_small_batches(docs: DataFrame) -> None:
+    """Have texts reach Python 8 MB at a time, unless the session says otherwise.
+
+    Each task holds several copies of a batch outside the JVM's heap, which at Spark's 64 MB overruns small executors.
+    """
+    set_default(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def text_or_empty(name: str = "text") -> Column:
     """The text column with null read as empty."""
     return F.coalesce(F.col(name), F.lit(""))

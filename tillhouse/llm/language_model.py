@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.automaton import BackoffAutomaton, NGrams, Smoothing, is_unigram, tokenize
-from tillhouse.llm.frames import dealt, parts_needed, text_or_empty
+from tillhouse.llm.frames import dealt, parts_needed, text_or_empty, use_small_batches
 from tillhouse.llm.tallies import BLOCK_BYTES, add_up, answer_tallies, read_totals, send_tallies
 
 _SCORES = (
@@ -38,6 +38,7 @@ def score_texts(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
+    use_small_batches(docs)
     texts = docs.select(
         F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), text_or_empty().alias("text")
     )

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import use_small_batches
 from tillhouse.llm.license_matcher import LicenseMatcher
 from tillhouse.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from tillhouse.llm.words import slices
@@ -30,6 +31,7 @@ def scan_licenses(
     A null or empty text states nothing. A file with a null repo or path neither inherits nor bequeaths. Repeated rows
     each get their result. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(files)
     matcher = LicenseMatcher(templates, min_similarity)
 
     @F.arrow_udf("license string, similarity double")

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import parts_needed, settle, text_or_empty, unused_name
+from tillhouse.llm.frames import parts_needed, settle, text_or_empty, unused_name, use_small_batches
 from tillhouse.llm.neighbourhoods import neighbourhoods, profile_texts
 from tillhouse.llm.tallies import BLOCK_BYTES
 from tillhouse.llm.voronoi_join import LEAF_TEXTS, join_regions
@@ -41,6 +41,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1] and width must be at least 1")
+    use_small_batches(docs)
     least = Fraction(threshold).limit_denominator(10**6)
     keyed = docs.select("doc_id", _text_key().alias("key"), text_or_empty().alias("text"))
     rows = stored(keyed.select("doc_id", "key", F.octet_length("text").alias("bytes")))

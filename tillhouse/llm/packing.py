@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, offsets_of, ranges
 from tillhouse.llm.bin_completion import BinCompletion
 from tillhouse.llm.bpe import BATCH_BYTES, Encoder, read_tokenizer
-from tillhouse.llm.frames import dealt, parts_needed, text_or_empty
+from tillhouse.llm.frames import dealt, parts_needed, text_or_empty, use_small_batches
 from tillhouse.llm.words import slices
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -22,7 +22,7 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 2,
     tokenizer_path: str | None = None,
-    pieces_per_lot: int = 32_768,
+    pieces_per_lot: int = 10_000,
     steps_per_piece: int = 2,
 ) -> DataFrame:
     """One row per piece of ``docs`` (``doc_id``, ``text``), placed in a sequence of at most ``capacity`` tokens.
@@ -31,17 +31,20 @@ def pack_documents(
     only the first may be shorter. Columns: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0).
 
-    Pieces are dealt by hash into lots of at most about ``pieces_per_lot``, each a fair sample of all lengths, and each
-    lot is packed by bin completion in one task. That is the only shuffle. ``steps_per_piece`` bounds the search.
+    First pieces are dealt by hash into lots of about ``pieces_per_lot``, each a fair sample of their lengths, and each
+    lot is packed by bin completion in one task. The others are full, and go to lots of their own. That is the only
+    shuffle. ``steps_per_piece`` bounds the search.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like any other. Pieces
     of equal length are placed in order of id, so the result doesn't depend on partitioning. Other columns are
     ignored, and no rows give no rows.
     """
+    use_small_batches(docs)
     definition = read_tokenizer(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     # A token takes at least one byte, so this counts no fewer pieces than there are.
-    lots = parts_needed(texts, F.floor(F.octet_length("text") / capacity) + 1, pieces_per_lot)
+    short_lots = texts.count() // pieces_per_lot + 1
+    lots = short_lots + parts_needed(texts, F.floor(F.octet_length("text") / capacity), pieces_per_lot)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
@@ -56,7 +59,10 @@ def pack_documents(
         placed = pieces.drop_columns("lot").append_column("sequence_id", pa.array(sequence * lots + lot[0].as_py()))
         return placed.append_column("offset", pa.array(offset))
 
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("lot", dealt(lots, "doc_id", "piece", "ids"))
+    identity = ("doc_id", "piece", "ids")
+    of_full_pieces = short_lots + dealt(lots - short_lots, *identity)
+    lot = F.when(F.col("piece") == 0, dealt(short_lots, *identity)).otherwise(of_full_pieces)
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("lot", lot)
     return pieces.groupBy("lot").applyInArrow(place, f"{_PIECES}, sequence_id long, offset long")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, ranges, scramble
+from tillhouse.llm.frames import use_small_batches
 from tillhouse.llm.words import WHITESPACE, among, shingles, slices, split_words
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import materialize
@@ -112,6 +113,7 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_count(part) for part in slices(texts)])
 
+    use_small_batches(docs)
     counted = docs.select(
         "doc_id",
         F.col(stratum).cast("string").alias("stratum"),

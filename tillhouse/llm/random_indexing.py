@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, scramble
+from tillhouse.llm.frames import use_small_batches
 from tillhouse.llm.words import Texts, Words, slices, split_words
 
 WORD_ROWS = 2**15
@@ -31,6 +32,7 @@ _LONGEST_OUTLINE = 8
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
     """The table of unit context vectors (8 MB), learned from every ``text`` of ``docs``."""
+    use_small_batches(docs)
     partial = docs.select("text").mapInArrow(_accumulate, _SUMS)
     partial = partial.withColumn("wave", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
     by_wave = partial.groupBy("stripe", "wave").applyInArrow(_add_stripes, _SUMS)

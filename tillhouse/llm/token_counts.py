@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import BATCH_BYTES, Encoder, read_tokenizer
-from tillhouse.llm.frames import with_derived
+from tillhouse.llm.frames import use_small_batches, with_derived
 from tillhouse.llm.words import slices
 
 LEAF_SEGMENTS = 16
@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     A null or empty text has 0 tokens. Texts are counted whole, however long, and repeated rows each on their own.
     Other columns pass through, except that those named like the new ones are replaced. No rows give no rows.
     """
+    use_small_batches(docs)
     definition = read_tokenizer(tokenizer_path)
 
     @F.arrow_udf("n_tokens long, token_tree binary")
@@ -55,6 +56,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
     the edit before. A null replacement deletes; a null array, edit or position changes nothing. A null text is edited
     as an empty one, and stays null without edits. A row whose tree is null is counted anew.
     """
+    use_small_batches(counted)
     definition = read_tokenizer(tokenizer_path)
     names = ["text", "n_reencoded_chars", "n_tokens", "token_tree"]
 
