@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, write_csv_files
+from tests.helpers import assert_matches_sql, assert_rows, frame, rows_of, write_csv_files, write_shop
 from tests.messy_shop import messy_tables
 from tillhouse import cli
 from tillhouse.definitions import sql_definition
@@ -64,14 +64,14 @@ def test_exposed_tables_can_be_queried_by_name_and_serve_as_a_source(spark, mess
 
 
 def test_another_shop_brings_its_own_table_names_and_rules(spark, warehouse, tmp_path):
-    (tmp_path / "csv").mkdir()
-    (tmp_path / "csv/orders.csv").write_text("header\n1,2024-01-05 10:00:00,1,1,2,1,9.50,4.00\n")
-    (tmp_path / "csv/products.csv").write_text("header\n2,2024-01-01 08:00:00,Tin Robot\n")
+    order, product = (1, "2024-01-05 10:00:00", 1, 1, 2, 1, 9.5, 4.0), (2, "2024-01-01 08:00:00", "Tin Robot")
+    shop = write_shop(tmp_path / "shop", products=[product])
+    frame(spark, "shop_orders", [order]).write.parquet(f"{shop}/orders.parquet")
     (tmp_path / "rules.json").write_text('{"product_labels": [[2, "Robot"]]}')
     spark.conf.set("spark.tillhouse.table.shop_orders", "orders")
     try:
-        assert cli.main(["seed", "--source", str(tmp_path / "csv"), "--warehouse", warehouse.location]) == 0
-        assert cli.main(["build", "--rules", str(tmp_path / "rules.json"), "--warehouse", warehouse.location]) == 0
+        places = ["--source", shop, "--warehouse", warehouse.location]
+        assert cli.main(["query", "build_models", "--rules", str(tmp_path / "rules.json"), *places]) == 0
     finally:
         spark.conf.unset("spark.tillhouse.table.shop_orders")
         spark.conf.unset(RULES_SETTING)

@@ -98,7 +98,8 @@ def test_seeding_twice_loads_every_accepted_line_once(spark, url, messy_shop, wa
 
 def test_strict_seeding_drops_no_table_and_lenient_seeding_creates_all(spark, url, warehouse, tmp_path):
     # The last line is deliberately corrupted.
-    lines = [("a.csv", no, "products", text) for no, text in enumerate(["header", "1,,NULL", "x,,"], start=1)]
+    texts = ["product_id,created_at,product_name", "1,,NULL", "x,,"]
+    lines = [("a.csv", no, "products", text) for no, text in enumerate(texts, start=1)]
     folder, database = write_csv_files(tmp_path / "csv", lines), Database(spark, url)
     database.replace("products", spark.range(3))
     with pytest.raises(RejectedLinesError, match="bad_value in product_id"):
