@@ -12,15 +12,16 @@ from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources import Source
 from tillhouse.sources.locations import open_source
 
-# The raw table behind each staging view.
-VIEW_SOURCES = {
-    "stg_orders": "shop_orders",
-    "stg_order_items": "order_items",
-    "stg_order_item_refunds": "order_item_refunds",
-    "stg_products": "products",
-    "stg_sessions": "website_sessions",
-    "stg_pageviews": "website_pageviews",
+# The shop's property for each staging view, and the raw table behind it.
+_MODELS = {
+    "stg_orders": ("orders", "shop_orders"),
+    "stg_order_items": ("items", "order_items"),
+    "stg_order_item_refunds": ("refunds", "order_item_refunds"),
+    "stg_products": ("products", "products"),
+    "stg_sessions": ("sessions", "website_sessions"),
+    "stg_pageviews": ("pageviews", "website_pageviews"),
 }
+VIEW_SOURCES = {view: table for view, (_, table) in _MODELS.items()}
 
 
 class Shop:
@@ -78,16 +79,13 @@ class Shop:
     def pageviews(self) -> DataFrame:
         return staging.stage_pageviews(self.raw("website_pageviews"), self.rules)
 
+    def staged(self, view: str) -> DataFrame:
+        """One staging model by the name of its view."""
+        return getattr(self, _MODELS[view][0])
+
     def staging_models(self) -> dict[str, DataFrame]:
         """The six staging models by the names of their views."""
-        return {
-            "stg_orders": self.orders,
-            "stg_order_items": self.items,
-            "stg_order_item_refunds": self.refunds,
-            "stg_products": self.products,
-            "stg_sessions": self.sessions,
-            "stg_pageviews": self.pageviews,
-        }
+        return {view: self.staged(view) for view in _MODELS}
 
 
 def as_view(name: str, rows: DataFrame) -> DataFrame:

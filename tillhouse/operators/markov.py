@@ -108,6 +108,8 @@ def _exits(steps: DataFrame, groups: DataFrame) -> DataFrame:
 def _bypassing(steps: DataFrame, exits: DataFrame) -> DataFrame:
     """The steps among the states that remain."""
     remaining = join_lookup(steps, exits.select("state").distinct(), ["state"], "left_anti")
+    # Among close-knit states few steps fan out into many, which Spark can't foresee when it sizes the tasks.
+    remaining = remaining.repartition(steps.sparkSession.sparkContext.defaultParallelism, "state", "next_state")
     joined = remaining.join(exits.toDF("next_state", "beyond", "share"), "next_state", "left")
     onward = F.when(F.col("share").isNull(), F.col("next_state")).otherwise(F.col("beyond"))
     weight = F.col("weight") * F.coalesce("share", F.lit(1))

@@ -13,7 +13,7 @@ from tillhouse.operators.reports import literal_rows
 from tillhouse.plans.build import build_mart, create_views
 from tillhouse.plans.ingest import load_snapshot, take_snapshot
 from tillhouse.plans.run_record import Output, RunRecord
-from tillhouse.quality.profile import catalog
+from tillhouse.quality.profile import catalog_of, describe_mart, describe_view
 from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
@@ -51,16 +51,17 @@ class Refresh:
         concurrently(spark, self._ingest, SOURCE_TABLES, self.workers)
 
         shop = Shop(self.warehouse)
-        for view in create_views(shop):
-            if not self._is_built("staging", view):
-                self._finish("staging", view)
-        marts = dict(zip(MARTS, concurrently(spark, lambda name: self._mart(name, shop), MARTS, self.workers)))
-        described = catalog(shop, marts)
-        self.warehouse.replace("catalog", described)
+        views = create_views(shop)
+
+        def build(model: str) -> list[tuple]:
+            return self._view(model, shop) if model in views else self._mart(model, shop)
+
+        described = concurrently(spark, build, [*MARTS, *views], self.workers)
+        self.warehouse.replace("catalog", catalog_of(spark, described))
         self.record.complete()
 
         finished = self.record.finished
-        counted = {entry.table_name: entry.row_count for entry in described.collect()}
+        counted = {table: rows for entries in described for table, *_, rows, _ in entries}
 
         def report(done: Output) -> tuple:
             name = done.table_name
@@ -83,11 +84,18 @@ class Refresh:
             rows = load_snapshot(self.warehouse, table, self.snapshot_id)
             self._finish("raw", table, version=asdict(self.warehouse.table(table).current()), snapshot_rows=rows)
 
-    def _mart(self, name: str, shop: Shop) -> DataFrame:
+    def _view(self, name: str, shop: Shop) -> list[tuple]:
+        entries = describe_view(shop, name)
+        if not self._is_built("staging", name):
+            self._finish("staging", name)
+        return entries
+
+    def _mart(self, name: str, shop: Shop) -> list[tuple]:
         if not self._is_built("mart", name):
             version, failures = build_mart(shop, self.warehouse, name)
             self._finish("mart", name, version=asdict(version), failures=failures)
-        return self.warehouse.table(name).read(version=Version(**self.record.finished["mart", name].version))
+        built = Version(**self.record.finished["mart", name].version)
+        return describe_mart(name, self.warehouse.table(name).read(version=built))
 
     def _is_built(self, layer: str, name: str) -> bool:
         """Whether the model was finished, and no raw table has been loaded again since."""
