@@ -20,7 +20,7 @@ from tillhouse.models.marts import MARTS
 from tillhouse.models.shop import Shop
 from tillhouse.plans import drills, queries
 from tillhouse.plans.incremental import deliver
-from tillhouse.plans.ingest import ingest
+from tillhouse.plans.ingest import ingest, load_snapshot
 from tillhouse.plans.refresh import Refresh
 from tillhouse.quality.checks import QualityError
 from tillhouse.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -240,3 +240,13 @@ def test_a_delivery_does_not_erase_the_sales_of_a_streamed_mart(spark, tmp_path,
     with pytest.raises(WarehouseConflictError, match="lacks shop_orders"):
         stream_csv_files(spark, folder, warehouse.location)
     assert warehouse.read("mart_daily_orders").first().gross_revenue == 10
+
+
+def test_a_table_that_deliveries_have_partitioned_is_refreshed_and_restored(spark, tmp_path, warehouse):
+    shop = sound_shop(tmp_path / "shop")
+    first = rows_of(queries.full_refresh(spark, shop, warehouse.location))
+    deliver(warehouse, read_lines(spark, delivery(tmp_path / "csv", shop_orders=["2,2024-02-05 11:00:00,1,1,1,1,3,1"])))
+    assert rows_of(queries.full_refresh(spark, shop, warehouse.location)) == first
+    warehouse.snapshots("shop_orders").write("empty", frame(spark, "shop_orders", []))
+    load_snapshot(warehouse, "shop_orders", "empty")
+    assert warehouse.read("shop_orders").isEmpty()

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -60,17 +59,14 @@ class Refresh:
         self.warehouse.replace("catalog", catalog_of(spark, described))
         self.record.complete()
 
-        finished = self.record.finished
+        # A raw table is its snapshot read back, so one count serves both.
         counted = {table: rows for entries in described for table, *_, rows, _ in entries}
-
-        def report(done: Output) -> tuple:
-            name = done.table_name
-            rows = finished["raw", name].snapshot_rows if done.layer == "snapshot" else counted[name]
-            return done.layer, name, rows, done.failures, done.failures == 0, done.attempt
-
         return literal_rows(
             spark,
-            map(report, finished.values()),
+            [
+                (done.layer, done.table_name, counted[done.table_name], done.failures, done.failures == 0, done.attempt)
+                for done in self.record.finished.values()
+            ],
             "layer string, table_name string, row_count long, failures long, published boolean, attempt long",
         )
 
@@ -81,8 +77,8 @@ class Refresh:
         loaded = self.record.finished.get(("raw", table))
         # Another job may have replaced the table since the attempt that loaded it.
         if loaded is None or Version(**loaded.version) != self.warehouse.table(table).current():
-            rows = load_snapshot(self.warehouse, table, self.snapshot_id)
-            self._finish("raw", table, version=asdict(self.warehouse.table(table).current()), snapshot_rows=rows)
+            load_snapshot(self.warehouse, table, self.snapshot_id)
+            self._finish("raw", table, self.warehouse.table(table).current())
 
     def _view(self, name: str, shop: Shop) -> list[tuple]:
         entries = describe_view(shop, name)
@@ -93,7 +89,7 @@ class Refresh:
     def _mart(self, name: str, shop: Shop) -> list[tuple]:
         if not self._is_built("mart", name):
             version, failures = build_mart(shop, self.warehouse, name)
-            self._finish("mart", name, version=asdict(version), failures=failures)
+            self._finish("mart", name, version, failures)
         built = Version(**self.record.finished["mart", name].version)
         return describe_mart(name, self.warehouse.table(name).read(version=built))
 
@@ -103,8 +99,8 @@ class Refresh:
         built = self.record.finished.get((layer, name))
         return built is not None and built.attempt >= last_load
 
-    def _finish(self, layer: str, name: str, **details: Any) -> None:
-        output = Output(layer, name, self.record.attempt, **details)
+    def _finish(self, layer: str, name: str, version: Version | None = None, failures: int = 0) -> None:
+        output = Output(layer, name, self.record.attempt, version and asdict(version), failures)
         self.record.add(output)
         log.info("Run %s finished %s %s", self.snapshot_id, layer, name)
         self.on_output(output)

@@ -10,17 +10,13 @@ from tillhouse.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Output:
-    """A finished snapshot, raw table, view or mart.
-
-    ``version`` locates a table's stored rows, and a raw table notes the ``snapshot_rows`` that it was loaded from.
-    """
+    """A finished snapshot, raw table, view or mart. ``version`` locates a table's stored rows."""
 
     layer: str
     table_name: str
     attempt: int
     version: dict[str, Any] | None = None
     failures: int = 0
-    snapshot_rows: int | None = None
 
 
 class RunRecord:
