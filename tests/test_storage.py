@@ -1,5 +1,5 @@
 from datetime import datetime, timedelta, timezone
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from tests.helpers import at, failing, rows_of
 from tillhouse.operators.reports import literal_rows
 from tillhouse.session import scratch_folder, shared_folder
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import Batch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -135,6 +136,20 @@ def test_a_snapshot_is_plain_parquet_that_only_a_finished_rerun_replaces(spark,
     assert snapshots.read("20250102_0800").isEmpty()
 
 
+def test_a_snapshot_is_put_back_when_its_replacement_cannot_be_moved_in(spark, warehouse):
+    snapshots, move = warehouse.snapshots("numbers"), Folder.move
+    snapshots.write("20250101_0800", spark.range(2))
+
+    def move_all_but_drafts(folder, name, target):
+        if name.startswith("draft-"):
+            raise OSError("simulated failure")
+        move(folder, name, target)
+
+    with patch.object(Folder, "move", move_all_but_drafts), pytest.raises(OSError, match="simulated failure"):
+        snapshots.write("20250101_0800", spark.range(5))
+    assert rows_of(snapshots.read("20250101_0800")) == [(0,), (1,)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
     assert scratch_folder(spark) != scratch_folder(spark)

@@ -66,13 +66,21 @@ class Snapshots:
         return self.spark.read.parquet(f"{self.path}/{_PARTITION}{folder_name(snapshot_id)}")
 
     def write(self, snapshot_id: str, rows: DataFrame) -> None:
-        """Replace whatever the id held, and touch no other. The rows are complete before anything is swapped."""
+        """Replace whatever the id held, and touch no other.
+
+        The rows are complete before anything is swapped, and if the swap fails the earlier copy is put back.
+        """
         name, attempt = _PARTITION + folder_name(snapshot_id), f"{snapshot_id}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.aside}/draft-{attempt}")
-        current = Folder(self.spark, self.path)
+        draft, replaced = f"draft-{attempt}", f"replaced-{attempt}"
+        rows.write.parquet(f"{self.aside}/{draft}")
+        current, aside = Folder(self.spark, self.path), Folder(self.spark, self.aside)
         if current.has(name):
-            current.move(name, f"{self.aside}/replaced-{attempt}")
-        Folder(self.spark, self.aside).move(f"draft-{attempt}", f"{self.path}/{name}")
+            current.move(name, f"{self.aside}/{replaced}")
+        try:
+            aside.move(draft, f"{self.path}/{name}")
+        finally:
+            if aside.has(replaced) and not current.has(name):
+                aside.move(replaced, f"{self.path}/{name}")
 
     def read_all(self) -> DataFrame:
         """Every snapshot's rows, led by their ``snapshot_id``."""
