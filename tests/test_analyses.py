@@ -15,9 +15,13 @@ from tests.helpers import (
     write_shop,
 )
 from tillhouse.analyses import attribution, funnel, pages, products, queries
+from tillhouse.analyses.sessions import placed_views, view_order
 from tillhouse.definitions import sql_definition
 from tillhouse.models.marts import traffic_summary
 from tillhouse.models.shop import Shop
+from tillhouse.operators.sequences import split_long
+from tillhouse.rules import DEFAULT_RULES
+from tillhouse.schemas import SESSION_ID
 
 EXACT_REPORTS = [
     queries.biz_revenue_profit,
@@ -102,6 +106,21 @@ def test_a_long_session_may_share_its_path_with_a_short_one(spark, tmp_path):
     assert rows_of(paths.select("sessions")) == [(2,)] * 21
 
 
+def test_long_sessions_with_the_same_moves_in_another_order_are_not_spelled_out(spark, tmp_path):
+    one, other = ["/home", "/cart"] * 20, ["/home", "/shipping"] * 20
+    courses = {1: one + other + one, 2: one + one + other, 3: other + one + one, 4: other + one + one}
+    views = [
+        (number, at("2024-01-01") + timedelta(seconds=number), session, url)
+        for session, urls in courses.items()
+        for number, url in enumerate(urls + ["/home"] * session)
+    ]
+    shop = Shop.open(spark, write_shop(tmp_path, website_pageviews=views))
+    _, long = split_long(placed_views(shop.pageviews), [SESSION_ID], view_order(), limit=10)
+    routes, loners = pages._routes_of_long_sessions(long, DEFAULT_RULES, limit=10)
+    assert rows_of(loners.select(SESSION_ID)) == [(1,), (2,)]
+    assert [(session, path.count(">")) for session, path in rows_of(routes)] == [(3, 120), (4, 120)]
+
+
 def test_the_bridge_s_effects_add_up_to_the_change(spark, usual_shop):
     months = queries.biz_revenue_bridge(spark, usual_shop).dropna().toPandas()
     assert len(months) == 35

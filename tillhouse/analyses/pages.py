@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analyses.sessions import VIEW_COLUMNS, placed_views, view_order, with_outcome
+from tillhouse.analyses.sessions import placed_views, view_order, with_outcome
 from tillhouse.functions.labels import funnel_step
 from tillhouse.functions.times import seconds_between
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.markov import GROUP_STATES, hitting_chances
 from tillhouse.operators.reuse import materialize
-from tillhouse.operators.sequences import LONG_SEQUENCE, following_across_slices, split_long, with_following
+from tillhouse.operators.sequences import LONG_SEQUENCE, SLICE, following_across_slices, split_long, with_following
 from tillhouse.rules import DEFAULT_RULES, ShopRules
 from tillhouse.schemas import SESSION_ID
 
@@ -59,16 +59,16 @@ def top_paths(
 ) -> DataFrame:
     """The ``top`` sequences of funnel steps that two or more sessions share, immediate repeats collapsed."""
     short, long = split_long(placed_views(pageviews), [SESSION_ID], view_order(), limit, census=pageviews)
-    long_turns, loners = _turns_of_long_sessions(long, rules, limit)
+    long_routes, loners = _routes_of_long_sessions(long, rules, limit)
 
     steps = F.transform("course", lambda view: funnel_step(view["pageview_url"], rules))
     changes = F.filter("steps", lambda step, index: ~step.eqNullSafe(F.get("steps", index - 1)))
     routes = (
-        short.unionByName(long_turns)
-        .groupBy(SESSION_ID)
+        short.groupBy(SESSION_ID)
         .agg(F.sort_array(F.collect_list(F.struct(*view_order()))).alias("course"))
         .select(SESSION_ID, steps.alias("steps"))
         .select(SESSION_ID, F.array_join(changes, ">").alias("path"))
+        .unionByName(long_routes)
     )
     paths = materialize(
         with_outcome(routes, orders)
@@ -95,24 +95,35 @@ def _views_per_page(moves: DataFrame) -> DataFrame:
     return moves.groupBy("from_url").agg(F.sum("transitions").alias("pageviews"))
 
 
-def _turns_of_long_sessions(sliced: DataFrame, rules: ShopRules, limit: int) -> tuple[DataFrame, DataFrame]:
-    """One view per step of each long session's path, and apart from them the sessions that are loners.
+def _routes_of_long_sessions(sliced: DataFrame, rules: ShopRules, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The ``path`` of each long session, and apart from them the sessions that are loners.
 
-    A loner's path is longer than any short session's can be, and differs from every other in its length or in a
-    checksum of its moves. It cannot be shared, so it is never spelled out.
+    A loner's path is longer than any short session's can be, and differs from every other in a 64-bit digest of its
+    steps and their places. It cannot be shared, so its stretches are never put together.
     """
-    step = funnel_step(F.col("pageview_url"), rules)
-
-    def turns(views: DataFrame) -> DataFrame:
-        followed = following_across_slices(views, [SESSION_ID], view_order(), step)
-        return followed.where(~step.eqNullSafe(F.col("following")))
-
-    is_loner = (F.col("length") > limit) & (F.count("*").over(Window.partitionBy("length", "checksum")) == 1)
+    stretches = materialize(_stretches(sliced, rules))
+    earlier = Window.partitionBy(SESSION_ID).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stretches.select(SESSION_ID, "stretch", F.size("steps").alias("size"))
+    starts = sizes.withColumn("start", F.zeroifnull(F.sum("size").over(earlier)))
+    digest = F.bit_xor(F.xxhash64("step", F.col("start") + F.col("place")))
+    is_loner = (F.col("length") > limit) & (F.count("*").over(Window.partitionBy("length", "digest")) == 1)
     verdicts = materialize(
-        turns(sliced)
+        stretches.join(starts, [SESSION_ID, "stretch"])
+        .select(SESSION_ID, "start", F.posexplode("steps").alias("place", "step"))
         .groupBy(SESSION_ID)
-        .agg(F.count("*").alias("length"), F.sum(F.pmod(F.hash(step, "following"), 2**16)).alias("checksum"))
+        .agg(F.count("*").alias("length"), digest.alias("digest"))
         .select(SESSION_ID, is_loner.alias("is_loner"))
     )
-    shareable = join_lookup(sliced, verdicts.where("NOT is_loner").select(SESSION_ID), [SESSION_ID])
-    return turns(shareable).select(*VIEW_COLUMNS), verdicts.where("is_loner")
+    shareable = join_lookup(stretches, verdicts.where("NOT is_loner").select(SESSION_ID), [SESSION_ID])
+    in_order = F.sort_array(F.collect_list(F.struct("stretch", F.array_join("steps", ">").alias("path"))))
+    routes = shareable.groupBy(SESSION_ID).agg(F.array_join(in_order["path"], ">").alias("path"))
+    return routes, verdicts.where("is_loner")
+
+
+def _stretches(sliced: DataFrame, rules: ShopRules) -> DataFrame:
+    """Per slice of a long session, as ``stretch``: the ``steps`` that it adds to the path, if any."""
+    stepped = sliced.withColumns({"stretch": F.col(SLICE), "step": funnel_step(F.col("pageview_url"), rules)})
+    followed = following_across_slices(stepped, [SESSION_ID], view_order(), F.col("step"))
+    turns = followed.where(~F.col("step").eqNullSafe(F.col("following")))
+    course = F.sort_array(F.collect_list(F.struct(*view_order(), "step")))
+    return turns.groupBy(SESSION_ID, "stretch").agg(course["step"].alias("steps"))
