@@ -1,6 +1,6 @@
 """Abandoned carts: cart views followed by an hour without a purchase or another look at the cart."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import hour_start, seconds
@@ -65,46 +65,44 @@ def _purchases(marks: DataFrame, batch: Batch) -> DataFrame:
 
 
 def _checkout_hours(views: DataFrame) -> DataFrame:
-    times = {
-        f"{end}_{step}": F.when(F.col("funnel_step") == step, F.col("created_at"))
-        for step in CHECKOUT_STEPS
-        for end in ("first", "last")
-    }
-    placed = having(views, SESSION_ID, "created_at")
-    checkout = placed.where(F.col("funnel_step").isin(*CHECKOUT_STEPS))
-    return _one_row_per_hour(checkout.withColumns({"hour": hour_start("created_at"), **times}))
-
-
-def _one_row_per_hour(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(SESSION_ID, "hour").agg(
-        *[F.min(f"first_{step}").alias(f"first_{step}") for step in CHECKOUT_STEPS],
-        *[F.max(f"last_{step}").alias(f"last_{step}") for step in CHECKOUT_STEPS],
+    """Per session and clock ``hour``: the first and last time of each checkout step."""
+    times = {step: F.when(F.col("funnel_step") == step, F.col("created_at")) for step in CHECKOUT_STEPS}
+    checkout = having(views, SESSION_ID, "created_at").where(F.col("funnel_step").isin(*CHECKOUT_STEPS))
+    return checkout.groupBy(SESSION_ID, hour_start("created_at").alias("hour")).agg(
+        *[F.min(time).alias(f"first_{step}") for step, time in times.items()],
+        *[F.max(time).alias(f"last_{step}") for step, time in times.items()],
+    )
+
+
+def _beside_next_hour(hours: DataFrame) -> DataFrame:
+    """Per session and clock hour: each step's last time in it, and its first in the next.
+
+    Every row also goes to the hour before its own. Unlike a window over the session, that spreads a crawler's hours.
+    """
+    is_own = F.col("hours_back") == 0
+    twice = hours.withColumn("hours_back", F.explode(F.array(F.lit(0), F.lit(1))))
+    return twice.groupBy(SESSION_ID, (F.col("hour") - seconds(HOUR) * F.col("hours_back")).alias("hour")).agg(
+        *[F.max(F.when(is_own, F.col(f"last_{step}"))).alias(f"last_{step}") for step in CHECKOUT_STEPS],
+        *[F.min(F.when(~is_own, F.col(f"first_{step}"))).alias(f"next_{step}") for step in CHECKOUT_STEPS],
     )
 
 
 def _abandoned(hours: DataFrame, purchases: DataFrame) -> DataFrame:
     """Only the last cart view of a clock hour can be abandoned: any other is followed by that one."""
-    session = Window.partitionBy(SESSION_ID)
     cart_at = F.col("last_cart")
     deadline = cart_at + seconds(HOUR)
 
     def early_next_hour(step: str) -> Column:
-        return F.coalesce(F.lead(f"first_{step}").over(session.orderBy("hour")) <= deadline, F.lit(False))
+        return F.coalesce(F.col(f"next_{step}") <= deadline, F.lit(False))
 
     def in_time(step: str) -> Column:
         return F.coalesce(F.col(f"last_{step}") >= cart_at, F.lit(False)) | early_next_hour(step)
 
     furthest_step = F.when(in_time("billing"), "billing").when(in_time("shipping"), "shipping").otherwise("cart")
-    recovered = (F.col("bought") > F.col("cart_at") + seconds(HOUR)).eqNullSafe(True)
-    return (
-        _one_row_per_hour(hours)
-        .select(
-            SESSION_ID,
-            cart_at.alias("cart_at"),
-            furthest_step.alias("furthest_step"),
-            (cart_at.isNotNull() & ~in_time("converted") & ~early_next_hour("cart")).alias("is_abandoned"),
-        )
-        .where("is_abandoned")
-        .join(purchases, SESSION_ID, "left")
-        .select(SESSION_ID, "cart_at", "furthest_step", recovered.alias("recovered"))
+    carts = (
+        _beside_next_hour(hours)
+        .where(cart_at.isNotNull() & ~in_time("converted") & ~early_next_hour("cart"))
+        .select(SESSION_ID, cart_at.alias("cart_at"), furthest_step.alias("furthest_step"))
     )
+    recovered = (F.col("bought") > F.col("cart_at") + seconds(HOUR)).eqNullSafe(True)
+    return join_lookup(carts, purchases, [SESSION_ID], "left").select(*carts.columns, recovered.alias("recovered"))
