@@ -5,13 +5,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, rows_of
 from tests.llm.samples import awkward, documents, odd_documents, prose, table
 from tillhouse.llm import queries
 from tillhouse.llm.bpe import Encoder, read_tokenizer
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.personal_data import redact_personal_data
-from tillhouse.llm.token_counts import CountTree, apply_edits, count_tokens
+from tillhouse.llm.token_counts import CountTree, apply_edits, count_and_edit, count_tokens
 
 EDITS = "array<struct<start: long, end: long, replacement: string>>"
 
@@ -90,6 +90,17 @@ def test_odd_edits_have_a_defined_result(spark, tokenizer):
     assert apply_edits(count_tokens(documents(spark, [])), F.lit(None).cast(EDITS)).collect() == []
 
 
+def test_counting_and_editing_at_once_equals_the_two_steps_with_one_python_worker(spark):
+    choices = [None, [], [None], [(3, 9, " new words ")], [(0, 2, None), (None, 1, "x"), (40, 41, "é")]]
+    rows = [(*row, edits, "clash") for row in odd_documents() for edits in choices]
+    docs = table(spark, rows, f"doc_id long, text string, edits {EDITS}, n_tokens string").coalesce(2)
+    chained = apply_edits(count_tokens(docs).withColumn("n_tokens_before", F.col("n_tokens")), F.col("edits"))
+    at_once = count_and_edit(docs, F.col("edits"))
+    assert_rows(at_once, rows_of(chained.select(*at_once.columns)))
+    assert at_once._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert count_and_edit(docs.limit(0), F.col("edits")).collect() == []
+
+
 def test_counts_before_and_after_redaction(spark, corpus, tokenizer):
     docs = read_table(spark, corpus, "documents").withColumn("before", F.col("text"))
     expected = [

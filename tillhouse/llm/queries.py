@@ -11,7 +11,7 @@ from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.personal_data import RECOGNIZERS, find_personal_data, redaction_edits, spans_of
 from tillhouse.llm.quality_classifier import fit_quality_classifier
 from tillhouse.llm.quality_rules import apply_quality_rules
-from tillhouse.llm.token_counts import apply_edits, count_tokens
+from tillhouse.llm.token_counts import count_and_edit
 from tillhouse.llm.url_filter import UrlRule, judge_urls, looks_unwanted
 
 URL_RULES = (
@@ -26,11 +26,10 @@ URL_RULES = (
 def redacted_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's tokens before and after its personal data is redacted, and how little was encoded twice."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    counted = count_tokens(docs.withColumn("edits", redaction_edits(spans_of(text_or_empty()))))
-    edited = apply_edits(counted.withColumn("before", F.col("n_tokens")), F.col("edits"))
+    edited = count_and_edit(docs.withColumn("edits", redaction_edits(spans_of(text_or_empty()))), F.col("edits"))
     return edited.select(
         "doc_id",
-        F.col("before").alias("n_tokens"),
+        F.col("n_tokens_before").alias("n_tokens"),
         F.size("edits").alias("n_edits"),
         F.col("n_tokens").alias("n_tokens_redacted"),
         "n_reencoded_chars",

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ FULLEST_LEAF = 4 * LEAF_SEGMENTS
 BOUNDARY_CONTEXT = 2
 
 _CHARACTERS, _TOKENS = 0, 1
+_COUNTED = "struct<n_tokens: long, token_tree: binary>"
+_REVISED = "struct<text: string, n_reencoded_chars: long, n_tokens: long, token_tree: binary>"
+_TREE_NAMES = ["n_tokens", "token_tree"]
+_REVISED_NAMES = ["text", "n_reencoded_chars", *_TREE_NAMES]
 
 Edit = tuple[int, int, str]
 
@@ -36,14 +41,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     use_small_batches(docs)
     definition = read_tokenizer(tokenizer_path)
 
-    @F.arrow_udf("n_tokens long, token_tree binary")
+    @F.arrow_udf(_COUNTED)
     def plant(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(definition)
         for texts in batches:
-            trees = [CountTree.over(_leaves(sizes)) for sizes in _segment_sizes(encoder, texts)]
-            yield pa.StructArray.from_arrays(_tree_columns(trees), ["n_tokens", "token_tree"])
+            yield _count_batch(encoder, texts)
 
-    return with_derived(docs, plant("text"), lambda new: {name: new[name] for name in ("n_tokens", "token_tree")})
+    return with_derived(docs, plant("text"), lambda new: {name: new[name] for name in _TREE_NAMES})
 
 
 def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None = None) -> DataFrame:
@@ -58,23 +62,43 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
     """
     use_small_batches(counted)
     definition = read_tokenizer(tokenizer_path)
-    names = ["text", "n_reencoded_chars", "n_tokens", "token_tree"]
 
-    @F.arrow_udf("text string, n_reencoded_chars long, n_tokens long, token_tree binary")
+    @F.arrow_udf(_REVISED)
     def revise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(definition)
         for rows in batches:
-            revised = [_revise(encoder, **row) for row in rows.drop_null().to_pylist()]
-            texts, encoded, trees = zip(*revised) if revised else ((), (), ())
-            columns = [pa.array(texts, pa.string()), pa.array(encoded, pa.int64()), *_tree_columns(trees)]
-            skipped = rows.is_null().to_numpy(zero_copy_only=False)
-            yield pa.StructArray.from_arrays(columns, names).take(pa.array(np.cumsum(~skipped) - 1, mask=skipped))
+            yield _revise_batch(encoder, rows)
 
     # Untouched documents reach Python as nulls.
     touched = (F.size(edits) > 0) | F.col("token_tree").isNull()
     result = revise(F.when(touched, F.struct("text", "token_tree", edits.alias("edits"))))
-    unchanged = {name: F.col(name) for name in names} | {"n_reencoded_chars": F.lit(0)}
-    return with_derived(counted, result, lambda new: {name: F.coalesce(new[name], unchanged[name]) for name in names})
+    return with_derived(counted, result, lambda revised: _after_edits(F.struct(*_TREE_NAMES), revised))
+
+
+def count_and_edit(docs: DataFrame, edits: Column, tokenizer_path: str | None = None) -> DataFrame:
+    """:func:`count_tokens` and then :func:`apply_edits`, with the first count kept as ``n_tokens_before``.
+
+    Chaining the two gives the same rows, odd ones too, but every task then runs two Python workers with a tokenizer
+    each. This needs one.
+    """
+    use_small_batches(docs)
+    definition = read_tokenizer(tokenizer_path)
+
+    @F.arrow_udf(f"counted {_COUNTED}, revised {_REVISED}")
+    def plant_and_revise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(definition)
+        for batch in batches:
+            texts, changes = batch.flatten()
+            counted = _count_batch(encoder, texts)
+            untouched = pc.equal(pc.list_value_length(changes).fill_null(0), 0)
+            columns = [texts, counted.field("token_tree"), changes]
+            rows = pa.StructArray.from_arrays(columns, ["text", "token_tree", "edits"], mask=untouched)
+            yield pa.StructArray.from_arrays([counted, _revise_batch(encoder, rows)], ["counted", "revised"])
+
+    def derive(new: Column) -> dict[str, Column]:
+        return {"n_tokens_before": new["counted"]["n_tokens"]} | _after_edits(new["counted"], new["revised"])
+
+    return with_derived(docs, plant_and_revise(F.struct("text", edits.alias("edits"))), derive)
 
 
 class CountTree:
@@ -141,6 +165,26 @@ class _Region:
     edits: list[Edit] = field(default_factory=list)
 
 
+def _after_edits(counted: Column, revised: Column) -> dict[str, Column]:
+    """The revised columns, or for an untouched document the ones that it had."""
+    unchanged = {"text": F.col("text"), "n_reencoded_chars": F.lit(0)} | {name: counted[name] for name in _TREE_NAMES}
+    return {name: F.coalesce(revised[name], unchanged[name]) for name in _REVISED_NAMES}
+
+
+def _count_batch(encoder: Encoder, texts: pa.Array) -> pa.StructArray:
+    trees = [CountTree.over(_leaves(sizes)) for sizes in _segment_sizes(encoder, texts)]
+    return pa.StructArray.from_arrays(_tree_columns(trees), _TREE_NAMES)
+
+
+def _revise_batch(encoder: Encoder, rows: pa.StructArray) -> pa.StructArray:
+    """Rows of ``(text, token_tree, edits)`` after their edits. Null rows stay null."""
+    revised = [_revise(encoder, **row) for row in rows.drop_null().to_pylist()]
+    texts, encoded, trees = zip(*revised) if revised else ((), (), ())
+    columns = [pa.array(texts, pa.string()), pa.array(encoded, pa.int64()), *_tree_columns(trees)]
+    skipped = rows.is_null().to_numpy(zero_copy_only=False)
+    return pa.StructArray.from_arrays(columns, _REVISED_NAMES).take(pa.array(np.cumsum(~skipped) - 1, mask=skipped))
+
+
 def _revise(
     encoder: Encoder, text: str | None, token_tree: bytes | None, edits: list[dict | None] | None
 ) -> tuple[str | None, int, CountTree]:
