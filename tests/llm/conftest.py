@@ -17,3 +17,20 @@ def large_corpus(data_root):
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+@pytest.fixture
+def bound_rows(monkeypatch):
+    """Makes a job fail if a task hands more than ``most`` rows at once to a module's function."""
+
+    def bound(module, name, most):
+        work = getattr(module, name)
+
+        def bounded(rows, *arguments):
+            if len(rows) > most:
+                raise MemoryError(f"{name} got {len(rows)} rows")
+            return work(rows, *arguments)
+
+        monkeypatch.setattr(module, name, bounded)
+
+    return bound
