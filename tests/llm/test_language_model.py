@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows
 from tests.llm.samples import documents, odd_documents, prose, stored_rows, words_of
-from tillhouse.llm import queries
+from tillhouse.llm import language_model, queries
 from tillhouse.llm.automaton import BackoffAutomaton, NGrams, Smoothing, tokenize
 from tillhouse.llm.language_model import score_texts
 
@@ -49,6 +49,13 @@ def test_the_sharded_automaton_gives_the_formula_s_scores(spark, order):
     assert_rows(scored, plain_scores(rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0, order))
 
 
+def test_the_repeats_of_one_row_all_count_and_are_spread_over_the_blocks(spark, bound_rows):
+    rows = [(None, None)] * 1000 + [(1, "a b a")] * 1000 + [(number, f"a {number % 9} b") for number in range(1000)]
+    bound_rows(language_model, "_score_block", 300)
+    scored = score_texts(documents(spark, rows), F.col("doc_id") == 2, block_bytes=6000)
+    assert_rows(scored, plain_scores(rows, lambda doc_id: doc_id == 2, 2))
+
+
 def test_every_reachable_state_s_probabilities_add_up_to_one():
     tokens = tokenize(pa.array([prose(random.Random(8), 300), "a b a b a c", "unknown"]))
     grams = NGrams(tokens, 3)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.automaton import BackoffAutomaton, NGrams, Smoothing, is_unigram, tokenize
-from tillhouse.llm.frames import dealt, parts_needed, text_or_empty, use_small_batches
+from tillhouse.llm.frames import dealt, text_or_empty, use_small_batches
+from tillhouse.llm.repeats import number_repeats
 from tillhouse.llm.tallies import BLOCK_BYTES, add_up, answer_tallies, read_totals, send_tallies
 
 _SCORES = (
@@ -33,8 +34,9 @@ def score_texts(
     (by add-one unigrams) and ``score`` (by n-grams of up to ``order`` tokens).
 
     A null or empty text is the end token alone, and long texts are scored whole. Repeated rows each train and get a
-    score. A row is trained on unless ``held_out`` is true. With nothing to train on, every token is unknown and scores
-    0. Other columns are ignored, and no rows give no rows. N-grams are told apart by 64-bit hashes.
+    score, and are spread over the blocks if they are many. A row is trained on unless ``held_out`` is true. With
+    nothing to train on, every token is unknown and scores 0. Other columns are ignored, and no rows give no rows.
+    N-grams are told apart by 64-bit hashes.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -42,8 +44,9 @@ def score_texts(
     texts = docs.select(
         F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), text_or_empty().alias("text")
     )
-    n_blocks = parts_needed(texts, F.octet_length("text") + _ROW_BYTES, block_bytes)
-    blocks = texts.withColumn("block", dealt(n_blocks, "doc_id", "text"))
+    texts, size = number_repeats(texts, F.octet_length("text") + _ROW_BYTES, block_bytes)
+    n_blocks = size // block_bytes + 1
+    blocks = texts.withColumn("block", dealt(n_blocks, "doc_id", "text", "copy")).drop("copy")
 
     def tally(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens = tokenize(rows["text"])
