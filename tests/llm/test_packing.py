@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_rows, rows_of
 from tests.llm.samples import documents, odd_documents, stored_rows
-from tillhouse.llm import queries
+from tillhouse.llm import packing, queries
 from tillhouse.llm.bin_completion import BinCompletion
 from tillhouse.llm.packing import pack_documents
 
@@ -72,6 +72,14 @@ def test_odd_rows_are_cut_and_placed_alike_under_any_partitioning(spark, tokeniz
     assert_rows(pack_documents(docs.coalesce(1), capacity=64, pieces_per_lot=2000), rows_of(pieces))
 
 
+def test_the_repeats_of_one_row_are_spread_over_the_lots(spark, tokenizer, bound_rows):
+    rows = [(None, None)] * 1000 + [(1, " a" * 70)] * 1000 + [(number, " b" * (number % 50)) for number in range(1000)]
+    bound_rows(packing, "_places", 300)
+    pieces = pack_documents(documents(spark, rows), capacity=64, pieces_per_lot=200).cache()
+    assert_rows(pieces.drop("sequence_id", "offset"), expected_pieces(tokenizer, rows, 64))
+    filled_sequences(pieces, 64)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, offsets_of, ranges
 from tillhouse.llm.bin_completion import BinCompletion
 from tillhouse.llm.bpe import BATCH_BYTES, Encoder, read_tokenizer
-from tillhouse.llm.frames import dealt, parts_needed, text_or_empty, use_small_batches
+from tillhouse.llm.frames import dealt, text_or_empty, use_small_batches
+from tillhouse.llm.repeats import number_repeats
 from tillhouse.llm.words import slices
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -33,25 +34,27 @@ def pack_documents(
 
     First pieces are dealt by hash into lots of about ``pieces_per_lot``, each a fair sample of their lengths, and each
     lot is packed by bin completion in one task. The others are full, and go to lots of their own. That is the only
-    shuffle. ``steps_per_piece`` bounds the search.
+    shuffle of the ids. ``steps_per_piece`` bounds the search.
 
-    A null or empty text is the end id alone. Repeated rows and rows without an id are packed like any other. Pieces
-    of equal length are placed in order of id, so the result doesn't depend on partitioning. Other columns are
-    ignored, and no rows give no rows.
+    A null or empty text is the end id alone. Repeated rows and rows without an id are packed like any other, and are
+    spread over the lots if they are many. Pieces of equal length are placed in order of id, so the result doesn't
+    depend on partitioning. Other columns are ignored, and no rows give no rows.
     """
     use_small_batches(docs)
     definition = read_tokenizer(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    n_documents = texts.count()
     # A token takes at least one byte, so this counts no fewer pieces than there are.
-    short_lots = texts.count() // pieces_per_lot + 1
-    lots = short_lots + parts_needed(texts, F.floor(F.octet_length("text") / capacity), pieces_per_lot)
+    texts, most_pieces = number_repeats(texts, F.floor(F.octet_length("text") / capacity) + 1, pieces_per_lot)
+    short_lots = n_documents // pieces_per_lot + 1
+    lots = short_lots + (most_pieces - n_documents) // pieces_per_lot + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
         for batch in batches:
             done = 0
             for part in slices(batch["text"], BATCH_BYTES):
-                yield _pieces(batch["doc_id"].slice(done, len(part)), encoder.encode(part), capacity, end_id)
+                yield _pieces(batch.slice(done, len(part)), encoder.encode(part), capacity, end_id)
                 done += len(part)
 
     def place(lot: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
@@ -59,25 +62,26 @@ def pack_documents(
         placed = pieces.drop_columns("lot").append_column("sequence_id", pa.array(sequence * lots + lot[0].as_py()))
         return placed.append_column("offset", pa.array(offset))
 
-    identity = ("doc_id", "piece", "ids")
+    identity = ("doc_id", "piece", "ids", "copy")
     of_full_pieces = short_lots + dealt(lots - short_lots, *identity)
     lot = F.when(F.col("piece") == 0, dealt(short_lots, *identity)).otherwise(of_full_pieces)
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("lot", lot)
+    pieces = texts.mapInArrow(cut, f"{_PIECES}, copy long").withColumn("lot", lot).drop("copy")
     return pieces.groupBy("lot").applyInArrow(place, f"{_PIECES}, sequence_id long, offset long")
 
 
-def _pieces(doc_ids: pa.Array, ids: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
+def _pieces(rows: pa.RecordBatch, ids: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
     counts = ids.sizes // capacity + 1
     document, piece = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
     first_length = (ids.sizes % capacity + 1)[document]
     length = np.where(piece == 0, first_length, capacity)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(document),
+            "doc_id": rows["doc_id"].take(document),
             "piece": piece.astype(np.int32),
             "start": first_length + piece * capacity - length,
             "length": length,
             "ids": Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(length)).to_binary(),
+            "copy": rows["copy"].take(document),
         }
     )
 
