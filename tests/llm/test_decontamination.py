@@ -49,6 +49,22 @@ def test_items_of_every_size_are_found_whole_reworded_or_in_halves(spark, block_
     assert_rows(drop_contaminated(docs, benchmark, block_bytes=block_bytes), rows_of(documents(spark, clean)))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_long_documents(spark):
+    filler = prose(random.Random(18), 2000)
+    rows = [
+        (1, f"{filler} who wrote this poem {filler} name three primes"),
+        (2, f"Yes. {filler} name the three primes, who wrote this"),
+        (3, "YES!"),
+        (4, f"a b c d e f {filler} Name three primes. {filler}"),
+    ]
+    items = [(10, "Who wrote this poem?"), (11, "Name three primes."), (12, "Yes"), (13, "a b c d e f")]
+    docs, benchmark = documents(spark, rows).coalesce(1), table(spark, items, BENCHMARK)
+    pairs = [(1, 10, 1, 1, 1.0), (1, 11, 1, 1, 1.0), (3, 12, 1, 1, 1.0), (4, 11, 1, 1, 1.0), (4, 13, 2, 2, 1.0)]
+    assert_rows(find_contamination(docs, benchmark), pairs)
+    assert_rows(find_contamination(docs, benchmark, min_words=1), [*pairs, (2, 12, 1, 1, 1.0)])
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(2,)])
+
+
 @pytest.mark.parametrize(("miss_chance", "fewest", "most"), [(0.2, 1600, 1950), (1e-6, 2000, 2000)])
 def test_pairs_at_the_threshold_are_missed_no_more_often_than_promised(miss_chance, fewest, most):
     hashes = np.random.default_rng(17).integers(2**64, size=(2000, 404), dtype=np.uint64)

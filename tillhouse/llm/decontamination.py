@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.containment_index import ContainmentIndex
 from tillhouse.llm.frames import dealt, parts_needed, use_small_batches
-from tillhouse.llm.words import WHITESPACE_AND_PUNCTUATION, Texts, shingle_sets, slices
+from tillhouse.llm.words import WHITESPACE_AND_PUNCTUATION, Texts, shingle_sets, slices, split_words
 from tillhouse.operators.reuse import materialize
 
 BENCHMARK_BLOCK_BYTES = 16 * 2**20
@@ -26,6 +26,7 @@ def find_contamination(
     benchmark: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
+    min_words: int = 3,
     miss_chance: float = 1e-6,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
@@ -38,13 +39,14 @@ def find_contamination(
     The corpus is searched in place, without a shuffle. The benchmark is measured and sent to the tasks in blocks of
     about ``block_bytes``, with one pass over the corpus for each.
 
-    Null and wordless texts match nothing, on either side. An item of fewer than ``width`` words matches only a
-    document of just those words. Long texts are searched whole. Repeated documents each give their pairs, and repeated
-    items give one. Other columns are ignored, and an empty table on either side gives no rows.
+    Null and wordless texts match nothing, on either side. An item of fewer than ``width`` words is one shingle, found
+    wherever those words stand in a row. With fewer than ``min_words`` that would be all over the corpus, so it matches
+    only a document of just those words. Long texts are searched whole. Repeated documents each give their pairs, and
+    repeated items give one. Other columns are ignored, and an empty table on either side gives no rows.
     """
     use_small_batches(docs)
     found = None
-    for matches in _searches(benchmark, threshold, width, miss_chance, block_bytes):
+    for matches in _searches(benchmark, threshold, width, min_words, miss_chance, block_bytes):
         pairs = docs.select("doc_id", F.inline_outer(matches)).where(F.col("n_shared").isNotNull())
         # Finishing the earlier passes lets go of their blocks.
         found = pairs if found is None else materialize(found).unionByName(pairs)
@@ -56,18 +58,19 @@ def drop_contaminated(
     benchmark: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
+    min_words: int = 3,
     miss_chance: float = 1e-6,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` for which :func:`find_contamination` finds nothing, with all of their columns."""
     use_small_batches(docs)
-    for done, matches in enumerate(_searches(benchmark, threshold, width, miss_chance, block_bytes)):
+    for done, matches in enumerate(_searches(benchmark, threshold, width, min_words, miss_chance, block_bytes)):
         docs = (materialize(docs) if done else docs).where(F.size(matches) == 0)
     return docs
 
 
 def _searches(
-    benchmark: DataFrame, threshold: float, width: int, miss_chance: float, block_bytes: int
+    benchmark: DataFrame, threshold: float, width: int, min_words: int, miss_chance: float, block_bytes: int
 ) -> Iterator[Column]:
     """For each block of the benchmark, and there is at least one: the array of its matches in ``text``."""
     if not (0 < threshold <= 1 and 0 < miss_chance < 1 and width >= 1):
@@ -76,21 +79,27 @@ def _searches(
     n_blocks = parts_needed(items, F.octet_length("text") + _ITEM_BYTES, block_bytes)
     for block in range(n_blocks):
         own = items.where(dealt(n_blocks, "item_id", "text") == block).toArrow()
-        yield _search(own, threshold, width, miss_chance)
+        yield _search(own, threshold, width, min_words, miss_chance)
 
 
-def _search(items: pa.Table, threshold: float, width: int, miss_chance: float) -> Column:
+def _search(items: pa.Table, threshold: float, width: int, min_words: int, miss_chance: float) -> Column:
     schema = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH)}>>"
-    sets = _shingles(items["text"], width)
-    worded = np.flatnonzero(sets.sizes)
-    if len(worded) == 0:
+    indexes = [
+        (own_width, rows, ContainmentIndex(_shingles(items["text"].take(rows), own_width), threshold, miss_chance))
+        for own_width, rows in _by_width(items["text"], width, min_words)
+    ]
+    if not indexes:
         return F.array().cast(schema)
-    item_ids = items["item_id"].combine_chunks().take(worded)
-    index = ContainmentIndex(sets.take(worded), threshold, miss_chance)
+    item_ids = items["item_id"].combine_chunks()
 
     def matches_in(texts: pa.Array) -> pa.Array:
-        text, item, shared = index.search(_shingles(texts, width))
-        matches = pa.StructArray.from_arrays([item_ids.take(item), index.items.sizes[item], shared], _MATCH)
+        found = []
+        for own_width, rows, index in indexes:
+            text, item, shared = index.search(_shingles(texts, own_width))
+            found.append([text, rows[item], index.items.sizes[item], shared])
+        pairs = np.hstack(found)
+        text, item, size, shared = pairs.take(np.argsort(pairs[0], kind="stable"), axis=1)
+        matches = pa.StructArray.from_arrays([item_ids.take(item), size, shared], _MATCH)
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), matches)
 
     @F.arrow_udf(schema)
@@ -100,5 +109,13 @@ def _search(items: pa.Table, threshold: float, width: int, miss_chance: float) -
     return contained_items("text")
 
 
+def _by_width(items: Texts, width: int, min_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width of shingle that some item with words is searched by, and the rows of those items."""
+    n_words = np.concatenate([split_words(part, WHITESPACE_AND_PUNCTUATION).hashes.sizes for part in slices(items)])
+    widths = np.where((0 < n_words) & (n_words < min_words), width, np.minimum(n_words, width))
+    for own_width in np.unique(widths[widths > 0]).tolist():
+        yield own_width, np.flatnonzero(widths == own_width)
+
+
 def _shingles(texts: Texts, width: int) -> Ragged:
     return shingle_sets(pc.utf8_lower(texts), width, WHITESPACE_AND_PUNCTUATION)
