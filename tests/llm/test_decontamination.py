@@ -3,6 +3,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_rows, rows_of
@@ -49,7 +50,7 @@ def test_items_of_every_size_are_found_whole_reworded_or_in_halves(spark, block_
     assert_rows(drop_contaminated(docs, benchmark, block_bytes=block_bytes), rows_of(documents(spark, clean)))
 
 
-def test_items_shorter_than_a_shingle_are_found_inside_long_documents(spark):
+def test_items_shorter_than_a_shingle_are_found_inside_long_documents(spark, tmp_path):
     filler = prose(random.Random(18), 2000)
     rows = [
         (1, f"{filler} who wrote this poem {filler} name three primes"),
@@ -64,6 +65,10 @@ def test_items_shorter_than_a_shingle_are_found_inside_long_documents(spark):
     assert_rows(find_contamination(docs, benchmark, min_words=1), [*pairs, (2, 12, 1, 1, 1.0)])
     assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(2,)])
 
+    pq.write_table(docs.select("doc_id", "text").toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(benchmark.toArrow(), tmp_path / "benchmark.parquet")
+    assert_matches_definition(spark, queries.benchmark_leaks, str(tmp_path))
+
 
 @pytest.mark.parametrize(("miss_chance", "fewest", "most"), [(0.2, 1600, 1950), (1e-6, 2000, 2000)])
 def test_pairs_at_the_threshold_are_missed_no_more_often_than_promised(miss_chance, fewest, most):
