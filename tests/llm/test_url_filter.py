@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -57,6 +58,28 @@ def test_a_huge_host_gives_a_small_tree_that_counts_every_page(spark):
     assert rows_of(judged) == [("/w/*", 30_000, "block", 30_000)]
 
 
+def test_a_small_bad_section_is_blocked_however_large_its_host(spark):
+    number = F.col("id")
+    small = F.concat(F.lit("s"), F.char(ord("f") + F.floor(number / 40)))
+    section = F.when(number < 40, "casino").when(number < 840, small).otherwise("news")
+    urls = spark.range(50_000).select(number.alias("page_id"), F.concat_ws("/", F.lit("http://h"), section, number))
+    judged = judge_urls(urls.toDF("page_id", "url"), F.col("page_id") < 40).where("verdict = 'block'")
+    assert rows_of(judged.groupBy("template", "n_labelled").count()) == [("/casino/{n}", 40, 40)]
+
+
+def test_a_tree_split_over_tasks_gives_the_templates_of_the_whole(spark):
+    chance = random.Random(5)
+    paths = ["/".join(chance.choices("ghijé", k=chance.randrange(4))) for _ in range(120)]
+    paths += [f"wide/{'x' * n}" for n in range(1, 200)]
+    seen = []
+    for host, path in ((host, path) for host in "ab" for path in dict.fromkeys(paths)):
+        share = chance.choice([None, 0.02, 0.02, 0.5, 0.98, 0.98])
+        seen += [(f"http://{host}/{path}", share and chance.random() < share) for _ in range(chance.randrange(1, 20))]
+    whole = judge_urls(pages(spark, seen), F.col("bad"))
+    assert {"*2", "*3"} <= {row.template.split("/")[-1] for row in whole.collect() if row.path.startswith("/wide/")}
+    assert_rows(judge_urls(pages(spark, seen), F.col("bad"), leaves_per_task=6), rows_of(whole))
+
+
 def test_odd_urls_are_split_and_the_longest_rule_wins(spark):
     long_path = "/a" * 20_000
     cases = [

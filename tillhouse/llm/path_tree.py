@@ -8,35 +8,43 @@ from dataclasses import dataclass, field
 DIFFERENT_ABOVE = 6.635
 PRIOR_PAGES = 4.0
 PRIOR_BAD_SHARE = 0.2
+# A group of more segments is written as a wildcard. That shortens its name and changes no verdict.
+LISTED_SEGMENTS = 32
+
+ANY_SEGMENT = "*"
+# Closes every path, so that the pages at a folder are judged apart from those below it. No segment holds a slash.
+END = "/"
 
 
 @dataclass
 class Branch:
-    """A path segment, or several merged ones, with the labelled pages at and below it."""
+    """A path segment, or the first of several merged ones, with the labelled pages at and below it."""
 
-    segments: list[str]
+    segment: str
     bad: int = 0
     good: int = 0
-    children: list["Branch"] = field(default_factory=list)
+    children: dict[str, "Branch"] = field(default_factory=dict)
     paths: list[Sequence[str]] = field(default_factory=list)
 
     def absorb(self, other: "Branch") -> None:
         """Take over the other branch's pages, folding children of the same name into each other."""
-        self.bad += other.bad
-        self.good += other.good
-        self.paths += other.paths
-        named = {child.segments[0]: child for child in self.children}
-        for child in other.children:
-            if child.segments[0] in named:
-                named[child.segments[0]].absorb(child)
-            else:
-                self.children.append(child)
+        for own, theirs in list(self._in_common(other)):
+            own.bad += theirs.bad
+            own.good += theirs.good
+            own.paths += theirs.paths
+            for segment, child in theirs.children.items():
+                own.children.setdefault(segment, child)
 
     def resembles(self, other: "Branch") -> bool:
         """Whether no test tells the two apart, here or in any part that they have in common."""
-        named = {child.segments[0]: child for child in self.children}
-        common = [(named[child.segments[0]], child) for child in other.children if child.segments[0] in named]
-        return _g_statistic(self, other) <= DIFFERENT_ABOVE and all(own.resembles(theirs) for own, theirs in common)
+        return all(_g_statistic(own, theirs) <= DIFFERENT_ABOVE for own, theirs in self._in_common(other))
+
+    def _in_common(self, other: "Branch") -> Iterator[tuple["Branch", "Branch"]]:
+        pairs = [(self, other)]
+        while pairs:
+            own, theirs = pairs.pop()
+            yield own, theirs
+            pairs += [(own.children[name], child) for name, child in theirs.children.items() if name in own.children]
 
 
 @dataclass(frozen=True)
@@ -49,46 +57,71 @@ class Template:
     bad_share: float
 
 
-# Closes every path, so that the pages at a folder are judged apart from those below it. No segment holds a slash.
-_END = "/"
+def learn_templates(
+    paths: Iterable[tuple[Sequence[str], int, int]],
+    depth: int = 0,
+    pattern: str = "",
+    prior: float = PRIOR_BAD_SHARE,
+    labelled_above: int = 0,
+) -> Iterator[Template]:
+    """The templates of a host, from its generalised paths as ``(segments, bad pages, good pages)``.
 
+    A branch's share is drawn towards its parent's. One with the very same labels adds no evidence to it.
 
-def learn_templates(paths: Iterable[tuple[Sequence[str], int, int]]) -> Iterator[Template]:
-    """The templates of a host, from its generalised paths as ``(segments, bad pages, good pages)``."""
-    root = Branch([""])
+    To learn one branch alone, give its ``depth`` and ``pattern``, and its parent's share and labelled pages.
+    """
+    root = Branch("")
     for segments, bad, good in paths:
-        chain = Branch([_END], bad, good, paths=[segments])
-        for segment in reversed(["", *segments]):
-            chain = Branch([segment], bad, good, [chain])
+        chain = Branch(END, bad, good, paths=[segments])
+        for segment in reversed(["", *segments[depth:]]):
+            chain = Branch(segment, bad, good, {chain.segment: chain})
         root.absorb(chain)
-    return _templates(root, "", PRIOR_BAD_SHARE, 0)
 
-
-def _templates(branch: Branch, pattern: str, prior: float, labelled_above: int) -> Iterator[Template]:
-    """A branch's share is drawn towards its parent's. One with the very same labels adds no evidence to it."""
-    labelled = branch.bad + branch.good
-    share = prior if labelled == labelled_above else (branch.bad + PRIOR_PAGES * prior) / (labelled + PRIOR_PAGES)
-    if branch.paths:
-        yield Template(pattern or "/", branch.paths, labelled, share)
-    for child in _merged(branch.children):
-        name = child.segments[0] if len(child.segments) == 1 else f"({'|'.join(sorted(child.segments))})"
-        yield from _templates(child, pattern if name == _END else f"{pattern}/{name}", share, labelled)
-
-
-def _merged(siblings: list[Branch]) -> list[Branch]:
-    """Best known first, each branch joins the closest one that it resembles. Unlabelled branches stay on their own."""
+    waiting = [(root, pattern, prior, labelled_above)]
+    while waiting:
+        branch, pattern, prior, labelled_above = waiting.pop()
+        labelled = branch.bad + branch.good
+        share = prior if labelled == labelled_above else (branch.bad + PRIOR_PAGES * prior) / (labelled + PRIOR_PAGES)
+        if branch.paths:
+            yield Template(pattern or "/", branch.paths, labelled, share)
+        siblings = sorted(branch.children.values(), key=lambda child: (-child.bad - child.good, child.segment))
+        for _, group, name in merge_siblings(siblings):
+            if name is not None:
+                waiting.append((group, pattern if name == END else f"{pattern}/{name}", share, labelled))
+
+
+def merge_siblings(siblings: Iterable[Branch]) -> Iterator[tuple[str, Branch, str | None]]:
+    """Given best known first, each branch joins the closest one that it resembles. Unlabelled ones stay on their own.
+
+    Yields each segment with its group, and the first of a group with the group's name once it is complete. Only the
+    groups are held, so the siblings may be a stream. Wildcards after the first are numbered: ``*``, ``*2``, ``*3``.
+    """
     groups: list[Branch] = []
-    apart = []
-    for branch in sorted(siblings, key=lambda branch: (-branch.bad - branch.good, branch.segments)):
-        if branch.segments == [_END] or branch.bad + branch.good == 0:
-            apart.append(branch)
-        elif similar := [group for group in groups if group.resembles(branch)]:
-            closest = min(similar, key=lambda group: _g_statistic(group, branch))
-            closest.absorb(branch)
-            closest.segments += branch.segments
+    members: dict[str, list[str]] = {}
+    wildcards: dict[str, str] = {}
+    for branch in siblings:
+        group = branch
+        if branch.segment == END or branch.bad + branch.good == 0:
+            yield branch.segment, group, branch.segment
+        elif similar := [other for other in groups if other.resembles(branch)]:
+            group = min(similar, key=lambda other: _g_statistic(other, branch))
+            group.absorb(branch)
+            if len(members[group.segment]) <= LISTED_SEGMENTS:
+                members[group.segment].append(branch.segment)
+            yield branch.segment, group, None
         else:
             groups.append(branch)
-    return groups + apart
+            members[branch.segment] = [branch.segment]
+        if branch.segment == ANY_SEGMENT:
+            wildcards[group.segment] = ANY_SEGMENT
+
+    for group in groups:
+        names = sorted(members[group.segment])
+        if len(names) > LISTED_SEGMENTS:
+            name = wildcards.setdefault(group.segment, f"{ANY_SEGMENT}{len(wildcards) + 1 if wildcards else ''}")
+        else:
+            name = names[0] if len(names) == 1 else f"({'|'.join(names)})"
+        yield group.segment, group, name
 
 
 def _g_statistic(one: Branch, other: Branch) -> float:

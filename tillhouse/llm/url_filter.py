@@ -4,12 +4,12 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import text_or_empty
-from tillhouse.llm.path_tree import learn_templates
+from tillhouse.llm.host_trees import LEAVES_PER_TASK, host_templates
+from tillhouse.llm.path_tree import ANY_SEGMENT
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import stored
 
@@ -31,8 +31,7 @@ UNWANTED_WORDS = (
 )
 MAX_SYMBOL_SHARE = 0.08
 
-_ANY_SEGMENT, _ANY_TAIL = "*", "**"
-_TEMPLATES = "host string, general array<string>, template string, n_labelled long, bad_share double"
+_ANY_TAIL = "**"
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,8 @@ def judge_urls(
     rules: Sequence[UrlRule] = (),
     min_purity: float = 0.8,
     min_pages: int = 5,
-    min_share: float = 0.001,
     max_depth: int = 16,
+    leaves_per_task: int = LEAVES_PER_TASK,
 ) -> DataFrame:
     """A ``verdict``, allow or block, for each row of ``pages`` (``page_id``, ``url``).
 
@@ -60,9 +59,9 @@ def judge_urls(
     is its rule's verdict, or else ``unwanted``: true, false or null where unknown, such as :func:`looks_unwanted`.
 
     Templates are learned per ``host``. Numbers and hex ids in a ``path`` become placeholders. Segments and then whole
-    paths with fewer than ``min_pages`` pages or ``min_share`` of the host's become wildcards, as does whatever lies
-    below ``max_depth``. All pages still count, but the tree that one task merges and smooths has at most about
-    ``2 / min_share`` leaves, however large the host.
+    paths with fewer than ``min_pages`` pages become wildcards, as does whatever lies below ``max_depth``. Any other
+    branch is merged only with those whose labels resemble its own, however large the host. A tree of more than
+    ``leaves_per_task`` leaves is split over tasks, which changes no result.
 
     A null URL or one without ``://`` has an empty host and path, and is judged with the others like it. Long URLs are
     read whole. Repeated rows each count and get a verdict. Other columns are ignored, and no rows give no rows.
@@ -77,9 +76,9 @@ def judge_urls(
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good")
     )
-    shapes = stored(_generalised(shapes, min_pages, min_share))
+    shapes = stored(_generalised(shapes, min_pages))
     leaves = shapes.groupBy("host", "general").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    templates = leaves.groupBy("host").applyInArrow(_learn_host, _TEMPLATES)
+    templates = host_templates(leaves, leaves_per_task)
     by_shape = join_lookup(shapes.select("host", "shape", "general"), templates, ["host", "general"])
 
     learned = F.when(F.col("bad_share") >= min_purity, "block").otherwise("allow")
@@ -119,35 +118,18 @@ def _shape(path: Column, max_depth: int) -> Column:
     return F.when(too_deep, F.array_append(F.slice(segments, 1, max_depth), _ANY_TAIL)).otherwise(segments)
 
 
-def _generalised(shapes: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _generalised(shapes: DataFrame, min_pages: int) -> DataFrame:
     """Adds ``general``: the shape with wildcards for its rare segments, and for its whole tail if it is still rare."""
-    hosts = shapes.groupBy("host").agg(F.greatest(F.lit(min_pages), min_share * F.sum("pages")).alias("enough"))
-    shapes = join_lookup(shapes, hosts, ["host"])
 
     def with_support(rows: DataFrame, keys: list[str]) -> DataFrame:
         return join_lookup(rows, rows.groupBy(*keys).agg(F.sum("pages").alias("support")), keys, "left")
 
-    common = F.col("support") >= F.col("enough")
+    common = F.col("support") >= min_pages
     segments = stored(shapes.select("*", F.posexplode_outer("shape").alias("depth", "segment")))
-    named = F.struct("depth", F.when(common, F.col("segment")).otherwise(_ANY_SEGMENT).alias("name"))
+    named = F.struct("depth", F.when(common, F.col("segment")).otherwise(ANY_SEGMENT).alias("name"))
     names = F.sort_array(F.collect_list(F.when(F.col("depth").isNotNull(), named)))["name"].alias("general")
     paths = with_support(segments, ["host", "depth", "segment"]).groupBy(*shapes.columns).agg(names)
 
     head = F.array_append(F.slice("general", 1, 1), _ANY_TAIL)
     general = F.when(common | (F.size("general") <= 1), F.col("general")).otherwise(head)
     return with_support(paths, ["host", "general"]).select("host", "shape", general.alias("general"), "bad", "good")
-
-
-def _learn_host(leaves: pa.Table) -> pa.Table:
-    host = leaves["host"][0].as_py()
-    paths = zip(*(leaves[name].to_pylist() for name in ("general", "bad", "good")))
-    rows = [(path, template) for template in learn_templates(paths) for path in template.paths]
-    return pa.table(
-        {
-            "host": [host] * len(rows),
-            "general": pa.array([path for path, _ in rows], pa.list_(pa.string())),
-            "template": [template.pattern for _, template in rows],
-            "n_labelled": [template.n_labelled for _, template in rows],
-            "bad_share": [template.bad_share for _, template in rows],
-        }
-    )
