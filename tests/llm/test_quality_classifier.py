@@ -11,7 +11,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.network import best_temperature, fit_network
 from tillhouse.llm.quality_classifier import fit_quality_classifier
-from tillhouse.llm.random_indexing import CONTEXT_DIMENSIONS, context_vectors, pool
+from tillhouse.llm.random_indexing import CONTEXT_DIMENSIONS, WORD_ROWS, context_vectors, pool
 
 LABELS = "doc_id long, quality int"
 
@@ -25,6 +25,24 @@ def test_words_in_the_same_company_get_the_same_vector(spark):
     assert (context_vectors(documents(spark, enumerate(texts * 3)).coalesce(1)) == vectors).all()
 
 
+def test_the_share_of_distinct_words_covers_the_whole_text_and_does_not_fall_with_its_length():
+    unlike = [f"w{number}" for number in range(300_000)]
+    texts = [" ".join(unlike), None, "a b a c", "", "a", " ".join(unlike[:150_000] + ["same"] * 150_000)]
+    vectors = np.zeros((WORD_ROWS, CONTEXT_DIMENSIONS), np.float32)
+    assert pool(pa.array(texts), vectors)[:, -3] == pytest.approx([1, 0, 0.75, 0, 1, 0.5], abs=0.005)
+    assert not pool(pa.array([None, ""], pa.string()), vectors).any()
+
+
+def test_a_clean_text_of_book_length_is_kept_and_a_repetitive_one_is_not(spark, large_corpus):
+    docs, labels = (read_table(spark, large_corpus, name) for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id").where("lang = 'en'")
+    book = "\n".join(row.text for row in good.orderBy("doc_id").select("text").collect())
+    assert len(book.split()) > 300_000
+    loop = " ".join(book.split()[:10] * 30_000)
+    kept = fit_quality_classifier(docs, labels).keep_good(documents(spark, [(1, book), (2, loop)]))
+    assert rows_of(kept.select("doc_id")) == [(1,)]
+
+
 def test_the_network_learns_what_no_line_separates_and_knows_its_noise():
     chance = np.random.default_rng(13)
     points = chance.normal(size=(12_000, 2))

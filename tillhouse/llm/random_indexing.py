@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, scramble
+from tillhouse.llm.arrays import Ragged, offsets_of, ranges, run_starts, scramble
 from tillhouse.llm.frames import use_small_batches
 from tillhouse.llm.words import Texts, Words, slices, split_words
 
@@ -22,6 +22,7 @@ CONTEXT_DIMENSIONS = 64
 OUTLINE_DIMENSIONS = 64
 NONZEROS = 4
 WINDOW = 2
+PASSAGE_WORDS = 256
 N_FEATURES = CONTEXT_DIMENSIONS + OUTLINE_DIMENSIONS + 4
 
 _STRIPES = 128
@@ -47,8 +48,8 @@ def pool(texts: Texts, vectors: np.ndarray) -> np.ndarray:
     """A row of ``N_FEATURES`` per text, all zero for one without words.
 
     They are the mean of its words' context vectors; the mean index vector of their outlines, which speaks for words
-    too rare to have a context; the length of the first mean; the shares of distinct and of immediately repeated words;
-    and the logarithm of their number.
+    too rare to have a context; the length of the first mean; the share of distinct words, averaged over passages of
+    ``PASSAGE_WORDS`` that cover the text; the share of immediately repeated words; and the logarithm of their number.
     """
     return np.concatenate([_pool_slice(split_words(part), vectors) for part in slices(texts)])
 
@@ -95,6 +96,21 @@ def _outlines(words: Words) -> np.ndarray:
     return scramble(outline)
 
 
+def _distinct_shares(words: Ragged) -> np.ndarray:
+    """By passage, since over a whole text the share falls with its length. The last passage ends with the text."""
+    counts = -(-words.sizes // PASSAGE_WORDS)
+    sizes = np.repeat(np.minimum(words.sizes, PASSAGE_WORDS), counts)
+    starts = np.repeat(words.offsets[:-1], counts) + PASSAGE_WORDS * ranges(0, counts)
+    starts = np.minimum(starts, np.repeat(words.offsets[1:], counts) - sizes)
+    passages = Ragged(words.values[ranges(starts, sizes)], offsets_of(sizes))
+    for passage in range(len(passages)):
+        passages[passage].sort()
+    fresh = run_starts(passages.values)
+    fresh[passages.offsets[:-1]] = True
+    shares = Ragged(passages.totals(fresh) / sizes, offsets_of(counts))
+    return shares.totals(shares.values) / np.maximum(counts, 1)
+
+
 def _pool_slice(words: Words, vectors: np.ndarray) -> np.ndarray:
     hashes, owners, n_texts = words.hashes, words.hashes.owners(), len(words.hashes)
     pairs, counts = np.unique(owners * WORD_ROWS + _rows_of(hashes), return_counts=True)
@@ -109,6 +125,7 @@ def _pool_slice(words: Words, vectors: np.ndarray) -> np.ndarray:
         np.add.at(outline, owners * OUTLINE_DIMENSIONS + place, sign)
 
     repeats = hashes.totals(np.diff(hashes.values + owners.view(np.uint64), prepend=np.uint64(0)) == 0)
-    sums = [context, outline.reshape(-1, OUTLINE_DIMENSIONS), np.linalg.norm(context, axis=1), rows.sizes, repeats]
-    means = np.column_stack(sums) / np.maximum(hashes.sizes, 1)[:, None]
-    return np.column_stack([means, np.log1p(hashes.sizes) / 10]).astype(np.float32)
+    sums = [context, outline.reshape(-1, OUTLINE_DIMENSIONS), np.linalg.norm(context, axis=1)]
+    n_words = np.maximum(hashes.sizes, 1)
+    means = [np.column_stack(sums) / n_words[:, None], _distinct_shares(hashes), repeats / n_words]
+    return np.column_stack([*means, np.log1p(hashes.sizes) / 10]).astype(np.float32)
