@@ -76,6 +76,19 @@ def test_nearby_words_move_the_score_but_never_drop_a_mandatory_kind(spark):
     assert [span.score for (span,) in spans_by_id(spark, texts)] == [0.9, 0.6, 0.3, 0.6, 0.6]
 
 
+def test_context_keeps_its_full_width_across_neighbouring_matches(spark):
+    bears = "\U0001f9f8" * 24
+    cases = {
+        "SSN: 078-05-1120, 219-09-9999": "SSN: <SSN>, <SSN>",
+        "078-05-1120, 219-09-9999 (SSN)": "<SSN>, <SSN> (SSN)",
+        "Call (212) 555-0142 or (212) 555-0143": "Call <LOCAL_PHONE> or <LOCAL_PHONE>",
+        f"SSN 078-05-1120 {bears}219-09-9999": f"SSN <SSN> {bears}<SSN>",
+        f"SSN 078-05-1120 {bears} 219-09-9999": f"SSN <SSN> {bears} 219-09-9999",
+    }
+    redacted = redact_personal_data(table(spark, [(text, text) for text in cases], "before string, text string"))
+    assert dict(rows_of(redacted)) == cases
+
+
 def test_redaction_covers_overlapping_spans_and_nothing_else(spark):
     cases = {
         "\ufeff\U0001f9f8 a@b.cd\ufeffé 1.2.3.4": "\ufeff\U0001f9f8 <EMAIL>\ufeffé <IP>",

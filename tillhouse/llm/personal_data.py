@@ -183,24 +183,28 @@ def redaction_edits(spans: Column) -> Column:
 def _spans(text: Column, recognizer: Recognizer, rank: int, min_score: float) -> Column:
     """Spark gives matches without positions, so those are summed up from the matches and the gaps between them."""
 
-    def span(match: Column, before: Column, after: Column, end: Column) -> Column:
-        nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_BEFORE)), F.left(after, F.lit(CONTEXT_AFTER)))
+    def span(match: Column, end: Column, wide: Column) -> Column:
+        start = end - F.length(match)
+        before = _between(wide, F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start)
+        nearby = F.concat_ws(" ", before, _between(wide, end, end + CONTEXT_AFTER))
         support = _mentions(nearby, recognizer.context) - _mentions(nearby, CONTRARY_WORDS)
         score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.round(recognizer.score + CONTEXT_WEIGHT * support, 6)))
-        fields = F.struct(end - F.length(match), F.lit(rank), end, F.lit(recognizer.kind), score)
-        return F.when(recognizer.valid(match), fields)
+        return F.struct(start, F.lit(rank), end, F.lit(recognizer.kind), score)
 
     def place(parts: Column) -> Column:
         matches, gaps = parts[0], parts[1]
         steps = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
-        return _let(
-            _running(steps, operator.add),
-            lambda ends: F.transform(matches, lambda match, i: span(match, gaps[i], gaps[i + 1], ends[i])),
-        )
+        ends = _running(steps, operator.add)
+        placed = F.zip_with(matches, ends, lambda match, end: F.struct(match.alias("match"), end.alias("end")))
+        return F.filter(placed, lambda one: recognizer.valid(one["match"]))
+
+    def scored(valid: Column) -> Column:
+        copy = F.when(F.size(valid) > 0, F.encode(text, "UTF-32"))
+        return _let(copy, lambda wide: F.transform(valid, lambda one: span(one["match"], one["end"], wide)))
 
     cut = F.array(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), F.split(text, recognizer.pattern))
     least = 0.0 if recognizer.mandatory else min_score
-    return F.filter(_let(cut, place).cast(_SPANS), lambda found: found["score"] >= least)
+    return F.filter(_let(_let(cut, place), scored).cast(_SPANS), lambda found: found["score"] >= least)
 
 
 def _mentions(text: Column, words: Sequence[str]) -> Column:
@@ -208,22 +212,22 @@ def _mentions(text: Column, words: Sequence[str]) -> Column:
     return text.rlike(rf"(?iU)\b(?:{alternatives})\b").cast("int") if words else F.lit(0)
 
 
-def _with_edits(text: Column, edits: Column) -> Column:
+def _between(wide: Column, start: Column, end: Column) -> Column:
     """Cuts a UTF-32 copy, where a position is found at once. In UTF-8 each cut would read the text from its start."""
+    # The decoder drops one leading byte order mark, which must not be the text's own.
+    marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")
 
-    def between(wide: Column, start: Column, end: Column) -> Column:
-        # The decoder drops one leading byte order mark, which must not be the text's own.
-        marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-        return F.decode(marked, "UTF-32")
 
+def _with_edits(text: Column, edits: Column) -> Column:
     def rebuild(wide: Column) -> Column:
         pieces = F.transform(
             edits,
             lambda edit, index: F.concat(
-                between(wide, F.coalesce(F.get(edits, index - 1)["end"], F.lit(0)), edit["start"]), edit["replacement"]
+                _between(wide, F.coalesce(F.get(edits, index - 1)["end"], F.lit(0)), edit["start"]), edit["replacement"]
             ),
         )
-        return F.concat(F.array_join(pieces, ""), between(wide, F.element_at(edits, -1)["end"], F.length(text)))
+        return F.concat(F.array_join(pieces, ""), _between(wide, F.element_at(edits, -1)["end"], F.length(text)))
 
     return F.when(F.size(edits) > 0, _let(F.encode(text, "UTF-32"), rebuild)).otherwise(text)
 
