@@ -80,6 +80,15 @@ def test_a_tree_split_over_tasks_gives_the_templates_of_the_whole(spark):
     assert_rows(judge_urls(pages(spark, seen), F.col("bad"), leaves_per_task=6), rows_of(whole))
 
 
+def test_paths_are_told_apart_at_any_depth(spark):
+    seen = []
+    for name, bad in (("casino", True), ("news", False)):
+        seen += [(f"http://h{depth}{'/a' * depth}/{name}", bad) for depth in (16, 2000)] * 30
+        seen += [(f"http://tails{'/a' * 16}/{name}{'/x' * n}", bad) for n in range(1, 31)]
+    judged = judge_urls(pages(spark, seen), F.col("bad"))
+    assert_rows(judged.select("page_id", F.col("verdict") == "block"), list(enumerate(bad for _, bad in seen)))
+
+
 def test_odd_urls_are_split_and_the_longest_rule_wins(spark):
     long_path = "/a" * 20_000
     cases = [

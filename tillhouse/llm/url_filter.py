@@ -4,12 +4,12 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import text_or_empty
 from tillhouse.llm.host_trees import LEAVES_PER_TASK, host_templates
-from tillhouse.llm.path_tree import ANY_SEGMENT
+from tillhouse.llm.path_tree import ANY_SEGMENT, END
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.reuse import stored
 
@@ -49,7 +49,6 @@ def judge_urls(
     rules: Sequence[UrlRule] = (),
     min_purity: float = 0.8,
     min_pages: int = 5,
-    max_depth: int = 16,
     leaves_per_task: int = LEAVES_PER_TASK,
 ) -> DataFrame:
     """A ``verdict``, allow or block, for each row of ``pages`` (``page_id``, ``url``).
@@ -58,10 +57,10 @@ def judge_urls(
     ``template`` has a smoothed ``bad_share`` of ``min_purity`` or more among its ``n_labelled`` pages. A page's label
     is its rule's verdict, or else ``unwanted``: true, false or null where unknown, such as :func:`looks_unwanted`.
 
-    Templates are learned per ``host``. Numbers and hex ids in a ``path`` become placeholders. Segments and then whole
-    paths with fewer than ``min_pages`` pages become wildcards, as does whatever lies below ``max_depth``. Any other
-    branch is merged only with those whose labels resemble its own, however large the host. A tree of more than
-    ``leaves_per_task`` leaves is split over tasks, which changes no result.
+    Templates are learned per ``host``. Numbers and hex ids in a ``path`` become placeholders. Segments with fewer than
+    ``min_pages`` pages become wildcards, and so does the tail of a path that is still rare, below its longest prefix
+    with that many. Any other branch is merged only with those whose labels resemble its own, however large the host
+    or deep the path. A tree of more than ``leaves_per_task`` leaves is split over tasks, which changes no result.
 
     A null URL or one without ``://`` has an empty host and path, and is judged with the others like it. Long URLs are
     read whole. Repeated rows each count and get a verdict. Other columns are ignored, and no rows give no rows.
@@ -70,7 +69,7 @@ def judge_urls(
     host = F.translate(F.regexp_extract(url, "://([^/?#]*)", 1), string.ascii_uppercase, string.ascii_lowercase)
     path = F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), unwanted.cast("boolean").alias("unwanted"))
-    urls = stored(parsed.withColumns({"fit": _longest_rule(rules), "shape": _shape(F.col("path"), max_depth)}))
+    urls = stored(parsed.withColumns({"fit": _longest_rule(rules), "shape": _shape(F.col("path"))}))
 
     bad = F.coalesce(F.col("fit.verdict") == "block", "unwanted")
     shapes = urls.groupBy("host", "shape").agg(
@@ -110,26 +109,33 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The path's segments with placeholders for hex ids and numbers."""
     without_ids = F.regexp_replace(path, r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![a-z])", "{id}")
-    segments = F.array_remove(F.split(F.regexp_replace(without_ids, "[0-9]+", "{n}"), "/"), "")
-    too_deep = F.size(segments) > max_depth
-    return F.when(too_deep, F.array_append(F.slice(segments, 1, max_depth), _ANY_TAIL)).otherwise(segments)
+    return F.array_remove(F.split(F.regexp_replace(without_ids, "[0-9]+", "{n}"), "/"), "")
 
 
 def _generalised(shapes: DataFrame, min_pages: int) -> DataFrame:
-    """Adds ``general``: the shape with wildcards for its rare segments, and for its whole tail if it is still rare."""
+    """Adds ``general``: the shape with wildcards for its rare segments, and for its rare tail if it is still rare."""
 
     def with_support(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return join_lookup(rows, rows.groupBy(*keys).agg(F.sum("pages").alias("support")), keys, "left")
-
-    common = F.col("support") >= min_pages
-    segments = stored(shapes.select("*", F.posexplode_outer("shape").alias("depth", "segment")))
-    named = F.struct("depth", F.when(common, F.col("segment")).otherwise(ANY_SEGMENT).alias("name"))
-    names = F.sort_array(F.collect_list(F.when(F.col("depth").isNotNull(), named)))["name"].alias("general")
-    paths = with_support(segments, ["host", "depth", "segment"]).groupBy(*shapes.columns).agg(names)
-
-    head = F.array_append(F.slice("general", 1, 1), _ANY_TAIL)
-    general = F.when(common | (F.size("general") <= 1), F.col("general")).otherwise(head)
-    return with_support(paths, ["host", "general"]).select("host", "shape", general.alias("general"), "bad", "good")
+        rows = stored(rows)
+        return join_lookup(rows, rows.groupBy(*keys).agg(F.sum("pages").alias("support")), keys)
+
+    # A segment's row names its shape by a digest. The shape itself would make the rows grow with the depth squared.
+    shapes = stored(shapes.withColumn("digest", F.unhex(F.sha2(F.concat_ws("/", "host", "shape"), 256))))
+    closed = F.array_append("shape", END)
+    segments = shapes.select("host", "digest", "pages", F.posexplode(closed).alias("depth", "segment"))
+
+    common, at_end = F.col("support") >= min_pages, F.col("segment") == END
+    named = with_support(segments, ["host", "depth", "segment"])
+    named = named.withColumn("segment", F.when(common | at_end, F.col("segment")).otherwise(ANY_SEGMENT))
+    so_far = Window.partitionBy("digest").orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefixes = named.drop("support").withColumn("prefix", F.bit_xor(F.xxhash64("depth", "segment")).over(so_far))
+
+    kept = F.when(~at_end & (common | (F.col("depth") == 0)), F.struct("depth", "segment"))
+    head = F.sort_array(F.collect_list(kept))["segment"]
+    whole = F.bool_or(at_end & (common | (F.col("depth") <= 1)))
+    general = F.when(whole, head).otherwise(F.array_append(head, _ANY_TAIL)).alias("general")
+    paths = with_support(prefixes, ["host", "depth", "prefix"]).groupBy("digest").agg(general)
+    return shapes.join(paths, "digest").select("host", "shape", "general", "bad", "good")
