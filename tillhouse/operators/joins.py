@@ -39,7 +39,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     shuffles both sides and cuts the partition of a hot key into pieces, each joined by a task of its own.
     """
     set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return rows.join(_regenerated(lookup), list(keys), how)
+    return rows.join(regenerated(lookup), list(keys), how)
 
 
 def named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -58,14 +58,14 @@ def named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return join_lookup(stored.where(in_range), ids, [key]).select(*stored.columns)
 
 
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)
-
-
-def _regenerated(rows: DataFrame) -> DataFrame:
-    """The same rows in new columns, so that the join shuffles them itself.
+def regenerated(rows: DataFrame) -> DataFrame:
+    """The same rows in new columns, so that the next join or aggregate shuffles them itself.
 
-    Spark splits skewed partitions only of such shuffles, not where it can build on the one of an aggregate before.
+    Where Spark can build on an earlier shuffle it does, and then the partition of a hot key stays in one piece.
     """
     return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)

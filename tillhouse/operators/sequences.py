@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.reuse import materialize
+from tillhouse.operators.joins import join_lookup, regenerated
+from tillhouse.operators.reuse import materialize, stored
 
 SLICE = "slice_no"
 LONG_SEQUENCE = 10_000
 
+_TASK_EVENTS = 1_000_000
+
 
 def split_long(
     events: DataFrame,
@@ -25,18 +27,21 @@ def split_long(
 ) -> tuple[DataFrame, DataFrame]:
     """The events of keys with at most ``limit`` rows, and the distinct events of all longer keys. Keys aren't null.
 
+    The former are partitioned by key, into more partitions the more rows there are.
     The latter are sorted across the cluster and get a ``slice_no`` that never falls along ``order``. A key of n
     rows has slices of sqrt(n), which keeps both the slices and their number small however its events bunch up.
     Rows are counted in ``census``, if given: a superset of the events that is cheaper to read.
     """
-    length = F.col("_length")
-    lengths = (events if census is None else census).groupBy(*keys).agg(F.count("*").alias("_length"))
-    marked = join_lookup(events, lengths.where(length > limit), keys, "left")
-    in_order = marked.where(length.isNotNull()).distinct().orderBy(*keys, *order)
+    length, census = F.col("_length"), events if census is None else census
+    # Stored, the long keys are known to be few before the join is planned, so it shuffles no events by their key.
+    lengths = stored(census.groupBy(*keys).agg(F.count("*").alias("_length")).where(length > limit))
+    marked = join_lookup(events, lengths, keys, "left")
+    short = _by_key(marked.where(length.isNull()).select(*events.columns), keys, census.count())
+    in_order = regenerated(marked.where(length.isNotNull())).distinct().orderBy(*keys, *order)
     slice_no = F.floor(F.monotonically_increasing_id() / F.ceil(F.sqrt(length)))
     # A sort samples its ranges. The checkpoint keeps the slices the same for all readers and for retried tasks.
     long = materialize(in_order.select(*events.columns, slice_no.alias(SLICE)))
-    return marked.where(length.isNull()).select(*events.columns), long.limit(0) if long.isEmpty() else long
+    return short, long.limit(0) if long.isEmpty() else long
 
 
 def with_following(
@@ -55,8 +60,7 @@ def with_following(
     # A short key has few copies too, so the window's own sort can serve to remove them.
     is_copy = F.row_number().over(_backwards(keys, order)) > F.rank().over(_backwards(keys, order))
     short = (
-        short.repartition(*keys)
-        .withColumns({"following": _first_later(value, keys, order), "_is_copy": is_copy})
+        short.withColumns({"following": _first_later(value, keys, order), "_is_copy": is_copy})
         .where("NOT _is_copy")
         .drop("_is_copy")
     )
@@ -80,6 +84,14 @@ def following_across_slices(long: DataFrame, keys: Sequence[str], order: Sequenc
     )
 
 
+def _by_key(events: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Spark sizes partitions by their compressed bytes, of which a sort in memory needs many times as much."""
+    tasks = rows // _TASK_EVENTS
+    if tasks > events.sparkSession.sparkContext.defaultParallelism:
+        return events.repartition(tasks, *keys)
+    return events.repartition(*keys)
+
+
 def _first_later(value: Column, keys: Sequence[str], order: Sequence[Column]) -> Column:
     return F.last(value, ignorenulls=True).over(_backwards(keys, order).rowsBetween(Window.unboundedPreceding, -1))
 
