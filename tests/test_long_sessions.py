@@ -56,3 +56,11 @@ def test_short_keys_get_more_partitions_as_they_grow(spark, monkeypatch):
 def test_conversion_chances_spread_a_crawler(crawl, spread_by):
     assert_rows(pages.conversion_chances(crawl), [("/home", TRIPS, 0.0), ("/products", TRIPS, 0.0)])
     assert "created_at" in spread_by
+
+
+def test_top_paths_spread_a_crawler(spark, crawl, spread_by):
+    visits = frame(spark, "website_pageviews", [(0, at("2024-01-01"), session, "/home") for session in (2, 3)])
+    orders = staging.stage_orders(frame(spark, "shop_orders", [{"website_session_id": 2}]))
+    paths = pages.top_paths(crawl.unionByName(staging.stage_pageviews(visits)), orders)
+    assert_rows(paths, [("landing", 1, 2, 1, 2 / 3)])
+    assert "created_at" in spread_by
