@@ -64,3 +64,9 @@ def test_top_paths_spread_a_crawler(spark, crawl, spread_by):
     paths = pages.top_paths(crawl.unionByName(staging.stage_pageviews(visits)), orders)
     assert_rows(paths, [("landing", 1, 2, 1, 2 / 3)])
     assert "created_at" in spread_by
+
+
+def test_transitions_spread_a_crawler(crawl, spread_by):
+    moves = [("/home", "/products", TRIPS), ("/products", "/home", TRIPS - 1), ("/products", None, 1)]
+    assert_rows(pages.transitions(crawl).select("from_url", "to_url", "transitions"), moves)
+    assert "created_at" in spread_by
