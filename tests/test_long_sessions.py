@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, at, frame
-from tillhouse.analyses import pages
+from tillhouse.analyses import funnel, pages
 from tillhouse.models import staging
 from tillhouse.operators import sequences
 
@@ -70,3 +70,9 @@ def test_transitions_spread_a_crawler(crawl, spread_by):
     moves = [("/home", "/products", TRIPS), ("/products", "/home", TRIPS - 1), ("/products", None, 1)]
     assert_rows(pages.transitions(crawl).select("from_url", "to_url", "transitions"), moves)
     assert "created_at" in spread_by
+
+
+def test_step_timing_spreads_a_crawler(crawl, spread_by):
+    steps = [(1, 1, None), (2, 1, 1.0), *[(number, 0, None) for number in range(3, 8)]]
+    assert_rows(funnel.step_timing(crawl).select("step_no", "sessions", "avg_seconds"), steps)
+    assert "created_at" in spread_by

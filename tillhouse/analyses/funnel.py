@@ -10,7 +10,7 @@ from tillhouse.functions.labels import step_number
 from tillhouse.functions.times import month_of, seconds_between
 from tillhouse.models.staging import SESSION_DEFAULTS
 from tillhouse.operators.filters import having
-from tillhouse.operators.joins import side_by_side
+from tillhouse.operators.joins import side_by_side, stack
 from tillhouse.operators.ordering import exact_quantiles
 from tillhouse.operators.sequences import LONG_SEQUENCE, SLICE, split_long
 from tillhouse.rules import FUNNEL_STEPS
@@ -68,7 +68,8 @@ def step_timing(pageviews: DataFrame, limit: int = LONG_SEQUENCE) -> DataFrame:
     """Per step: the sessions that reach it by passing the steps in order, and their seconds since the last."""
     views, in_order = having(_step_views(pageviews), "created_at"), [F.col("created_at"), F.col("step_no")]
     short, long = split_long(views, [SESSION_ID], in_order, limit, census=pageviews)
-    walks = _walks(short.unionByName(_possible_arrivals(long)), [SESSION_ID], F.lit(1))
+    # Walked apart, the short sessions stay in their partitions and need no second shuffle.
+    walks = stack(_walks(part, [SESSION_ID], F.lit(1)) for part in (short, _possible_arrivals(long)))
 
     def wait(arrival: Column, index: Column) -> Column:
         return seconds_between(F.get("arrivals", F.greatest(index - 1, F.lit(0))), arrival)
