@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
@@ -16,23 +16,32 @@ def distinct_cube(
     Each frame holds one kind of ``member``, once per cell that the member falls in. Its ``counts`` are taken
     once per group however many of the group's cells hold it; its ``sums`` are simply added.
 
-    Most members fall in one cell, so they are added up there at once. Only those that span several cells keep
-    their identity. Unlike ``cube``, which would shuffle a copy of them per level, this copies them after the shuffle.
+    Most members fall in one cell, so they are added up there at once. One that spans several becomes a row that lists
+    them, at most as many as the finest level has. Its groups are told apart within that row, so nothing is shuffled or
+    held in memory per member and level.
     """
-    cells = stack(_collapse(frame, dimensions, kind) for kind, frame in enumerate(memberships))
-    level, is_pooled = F.col("rollup_level"), F.col("member").isNull()
-    kept = {name: F.when(level.bitwiseAND(2**bit) == 0, F.col(name)) for bit, name in enumerate(reversed(dimensions))}
+    level, pooled_cell = F.col("rollup_level"), F.when(F.col("member").isNull(), F.struct(*dimensions))
+    bits = {name: 2**place for place, name in enumerate(reversed(dimensions))}
+
+    def rolled_up(cell: Column) -> Column:
+        kept = [F.when(level.bitwiseAND(bits[name]) == 0, cell[name]).alias(name) for name in dimensions]
+        return F.struct(F.struct(*kept).alias("_group"), *[cell[name].alias(name) for name in sums])
+
+    def marked(cell: Column, place: Column) -> Column:
+        return cell.withField("_is_first", ~cell["_group"].eqNullSafe(F.get("_cells", place - 1)["_group"]))
+
     return (
-        cells.repartition("member")
+        stack(_collapse(frame, dimensions, kind) for kind, frame in enumerate(memberships))
+        .groupBy("_kind", "member", pooled_cell.alias("_pooled_cell"))
+        .agg(F.collect_list(F.struct(*dimensions, *sums)).alias("_cells"), *[F.max(n).alias(n) for n in counts])
         .withColumn("rollup_level", F.explode(F.expr(f"sequence(0L, {2 ** len(dimensions) - 1})")))
-        .withColumns(kept)
-        .groupBy("member", "_kind", level, *dimensions)
+        .withColumn("_cells", F.sort_array(F.transform("_cells", rolled_up)))
+        .select(level, *counts, F.inline(F.transform("_cells", marked)))
+        .groupBy(level, *[F.col("_group")[name].alias(name) for name in dimensions])
         .agg(
-            *[F.when(is_pooled, F.sum(name)).otherwise(F.max(name)).alias(name) for name in counts],
+            *[F.zeroifnull(F.sum(F.when(F.col("_is_first"), F.col(name)))).alias(name) for name in counts],
             *[F.sum(name).alias(name) for name in sums],
         )
-        .groupBy(level, *dimensions)
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts], *[F.sum(name).alias(name) for name in sums])
     )
 
 
