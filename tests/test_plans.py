@@ -18,7 +18,7 @@ from tests.messy_shop import messy_tables
 from tillhouse.definitions import sql_definition
 from tillhouse.models.marts import MARTS
 from tillhouse.models.shop import Shop
-from tillhouse.plans import drills, queries
+from tillhouse.plans import drills, incremental, queries
 from tillhouse.plans.incremental import deliver
 from tillhouse.plans.ingest import ingest, load_snapshot
 from tillhouse.plans.refresh import Refresh
@@ -250,3 +250,14 @@ def test_a_table_that_deliveries_have_partitioned_is_refreshed_and_restored(spar
     warehouse.snapshots("shop_orders").write("empty", frame(spark, "shop_orders", []))
     load_snapshot(warehouse, "shop_orders", "empty")
     assert warehouse.read("shop_orders").isEmpty()
+
+
+def test_a_delivery_picks_the_sessions_of_its_months_once(spark, warehouse):
+    sessions = [{"website_session_id": month, "created_at": f"2024-0{month}-05 10:00:00"} for month in (1, 2)]
+    orders = frame(spark, "shop_orders", [{"order_id": 1, "website_session_id": 2, "price_usd": 3.0}])
+    warehouse.replace("website_sessions", frame(spark, "website_sessions", sessions))
+    warehouse.replace("shop_orders", orders)
+    new = Shop(warehouse, tables={"website_sessions": frame(spark, "website_sessions", []), "shop_orders": orders})
+    rebuilt, _ = incremental._traffic_months(warehouse, new)
+    assert not [path for path in rebuilt.inputFiles() if "/website_sessions/" in path]
+    assert rows_of(rebuilt.select("session_month", "sessions", "gross_revenue")) == [(date(2024, 2, 1), 1, 3.0)]

@@ -87,7 +87,7 @@ def deliver(
     if received > ledger.last_batch(_DELIVERIES):
         resumed = _load(warehouse, inbox.read(), Batch(_DELIVERIES, received))
 
-    checked = csv_lines.check_lines(_of_new_files(csv_lines.of_tables(lines, tables), ledger))
+    checked = csv_lines.slimmed(csv_lines.check_lines(_of_new_files(csv_lines.of_tables(lines, tables), ledger)))
     checked = checked.select(*csv_lines.QUARANTINE_COLUMNS, "fields", "digest", F.lit(streamed).alias("streamed"))
     if "products" in tables and not (streamed and _mirrors_stream(warehouse)):
         checked = _without_known_products(checked, warehouse)
@@ -183,7 +183,9 @@ def _traffic_months(warehouse: Warehouse, new: Shop) -> tuple[DataFrame, Days]:
     whole = Shop(warehouse)
     months = days_of(new.sessions.unionByName(named_by(whole.sessions, new.orders, SESSION_ID)), "session_month")
     sessions = _narrowed(warehouse, "website_sessions", whole_months(months)).sessions
-    sessions = sessions.where(on_days("session_month", months))
+    # The sessions are read four times, and picking them may mean parsing the time of every session in the table.
+    needed = [SESSION_ID, "user_id", "session_month", *marts.TRAFFIC_SEGMENT]
+    sessions = stored(sessions.where(on_days("session_month", months)).select(*needed)) if months else sessions.limit(0)
     return marts.traffic_summary(sessions, named_by(whole.orders, sessions, SESSION_ID)), months
 
 
