@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, at, frame
 from tillhouse.analyses import funnel, pages
 from tillhouse.models import staging
-from tillhouse.operators import sequences
+from tillhouse.operators import joins, sequences
 
 TRIPS = sequences.LONG_SEQUENCE // 2 + 1
 
@@ -36,6 +36,24 @@ def spread_by(monkeypatch, capsys):
     return columns
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session that broadcasts nothing of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def back_and_forth(spark, lengths):
+    """Sessions of these numbers of views, which alternate between two pages a second apart, in four partitions."""
+    views = [
+        (n, at("2024-01-01") + timedelta(seconds=n), session, ("/home", "/cart")[n % 2])
+        for session, length in enumerate(lengths)
+        for n in range(length)
+    ]
+    return staging.stage_pageviews(frame(spark, "website_pageviews", views).repartition(4))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
 def test_a_long_key_is_spread_whether_or_not_spark_may_broadcast(spark, spread_by, broadcast_bytes):
     session = spark.newSession()
@@ -76,3 +94,28 @@ def test_step_timing_spreads_a_crawler(crawl, spread_by):
     steps = [(1, 1, None), (2, 1, 1.0), *[(number, 0, None) for number in range(3, 8)]]
     assert_rows(funnel.step_timing(crawl).select("step_no", "sessions", "avg_seconds"), steps)
     assert "created_at" in spread_by
+
+
+def test_transitions_never_gather_a_crawler_to_look_up_its_length(no_broadcasts, monkeypatch):
+    per_task, regenerated = [], sequences.regenerated
+
+    def record(rows):
+        per_task.extend(views for _, views in rows.groupBy(F.spark_partition_id()).count().collect())
+        return regenerated(rows)
+
+    monkeypatch.setattr(sequences, "regenerated", record)
+    report = pages.transitions(back_and_forth(no_broadcasts, [78, 2]), limit=10)
+    moves = [("/home", "/cart", 40, 1.0, 1.0), ("/cart", "/home", 38, 0.95, 1.0), ("/cart", None, 2, 0.05, None)]
+    assert_rows(report, moves)
+    assert sum(per_task) == 78
+    assert max(per_task) < 39
+
+
+@pytest.mark.parametrize("most_keys", [1, 2])
+def test_hot_keys_are_broadcast_only_while_they_are_few(no_broadcasts, monkeypatch, capsys, most_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", most_keys)
+    hot = no_broadcasts.range(2).withColumn("length", F.col("id") + 20)
+    joined = joins.join_hot_keys(no_broadcasts.range(3), hot, ["id"], "left")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (most_keys == 2)
+    assert_rows(joined, [(0, 20), (1, 21), (2, None)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.session import set_default
 
 ID_RANGES = 64
+BROADCAST_KEYS = 1_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +43,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(regenerated(lookup), list(keys), how)
 
 
+def join_hot_keys(rows: DataFrame, hot: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_lookup` to a narrow, already computed list of the keys that have very many rows.
+
+    Spark cuts a partition only at hundreds of compressed megabytes, which take gigabytes to sort. So a list of up to
+    ``BROADCAST_KEYS`` is broadcast whatever the session's threshold, and the rows stay in the tasks that read them.
+    """
+    if hot.count() > BROADCAST_KEYS:
+        return join_lookup(rows, hot, keys, how)
+    return rows.join(F.broadcast(hot), list(keys), how)
+
+
 def named_by(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The stored rows whose id some new row has.
 

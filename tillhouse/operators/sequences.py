@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup, regenerated
+from tillhouse.operators.joins import join_hot_keys, regenerated
 from tillhouse.operators.reuse import materialize, stored
 
 SLICE = "slice_no"
@@ -33,9 +33,8 @@ def split_long(
     Rows are counted in ``census``, if given: a superset of the events that is cheaper to read.
     """
     length, census = F.col("_length"), events if census is None else census
-    # Stored, the long keys are known to be few before the join is planned, so it shuffles no events by their key.
     lengths = stored(census.groupBy(*keys).agg(F.count("*").alias("_length")).where(length > limit))
-    marked = join_lookup(events, lengths, keys, "left")
+    marked = join_hot_keys(events, lengths, keys, "left")
     short = _by_key(marked.where(length.isNull()).select(*events.columns), keys, census.count())
     in_order = regenerated(marked.where(length.isNotNull())).distinct().orderBy(*keys, *order)
     slice_no = F.floor(F.monotonically_increasing_id() / F.ceil(F.sqrt(length)))
