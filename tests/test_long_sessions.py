@@ -119,3 +119,18 @@ def test_hot_keys_are_broadcast_only_while_they_are_few(no_broadcasts, monkeypat
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == (most_keys == 2)
     assert_rows(joined, [(0, 20), (1, 21), (2, None)])
+
+
+def test_top_paths_drop_a_crawler_s_steps_before_any_shuffle_by_session(no_broadcasts, monkeypatch, capsys):
+    routes_of_long_sessions = pages._routes_of_long_sessions
+
+    def explained(*arguments):
+        routes, loners = routes_of_long_sessions(*arguments)
+        routes.explain()
+        return routes, loners
+
+    monkeypatch.setattr(pages, "_routes_of_long_sessions", explained)
+    orders = staging.stage_orders(frame(no_broadcasts, "shop_orders", [{"website_session_id": n} for n in (1, 3, 4)]))
+    paths = pages.top_paths(back_and_forth(no_broadcasts, [78, 12, 12, 2, 2]), orders, limit=10)
+    assert_rows(paths, [("landing>cart", 1, 2, 2, 0.4), (">".join(["landing", "cart"] * 6), 2, 2, 1, 0.4)])
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.analyses.sessions import placed_views, view_order, with_outcome
 from tillhouse.functions.labels import funnel_step
 from tillhouse.functions.times import seconds_between
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_hot_keys, join_lookup, stack
 from tillhouse.operators.markov import GROUP_STATES, hitting_chances
 from tillhouse.operators.reuse import materialize
 from tillhouse.operators.sequences import LONG_SEQUENCE, SLICE, following_across_slices, split_long, with_following
@@ -63,15 +63,15 @@ def top_paths(
 
     steps = F.transform("course", lambda view: funnel_step(view["pageview_url"], rules))
     changes = F.filter("steps", lambda step, index: ~step.eqNullSafe(F.get("steps", index - 1)))
-    routes = (
+    short_routes = (
         short.groupBy(SESSION_ID)
         .agg(F.sort_array(F.collect_list(F.struct(*view_order()))).alias("course"))
         .select(SESSION_ID, steps.alias("steps"))
         .select(SESSION_ID, F.array_join(changes, ">").alias("path"))
-        .unionByName(long_routes)
     )
+    # Joined apart, the short sessions can stay in their partitions, whose number grows with the views.
     paths = materialize(
-        with_outcome(routes, orders)
+        stack(with_outcome(routes, orders) for routes in (short_routes, long_routes))
         .groupBy("path")
         .agg(F.count("*").alias("sessions"), F.count_if("converted").alias("converted"))
     )
@@ -114,7 +114,7 @@ def _routes_of_long_sessions(sliced: DataFrame, rules: ShopRules, limit: int) ->
         .agg(F.count("*").alias("length"), digest.alias("digest"))
         .select(SESSION_ID, is_loner.alias("is_loner"))
     )
-    shareable = join_lookup(stretches, verdicts.where("NOT is_loner").select(SESSION_ID), [SESSION_ID])
+    shareable = join_hot_keys(stretches, verdicts.where("NOT is_loner").select(SESSION_ID), [SESSION_ID])
     in_order = F.sort_array(F.collect_list(F.struct("stretch", F.array_join("steps", ">").alias("path"))))
     routes = shareable.groupBy(SESSION_ID).agg(F.array_join(in_order["path"], ">").alias("path"))
     return routes, verdicts.where("is_loner")
